@@ -30,20 +30,20 @@ class DailyHistory:
     """Stored daily history that takes in restated days. A merge rewrites only the years it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, {**HISTORY_ROW, "year": "int"}, "year", baselines.HISTORY_KEYS)
+        self.table = StoredTable(spark, path, {**HISTORY_ROW, "year": "int"}, "year", baselines.HISTORY_KEYS)
 
     def load(self, days: DataFrame) -> None:
         """Start over from a table of daily records."""
         history = derive(baselines.clean_history(days), change_type="'KEPT'", file_id="NULL", year="year(obs_date)")
-        self._table.replace(history)
+        self.table.replace(history)
 
     def merge_exports(self, files: DataFrame) -> None:
         statements = checkpoint(derive(baselines.latest_statements(parse_exports(files)), year="year(obs_date)"))
-        years = self._table.partitions_of(statements)
-        self._table.replace(baselines.restate_days(self._table.read(years), statements), partitions=years)
+        years = self.table.partitions_of(statements)
+        self.table.replace(baselines.restate_days(self.table.read(years), statements), partitions=years)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("year")
+        return self.table.read().drop("year")
 
 
 class IncrementalBaselines:

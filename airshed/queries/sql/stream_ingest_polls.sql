@@ -1,0 +1 @@
+SELECT * FROM ingest_polls

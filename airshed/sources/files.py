@@ -25,11 +25,11 @@ class Folder:
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
-    def names(self, name: str, prefix: str) -> list[str]:
-        """The entries of a subfolder that start with `prefix`, sorted."""
+    def partitions(self, name: str = "") -> list[str]:
+        """The entries of a subfolder that are named `column=value`, sorted."""
         entries = self._system.listStatus(self._at(name)) if self.exists(name) else []
         found = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(entry for entry in found if entry.startswith(prefix))
+        return sorted(entry for entry in found if "=" in entry)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, so that readers see all of it or nothing."""

@@ -35,6 +35,8 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """The folders of a table after so many writes, and the last batch that each streaming query wrote."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -42,11 +44,8 @@ class _Version:
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.query, -1) >= batch.number
 
-    def folders_of(self, partitions: Collection | None) -> list[str]:
-        if partitions is None:
-            return self.folders
-        wanted = {str(value) for value in partitions}
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        return [folder for folder in self.folders if partitions is None or _partition_of(folder) in partitions]
 
 
 def _partition_of(folder: str) -> str:
@@ -57,6 +56,29 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _load_version(table: Folder, number: int) -> _Version:
+    return _Version(**json.loads(table.read_text(_version_file(number)))) if number else _Version()
+
+
+def _newest_version(table: Folder, known: _Version) -> _Version:
+    """Probe onward from a known version in growing steps; a listing would grow with every write."""
+    number, step = known.number, 1
+    while step:
+        if table.exists(_version_file(number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return known if number == known.number else _load_version(table, number)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders of replaced or expired rows and of unfinished writes, including any still in progress."""
+    table = Folder(spark, path)
+    used = set(_newest_version(table, _Version()).folders)
+    loads = {load: [f"{load}/{name}" for name in table.partitions(load)] for load in table.partitions()}
+    return [table / folder for load, parts in loads.items() for folder in parts or [load] if folder not in used]
+
+
 class StoredTable:
     """A table with a fixed schema, optionally partitioned by one column and sorted within its files."""
 
@@ -68,43 +90,35 @@ class StoredTable:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.schema = schema
+        self._spark = spark
+        self._schema = schema
         self._folder = Folder(spark, path)
-        self._partition_by = [partition_by] if partition_by else []
-        self._sort_by = list(sort_by)
-        self._newest_seen = 0
+        self._partition_by = partition_by
+        self._sort_by = sort_by
+        self._known = _Version()
 
     @property
     def version(self) -> int:
-        """How many writes the table has had. It is probed in growing steps, since a listing grows forever."""
-        step = 1
-        while step:
-            if self._folder.exists(_version_file(self._newest_seen + step)):
-                self._newest_seen += step
-                step *= 2
-            else:
-                step //= 2
-        return self._newest_seen
+        """How many writes the table has had."""
+        return self._newest().number
 
     def partitions(self) -> list[str]:
-        return sorted({_partition_of(folder) for folder in self._load(self.version).folders})
+        return sorted({_partition_of(folder) for folder in self._newest().folders})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
-        values = rows.select(*self._partition_by).distinct().selectExpr(f"string({self._partition_by[0]})")
-        return [value for (value,) in values.collect()]
+        return [value for (value,) in rows.selectExpr(f"string({self._partition_by})").distinct().collect()]
 
-    def read(self, partitions: Collection | None = None, version: int | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the newest or a given version. Later writes do not change the returned frame."""
-        return self._scan(self._load(self.version if version is None else version).folders_of(partitions))
+        return self._scan(self._newest() if version is None else _load_version(self._folder, version), partitions)
 
-    def read_before(self, batch: Batch, partitions: Collection | None = None) -> DataFrame:
+    def read_before(self, batch: Batch, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as a micro-batch first found them, even if an earlier attempt at it has written here."""
-        version = self._load(self.version)
+        version = self._newest()
         while version.includes(batch):
-            version = self._load(version.number - 1)
-        return self._scan(version.folders_of(partitions))
+            version = _load_version(self._folder, version.number - 1)
+        return self._scan(version, partitions)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.replace(rows, batch, partitions=())
@@ -117,16 +131,16 @@ class StoredTable:
         """Store rows in place of those with the same keys. `rows` is read twice."""
         self.replace(stack(self.read().join(rows, list(keys), "anti"), rows), batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection | None = None) -> None:
-        """In one step, drop the given partitions, or all rows if none are named, and add `rows`."""
-        found = self._load(self.version)
+    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None) -> None:
+        """In one step, drop the given partitions, or all rows by default, and add `rows`."""
+        found = self._newest()
         if found.includes(batch):
             return
         dropped = set(found.folders_of(partitions))
         added = self._write(rows)
 
         # Another job may have appended in the meantime, as a live job does while retention runs.
-        newest = self._load(self.version)
+        newest = self._newest()
         if not dropped <= set(newest.folders):
             raise RuntimeError(f"Another job replaced the same rows of {self._folder.path}")
         version = _Version(
@@ -136,31 +150,24 @@ class StoredTable:
         )
         self._folder.make("_versions")
         self._folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._known = version
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or expired rows and of unfinished writes, including any still in progress."""
-        used = set(self._load(self.version).folders)
-        loads = self._folder.names("", "load=")
-        return [self._folder / leaf for load in loads for leaf in self._leaves(load) or [load] if leaf not in used]
-
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
+    def _newest(self) -> _Version:
+        self._known = _newest_version(self._folder, self._known)
+        return self._known
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self._folder.path)
-        return project(reader.parquet(*(self._folder / folder for folder in folders)), *self.schema)
+    def _scan(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
+        paths = [self._folder / folder for folder in version.folders_of(partitions)]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
+        return project(reader.parquet(*paths), *self._schema)
 
     def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows to a new load, and return the folders that hold them."""
         load = f"load={uuid.uuid4()}"
-        rows = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in self.schema.items()})
+        rows = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in self._schema.items()})
         if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        rows.write.parquet(self._folder / load, partitionBy=self._partition_by or None)
-        return self._leaves(load)
-
-    def _leaves(self, load: str) -> list[str]:
-        if not self._partition_by:
-            return [load]
-        return [f"{load}/{name}" for name in self._folder.names(load, f"{self._partition_by[0]}=")]
+            rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, *self._sort_by]))
+        rows.write.parquet(self._folder / load, partitionBy=self._partition_by)
+        return [f"{load}/{name}" for name in self._folder.partitions(load)] if self._partition_by else [load]
