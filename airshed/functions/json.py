@@ -24,7 +24,7 @@ _WRITE_OPTIONS = r"""map(
     'ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSX')"""
 
 # How `schema_of_variant` begins for the JSON numbers that fit each column type.
-_NUMBER_KINDS = {"int": "'BIGINT'", "double": "'BIGINT', 'DOUBLE', 'DECIMAL'"}
+_NUMBER_KINDS = {"int": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL"}
 
 
 def wire_name(column: str) -> str:
@@ -43,41 +43,11 @@ def to_payload(columns: Iterable[str], **extra: str) -> str:
     return f"to_json({wire_struct(columns, **extra)}, {_WRITE_OPTIONS})"
 
 
-def _envelope(text: str) -> str:
-    return f"""concat('{{"object":', {text}, ',"closed":true}}')"""
-
-
-def parse_tree(text: str) -> str:
-    """Parse a nested document for `is_object`, `kind_at`, `value_at` and `number_at`."""
-    return f"try_parse_json({_envelope(text)})"
-
-
-def value_at(tree: str, path: str, kind: str = "variant") -> str:
-    return f"try_variant_get({tree}, '$.object{path}', '{kind}')"
-
-
-def kind_at(tree: str, path: str) -> str:
-    """OBJECT, ARRAY, STRING, BOOLEAN, BIGINT, DECIMAL or DOUBLE; VOID for a null or missing value."""
-    schema = f"schema_of_variant({value_at(tree, path)})"
-    return f"coalesce(substring_index(substring_index({schema}, '<', 1), '(', 1), 'VOID')"
-
-
-def is_object(tree: str, path: str = "") -> str:
-    """Whether the document is well formed and has an object at a path."""
-    closed = f"try_variant_get({tree}, '$.closed', 'boolean')"
-    return f"({closed} IS NOT NULL AND {value_at(tree, path, 'struct<any: variant>')} IS NOT NULL)"
-
-
-def number_at(tree: str, path: str, kind: str) -> str:
-    """The JSON number of type int or double at a path; null for anything else, quoted digits included."""
-    return f"IF({kind_at(tree, path)} IN ({_NUMBER_KINDS[kind]}), {value_at(tree, path, kind)}, NULL)"
-
-
 def parse_record(text: str, schema: Schema) -> str:
-    """Parse a flat record for `is_record` and `record_field`. A mistyped field alone becomes null."""
+    """Parse a text for the functions below. A mistyped field becomes null and marks the record as flawed."""
     fields = ", ".join(f"{wire_name(column)}: {kind}" for column, kind in schema.items())
-    layout = f"object struct<{fields}>, closed boolean, flawed string"
-    return f"from_json({_envelope(text)}, '{layout}', {_READ_OPTIONS})"
+    envelope = f"""concat('{{"object":', {text}, ',"closed":true}}')"""
+    return f"from_json({envelope}, 'object struct<{fields}>, closed boolean, flawed string', {_READ_OPTIONS})"
 
 
 def is_record(record: str) -> str:
@@ -88,3 +58,15 @@ def is_record(record: str) -> str:
 
 def record_field(record: str, column: str) -> str:
     return f"{record}.object.{wire_name(column)}"
+
+
+def holds_numbers(record: str, numbers: Iterable[tuple[str, str]]) -> str:
+    """Whether each path is missing, null, or a JSON number of its type. Only flawed records are parsed again."""
+    tree = f"try_parse_json({record}.flawed)"
+
+    def holds(path: str, kind: str) -> str:
+        found = f"schema_of_variant(try_variant_get({tree}, '$.object.{path}'))"
+        return f"coalesce({found} RLIKE '^(VOID|{_NUMBER_KINDS[kind]})', true)"
+
+    checks = " AND ".join(holds(path, kind) for path, kind in numbers)
+    return f"({record}.flawed IS NULL OR {tree} IS NOT NULL AND {checks})"

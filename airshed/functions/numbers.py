@@ -18,28 +18,26 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    return f"IF(abs(double({value})) < double('inf'), {value}, NULL)"
 
 
 def percent_change(value: str, base: str) -> str:
     return f"((double({value}) - {base}) / {base} * 100)"
 
 
+def decimal_text(value: str, digits: int = 1) -> str:
+    """Print a double rounded by its exact binary value, ties to even: 0.25 gives 0.2, and 0.15 gives 0.1."""
+    return f"format_number({value}, '0.{'0' * digits}')"
+
+
 def round_half_even(value: str, digits: int = 1) -> str:
-    """Round a double by its exact binary value, ties to even: 0.25 gives 0.2, and 0.15 gives 0.1.
+    """Round a double as `decimal_text` prints it. `bround` starts from the shortest decimal form, and differs.
 
-    `bround` works on the shortest decimal form instead and gives 0.2 for 0.15. Scaling can itself land on a
-    tie; the value is then split into two halves whose products are exact, to see which side it came from.
+    Going through text is slow. It is needed only if scaling lands on a tie, which hides the side it came from.
     """
-    scale = 10**digits
-    scaled = f"(({value}) * {scale})"
-    high = f"double(float({value}))"
-    lost = f"({high} * {scale} - {scaled} + (({value}) - {high}) * {scale})"
-    return f"""(CASE
-        WHEN abs({value}) >= {_ROUNDING_LIMIT} THEN {value}
-        WHEN abs({scaled} - rint({scaled})) = 0.5D THEN rint({scaled} + signum({lost}) / 4) / {scale}
-        ELSE rint({scaled}) / {scale}
-    END + 0D)"""
+    scaled = f"({value}) * {10**digits}"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.5D"
+    return f"(IF({is_clear}, rint({scaled}) / {10**digits}, double({decimal_text(value, digits)})) + 0D)"
 
 
 def round_half_up(value: str, digits: int = 1) -> str:
@@ -48,11 +46,6 @@ def round_half_up(value: str, digits: int = 1) -> str:
     return f"IF(abs({value}) < {_ROUNDING_LIMIT}, floor(({value}) * {scale} + 0.5D) / {scale}, {value})"
 
 
-def one_decimal(rounded: str) -> str:
-    """Print a value that is already rounded to one decimal, never in scientific notation."""
-    return f"IF(abs({rounded}) < 1e7, string({rounded}), format_string('%.1f', {rounded}))"
-
-
 def exact_total(value: str) -> str:
     """Aggregate finite doubles into a total that can be stored and merged without losing digits.
 

@@ -1,4 +1,4 @@
-"""How a reading's measures turn into a health score, a risk level and display categories."""
+"""How a reading's finite measures turn into a health score, a risk level and display categories."""
 
 from airshed.functions.numbers import finite
 from airshed.functions.text import bracket, literal, one_of
@@ -37,20 +37,16 @@ SCORE_BANDS = {
 }
 
 
-def _scored(measure: str) -> str:
-    """Null, non-finite and negative measures count as 0."""
-    return f"greatest({finite(measure)}, 0)"
-
-
 def penalty(measure: str) -> str:
-    return bracket(_scored(measure), ">", PENALTIES[measure], 0.0)
+    """A missing measure costs nothing."""
+    return f"coalesce({bracket(measure, '>', PENALTIES[measure], 0.0)}, 0D)"
 
 
 def strongest_factor() -> str:
     """The label of the stress factor that is most present; ties go to the one listed first."""
-    shares = {label: f"{_scored(measure)} / {full}" for label, measure, full in STRESS_FACTORS}
-    cases = " ".join(f"WHEN {share} THEN {literal(label)}" for label, share in shares.items())
-    return f"CASE greatest({', '.join(shares.values())}) {cases} END"
+    shares = ", ".join(f"greatest({measure}, 0) / {full}" for _, measure, full in STRESS_FACTORS)
+    labels = ", ".join(literal(label) for label, _, _ in STRESS_FACTORS)
+    return f"element_at(array({labels}), int(array_position(array({shares}), array_max(array({shares})))))"
 
 
 def risk_level(aqi: str) -> str:
@@ -66,4 +62,4 @@ def aqi_category(aqi: str) -> str:
 
 
 def score_band(score: str) -> str:
-    return bracket(_scored(score), ">=", SCORE_BANDS, "Critical conditions, avoid exposure")
+    return bracket(f"coalesce({finite(score)}, 0)", ">=", SCORE_BANDS, "Critical conditions, avoid exposure")

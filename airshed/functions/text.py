@@ -20,12 +20,12 @@ def one_of(value: str, choices: tuple[str, ...]) -> str:
 
 def lookup(value: str, table: Mapping, default: str = "NULL") -> str:
     """Translate a value through a small table of constants."""
-    cases = " ".join(f"WHEN {literal(key)} THEN {literal(result)}" for key, result in table.items())
-    return f"CASE {value} {cases} ELSE {default} END"
+    entries = ", ".join(f"{literal(key)}, {literal(result)}" for key, result in table.items())
+    return f"coalesce(try_element_at(map({entries}), {value}), {default})"
 
 
 def bracket(value: str, comparison: str, table: Mapping, default: str | float) -> str:
-    """The result for the first bound in `table` that the value meets; null for a null value."""
+    """The result for the first bound in `table` that the value meets, or the default; null for a null value."""
     cases = " ".join(f"WHEN {value} {comparison} {bound} THEN {literal(to)}" for bound, to in table.items())
     return f"CASE {cases} WHEN {value} IS NOT NULL THEN {literal(default)} END"
 
@@ -42,11 +42,12 @@ def sentence(template: str, **values: str) -> str:
 
 
 def trimmed(text: str) -> str:
-    return f"btrim({text}, {WHITE_SPACE})"
+    """Trimming by a set of characters is slow, so only a text with a space or control at an end goes through it."""
+    return f"IF({text} >= '!' AND substr({text}, -1) >= '!', {text}, btrim({text}, {WHITE_SPACE}))"
 
 
 def is_blank(text: str) -> str:
-    return f"coalesce({trimmed(text)} = '', true)"
+    return f"({text} IS NULL OR {text} < '!' AND btrim({text}, {WHITE_SPACE}) = '')"
 
 
 def live_key(city: str) -> str:
@@ -56,8 +57,7 @@ def live_key(city: str) -> str:
 
 def history_key(city: str) -> str:
     """The key of a city in daily history, which also loses a country suffix and repeated inner spaces."""
-    name = f"substring_index({city}, ',', 1)"
-    return rf"regexp_replace({live_key(name)}, r'\s+', ' ')"
+    return rf"lower(trim(regexp_replace(substring_index({city}, ',', 1), r'\s+', ' ')))"
 
 
 def display_name(key: str) -> str:

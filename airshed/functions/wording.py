@@ -1,6 +1,6 @@
 """The sentences that explain a reading and advise the public."""
 
-from airshed.functions.numbers import one_decimal, round_half_even
+from airshed.functions.numbers import decimal_text
 from airshed.functions.scoring import is_urgent
 from airshed.functions.text import lookup, sentence
 
@@ -37,7 +37,7 @@ NORMAL_ADVICE = {
 
 def percent_phrase(percent: str, higher: str = "above", lower: str = "below") -> str:
     """A signed percentage in words, such as `12.0% above`."""
-    size = one_decimal(round_half_even(f"abs({percent})"))
+    size = decimal_text(f"abs({percent})")
     return f"concat({size}, IF({percent} >= 0, '% {higher}', '% {lower}'))"
 
 
@@ -57,13 +57,9 @@ def alert_message() -> str:
 
 def recommendation() -> str:
     """The advice for a reading's risk level and trend."""
-
-    def by_trend(advice: dict[str, str]) -> str:
-        cases = " ".join(f"WHEN '{trend}' THEN {sentence(text)}" for trend, text in advice.items())
-        return f"CASE aqi_trend {cases} END"
-
-    return f"""CASE
-        WHEN {is_urgent("risk_level")} THEN {by_trend(URGENT_ADVICE)}
-        WHEN risk_level = 'ELEVATED' THEN {by_trend(ELEVATED_ADVICE)}
-        ELSE {by_trend(NORMAL_ADVICE)}
+    template = f"""CASE
+        WHEN {is_urgent("risk_level")} THEN {lookup("aqi_trend", URGENT_ADVICE)}
+        WHEN risk_level = 'ELEVATED' THEN {lookup("aqi_trend", ELEVATED_ADVICE)}
+        ELSE {lookup("aqi_trend", NORMAL_ADVICE)}
     END"""
+    return f"replace(replace({template}, '{{primary_driver}}', primary_driver), '{{aqi}}', string(aqi))"

@@ -10,6 +10,7 @@ from airshed.operators.alerts import alert_records, decide_alerts
 from airshed.operators.enrichment import enrich_readings, with_record_time
 from airshed.operators.histories import retention_report
 from airshed.operators.readings import arrival_order, prepare_readings
+from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import project, stack
 from airshed.schemas import ENRICHED
@@ -36,9 +37,12 @@ def analyse_archive(
     """Enrich raw readings, decide their alerts, and store both."""
     prepared = prepare_readings(readings)
     arrival = arrival_order(prepared)
-    enriched = checkpoint(project(enrich_readings(prepared, baselines, settings, arrival), *ENRICHED))
-    store_metrics(enriched, histories)
-    store_alerts(decide_alerts(enriched, settings, arrival), histories)
+    enriched = checkpoint(project(enrich_readings(prepared, baselines, settings, arrival), *ENRICHED, "previous_aqi"))
+    run_together(
+        readings.sparkSession,
+        lambda: store_metrics(enriched, histories),
+        lambda: store_alerts(decide_alerts(enriched, settings, arrival), histories),
+    )
 
 
 def replay_polls(responses: Responses, baselines: DataFrame, histories: Histories, settings: Settings = DEFAULTS) -> None:

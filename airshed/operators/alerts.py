@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airshed.functions import json
-from airshed.functions.scoring import HIGH_RISK_AQI, SEVERE_AQI, is_urgent
+from airshed.functions.scoring import HIGH_RISK_AQI, SEVERE_AQI, is_urgent, risk_level
 from airshed.functions.text import lookup, sentence
 from airshed.functions.times import seconds_between
 from airshed.operators.enrichment import with_record_time
 from airshed.operators.readings import arrival_order
 from airshed.plans.cooldown import pass_cooldowns
-from airshed.plans.frames import derive, project, stack, summarise
+from airshed.plans.frames import derive, derive_once, project, stack, summarise
 from airshed.plans.sequences import Running, Sequences, previous
 from airshed.schemas import ALERT_RECORD
 from airshed.settings import DEFAULTS, Settings
@@ -60,8 +60,14 @@ FEED = {
 
 
 def with_risk_transitions(readings: DataFrame, arrival: Sequences | None = None) -> DataFrame:
-    """Add `previous_risk`, which is NORMAL for a city's first reading, and `recovered`."""
-    paired = (arrival or arrival_order(readings)).look_back(readings, _before=previous("risk_level"))
+    """Add `previous_risk`, which is NORMAL for a city's first reading, and `recovered`.
+
+    Rows straight from enrichment still carry `previous_aqi`, which saves putting them in order a second time.
+    """
+    if "previous_aqi" in readings.columns:
+        paired = derive(readings, _before=risk_level("previous_aqi"))
+    else:
+        paired = (arrival or arrival_order(readings)).look_back(readings, _before=previous("risk_level"))
     return derive(
         paired,
         previous_risk="coalesce(_before, 'NORMAL')",
@@ -72,8 +78,8 @@ def with_risk_transitions(readings: DataFrame, arrival: Sequences | None = None)
 def alert_candidates(enriched: DataFrame, arrival: Sequences | None = None) -> DataFrame:
     """The readings that meet an alert rule, with `alert_type` and `fingerprint`, before any is suppressed."""
     rules = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in ALERT_RULES.items())
-    typed = derive(with_risk_transitions(enriched, arrival), alert_type=f"CASE {rules} END", fingerprint=FINGERPRINT)
-    return typed.where("alert_type IS NOT NULL")
+    typed = derive_once(with_risk_transitions(enriched, arrival), alert_type=f"CASE {rules} END")
+    return derive(typed.where("alert_type IS NOT NULL"), fingerprint=FINGERPRINT)
 
 
 def suppress_repeats(candidates: DataFrame, arrival: Sequences, cooldowns: Sequence[int]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airshed.functions.confidence import NOT_VALIDATED
-from airshed.functions.numbers import exact_total, one_decimal, total_mean_half_up
+from airshed.functions.numbers import decimal_text, exact_total, total_mean_half_up
 from airshed.functions.scoring import is_urgent
 from airshed.functions.text import display_name, lookup, sentence
 from airshed.functions.times import EVENT_TIME, HOUR, period_start
@@ -145,7 +145,7 @@ def _findings() -> list[str]:
             sentence(
                 TIME_CHANGE_INSIGHT,
                 direction="IF(aqi_time_change_pct > 0, 'worsened', 'improved')",
-                percent=one_decimal("abs(aqi_time_change_pct)"),
+                percent=decimal_text("abs(aqi_time_change_pct)"),
             ),
             change="aqi_time_change_pct",
         ),

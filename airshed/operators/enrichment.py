@@ -7,7 +7,7 @@ from airshed.functions.times import EVENT_TIME, utc_date
 from airshed.operators.baselines import with_baseline
 from airshed.operators.readings import SHORT_ARRIVAL_ORDER, newest_per_city
 from airshed.operators.signals import with_rolling_signals
-from airshed.plans.frames import derive
+from airshed.plans.frames import derive, split_generated_code
 from airshed.plans.sequences import Sequences
 from airshed.settings import DEFAULTS, Settings
 
@@ -15,7 +15,7 @@ PENALTY_COLUMNS = {f"{measure}_penalty": scoring.penalty(measure) for measure in
 
 
 def with_health(readings: DataFrame) -> DataFrame:
-    """Add the four penalties, `health_score`, `risk_level` and `primary_driver`."""
+    """Add to prepared readings the four penalties, `health_score`, `risk_level` and `primary_driver`."""
     rated = derive(
         readings, **PENALTY_COLUMNS, risk_level=scoring.risk_level("aqi"), primary_driver=scoring.strongest_factor()
     )
@@ -39,7 +39,8 @@ def score_latest(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def interpret(scored: DataFrame, baselines: DataFrame) -> DataFrame:
     """Complete scored readings to enriched records with their baseline, explanation and advice."""
-    return derive(with_recommendation(with_baseline(scored, baselines)), alert_message=wording.alert_message())
+    compared = split_generated_code(with_baseline(scored, baselines))
+    return derive(compared, alert_message=wording.alert_message(), recommendation=wording.recommendation())
 
 
 def enrich_readings(

@@ -159,4 +159,4 @@ def _narrative() -> str:
         {sentence(EXTREMES_SENTENCE, gap="best_score - worst_score")},
         IF(regional_event, {sentence(EVENT_SENTENCE, names=names)}, NULL),
         {sentence(PAIR_SENTENCE)},
-        {sentence(TREND_SENTENCE, spread=numbers.one_decimal("aqi_spread"))})"""
+        {sentence(TREND_SENTENCE, spread=numbers.decimal_text("aqi_spread"))})"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.confidence import NOT_VALIDATED, normalised_confidence
 from airshed.functions.numbers import finite
-from airshed.functions.text import live_key, trimmed
+from airshed.functions.text import is_blank, live_key
 from airshed.plans.frames import derive
 from airshed.plans.sequences import Sequences, first_rows
 from airshed.schemas import MEASUREMENTS
@@ -15,7 +15,7 @@ SHORT_ARRIVAL_ORDER = Sequences(("city_key",), ("reading_id",))
 
 def key_by_city(readings: DataFrame) -> DataFrame:
     """Add `city_key` and drop readings that name no city. Values stay as they were sent."""
-    return derive(readings.where(f"city IS NOT NULL AND {trimmed('city')} != ''"), city_key=live_key("city"))
+    return derive(readings.where(f"NOT {is_blank('city')}"), city_key=live_key("city"))
 
 
 def prepare_readings(readings: DataFrame) -> DataFrame:

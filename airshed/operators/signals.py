@@ -35,8 +35,8 @@ def with_rolling_signals(
 ) -> DataFrame:
     """Add each prepared reading's signals over its city's last `window_size` readings.
 
-    They are `rolling_aqi_average`, `anomaly`, `rolling_delta_pct`, `aqi_trend`, `aqi_time_change_pct` and
-    `momentum`. A signal that needs more readings than the window holds stays null, or STABLE.
+    They are `rolling_aqi_average`, `anomaly`, `rolling_delta_pct`, `aqi_trend`, `aqi_time_change_pct`, `momentum`
+    and `previous_aqi`. A signal that needs more readings than the window holds stays null, or STABLE.
     """
     size = settings.window_size
     looks = {
@@ -51,7 +51,7 @@ def with_rolling_signals(
     newer, older = f"_one_span / {TREND_SPAN}", f"(_two_spans - _one_span) / {TREND_SPAN}"
     change = round_half_even(percent_change("aqi", "_start_of_two"))
     windowed = derive(
-        (arrival or arrival_order(readings)).look_back(readings, **looks),
+        (arrival or arrival_order(readings)).look_back(readings, **looks, previous_aqi=previous("aqi")),
         rolling_aqi_average=_rolling_average("_total", "_count"),
         aqi_trend=f"""CASE
             WHEN {has_two_spans} AND {newer} > {older} + {TREND_MARGIN} THEN 'RISING'

@@ -18,6 +18,8 @@ def as_of_join(
 ) -> DataFrame:
     """Give every probe the newest fact with its keys that is no later than itself.
 
+    Both sides are measured before they are joined, so checkpoint one that is costly to compute.
+
     Args:
         probes: The rows to keep. Null keys match nothing.
         facts: The rows to choose from.

@@ -42,6 +42,15 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({', '.join(_named(expressions))})))")
 
 
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled into a method of their own.
+
+    Spark fuses consecutive projections into one Java method, and the JVM leaves a method of more than 8,000 bytes
+    interpreted. A generator starts a new method, and does not hinder column pruning or filter pushdown.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _split").drop("_split")
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which the optimiser removes from joins and unions."""
     columns = _named({name: f"CAST(NULL AS {kind})" for name, kind in schema.items()})

@@ -1,6 +1,6 @@
 """Window functions over each key's ordered rows, without sending a hot key to a single task.
 
-A plain window sorts all rows of a key in one task. `Sequences.of` first counts the rows per key. While every
+A plain window sorts all rows of a key in one task. `Sequences.of` first samples the table. While every
 key is small, its methods are plain windows. Otherwise the large keys are cut into slices at sampled positions,
 windows run per slice, and the little that a slice needs to know about the slices before it is handed over:
 a few rows for a look-back, one row of totals for a running aggregate.
@@ -27,6 +27,9 @@ DEFAULT_SLICE_ROWS = 250_000
 MAX_CUTS = 65_536
 SAMPLES_PER_CUT = 16
 
+# Slices are smaller than a task's share, so that the few which hash to one task do not overload it.
+SLICES_PER_TASK = 4
+
 # How a running aggregate within a slice is combined with that of all earlier slices.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
@@ -63,6 +66,28 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Sorted positions, each the JSON of a struct of type `kind` that starts with a field `key`."""
+
+    positions: tuple[str, ...]
+    kind: str
+
+    def count_passed(self, rows: DataFrame, position: str, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row: a binary search, unrolled to stay in generated code."""
+        rows = derive(rows, _position=position, **{name: "0"})
+        for bit in reversed(range(len(self.positions).bit_length())):
+            level = self._constant(self.positions[(1 << bit) - 1 :: 2 << bit])
+            rows = derive(rows, **{name: f"2 * {name} + IF(get({level}, {name}) <= _position, 1, 0)"})
+        return rows.drop("_position")
+
+    def keys(self, spark: SparkSession) -> DataFrame:
+        return project(spark.range(1), cut_key=f"explode({self._constant(self.positions)}.key)")
+
+    def _constant(self, positions: tuple[str, ...]) -> str:
+        return f"from_json({literal('[' + ','.join(positions) + ']')}, 'array<{self.kind}>')"
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key, in an order without ties. Without keys, the whole table is one sequence.
@@ -74,27 +99,31 @@ class Sequences:
     order: tuple[str, ...]
     descending: bool = False
     tie_breakers: tuple[str, ...] = ()
-    cuts: str | None = None
-    cut_count: int = 0
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Measure a table, reading only its key and order columns, and cut its large keys."""
         whole = cls(tuple(keys), tuple(order))
         limit = slice_rows(rows.sparkSession)
-        hot_keys = summarise(rows, keys, _rows="count(*)").where(f"_rows > {limit}")
-        hot_rows = hot_keys.selectExpr("sum(_rows)").first()[0]
-        if hot_rows is None:
+        total = rows.count()
+        if total <= limit:
             return whole
 
-        rows_per_cut = max(limit, hot_rows // MAX_CUTS)
+        rows_per_cut = max(1, limit // SLICES_PER_TASK, total // MAX_CUTS)
         stride = min(SAMPLES_PER_CUT, rows_per_cut)
-        sample = project(rows, position=whole._position).sample(stride / rows_per_cut, seed=0)
-        sample = sample.join(project(hot_keys, hot_key=whole._key), F.expr("position.key = hot_key"), "semi")
-        cuts = project(sample, cuts=f"filter(sort_array(collect_list(position)), (_, i) -> i % {stride} = 0)")
-        text, count = cuts.selectExpr("to_json(cuts)", "size(cuts)").first()
-        constant = f"sort_array(from_json({literal(text)}, '{cuts.schema['cuts'].dataType.simpleString()}'))"
-        return replace(whole, cuts=constant, cut_count=count) if count else whole
+        positions = project(rows.sample(stride / rows_per_cut, seed=0), position=whole._position)
+
+        def cuts(strides: int) -> str:
+            """Every `stride`-th sampled position whose key was already there so many strides earlier."""
+            return f"filter(sample, (cut, i) -> i % {stride} = 0 AND cut.key = get(sample, i - {strides * stride}).key)"
+
+        has_hot_key, found = project(
+            project(positions, sample="sort_array(collect_list(position))"),
+            has_hot_key=f"size({cuts(SLICES_PER_TASK)}) > 0",
+            found=f"transform({cuts(1)}, cut -> to_json(cut))",
+        ).first()
+        return replace(whole, cuts=_Cuts(tuple(found), dict(positions.dtypes)["position"])) if has_hot_key else whole
 
     @property
     def is_sliced(self) -> bool:
@@ -132,7 +161,7 @@ class Sequences:
         # At most two rows per cut: the slices on either side of it.
         earlier = F.broadcast(self._earlier_totals(sliced, columns))
         joined = derive(sliced, **windows).join(earlier, ["_key", "_slice"], "left")
-        combined = {name: _COMBINE[run.aggregate].format(name, f"_{name}") for name, run in columns.items()}
+        combined = {name: _COMBINE[run.aggregate].format(name, f"_earlier_{name}") for name, run in columns.items()}
         return project(joined, *rows.columns, **combined)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -157,16 +186,11 @@ class Sequences:
         return window((*self.keys, "_slice") if self.is_sliced else self.keys, self._full_order, self.descending)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cuts at or before each row, by binary search."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.cut_count.bit_length())))
-        passed = f"try_element_at({self.cuts}, _found + _step) <= {self._position}"
-        return derive(rows, _slice=f"aggregate(array({steps}), 0, (_found, _step) -> _found + IF({passed}, _step, 0))")
+        return self.cuts.count_passed(rows, self._position, "_slice")
 
     def _of_cut_keys(self, sliced: DataFrame) -> DataFrame:
-        """The rows whose key also lies in another slice, which is the case if a neighbouring cut has that key."""
-        return sliced.where(
-            f"exists(array(_slice), s -> {self._key} IN (get({self.cuts}, s - 1).key, get({self.cuts}, s).key))"
-        )
+        """The rows of the keys that can lie in more than one slice."""
+        return sliced.join(F.broadcast(self.cuts.keys(sliced.sparkSession)), F.expr(f"{self._key} = cut_key"), "semi")
 
     def _lent_rows(self, sliced: DataFrame, looks: list[LookBack]) -> DataFrame:
         """Copies of the last rows of each slice, placed in every later slice that looks back on them."""
@@ -184,7 +208,7 @@ class Sequences:
         """For each slice of a cut key, the aggregates over the key's earlier slices."""
         own = {name: f"{run.aggregate}({run.value})" for name, run in columns.items()}
         before = f"{window(['_key'], ['_slice'], self.descending)} {_frame_so_far(inclusive=False)}"
-        earlier = {f"_{name}": f"{run.aggregate}({name}) OVER ({before})" for name, run in columns.items()}
+        earlier = {f"_earlier_{name}": f"{run.aggregate}({name}) OVER ({before})" for name, run in columns.items()}
         return project(summarise(self._of_cut_keys(sliced), ["_key", "_slice"], **own), "_key", "_slice", **earlier)
 
 

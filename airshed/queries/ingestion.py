@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.times import EVENT_TIME
 from airshed.jobs.ingestion import Responses, ingest_and_publish
 from airshed.operators import ingestion, quality
-from airshed.plans.checkpoints import scratch_folder
+from airshed.plans.checkpoints import checkpoint, scratch_folder
 from airshed.plans.frames import derive, project, stack
 from airshed.queries.archive import Archive
 from airshed.schemas import GASES, MEASUREMENTS, PARTICULATES, POSITION, WEATHER
@@ -55,8 +55,9 @@ def signal_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's deviation from the second source, with the status and confidence that follow."""
     weather, pollution, fetches = Responses.read(spark, data_dir)
+    flat_pollution = checkpoint(ingestion.flatten_pollution(pollution))
     validated = ingestion.validated_observations(
-        ingestion.flatten_weather(weather), ingestion.flatten_pollution(pollution), parse_secondary(fetches)
+        ingestion.flatten_weather(weather), flat_pollution, parse_secondary(fetches)
     )
     return validated.select("poll_id", "source_deviation_pct", "validation_status", "data_confidence_score")
 

@@ -1,5 +1,5 @@
 SELECT count(*) AS city_count,
-       coalesce(floor((20 * sum(health_score) + count(*)) / (2 * count(*))) / 10, 0) AS average_health_score,
+       coalesce(floor((20 * sum(health_score) + count(*)) / (2 * nullif(count(*), 0))) / 10, 0) AS average_health_score,
        count(*) FILTER (aqi BETWEEN 151 AND 200) AS high_risk_count,
        count(*) FILTER (aqi BETWEEN 101 AND 150) AS elevated_count,
        count(*) FILTER (aqi > 150) AS urgent_count,

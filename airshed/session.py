@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A fused stage too large for the JVM to compile runs faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Live jobs checkpoint every micro-batch; Spark drops each checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

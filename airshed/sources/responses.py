@@ -8,29 +8,45 @@ from pyspark.sql import DataFrame
 from airshed.functions import json
 from airshed.functions.text import lookup
 from airshed.plans.frames import derive, derive_once
+from airshed.schemas import Schema
+
+# The parts of each provider's response that are read.
+WEATHER_BODY = {
+    "coord": "struct<lat: double, lon: double>",
+    "weather": "array<struct<description: string>>",
+    "main": "struct<temp: double, humidity: int, pressure: int>",
+    "wind": "struct<speed: double>",
+    "clouds": "struct<all: int>",
+}
+POLLUTION_BODY = {
+    "list": """array<struct<
+        main: struct<aqi: int>,
+        components: struct<pm2_5: double, pm10: double, no2: double, o3: double, so2: double, co: double>>>"""
+}
+SECONDARY_BODY = {"current": "struct<pm2_5: double, pm10: double>"}
 
 # Where each number lies in a provider's response, and its type.
 WEATHER_NUMBERS = {
-    "latitude": (".coord.lat", "double"),
-    "longitude": (".coord.lon", "double"),
-    "temperature": (".main.temp", "double"),
-    "humidity": (".main.humidity", "int"),
-    "pressure": (".main.pressure", "int"),
-    "wind_speed": (".wind.speed", "double"),
-    "cloud_percentage": (".clouds.all", "int"),
+    "latitude": ("coord.lat", "double"),
+    "longitude": ("coord.lon", "double"),
+    "temperature": ("main.temp", "double"),
+    "humidity": ("main.humidity", "int"),
+    "pressure": ("main.pressure", "int"),
+    "wind_speed": ("wind.speed", "double"),
+    "cloud_percentage": ("clouds.all", "int"),
 }
 POLLUTION_NUMBERS = {
-    "aqi_level": (".list[0].main.aqi", "int"),
-    "pm25": (".list[0].components.pm2_5", "double"),
-    "pm10": (".list[0].components.pm10", "double"),
-    "no2": (".list[0].components.no2", "double"),
-    "o3": (".list[0].components.o3", "double"),
-    "so2": (".list[0].components.so2", "double"),
-    "co": (".list[0].components.co", "double"),
+    "aqi_level": ("list[0].main.aqi", "int"),
+    "pm25": ("list[0].components.pm2_5", "double"),
+    "pm10": ("list[0].components.pm10", "double"),
+    "no2": ("list[0].components.no2", "double"),
+    "o3": ("list[0].components.o3", "double"),
+    "so2": ("list[0].components.so2", "double"),
+    "co": ("list[0].components.co", "double"),
 }
 SECONDARY_NUMBERS = {
-    "open_aq_pm25": (".current.pm2_5", "double"),
-    "open_aq_pm10": (".current.pm10", "double"),
+    "open_aq_pm25": ("current.pm2_5", "double"),
+    "open_aq_pm10": ("current.pm10", "double"),
 }
 
 # The AQI that stands for each of the provider's five levels.
@@ -41,39 +57,41 @@ Numbers = dict[str, tuple[str, str]]
 
 def parse_weather(polls: DataFrame) -> DataFrame:
     """Add the weather fields and `usable`. The position becomes the one that the provider answered for."""
-    parsed = _with_numbers(polls.drop("latitude", "longitude"), WEATHER_NUMBERS)
-    parsed = derive(parsed, usable=f"{json.is_object('tree')} AND {_well_typed(WEATHER_NUMBERS)}")
-    unplaced = f"{json.kind_at('tree', '.coord')} = 'VOID'"
-    description = json.value_at("tree", ".weather[0].description", "string")
     return derive(
-        parsed,
-        latitude=f"IF(latitude IS NULL AND {unplaced}, 0D, latitude)",
-        longitude=f"IF(longitude IS NULL AND {unplaced}, 0D, longitude)",
-        weather_description=f"IF({json.value_at('tree', '.weather[0]')} IS NULL, 'unknown', {description})",
-    ).drop("tree")
+        _with_numbers(polls, WEATHER_BODY, WEATHER_NUMBERS),
+        latitude="IF(record.object.coord IS NULL, 0D, latitude)",
+        longitude="IF(record.object.coord IS NULL, 0D, longitude)",
+        weather_description="IF(size(record.object.weather) > 0, record.object.weather[0].description, 'unknown')",
+    ).drop("record")
 
 
 def parse_pollution(polls: DataFrame) -> DataFrame:
     """Add the first listed measurement, its level as an AQI, and `usable`."""
     return derive(
-        _with_numbers(polls, POLLUTION_NUMBERS),
-        usable=f"{json.is_object('tree', '.list[0]')} AND {_well_typed(POLLUTION_NUMBERS)}",
+        _with_numbers(polls, POLLUTION_BODY, POLLUTION_NUMBERS),
+        usable=f"usable AND {_value_at('list[0]')} IS NOT NULL",
         aqi=lookup("aqi_level", AQI_BY_LEVEL, default="IF(aqi_level IS NULL, NULL, 0)"),
-    ).drop("tree")
+    ).drop("record")
 
 
 def parse_secondary(fetches: DataFrame) -> DataFrame:
     """Add the second source's two values. An empty or broken response keeps its row, with nulls."""
-    return _with_numbers(fetches, SECONDARY_NUMBERS).drop("tree")
+    parsed = derive(fetches, record=json.parse_record("body", SECONDARY_BODY))
+    is_whole = json.is_record("record")
+    values = {name: f"IF({is_whole}, {_value_at(path)}, NULL)" for name, (path, _) in SECONDARY_NUMBERS.items()}
+    return derive(parsed, **values).drop("body", "record")
 
 
-def _with_numbers(responses: DataFrame, numbers: Numbers) -> DataFrame:
-    parsed = derive_once(responses, tree=json.parse_tree("body")).drop("body")
-    return derive_once(parsed, **{name: json.number_at("tree", *place) for name, place in numbers.items()})
+def _value_at(path: str) -> str:
+    """The parsed value at a path. Taking the first element of an empty list gives null rather than an error."""
+    array, is_indexed, rest = f"record.object.{path}".partition("[0]")
+    return f"get({array}, 0){rest}" if is_indexed else array
 
 
-def _well_typed(numbers: Numbers) -> str:
-    """Whether every number that could not be read is simply absent."""
-    return " AND ".join(
-        f"({name} IS NOT NULL OR {json.kind_at('tree', path)} = 'VOID')" for name, (path, _) in numbers.items()
+def _with_numbers(responses: DataFrame, body: Schema, numbers: Numbers) -> DataFrame:
+    """Add the numbers, and `usable` for a well-formed body in which none of them is mistyped."""
+    return derive(
+        derive_once(responses, record=json.parse_record("body", body)).drop("body"),
+        **{name: _value_at(path) for name, (path, _) in numbers.items()},
+        usable=f"{json.is_record('record')} AND {json.holds_numbers('record', numbers.values())}",
     )

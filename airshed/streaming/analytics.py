@@ -8,6 +8,7 @@ from airshed.jobs.reports import publish_report
 from airshed.operators.enrichment import interpret, score_readings
 from airshed.operators.network import SNAPSHOT
 from airshed.operators.readings import newest_per_city, prepare_readings
+from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import derive, project, stack
 from airshed.plans.sequences import first_rows
@@ -61,8 +62,11 @@ def start_analytics(
         if readings.isEmpty():
             return
         scored = checkpoint(windows.score(readings, batch))
-        topics.publish(route_enriched(interpret(scored, baselines.current())), str(batch))
-        publish_report(windows.advance(scored, batch), topics, str(batch), settings)
+        run_together(
+            rows.sparkSession,
+            lambda: topics.publish(route_enriched(interpret(scored, baselines.current())), str(batch)),
+            lambda: publish_report(windows.advance(scored, batch), topics, str(batch), settings),
+        )
 
     return start_batches(prepare_readings(decode_readings(messages)), handle, f"{folder}/checkpoint", trigger)
 

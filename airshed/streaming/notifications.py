@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.operators import alerts
 from airshed.operators.enrichment import with_record_time
 from airshed.operators.readings import arrival_order, latest_per_city
+from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.schemas import ENRICHED
@@ -97,8 +98,7 @@ def start_alerts(
     def handle(rows: DataFrame, batch: Batch) -> None:
         rows = checkpoint(rows)
         raised = memory.raise_alerts(rows, batch)
-        target.append(raised, batch)
-        memory.advance(rows, raised, batch)
+        run_together(rows.sparkSession, lambda: target.append(raised, batch), lambda: memory.advance(rows, raised, batch))
 
     return start_batches(enriched, handle, f"{folder}/checkpoint", trigger)
 
@@ -118,10 +118,13 @@ def start_notifications(
         if enriched.isEmpty():
             return
         raised = memory.raise_alerts(enriched, batch)
-        stores.metrics.append(with_record_time(enriched), batch)
-        stores.latest.replace(latest_per_city(stack(stores.latest.read(), enriched)), batch)
-        stores.alerts.append(raised, batch)
-        stores.feed.append(alerts.feed_messages(enriched, raised), batch)
-        memory.advance(enriched, raised, batch)
+        run_together(
+            rows.sparkSession,
+            lambda: stores.metrics.append(with_record_time(enriched), batch),
+            lambda: stores.latest.replace(latest_per_city(stack(stores.latest.read(), enriched)), batch),
+            lambda: stores.alerts.append(raised, batch),
+            lambda: stores.feed.append(alerts.feed_messages(enriched, raised), batch),
+            lambda: memory.advance(enriched, raised, batch),
+        )
 
     return start_batches(decode_enriched(messages), handle, f"{folder}/checkpoint", trigger)

@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests plan much and compute little, so the JVM's slow optimising compiler does not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -1,11 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
+import random
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schemas import INPUT_TABLES, Schema
@@ -96,3 +99,37 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     open_texts = {"payload", "insight"} - set(expected.column_names)
     assert_same_rows(result.drop(*open_texts).toArrow(), expected)
+
+
+def write_archive(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """A folder of input tables, of which those not given are empty."""
+    for name, schema in INPUT_TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def unruly_readings(count: int) -> list[dict]:
+    """A feed in which one city sends half of all readings and is stuck on one value for a long time.
+
+    Arrival times sometimes step back, clocks run late or ahead, and readings repeat or lack values.
+    """
+    rng = random.Random(11)
+    cities = ["Arden", " arden", "ARDEN\t", "Arden", "Arden", "Brill", "Çorum", "Dunmore", "Dunmore", None]
+    rows = []
+    for index in range(count):
+        city = rng.choice(cities)
+        is_stuck = city and "arden" in city.lower() and count // 4 < index < 3 * count // 4
+        arrived = at(index * 45 + rng.choice([0, 0, 0, 0, -700]), hours=5 * (index // 150) + 21)
+        rows.append(
+            reading(
+                7 * index - 100,
+                city,
+                250 if is_stuck else rng.choice([None, -1, 0, 60, 119, 120, 160, 160, 201, 250, 999]),
+                received_at=arrived,
+                observed_at=rng.choice([None, at(hours=22), *(arrived + timedelta(hours=h) for h in (0, 0, 0, -3, 6))]),
+                pm25=rng.choice([None, math.nan, -999.0, 35.0, 61.25]),
+                humidity=rng.choice([None, 50, 120]),
+                validation_status=rng.choice([None, "", "MATCH", "odd"]),
+            )
+        )
+    return rng.sample(rows, count)

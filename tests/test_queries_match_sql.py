@@ -4,9 +4,55 @@ import pytest
 
 from airshed.queries.catalog import QUERIES
 from airshed.queries.plain_sql import statement, statement_names
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, at, unruly_readings, write_archive
 
+STATED = [name for name in QUERIES if name in statement_names()]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_names()])
-def test_query_matches_plain_sql(spark, data_dir, name):
+# One query for each way in which operators use slices.
+SLICED = [
+    *("enrich_readings", "alert_incidents", "aqi_change_points", "history_range", "pollution_episodes"),
+    *("range_request_summaries", "time_in_risk_level", "network_report_timeline"),
+]
+
+
+def cases(always: list[str], others: list[str]) -> list:
+    """The `always` names, and the remaining ones marked as exhaustive."""
+    return [*always, *(pytest.param(name, marks=pytest.mark.exhaustive) for name in others if name not in always)]
+
+
+@pytest.fixture(scope="module")
+def unruly_archive(tmp_path_factory) -> str:
+    requests = [(n, at(hours=20 + n), "range", "ARDEN", ["1h", "6H", None][n % 3]) for n in range(20)]
+    return write_archive(
+        tmp_path_factory.mktemp("unruly"),
+        readings=unruly_readings(450),
+        city_days=[("Arden, Ostria", at().date(), 130.0, 1.0, 1.0, None, None)],
+        api_requests=[*requests, (99, at(), "range", None, "7d")],
+        cities=[(1, "Arden", 0.0, 179.9), (2, "Brill", 0.0, -179.9)],
+        viewer_positions=[(n, at(hours=20 + n), 0.0, 179.0 - 358 * (n % 2)) for n in range(20)],
+    )
+
+
+@pytest.fixture(scope="module")
+def empty_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_data_set(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+
+@pytest.mark.parametrize("name", cases(SLICED, STATED))
+def test_with_a_hot_city_in_slices(spark, unruly_archive, slice_at, name):
+    slice_at(64)
+    assert_matches_sql(QUERIES[name](spark, unruly_archive), statement(name), unruly_archive)
+
+
+@pytest.mark.parametrize("name", cases(["dashboard_summary", "cross_city_report", "nearest_city"], list(QUERIES)))
+def test_without_any_input(spark, empty_archive, name):
+    result = QUERIES[name](spark, empty_archive)
+    if name in STATED:
+        assert_matches_sql(result, statement(name), empty_archive)
+    else:
+        assert result.isEmpty()
