@@ -7,21 +7,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import baselines, histories, ingestion, reports
+from airshed.operators import histories as listings
 from airshed.queries.archive import Archive
 from airshed.queries.catalog import QUERIES
 from airshed.schemas import INPUT_TABLES
 from airshed.session import build_session
 from airshed.settings import Settings
 from airshed.sources.inputs import follow_folder, read_input
+from airshed.sources.messages import decode_readings
 from airshed.sources.stores import Histories, baseline_table
 from airshed.sources.tables import StoredTable, unused_folders
 from airshed.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, FolderTopics, KafkaTopics, Topics
+from airshed.streaming import monitoring
 from airshed.streaming.analytics import start_analytics
 from airshed.streaming.baselines import REFRESH_SECONDS, RefreshingBaselines
-from airshed.streaming.batches import AS_DATA_ARRIVES, UNTIL_CAUGHT_UP
+from airshed.streaming.batches import AS_DATA_ARRIVES, UNTIL_CAUGHT_UP, await_all
 from airshed.streaming.ingestion import GRACE_SECONDS, PROGRESS_MARK, start_ingestion
 from airshed.streaming.notifications import NotificationStores, start_notifications
 
@@ -46,6 +49,9 @@ _OPTIONS = {
     "--topics": {"required": True, "help": "a folder, or kafka://HOST:PORT[,HOST:PORT]"},
     "--output": {"help": "a new Parquet folder for the result; without it, the first rows are shown"},
     "--run-id": {"help": "a name for this run, under which it publishes only once"},
+    "--city": {"help": "one city's name, instead of all cities"},
+    "--range": {"default": "6h", "help": "how far to look back: " + ", ".join(listings.RANGE_HOURS)},
+    "--limit": {"type": int, "default": listings.CITY_ALERT_LIMIT, "help": "how many alerts to list"},
     "--days": {"type": int, "default": histories.RETENTION_DAYS, "help": "how many days to keep"},
     "--now": {"type": _instant, "help": "the current time in ISO-8601, if not the clock's"},
     "--refresh-seconds": {"type": float, "default": REFRESH_SECONDS, "help": "how often to look for new baselines"},
@@ -80,6 +86,13 @@ def _built_baselines(spark: SparkSession, options: Options) -> StoredTable:
     return table
 
 
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
 def build_baselines(spark: SparkSession, options: Options) -> None:
     """Build the baseline table from CSV exports, replacing the previous one."""
     baselines.build_baselines_from_csv(spark, options.csv, options.baselines)
@@ -132,6 +145,24 @@ def retention(spark: SparkSession, options: Options) -> None:
     histories.apply_retention(Histories(spark, options.stores), options.now or datetime.now(UTC), options.days)
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Gather the small files that a live job leaves in the metrics and alert histories."""
+    for table in Histories(spark, options.stores).by_name().values():
+        table.compact()
+
+
+def list_metrics(spark: SparkSession, options: Options) -> None:
+    """List the stored metrics of a period that ends now."""
+    metrics = Histories(spark, options.stores).metrics.read()
+    _deliver(listings.history_range(metrics, options.now or datetime.now(UTC), options.range, options.city), options)
+
+
+def list_alerts(spark: SparkSession, options: Options) -> None:
+    """List the newest stored alerts of the network or of one city."""
+    alerts = listings.of_city(Histories(spark, options.stores).alerts.read(), options.city)
+    _deliver(listings.network_alerts(alerts, options.limit).drop("network_position"), options)
+
+
 def list_unused(spark: SparkSession, options: Options) -> None:
     """Print the folders that a stored table no longer needs."""
     for folder in unused_folders(spark, options.table):
@@ -164,13 +195,15 @@ def live_notifications(spark: SparkSession, options: Options) -> None:
     start_notifications(messages, stores, options.state, _settings(options), options.trigger).awaitTermination()
 
 
+def live_monitoring(spark: SparkSession, options: Options) -> None:
+    """Keep tables of current conditions, hourly figures, first copies and outages over the raw topic."""
+    readings = decode_readings(_topics(spark, options).follow(RAW_TOPIC))
+    await_all(monitoring.start_monitoring(readings, options.stores, options.state, options.trigger))
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made queries."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _deliver(QUERIES[options.name](spark, options.data), options)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
@@ -182,13 +215,17 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     replay_polls: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
     report: ("--data", "--topics", "--run-id", "--window-size", "--anomaly-multiplier", "--min-cities"),
     retention: ("--stores", "--days", "--now"),
+    compact: ("--stores",),
+    list_metrics: ("--stores", "--city", "--range", "--now", "--output"),
+    list_alerts: ("--stores", "--city", "--limit", "--output"),
     list_unused: ("--table",),
     live_ingestion: ("--landing", "--progress", "--topics", "--state", "--grace-seconds", "--once"),
     live_analytics: (
-        *("--topics", "--baselines", "--state", "--refresh-seconds", "--once"),
-        *("--window-size", "--anomaly-multiplier", "--min-cities"),
+        "--topics", "--baselines", "--state", "--refresh-seconds", "--once",
+        "--window-size", "--anomaly-multiplier", "--min-cities",
     ),
     live_notifications: ("--topics", "--stores", "--state", "--cooldown-seconds", "--once"),
+    live_monitoring: ("--topics", "--stores", "--state", "--once"),
     query: ("name", "--data", "--output"),
 }
 

@@ -22,7 +22,7 @@ def build_baselines(records: DataFrame, target: StoredTable) -> dict[str, int]:
 
 
 def build_baselines_from_csv(spark: SparkSession, csv_path: str, target_path: str) -> dict[str, int]:
-    """`build_baselines` from CSV files. A missing location is an error, as empty baselines would hide every deviation."""
+    """`build_baselines` from CSV files. A missing location is an error: empty baselines would hide every deviation."""
     return build_baselines(read_exports(spark, csv_path), baseline_table(spark, target_path))
 
 

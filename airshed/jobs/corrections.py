@@ -29,5 +29,5 @@ def correct_signals(table: StoredTable, settings: Settings = DEFAULTS) -> DataFr
     stored = table.read()
     corrections = checkpoint(event_time_corrections(stored, settings))
     if days := table.partitions_of(stored.join(corrections, "reading_id", "semi")):
-        table.replace(apply_corrections(table.read(days), corrections), partitions=days)
+        table.rewrite(days, lambda rows: apply_corrections(rows, corrections))
     return corrections

@@ -45,7 +45,9 @@ def analyse_archive(
     )
 
 
-def replay_polls(responses: Responses, baselines: DataFrame, histories: Histories, settings: Settings = DEFAULTS) -> None:
+def replay_polls(
+    responses: Responses, baselines: DataFrame, histories: Histories, settings: Settings = DEFAULTS
+) -> None:
     """The whole chain, from landed provider responses to stored metrics and alerts."""
     analyse_archive(ingest(responses), baselines, histories, settings)
 
@@ -56,13 +58,12 @@ def expire(history: StoredTable, cutoff: datetime) -> None:
     Earlier days are dropped unread, and only the day of the cutoff is rewritten.
     """
     boundary = cutoff.astimezone(UTC).date().isoformat()
-    is_kept = f"recorded_at >= {instant_literal(cutoff)}"
-    dropped = [day for day in history.partitions() if _day_order(day) < _day_order(boundary)]
-    rest_of_day = history.read([boundary])
-    if not rest_of_day.where(f"NOT {is_kept}").isEmpty():
-        history.replace(rest_of_day.where(is_kept), partitions=[*dropped, boundary])
-    elif dropped:
-        history.replace(rest_of_day.limit(0), partitions=dropped)
+    is_kept = f"record_date = DATE '{boundary}' AND recorded_at >= {instant_literal(cutoff)}"
+    days = [day for day in history.partitions() if _day_order(day) < _day_order(boundary)]
+    if not history.read([boundary]).where(f"NOT ({is_kept})").isEmpty():
+        days.append(boundary)
+    if days:
+        history.rewrite(days, lambda rows: rows.where(is_kept))
 
 
 def _day_order(day: str) -> tuple[int, ...]:

@@ -21,7 +21,7 @@ def calibrate_secondary(readings: DataFrame, min_pairs: int = 10) -> DataFrame:
     )
     return project(
         derive(moments.where(f"varies AND pair_count >= {min_pairs}"), slope="try_divide(covariance, variance_x)"),
-        *("city_key", "pair_count", "slope"),
+        "city_key", "pair_count", "slope",
         intercept="mean_y - slope * mean_x",
         rmse_before="rmse_before",
         # The bounds hold in exact arithmetic; they only remove floating-point noise from a perfect fit.

@@ -18,5 +18,6 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> str:
     """A fitted model's weighted sum as an expression, so that scoring stays in generated code."""
-    terms = (f"{literal(float(weight))} * ({feature})" for weight, feature in zip(model.coefficients.toArray(), features))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{literal(weight)} * ({feature})" for weight, feature in zip(weights, features))
     return f"({' + '.join([literal(float(model.intercept)), *terms])})"

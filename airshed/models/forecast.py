@@ -29,7 +29,8 @@ def daily_features(history: DataFrame) -> DataFrame:
     """One row per city and day that follows a measured day, with the mean AQI of the spans before it."""
     days = summarise(history, ["city_key", "obs_date"], actual_aqi="avg(aqi)")
     by_day = "PARTITION BY city_key ORDER BY unix_date(obs_date)"
-    means = {f"mean_{n}": f"avg(actual_aqi) OVER ({by_day} RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING)" for n in _SPANS}
+    frames = {span: f"RANGE BETWEEN {span} PRECEDING AND 1 PRECEDING" for span in _SPANS}
+    means = {f"mean_{span}": f"avg(actual_aqi) OVER ({by_day} {frame})" for span, frame in frames.items()}
     return derive(days, **means).where("mean_1 IS NOT NULL")
 
 
@@ -48,7 +49,7 @@ def forecast_daily_aqi(history: DataFrame, forecast_from: date) -> DataFrame:
     is_training = f"obs_date < DATE '{forecast_from.isoformat()}'"
     return project(
         days.where(f"NOT {is_training}"),
-        *("city_key", "obs_date", "actual_aqi"),
+        "city_key", "obs_date", "actual_aqi",
         previous_aqi="mean_1",
         forecast_aqi=fit_forecast(days.where(is_training)),
     )

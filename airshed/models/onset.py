@@ -40,7 +40,7 @@ def onset_cases(readings: DataFrame) -> DataFrame:
     """
     measured = project(
         readings.where("aqi IS NOT NULL"),
-        *("reading_id", "city_key", "received_at", "aqi", "pm25"),
+        "reading_id", "city_key", "received_at", "aqi", "pm25",
         level=f"ln(least(greatest(aqi, 10), 500) / {SEVERE_AQI})",
         severe=f"int(aqi > {SEVERE_AQI})",
     )
@@ -61,7 +61,7 @@ def onset_cases(readings: DataFrame) -> DataFrame:
     )
     return project(
         both.where(f"severe = 0 AND ahead > {HORIZON}"),
-        *("reading_id", "city_key", "received_at"),
+        "reading_id", "city_key", "received_at",
         turned_severe=f"peak > {SEVERE_AQI}",
         known_at="greatest(past_known_at, future_known_at)",
         **_FEATURES,

@@ -20,7 +20,8 @@ def standardised_profiles(baselines: DataFrame) -> DataFrame:
     """Each city's averages in standard deviations from the mean of all cities. `baselines` is read twice."""
     moments = ", ".join(f"struct(avg({trait}) AS mean, stddev_pop({trait}) AS spread) AS {trait}" for trait in _TRAITS)
     scores = {t: f"coalesce(try_divide({t} - overall.{t}.mean, overall.{t}.spread), 0D)" for t in _TRAITS}
-    return project(baselines.withColumn("overall", baselines.selectExpr(f"struct({moments})").scalar()), "city_key", **scores)
+    overall = baselines.selectExpr(f"struct({moments})").scalar()
+    return project(baselines.withColumn("overall", overall), "city_key", **scores)
 
 
 def peer_groups(baselines: DataFrame, groups: int = 5) -> DataFrame:

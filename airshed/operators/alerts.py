@@ -47,7 +47,8 @@ DECISION_COLUMNS = ("reading_id", "city_key", "received_at", "alert_type", "fing
 RECORD_INPUTS = ("city", "observed_at", "risk_level", "aqi", "health_score", "primary_driver", "alert_message")
 
 # All that alerting reads of an enriched record.
-ALERT_INPUTS = ("reading_id", "city_key", "received_at", "anomaly", "aqi_trend", "aqi_deviation_percent", *RECORD_INPUTS)
+RULE_INPUTS = ("reading_id", "city_key", "received_at", "anomaly", "aqi_trend", "aqi_deviation_percent")
+ALERT_INPUTS = (*RULE_INPUTS, *RECORD_INPUTS)
 
 FEED = {
     "reading_id": "bigint",
@@ -151,8 +152,8 @@ def alert_incidents(decisions: DataFrame, arrival: Sequences | None = None) -> D
     )
     return project(
         derive(incidents.where("alert_count > 0"), duration_seconds=seconds_between("opened_at", "resolved_at")),
-        *("first_reading_id", "city_key", "opened_at", "resolved_at", "duration_seconds"),
-        *("alert_count", "escalation_count", "peak_aqi"),
+        "first_reading_id", "city_key", "opened_at", "resolved_at", "duration_seconds",
+        "alert_count", "escalation_count", "peak_aqi",
     )
 
 
@@ -168,6 +169,6 @@ def cooldown_sweep(
     )
     return project(
         counts,
-        *("cooldown_seconds", "city_key", "candidate_count", "emitted_count"),
+        "cooldown_seconds", "city_key", "candidate_count", "emitted_count",
         suppressed_count="candidate_count - emitted_count",
     )

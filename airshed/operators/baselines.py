@@ -8,7 +8,7 @@ from airshed.functions.text import bracket, display_name, history_key, is_blank,
 from airshed.functions.times import EVENT_TIME, utc_date
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.screening import accepted, screen
-from airshed.plans.sequences import last_row
+from airshed.plans.sequences import SLICE, last_row
 from airshed.schemas import BASELINE, DAILY_MEASURES
 
 HISTORY_KEYS = ["city_key", "obs_date"]
@@ -86,9 +86,10 @@ def with_baseline(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add each reading's `baseline_aqi` and its deviation from it, which is 0 without a positive baseline.
 
     `aqi_deviation_percent` is rounded; `baseline_delta_pct` is not. Baselines grow with the number of cities,
-    so the choice of a broadcast is left to Spark, which checks their size.
+    so the choice of a broadcast is left to Spark, which checks their size. They may be given per slice.
     """
-    joined = readings.join(project(baselines, "city_key", baseline_aqi="average_aqi"), "city_key", "left")
+    keys = [key for key in ("city_key", SLICE) if key in baselines.columns]
+    joined = readings.join(project(baselines, *keys, baseline_aqi="average_aqi"), keys, "left")
     compared = derive(joined, baseline_delta_pct=f"IF(baseline_aqi > 0, {percent_change('aqi', 'baseline_aqi')}, 0D)")
     return derive(compared, aqi_deviation_percent=numbers.round_half_even("baseline_delta_pct"))
 
@@ -122,8 +123,8 @@ def compare_with_baseline(observations: DataFrame, baselines: DataFrame) -> Data
     )
     return project(
         judged,
-        *("observation_id", "city", "current_aqi", "baseline_aqi", "aqi_deviation_percent"),
-        *("current_pm25", "baseline_pm25", "current_pm10", "baseline_pm10", "risk_level"),
+        "observation_id", "city", "current_aqi", "baseline_aqi", "aqi_deviation_percent",
+        "current_pm25", "baseline_pm25", "current_pm10", "baseline_pm10", "risk_level",
         alert_message=f"CASE risk_level {verdicts} END",
     )
 

@@ -11,9 +11,9 @@ MAX_LISTED_CITIES = 5
 MAX_MATRIX_CITIES = 6
 
 COMPARED_COLUMNS = (
-    *("city", "aqi", "pm25", "pm10", "temperature", "humidity", "wind_speed", "health_score", "risk_level"),
-    *("aqi_trend", "aqi_deviation_percent", "data_confidence_score", "validation_status", "recommendation"),
-    *("primary_driver", "baseline_aqi", "latitude", "longitude"),
+    "city", "aqi", "pm25", "pm10", "temperature", "humidity", "wind_speed", "health_score", "risk_level",
+    "aqi_trend", "aqi_deviation_percent", "data_confidence_score", "validation_status", "recommendation",
+    "primary_driver", "baseline_aqi", "latitude", "longitude",
 )
 
 # The metrics of the matrix, by which end is good.
@@ -29,7 +29,8 @@ def screen_comparisons(requests: DataFrame) -> DataFrame:
     """Split `compare` requests into `names` and give each an `outcome`. Trailing commas add no names."""
     split = derive(requests.where("endpoint = 'compare'"), names="split(trim(TRAILING ',' FROM city_text), ',')")
     count = "array_size(names)"
-    return screen(split, {"TOO_FEW_CITIES": f"{count} >= {MIN_CITIES}", "TOO_MANY_CITIES": f"{count} <= {MAX_LISTED_CITIES}"})
+    requirements = {"TOO_FEW_CITIES": f"{count} >= {MIN_CITIES}", "TOO_MANY_CITIES": f"{count} <= {MAX_LISTED_CITIES}"}
+    return screen(split, requirements)
 
 
 def compare_cities(requests: DataFrame, latest: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def compare_cities(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
     return project(
         listed.join(latest, "city_key"),
-        *("request_id", "list_position", *COMPARED_COLUMNS),
+        "request_id", "list_position", *COMPARED_COLUMNS,
         is_best=leads("DESC"),
         is_worst=leads("ASC"),
     )
@@ -82,7 +83,7 @@ def comparison_matrix(requests: DataFrame, latest: DataFrame) -> DataFrame:
     low, high = one_of("metric", LOW_IS_BEST), one_of("metric", HIGH_IS_BEST)
     return project(
         derive(cells, is_min=holds("min"), is_max=holds("max"), cap=lookup("metric", RADAR_CAPS)),
-        *("request_id", "city_key", "metric", "metric_value"),
+        "request_id", "city_key", "metric", "metric_value",
         is_best=f"{low} AND is_min OR {high} AND is_max",
         is_worst=f"{low} AND is_max OR {high} AND is_min",
         scaled_value="IF(cap IS NULL, NULL, least(100D, coalesce(metric_value, 0) / cap * 100))",

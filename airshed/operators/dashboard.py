@@ -19,8 +19,8 @@ INSIGHTS_PER_CITY = 5
 
 # What `city_insights` reads of an enriched record.
 INSIGHT_INPUTS = (
-    *("city_key", "aqi", "health_score", "baseline_aqi", "aqi_deviation_percent", "rolling_aqi_average"),
-    *("primary_driver", "validation_status", "aqi_time_change_pct"),
+    "city_key", "aqi", "health_score", "baseline_aqi", "aqi_deviation_percent", "rolling_aqi_average",
+    "primary_driver", "validation_status", "aqi_time_change_pct",
 )
 
 # How insights name each stress factor, and what they say about each validation status.

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from airshed.functions import scoring, wording
 from airshed.functions.times import EVENT_TIME, utc_date
 from airshed.operators.baselines import with_baseline
-from airshed.operators.readings import SHORT_ARRIVAL_ORDER, newest_per_city
+from airshed.operators.readings import SHORT_ARRIVAL_ORDER, arrival_order, newest_per_city
 from airshed.operators.signals import with_rolling_signals
 from airshed.plans.frames import derive, split_generated_code
-from airshed.plans.sequences import Sequences
+from airshed.plans.sequences import SLICE, Sequences
 from airshed.settings import DEFAULTS, Settings
 
 PENALTY_COLUMNS = {f"{measure}_penalty": scoring.penalty(measure) for measure in scoring.PENALTIES}
@@ -46,8 +46,13 @@ def interpret(scored: DataFrame, baselines: DataFrame) -> DataFrame:
 def enrich_readings(
     readings: DataFrame, baselines: DataFrame, settings: Settings = DEFAULTS, arrival: Sequences | None = None
 ) -> DataFrame:
-    """Enrich prepared readings. The result has the columns of `schemas.ENRICHED`, and the figures behind them."""
-    return interpret(score_readings(readings, settings, arrival), baselines)
+    """Enrich prepared readings. The result has the columns of `schemas.ENRICHED`, and the figures behind them.
+
+    Windows and the baseline join use the same slices, so readings are shuffled once however large the baselines are.
+    """
+    arrival = arrival or arrival_order(readings)
+    scored = score_readings(arrival.with_slices(readings), settings, arrival)
+    return interpret(scored, arrival.per_slice(baselines)).drop(SLICE)
 
 
 def with_record_time(rows: DataFrame) -> DataFrame:

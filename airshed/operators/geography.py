@@ -18,6 +18,9 @@ from airshed.plans.spatial import nearest_join, radius_join, with_clusters
 NEIGHBOUR_KM = 50
 REGIONAL_EVENT_CITIES = 3
 
+# `corr` itself raises an error for a constant side under ANSI mode.
+_PEARSON = "try_divide(covar_pop(aqi1, aqi2), stddev_pop(aqi1) * stddev_pop(aqi2))"
+
 
 def screen_registry(cities: DataFrame) -> DataFrame:
     return screen(cities, {"NO_NAME": f"NOT {is_blank('city')}", "BAD_COORDINATES": geo.HAS_POSITION})
@@ -56,11 +59,17 @@ def city_coverage(registry: DataFrame, baselines: DataFrame, readings: DataFrame
     return project(numbered, "city_key", "list_position", *figures)
 
 
+def list_cities(cities: DataFrame) -> DataFrame:
+    """The names in a table of one row per city, such as baselines or latest readings, sorted ignoring case."""
+    names = checkpoint(cities.select("city_key", "city"))
+    return Sequences.of(names, [], ["city_key"]).number(names, "list_position")
+
+
 def map_snapshot(latest: DataFrame, registry: DataFrame) -> DataFrame:
     """Each reporting, registered city at its registry position, with its map category and score band."""
     return project(
         latest.drop("latitude", "longitude").join(registry.select("city_key", "latitude", "longitude"), "city_key"),
-        *("city_key", "latitude", "longitude", "aqi", "health_score", "risk_level", "aqi_trend"),
+        "city_key", "latitude", "longitude", "aqi", "health_score", "risk_level", "aqi_trend",
         aqi_category=scoring.aqi_category("aqi"),
         score_band=scoring.score_band("health_score"),
     )
@@ -119,10 +128,6 @@ def neighbour_correlation(
     return correlations.where(f"shared_hours >= {min_hours}")
 
 
-# `corr` itself raises an error for a constant side under ANSI mode.
-_PEARSON = "try_divide(covar_pop(aqi1, aqi2), stddev_pop(aqi1) * stddev_pop(aqi2))"
-
-
 def regional_hotspots(registry: DataFrame, latest: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Group the cities now at high risk into hotspots: sets that are connected by chains of neighbours."""
     stressed = latest.where(f"aqi > {HIGH_RISK_AQI}").select("city_key", "aqi").join(_located(registry), "city_key")

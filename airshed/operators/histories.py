@@ -84,7 +84,7 @@ def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
     kept = summarise(after, ["record_date"], kept="count(*)", oldest="min(recorded_at)")
     return project(
         held.join(kept, "record_date", "left"),
-        *("record_date", "rows_before"),
+        "record_date", "rows_before",
         rows_removed="rows_before - coalesce(kept, 0)",
         rows_kept="coalesce(kept, 0)",
         oldest_kept="oldest",

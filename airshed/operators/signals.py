@@ -90,7 +90,7 @@ def event_time_corrections(signals: DataFrame, settings: Settings = DEFAULTS) ->
     """The readings whose stored signals change when each city's readings are put in observation order."""
     stored = project(
         signals,
-        *("reading_id", "city_key", "aqi"),
+        "reading_id", "city_key", "aqi",
         event_time=EVENT_TIME,
         **{f"old_{name}": column for name, column in CORRECTED_SIGNALS.items()},
     )

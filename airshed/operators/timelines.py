@@ -134,7 +134,8 @@ def time_in_risk_level(readings: DataFrame, max_hold_hours: int = 3) -> DataFram
         since="unix_micros(event_time)",
         until=f"least(unix_micros(next_time), unix_micros(event_time) + {max_hold_hours * HOUR})",
     )
-    days = derive(spans.where("until > since"), midnight=f"explode(sequence(since - pmod(since, {DAY}), until - 1, {DAY}))")
+    midnights = f"sequence(since - pmod(since, {DAY}), until - 1, {DAY})"
+    days = derive(spans.where("until > since"), midnight=f"explode({midnights})")
     return summarise(
         derive(days, record_date=utc_date("timestamp_micros(midnight)"), risk_level=scoring.risk_level("aqi")),
         ["city_key", "record_date", "risk_level"],

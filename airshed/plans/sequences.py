@@ -23,6 +23,8 @@ from airshed.plans.frames import derive, project, stack, summarise
 SLICE_ROWS_SETTING = "spark.airshed.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
+SLICE = "_slice"
+
 # Bounds the list of cuts and everything that is handed between slices. Beyond it, slices grow instead.
 MAX_CUTS = 65_536
 SAMPLES_PER_CUT = 16
@@ -73,16 +75,21 @@ class _Cuts:
     positions: tuple[str, ...]
     kind: str
 
-    def count_passed(self, rows: DataFrame, position: str, name: str) -> DataFrame:
-        """Add the number of cuts at or before each row: a binary search, unrolled to stay in generated code."""
+    def count_passed(self, rows: DataFrame, position: str, name: str, field: str = "") -> DataFrame:
+        """Add the number of cuts that lie, or whose `field` lies, at or before each row's `position`.
+
+        This is a binary search, unrolled so that it stays in generated code.
+        """
         rows = derive(rows, _position=position, **{name: "0"})
         for bit in reversed(range(len(self.positions).bit_length())):
             level = self._constant(self.positions[(1 << bit) - 1 :: 2 << bit])
-            rows = derive(rows, **{name: f"2 * {name} + IF(get({level}, {name}) <= _position, 1, 0)"})
+            rows = derive(rows, **{name: f"2 * {name} + IF(get({level}, {name}){field} <= _position, 1, 0)"})
         return rows.drop("_position")
 
     def keys(self, spark: SparkSession) -> DataFrame:
-        return project(spark.range(1), cut_key=f"explode({self._constant(self.positions)}.key)")
+        """Each `_cut_key` with the `_slices` that its rows can lie in. `MAX_CUTS` bounds the broadcast."""
+        cuts = spark.sql(f"SELECT posexplode({self._constant(self.positions)}.key) AS (cut, _cut_key)")
+        return F.broadcast(summarise(cuts, ["_cut_key"], _slices="sequence(min(cut), max(cut) + 1)"))
 
     def _constant(self, positions: tuple[str, ...]) -> str:
         return f"from_json({literal('[' + ','.join(positions) + ']')}, 'array<{self.kind}>')"
@@ -140,14 +147,31 @@ class Sequences:
         """Slicing reads its input twice, so checkpoint rows that are costly to compute, if there are slices."""
         return checkpoint(rows) if self.is_sliced else rows
 
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the `SLICE` column, if there are slices. The other methods then use it and leave it in place."""
+        if not self.is_sliced or SLICE in rows.columns:
+            return rows
+        return self.cuts.count_passed(rows, self._position, SLICE)
+
+    def per_slice(self, dimension: DataFrame) -> DataFrame:
+        """Repeat a table of one row per key for each `SLICE` of that key, if there are slices.
+
+        A join on keys and slice spreads a hot key, and finds rows where a window over them has just left them.
+        """
+        if not self.is_sliced:
+            return dimension
+        spanned = dimension.join(self.cuts.keys(dimension.sparkSession), F.expr(f"{self._key} = _cut_key"), "left")
+        located = self.cuts.count_passed(spanned, self._key, "_only", field=".key")
+        return project(located, *dimension.columns, **{SLICE: "explode(coalesce(_slices, array(_only)))"})
+
     def look_back(self, rows: DataFrame, /, **columns: LookBack) -> DataFrame:
         """Add columns that depend on a bounded number of earlier rows."""
         windows = {name: f"{look.function} OVER ({self._window} {look.frame})" for name, look in columns.items()}
         if not self.is_sliced:
             return derive(rows, **windows)
-        sliced = self._sliced(rows)
-        lent = self._lent_rows(sliced, list(columns.values()))
-        return derive(stack(sliced, lent), **windows).where("_lent IS NULL").drop("_slice", "_lent")
+        sliced = self.with_slices(rows)
+        windowed = derive(self._spread(stack(sliced, self._lent_rows(sliced, list(columns.values())))), **windows)
+        return project(windowed.where("_lent IS NULL"), *rows.columns, *columns)
 
     def running(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
         """Add columns that depend on all earlier rows."""
@@ -157,10 +181,10 @@ class Sequences:
         }
         if not self.is_sliced:
             return derive(rows, **windows)
-        sliced = derive(self._sliced(rows), _key=self._key)
+        sliced = self.with_slices(rows)
         # At most two rows per cut: the slices on either side of it.
         earlier = F.broadcast(self._earlier_totals(sliced, columns))
-        joined = derive(sliced, **windows).join(earlier, ["_key", "_slice"], "left")
+        joined = derive(self._spread(sliced), **windows, _key=self._key).join(earlier, ["_key", SLICE], "left")
         combined = {name: _COMBINE[run.aggregate].format(name, f"_earlier_{name}") for name, run in columns.items()}
         return project(joined, *rows.columns, **combined)
 
@@ -183,33 +207,34 @@ class Sequences:
 
     @property
     def _window(self) -> str:
-        return window((*self.keys, "_slice") if self.is_sliced else self.keys, self._full_order, self.descending)
+        return window((*self.keys, SLICE) if self.is_sliced else self.keys, self._full_order, self.descending)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return self.cuts.count_passed(rows, self._position, "_slice")
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle by slice. A window alone would settle for input that is already partitioned by the bare key."""
+        return sliced.repartition(*self.keys, SLICE)
 
     def _of_cut_keys(self, sliced: DataFrame) -> DataFrame:
         """The rows of the keys that can lie in more than one slice."""
-        return sliced.join(F.broadcast(self.cuts.keys(sliced.sparkSession)), F.expr(f"{self._key} = cut_key"), "semi")
+        return sliced.join(self.cuts.keys(sliced.sparkSession), F.expr(f"{self._key} = _cut_key"), "semi")
 
     def _lent_rows(self, sliced: DataFrame, looks: list[LookBack]) -> DataFrame:
         """Copies of the last rows of each slice, placed in every later slice that looks back on them."""
         reach = max(1, *(look.reach for look in looks))
         needed = dict.fromkeys([*self.keys, *self._full_order, *(look.column for look in looks)])
-        tails = project(
-            self._of_cut_keys(sliced), *needed, "_slice", _from_end=f"row_number() OVER ({self.reversed()._window})"
-        ).where(f"_from_end <= {reach}")
+        from_end = f"row_number() OVER ({self.reversed()._window})"
+        tails = project(self._of_cut_keys(sliced), *needed, SLICE, _from_end=from_end).where(f"_from_end <= {reach}")
         unsliced = window(self.keys, self._full_order, self.descending)
         ahead = f"{unsliced} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
-        tails = derive(tails, _borrowers=f"array_remove(collect_set(_slice) OVER ({ahead}), _slice)")
-        return project(tails, *needed, _slice="explode(_borrowers)", _lent="true")
+        tails = derive(tails, _borrowers=f"array_remove(collect_set({SLICE}) OVER ({ahead}), {SLICE})")
+        return project(tails, *needed, **{SLICE: "explode(_borrowers)"}, _lent="true")
 
     def _earlier_totals(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a cut key, the aggregates over the key's earlier slices."""
         own = {name: f"{run.aggregate}({run.value})" for name, run in columns.items()}
-        before = f"{window(['_key'], ['_slice'], self.descending)} {_frame_so_far(inclusive=False)}"
+        totals = summarise(self._of_cut_keys(sliced), [f"{self._key} AS _key", SLICE], **own)
+        before = f"{window(['_key'], [SLICE], self.descending)} {_frame_so_far(inclusive=False)}"
         earlier = {f"_earlier_{name}": f"{run.aggregate}({name}) OVER ({before})" for name, run in columns.items()}
-        return project(summarise(self._of_cut_keys(sliced), ["_key", "_slice"], **own), "_key", "_slice", **earlier)
+        return project(totals, "_key", SLICE, **earlier)
 
 
 def window(keys: Sequence[str], order: Sequence[str], descending: bool = False) -> str:

@@ -37,8 +37,7 @@ def nearest_join(probes: DataFrame, sites: DataFrame, probe_id: str, site_id: st
 
     # At most `_TREE_WIDTH` cells, by the choice of the top level.
     top_cells = project(_tree_cells(places, top), cells="collect_list(struct(cell, box, sample))")
-    candidates = probes.select("*", F.inline(top_cells.scalar()))
-    candidates = _promising(candidates, probe_id)
+    candidates = _promising(probes.repartition(probe_id).select("*", F.inline(top_cells.scalar())), probe_id)
     for level in range(top + 1, bottom + 1):
         children = candidates.withColumnRenamed("cell", "parent").join(_tree_cells(places, level), "parent")
         within_reach = children.where(f"{geo.chord_to_box('point', 'box')} <= reach").drop("parent")

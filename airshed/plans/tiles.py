@@ -12,6 +12,7 @@ TILE_ROWS = 1_000
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join on `keys`, in tiles of about `tile_rows` by `tile_rows` rows. Both sides are read twice.
 
+    A row's tiles follow from its side's first column, which should identify it, so a retried task picks the same.
     Adaptive execution judges skew by the bytes going into a join. Here they are few and the matches are many,
     so the tiles are dealt over a fixed number of partitions that it will not merge.
     """
@@ -20,7 +21,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     grid = summarise(left, keys, _rows=bands).join(summarise(right, keys, _columns=bands), keys)
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
-        band = f"int(pmod(xxhash64({', '.join(side.columns)}), {own}s))"
+        band = f"int(pmod(xxhash64({side.columns[0]}), {own}s))"
         tiles = derive(side.join(grid, keys), **{own: band, other: f"explode(sequence(0, {other}s - 1))"})
         return tiles.drop("_rows", "_columns")
 

@@ -88,8 +88,8 @@ def replay_polls_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.replay_polls(Responses.read(spark, data_dir), Archive(spark, data_dir).baselines, stores)
     return project(
         stores.alerts.read().join(stores.metrics.read().select("reading_id", "validation_status"), "reading_id"),
-        *("reading_id AS poll_id", "city_key", "recorded_at", "alert_type", "alert_state", "aqi", "risk_level"),
-        *("health_score", "validation_status", "message"),
+        "reading_id AS poll_id", "city_key", "recorded_at", "alert_type", "alert_state", "aqi", "risk_level",
+        "health_score", "validation_status", "message",
     )
 
 
@@ -98,8 +98,8 @@ def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     return project(
         histories.history_range(archive.metrics, archive.now, "24h"),
-        *("reading_id", "city_key", "city_position", "recorded_at", "aqi", "pm25", "pm10", "rolling_aqi_average"),
-        *("aqi_deviation_percent", "health_score", "risk_level"),
+        "reading_id", "city_key", "city_position", "recorded_at", "aqi", "pm25", "pm10", "rolling_aqi_average",
+        "aqi_deviation_percent", "health_score", "risk_level",
     )
 
 

@@ -63,7 +63,7 @@ class Archive:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrichment.interpret(self.scored, self.baselines)
+        return enrichment.enrich_readings(self.prepared, self.baselines, self._settings, self.arrival)
 
     @cached_property
     def metrics(self) -> DataFrame:

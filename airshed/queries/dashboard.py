@@ -20,8 +20,8 @@ def recent_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 50 readings of every city, oldest first."""
     return project(
         enrichment.with_health(dashboard.recent_series(Archive(spark, data_dir).prepared)),
-        *("reading_id", "city_key", "city_position", "observed_at", "aqi", "pm25", "pm10", "temperature", "humidity"),
-        *("health_score", "risk_level"),
+        "reading_id", "city_key", "city_position", "observed_at", "aqi", "pm25", "pm10", "temperature", "humidity",
+        "health_score", "risk_level",
     )
 
 
@@ -50,7 +50,8 @@ def lookup_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search, how many reporting cities match and which comes first."""
     archive = Archive(spark, data_dir)
-    return requests.search_cities(archive.table("api_requests"), checkpoint(archive.keyed.select("city_key").distinct()))
+    reporting = checkpoint(archive.keyed.select("city_key").distinct())
+    return requests.search_cities(archive.table("api_requests"), reporting)
 
 
 def range_request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.city_coverage(archive.registry, archive.baselines, archive.keyed)
 
 
+def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of all reporting cities as last written, sorted ignoring case."""
+    return geography.list_cities(Archive(spark, data_dir).conditions)
+
+
 def city_map_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporting city on the map, with its AQI category and score band."""
     archive = Archive(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.ingestion import Responses
 from airshed.operators import alerts
+from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint, scratch_folder
 from airshed.plans.frames import project, summarise
 from airshed.queries.archive import Archive
@@ -31,9 +32,9 @@ def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = Inbox(spark, f"{folder}/progress", ingestion.PROGRESS_MARK)
     streams = Responses(*(inbox.follow() for inbox in inboxes))
     for stage in stage_conditions(landed.pollution_polls, "unix_micros(fetched_at)"):
-        for inbox, responses in zip(inboxes, landed):
-            inbox.deliver(responses.where(stage))
-        progress.deliver(summarise(landed.fetch_times().where(stage), fetched_at="max(fetched_at)").dropna())
+        mark = summarise(landed.fetch_times().where(stage), fetched_at="max(fetched_at)").dropna()
+        deliveries = (partial(inbox.deliver, responses.where(stage)) for inbox, responses in zip(inboxes, landed))
+        run_together(spark, *deliveries, partial(progress.deliver, mark))
         query = ingestion.start_ingestion(streams, topics, folder, progress=progress.follow(), trigger=UNTIL_CAUGHT_UP)
         query.awaitTermination()
     return project(messages.decode_readings(topics.read(RAW_TOPIC)), *POLL_READING_COLUMNS)
@@ -55,7 +56,8 @@ def stream_cross_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last of the cross-city reports that were published live."""
     folder = scratch_folder(spark, "reports")
     topics = FolderTopics(spark, f"{folder}/topics")
-    replay(read_input(spark, data_dir, "readings"), "reading_id", folder, partial(analytics.start_reports, topics=topics))
+    start = partial(analytics.start_reports, topics=topics)
+    replay(read_input(spark, data_dir, "readings"), "reading_id", folder, start)
     return project(decode_reports(topics.read(REPORT_TOPIC)).orderBy("message_id", ascending=False).limit(1), *REPORT)
 
 

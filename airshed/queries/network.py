@@ -21,7 +21,7 @@ def city_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities by current health score, the most stressed first."""
     return project(
         network.rank_cities(Archive(spark, data_dir).snapshot),
-        *("city_key", "city_rank", "city", "health_score", "aqi", "risk_level", "aqi_trend", "data_confidence_score"),
+        "city_key", "city_rank", "city", "health_score", "aqi", "risk_level", "aqi_trend", "data_confidence_score",
     )
 
 

@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT message_id, reported_time, received_at,
-           IF(regexp_full_match(reported_time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[-+]\d\d:\d\d)'),
+           IF(reported_time SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[-+]\d\d:\d\d)',
               TRY_CAST(reported_time AS TIMESTAMPTZ), NULL) AS iso,
            IF(regexp_full_match(reported_time, '[-+]?\d{1,14}'), TRY_CAST(reported_time AS BIGINT), NULL) AS millis
     FROM decode_messages JOIN reading_messages USING (message_id)

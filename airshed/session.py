@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split a join's hot key even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch generates more classes than the default cache holds, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no artifacts, so all sessions can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A fused stage too large for the JVM to compile runs faster as separate operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Live jobs checkpoint every micro-batch; Spark drops each checkpoint once nothing uses it.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airshed.functions import json
-from airshed.plans.frames import derive_once, project, summarise
+from airshed.plans.frames import derive, derive_once, project, stack, summarise
 from airshed.schemas import NETWORK_STATS, REPORT
 from airshed.sources.topics import REPORT_TOPIC
 
@@ -19,22 +19,25 @@ def report_messages(report: DataFrame, rankings: DataFrame, page_size: int = CIT
     All carry the id and time of the newest reading that the report covers. No report gives no messages.
     """
     entry = "struct(city_rank AS rank, city, health_score AS healthScore, aqi, risk_level AS riskLevel)"
-    pages = summarise(
-        rankings, [f"(city_rank - 1) DIV {page_size} + 1 AS page"], rankings=f"sort_array(collect_list({entry}))"
-    )
-    pages = pages.withColumn("report", report.selectExpr("struct(*)").scalar())
+    listing = f"sort_array(collect_list({entry}))"
+    paged = derive(rankings, page=f"(city_rank - 1) DIV {page_size} + 1")
     paging = {"page": "page", "pageCount": f"ceil(city_count / {page_size})", "rankings": "rankings"}
-    first = json.to_payload(_TOP_LEVEL, timestamp="received_at", networkStats=json.wire_struct(NETWORK_STATS), **paging)
-    return project(
-        pages.selectExpr("page", "rankings", "inline(array(report))").where("city_count IS NOT NULL"),
-        "received_at",
-        message_id="reading_id",
-        message_key=f"'{REPORT_KEY}'",
-        payload=f"IF(page = 1, {first}, {json.to_payload([], **paging)})",
-        topic=f"'{REPORT_TOPIC}'",
+
+    opening = report.withColumn("rankings", summarise(paged.where("page = 1"), rankings=listing).scalar())
+    details = {"timestamp": "received_at", "networkStats": json.wire_struct(NETWORK_STATS), **paging}
+    header = report.selectExpr("struct(reading_id, received_at, city_count)").scalar()
+    further = summarise(paged.where("page > 1"), ["page"], rankings=listing).withColumn("header", header)
+    return stack(
+        _messages(derive(opening, page="1"), json.to_payload(_TOP_LEVEL, **details)),
+        _messages(further.where("header IS NOT NULL").select("*", "header.*"), json.to_payload([], **paging)),
     )
 
 
+def _messages(pages: DataFrame, payload: str) -> DataFrame:
+    key, topic = f"'{REPORT_KEY}'", f"'{REPORT_TOPIC}'"
+    return project(pages, "received_at", message_id="reading_id", message_key=key, payload=payload, topic=topic)
+
+
 def decode_reports(messages: DataFrame) -> DataFrame:
     """One flat row per published report, with its `message_id`."""
     stats = ", ".join(f"{json.wire_name(name)}: {kind}" for name, kind in NETWORK_STATS.items())

@@ -12,7 +12,8 @@ No file is ever changed or removed. `unused_folders` names what the storage's ow
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -134,18 +135,28 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None) -> None:
         """In one step, drop the given partitions, or all rows by default, and add `rows`."""
         found = self._newest()
-        if found.includes(batch):
-            return
-        dropped = set(found.folders_of(partitions))
-        added = self._write(rows)
+        if not found.includes(batch):
+            self._commit(found.folders_of(partitions), self._write(rows), batch)
 
-        # Another job may have appended in the meantime, as a live job does while retention runs.
+    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by a function of their rows. Rows appended while it runs are left alone."""
+        found = self._newest()
+        self._commit(found.folders_of(partitions), self._write(change(self._scan(found, partitions))))
+
+    def compact(self, max_loads: int = 8) -> None:
+        """Gather the partitions that many small appends have scattered over more than `max_loads` folders."""
+        loads = Counter(map(_partition_of, self._newest().folders))
+        if scattered := [partition for partition, count in loads.items() if count > max_loads]:
+            self.rewrite(scattered, lambda rows: rows.hint("rebalance", self._partition_by))
+
+    def _commit(self, dropped: list[str], added: list[str], batch: Batch | None = None) -> None:
+        """Swap folders. What another job has appended in the meantime stays, as when a live job runs alongside."""
         newest = self._newest()
-        if not dropped <= set(newest.folders):
+        if not set(dropped) <= set(newest.folders):
             raise RuntimeError(f"Another job replaced the same rows of {self._folder.path}")
         version = _Version(
             newest.number + 1,
-            [folder for folder in newest.folders if folder not in dropped] + added,
+            sorted(set(newest.folders) - set(dropped)) + added,
             newest.batches | ({batch.query: batch.number} if batch else {}),
         )
         self._folder.make("_versions")

@@ -21,7 +21,11 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    checkpoint: str,
+    trigger: Trigger,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that resumes from `checkpoint` and gives `handle` each micro-batch with its identity."""
 
@@ -30,3 +34,13 @@ def start_batches(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. The first failure stops the others and is raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.functions.times import SECOND, utc_date
 from airshed.jobs.ingestion import Responses
 from airshed.operators import ingestion
+from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import derive, project, stack
 from airshed.schemas import GASES, PARTICULATES, POSITION, VALIDATION, WEATHER, pick
@@ -24,7 +25,9 @@ _IDENTITY = {"feed": "string", "id": "bigint"}
 _LANDED = {**_IDENTITY, "fetched_at": "timestamp", **POSITION, **pick(VALIDATION, *SECONDARY_NUMBERS), "day": "date"}
 _WAITING = {
     **_IDENTITY,
-    **{"city": "string", "fetched_at": "timestamp", "aqi": "int"},
+    "city": "string",
+    "fetched_at": "timestamp",
+    "aqi": "int",
     **POSITION,
     **WEATHER,
     **PARTICULATES,
@@ -53,17 +56,19 @@ def start_ingestion(
     def handle(rows: DataFrame, batch: Batch) -> None:
         rows = checkpoint(rows.dropDuplicates(list(_IDENTITY)))
         settled_until = f"max(unix_micros(fetched_at) - IF(feed = 'progress', 0, {grace_seconds * SECOND}))"
-        horizon = rows.selectExpr(settled_until).first()[0]
+        horizon, days = rows.selectExpr(settled_until, "collect_set(string(day))").first()
         if horizon is None:
             return
-        new = rows.join(landed.read_before(batch, landed.partitions_of(rows)), list(_IDENTITY), "anti")
-        landed.append(new, batch)
-
+        new = rows.join(landed.read_before(batch, days), list(_IDENTITY), "anti")
         sides = stack(waiting.read_before(batch), project(new.where("feed IN ('weather', 'pollution')"), *_WAITING))
         is_settled = f"feed = 'weather' OR unix_micros(fetched_at) <= {horizon}"
-        sides = checkpoint(derive(sides, is_due=f"count_if({is_settled}) OVER (PARTITION BY id) = 2"))
-        topics.publish(route_readings(_readings(sides.where("is_due"), landed)), str(batch))
-        waiting.replace(sides.where("NOT is_due"), batch)
+        judged = derive(sides, is_due=f"count_if({is_settled}) OVER (PARTITION BY id) = 2")
+        polls, _ = run_together(spark, lambda: checkpoint(judged), lambda: landed.append(new, batch))
+        run_together(
+            spark,
+            lambda: topics.publish(route_readings(_readings(polls.where("is_due"), landed)), str(batch)),
+            lambda: waiting.replace(polls.where("NOT is_due"), batch),
+        )
 
     return start_batches(_parsed(responses, progress), handle, f"{folder}/checkpoint", trigger)
 

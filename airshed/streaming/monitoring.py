@@ -42,7 +42,8 @@ def hourly_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, {**READING, "city_key": "string", "record_date": "date"}, partition_by="record_date")
+    schema = {**READING, "city_key": "string", "record_date": "date"}
+    return StoredTable(spark, path, schema, partition_by="record_date")
 
 
 def outage_table(spark: SparkSession, path: str) -> StoredTable:
@@ -124,7 +125,11 @@ def start_first_copies(
 
 
 def start_outages(
-    readings: DataFrame, target: StoredTable, folder: str, max_silence_hours: int = 3, trigger: Trigger = AS_DATA_ARRIVES
+    readings: DataFrame,
+    target: StoredTable,
+    folder: str,
+    max_silence_hours: int = 3,
+    trigger: Trigger = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
     """Keep an `outage_table` of the gaps in each city's arrivals, open while the city is silent and closed after.
 
@@ -140,10 +145,14 @@ def start_outages(
     def handle(rows: DataFrame, batch: Batch) -> None:
         # No outage fits inside a period of the limit's length, so only each period's two ends matter.
         periods = summarise(
-            rows, ["city_key", period_start("received_at", limit)], resumed_at="min(received_at)", until="max(received_at)"
+            rows,
+            ["city_key", period_start("received_at", limit)],
+            resumed_at="min(received_at)",
+            until="max(received_at)",
         ).select("city_key", "resumed_at", "until")
         activity = checkpoint(stack(periods, last_seen.read_before(batch).toDF("city_key", "until")))
-        earlier = "PARTITION BY city_key ORDER BY resumed_at NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        # What is carried over has no `resumed_at`, and so comes first.
+        earlier = "PARTITION BY city_key ORDER BY resumed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         closed = outages(derive(activity, last_seen_at=f"max(until) OVER ({earlier})"), "resumed_at", "closed")
 
         newest = summarise(activity, ["city_key"], last_seen_at="max(until)")
@@ -154,3 +163,17 @@ def start_outages(
     # Readings without a city still move the present on; they are tracked under the empty key.
     arrivals = project(readings, "received_at", city_key=f"coalesce({live_key('city')}, '')")
     return start_batches(arrivals, handle, f"{folder}/checkpoint", trigger)
+
+
+def start_monitoring(
+    readings: DataFrame, stores: str, folder: str, trigger: Trigger = AS_DATA_ARRIVES
+) -> list[StreamingQuery]:
+    """Start all four jobs on one stream of raw readings, with their tables under `stores`."""
+    spark = readings.sparkSession
+    hourly, too_late = hourly_table(spark, f"{stores}/hourly"), reading_table(spark, f"{stores}/too_late")
+    return [
+        start_conditions(readings, conditions_table(spark, f"{stores}/conditions"), f"{folder}/conditions", trigger),
+        start_hourly_figures(readings, hourly, too_late, f"{folder}/hourly", trigger=trigger),
+        start_first_copies(readings, reading_table(spark, f"{stores}/first_copies"), f"{folder}/first_copies", trigger),
+        start_outages(readings, outage_table(spark, f"{stores}/outages"), f"{folder}/outages", trigger=trigger),
+    ]

@@ -90,7 +90,11 @@ class NotificationStores(Histories):
 
 
 def start_alerts(
-    enriched: DataFrame, target: StoredTable, folder: str, settings: Settings = DEFAULTS, trigger: Trigger = AS_DATA_ARRIVES
+    enriched: DataFrame,
+    target: StoredTable,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    trigger: Trigger = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
     """Append the alerts of a stream of enriched rows to an alert history."""
     memory = AlertMemory(enriched.sparkSession, folder, settings)
@@ -98,7 +102,9 @@ def start_alerts(
     def handle(rows: DataFrame, batch: Batch) -> None:
         rows = checkpoint(rows)
         raised = memory.raise_alerts(rows, batch)
-        run_together(rows.sparkSession, lambda: target.append(raised, batch), lambda: memory.advance(rows, raised, batch))
+        run_together(
+            rows.sparkSession, lambda: target.append(raised, batch), lambda: memory.advance(rows, raised, batch)
+        )
 
     return start_batches(enriched, handle, f"{folder}/checkpoint", trigger)
 

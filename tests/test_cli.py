@@ -2,8 +2,13 @@
 
 from airshed.cli import main
 from airshed.queries.plain_sql import statement
+from airshed.schemas import READING
+from airshed.sources.messages import route_readings
+from airshed.sources.reports import decode_reports
+from airshed.sources.topics import REPORT_TOPIC, FolderTopics
+from airshed.streaming import monitoring
 from airshed.streaming.notifications import NotificationStores
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, reading, run_sql, tuples, write_archive
 
 
 def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_dir, tmp_path, capsys):
@@ -21,7 +26,36 @@ def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_di
     stored = alerts.read().withColumnRenamed("reading_id", "poll_id").select(*expected.column_names)
     assert_same_rows(stored.toArrow(), expected)
 
+    main(["list-alerts", stores, "--limit=3", f"--output={tmp_path}/newest"])
+    newest = tuples(spark.read.parquet(f"{tmp_path}/newest"), "reading_id")
+    assert [reading_id for (reading_id,) in newest] == sorted(expected["poll_id"].to_pylist())[-3:]
+
     main(["retention", stores, "--days=1", "--now=2100-01-01"])
     assert alerts.read().isEmpty()
     main(["list-unused", f"--table={tmp_path}/stores/alerts"])
     assert "record_date=" in capsys.readouterr().out
+
+
+def test_batch_jobs_take_their_settings_from_the_command_line(spark, tmp_path):
+    export = (1, "f", "City,Date,AQI,PM2.5,PM10\nArden,2025-01-01,50,1,1")
+    readings = [reading(n, aqi=10 * n) for n in range(1, 5)]
+    data = f"--data={write_archive(tmp_path, readings=readings, history_files=[export])}"
+    stores = f"--stores={tmp_path}/stores"
+
+    main(["add-exports", data, stores])
+    main(["analyse", data, stores, f"--baselines={tmp_path}/stores/baselines", "--window-size=3"])
+    main(["compact", stores])
+    main(["list-metrics", stores, "--range=1h", f"--now={at(minutes=64)}", f"--output={tmp_path}/metrics"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/metrics"), "baseline_aqi", "rolling_aqi_average") == [(50, 30)]
+
+    main(["report", data, f"--topics={tmp_path}/topics", "--min-cities=1"])
+    published = FolderTopics(spark, tmp_path / "topics").read(REPORT_TOPIC)
+    assert tuples(decode_reports(published), "city_count") == [(1,)]
+
+
+def test_monitoring_follows_the_raw_topic(spark, frame, tmp_path):
+    readings = frame(READING, [reading(1, observed_at=at()), reading(200, observed_at=at())])
+    FolderTopics(spark, tmp_path / "topics").publish(route_readings(readings), "first")
+    main(["live-monitoring", *(f"--{name}={tmp_path / name}" for name in ("topics", "stores", "state")), "--once"])
+    assert tuples(monitoring.reading_table(spark, tmp_path / "stores/first_copies").read(), "reading_id") == [(1,)]
+    assert tuples(monitoring.outage_table(spark, tmp_path / "stores/outages").read(), "status") == [("closed",)]

@@ -41,7 +41,7 @@ def test_decimal_text_has_no_grouping_or_exponent(evaluate):
 
 def test_half_up_rounding_goes_toward_positive_infinity(evaluate):
     assert evaluate(numbers.round_half_up("v"), "double", [0.25, -0.25, -0.26, 1e300, None]) == [
-        *(0.3, -0.2, -0.3, 1e300, None)
+        0.3, -0.2, -0.3, 1e300, None,
     ]
 
 
@@ -68,7 +68,8 @@ def test_spread_survives_the_largest_integers(frame):
 
 def test_city_keys(evaluate):
     names = ["\t New  Arden, Ostria \r\n", "\x0bÉCLAIR\x0c", "ЗАРЯ", " x\x01", " \t", "", None]
-    assert evaluate(f"array({text.live_key('v')}, {text.history_key('v')}, string({text.is_blank('v')}))", "string", names) == [
+    views = f"array({text.live_key('v')}, {text.history_key('v')}, string({text.is_blank('v')}))"
+    assert evaluate(views, "string", names) == [
         ["new  arden, ostria", "new arden", "false"],
         ["éclair", "éclair", "false"],
         ["заря", "заря", "false"],
@@ -93,14 +94,15 @@ def test_any_text_can_be_a_literal(evaluate):
 def test_days_and_hours_are_utc(evaluate):
     instants = [at(-0.000001), at(hours=23, minutes=59), times.EPOCH.replace(year=1969, month=12, day=31, hour=5)]
     assert evaluate(times.utc_date("v"), "timestamp", instants) == [
-        *(date(2025, 11, 22), date(2025, 11, 23), date(1969, 12, 31))
+        date(2025, 11, 22), date(2025, 11, 23), date(1969, 12, 31),
     ]
-    assert evaluate(times.period_start("v", times.HOUR), "timestamp", instants) == [at(hours=-1), at(hours=23), instants[2]]
+    hours = evaluate(times.period_start("v", times.HOUR), "timestamp", instants)
+    assert hours == [at(hours=-1), at(hours=23), instants[2]]
 
 
 def test_categories_and_bands_include_their_bounds(evaluate):
     assert evaluate(scoring.aqi_category("v"), "int", [50, 51, 150, 200, 300, 301, None]) == [
-        *("Good", "Moderate", "Unhealthy-S", "Unhealthy", "Very Unhealthy", "Hazardous", None)
+        "Good", "Moderate", "Unhealthy-S", "Unhealthy", "Very Unhealthy", "Hazardous", None,
     ]
     bands = evaluate(scoring.score_band("v"), "double", [75, 74.9, 25, 24.9, math.nan, None])
     assert [band.split()[0] for band in bands] == ["Excellent", "Good", "Elevated", "Critical", "Critical", "Critical"]

@@ -38,7 +38,8 @@ def scattered(seed: int, count: int) -> list[Position]:
 def located(frame):
     def build(name: str, positions: list[Position]):
         rows = [(index, *position) for index, position in enumerate(positions)]
-        return project(frame({name: "bigint", "latitude": "double", "longitude": "double"}, rows), name, point=geo.POINT)
+        places = frame({name: "bigint", "latitude": "double", "longitude": "double"}, rows)
+        return project(places, name, point=geo.POINT)
 
     return build
 

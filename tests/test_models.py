@@ -36,8 +36,13 @@ def test_imputation_beats_guessing_the_mean(spark, data_dir, keyed):
 
 
 def test_imputation_backs_off_for_unseen_senders_and_ignores_later_labels(frame):
-    training = [reading(n, aqi=aqi, pm25=pm25, source_name="s") for n, (aqi, pm25) in enumerate([(40, 10), (200, 99)] * 2)]
-    later = [reading(10, aqi=499, pm25=10, source_name="s"), reading(11, aqi=None, pm25=99), reading(12, aqi=None, pm25=1e9)]
+    examples = [(40, 10), (200, 99)] * 2
+    training = [reading(n, aqi=aqi, pm25=pm25, source_name="s") for n, (aqi, pm25) in enumerate(examples)]
+    later = [
+        reading(10, aqi=499, pm25=10, source_name="s"),
+        reading(11, aqi=None, pm25=99),
+        reading(12, aqi=None, pm25=1e9),
+    ]
     found = imputation.impute_missing_aqi(key_by_city(frame(READING, training + later)), at(minutes=10))
     assert column(found, "estimated_aqi") == [40, 200, 120]
 
@@ -52,7 +57,8 @@ def test_forecasts_beat_repeating_yesterday(spark, data_dir):
         if day >= models.HISTORY_HOLDOUT_START and (city, day - timedelta(1)) in known
     }
     assert {(row.city_key, row.obs_date): (row.actual_aqi, row.previous_aqi) for row in days.itertuples()} == expected
-    assert (days.forecast_aqi - days.actual_aqi).abs().mean() < 0.93 * (days.previous_aqi - days.actual_aqi).abs().mean()
+    naive_error = (days.previous_aqi - days.actual_aqi).abs().mean()
+    assert (days.forecast_aqi - days.actual_aqi).abs().mean() < 0.93 * naive_error
 
 
 def test_a_forecast_does_not_see_its_own_day(frame):
@@ -60,7 +66,8 @@ def test_a_forecast_does_not_see_its_own_day(frame):
     days = [("a", date(2025, 1, 1) + timedelta(n), rng.uniform(0, 200)) for n in range(200)]
 
     def forecasts(last_aqi: float) -> list[float]:
-        history = frame({"city_key": "string", "obs_date": "date", "aqi": "double"}, [*days[:-1], (*days[-1][:2], last_aqi)])
+        schema = {"city_key": "string", "obs_date": "date", "aqi": "double"}
+        history = frame(schema, [*days[:-1], (*days[-1][:2], last_aqi)])
         return column(forecast.forecast_daily_aqi(history, days[190][1]), "forecast_aqi", by="obs_date")
 
     assert forecasts(0) == pytest.approx(forecasts(500))
@@ -75,7 +82,8 @@ def test_the_early_warning_ranks_and_is_calibrated(spark, data_dir, keyed):
     assert list(zip(found.reading_id, found.turned_severe)) == list(zip(cases[later].reading_id, cases[later].outcome))
 
     positives, negatives = found.turned_severe.sum(), (~found.turned_severe).sum()
-    area = (found.probability.rank()[found.turned_severe].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    rank_sum = found.probability.rank()[found.turned_severe].sum()
+    area = (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
     assert area > 0.8
     base_rate_error = ((cases[~later].outcome.mean() - found.turned_severe) ** 2).mean()
     assert ((found.probability - found.turned_severe) ** 2).mean() < 0.9 * base_rate_error
@@ -88,7 +96,8 @@ def test_the_early_warning_copes_with_a_single_outcome(frame):
 
 def test_peer_groups_are_a_settled_k_means_solution(spark, data_dir):
     found = table(models.cluster_city_profiles(spark, data_dir)).set_index("city_key").sort_index()
-    traits = run_sql(with_views("FROM city_baselines"), data_dir).to_pandas().set_index("city_key").filter(like="average_")
+    baselines = run_sql(with_views("FROM city_baselines"), data_dir).to_pandas()
+    traits = baselines.set_index("city_key").filter(like="average_")
     profiles = ((traits - traits.mean()) / traits.std(ddof=0)).sort_index()
     centres = profiles.groupby(found.peer_group).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
@@ -98,7 +107,8 @@ def test_peer_groups_are_a_settled_k_means_solution(spark, data_dir):
 
 
 def test_fewer_profiles_than_groups(frame):
-    rows = [{"city_key": key, **{f"average_{m}": level for m in DAILY_MEASURES}} for key, level in zip("abc", (1, 1, 9))]
+    levels = {"a": 1, "b": 1, "c": 9}
+    rows = [{"city_key": key, **{f"average_{m}": level for m in DAILY_MEASURES}} for key, level in levels.items()]
     (_, first, gap), (_, second, _), (_, third, _) = tuples(peers.peer_groups(frame(BASELINE, rows)))
     assert first == second != third and gap == 0
 
@@ -122,7 +132,7 @@ def test_faults_are_flagged_and_real_pollution_is_not(frame):
     relations = faults.learn_relations(key_by_city(frame(READING, training)))
     flagged = faults.flag_faults(key_by_city(frame(READING, unseen)), relations)
     assert tuples(flagged, "reading_id", "impossible_values", "broken_relations") == [
-        *((3, "", "pm10_vs_pm25"), (4, "temperature", ""))
+        (3, "", "pm10_vs_pm25"), (4, "temperature", ""),
     ]
 
 
@@ -150,7 +160,8 @@ def test_percentiles_lie_within_their_rank_error(spark, data_dir, keyed):
 
 
 def test_affected_cities_are_counted_closely(spark, data_dir, keyed):
-    levels = pd.cut(keyed.aqi.fillna(0), [-np.inf, 100, 150, 200, np.inf], labels=["NORMAL", "ELEVATED", "HIGH_RISK", "SEVERE"])
+    names = ["NORMAL", "ELEVATED", "HIGH_RISK", "SEVERE"]
+    levels = pd.cut(keyed.aqi.fillna(0), [-np.inf, 100, 150, 200, np.inf], labels=names)
     found = tuples(network.approx_affected_cities(spark, data_dir))
     assert sum(row[2] for row in found) == len(keyed)
     for day, level, _, *estimates in found:

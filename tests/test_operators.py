@@ -43,7 +43,7 @@ def one_city(frame):
 
 @pytest.fixture
 def snapshot(frame):
-    columns = ("city", "aqi", "pm25", "health_score", "risk_level", "aqi_trend", "anomaly", "aqi_deviation_percent", "momentum")
+    columns = "city aqi pm25 health_score risk_level aqi_trend anomaly aqi_deviation_percent momentum".split()
     cities = [
         ("Dunmore", 350, 150, 20, "SEVERE", "RISING", True, 21.4, 100),
         ("Kell", 250, 90, 35, "SEVERE", "RISING", False, 34.0, 11),
@@ -61,7 +61,8 @@ def test_rolling_signals(one_city):
 
 
 def test_a_short_window_has_no_trend_change_or_momentum(one_city):
-    found = tuples(enrichment.score_readings(one_city, Settings(window_size=4, anomaly_multiplier=1.1)), "reading_id", *SIGNALS)
+    scored = enrichment.score_readings(one_city, Settings(window_size=4, anomaly_multiplier=1.1))
+    found = tuples(scored, "reading_id", *SIGNALS)
     assert found[6][1:] == (107.5, "STABLE", True, None, None)
     assert {(trend, change, momentum) for _, _, trend, _, change, momentum in found} == {("STABLE", None, None)}
 
@@ -128,13 +129,18 @@ def test_observations_are_judged_on_both_sides_of_the_baseline(frame):
 
 def test_the_newest_fetch_of_a_place_serves_for_five_minutes(frame):
     good = '{"current":{"pm2_5":5}}'
-    fetches = [(1, 1.005, -0.001, at(0), good), (2, 1.01, 0, at(400), good), (3, 1.01, 0, at(400), "{}"), (4, None, 0, at(0), good)]
+    fetches = [
+        (1, 1.005, -0.001, at(0), good),
+        (2, 1.01, 0, at(400), good),
+        (3, 1.01, 0, at(400), "{}"),
+        (4, None, 0, at(0), good),
+    ]
     polls = [(n, "A", 1.014, 0.004, at(second), None) for n, second in enumerate([-1, 0, 299.999, 300, 400])]
     attached = ingestion.attach_secondary(
         frame(POLL, [*polls, (5, "A", None, 0, at(0), None)]), parse_secondary(frame(FETCH, fetches))
     )
     assert [row[1:] for row in tuples(attached, "poll_id", "fetch_id", "open_aq_pm25")] == [
-        *((None, None), (1, 5), (1, 5), (None, None), (3, None), (None, None))
+        (None, None), (1, 5), (1, 5), (None, None), (3, None), (None, None),
     ]
 
 
@@ -152,7 +158,8 @@ def test_validation_and_confidence(frame):
     ]
     names = ("pm25", "pm10", "open_aq_pm25", "open_aq_pm10")
     rows = [dict(zip(names, values), reading_id=n, **more) for n, (values, more, _) in enumerate(cases)]
-    found = tuples(ingestion.with_validation(frame(READING, rows)), "reading_id", "validation_status", "data_confidence_score")
+    validated = ingestion.with_validation(frame(READING, rows))
+    found = tuples(validated, "reading_id", "validation_status", "data_confidence_score")
     assert [row[1:] for row in found] == [expected for _, _, expected in cases]
 
 
@@ -186,10 +193,10 @@ def test_alert_rules_and_cooldown(frame):
 def test_cross_city_report(snapshot):
     (report,) = dicts(network.cross_city_report(snapshot).drop("reading_id", "received_at"))
     assert report == {
-        **{"city_count": 4, "avg_aqi": 202.5, "avg_health_score": 53.8, "avg_pm25": 75.0, "aqi_spread": 110.8},
-        **{"trend_consensus": "MOSTLY_RISING", "regional_event": True, "pair_count": 1},
-        **{"anomalous_cities": ["Dunmore"], "high_risk_cities": ["Dunmore", "Kell", "Marlow"]},
-        **{"worst_city": "Dunmore", "best_city": "Pell"},
+        "city_count": 4, "avg_aqi": 202.5, "avg_health_score": 53.8, "avg_pm25": 75.0, "aqi_spread": 110.8,
+        "trend_consensus": "MOSTLY_RISING", "regional_event": True, "pair_count": 1,
+        "anomalous_cities": ["Dunmore"], "high_risk_cities": ["Dunmore", "Kell", "Marlow"],
+        "worst_city": "Dunmore", "best_city": "Pell",
         "insight": "Dunmore is under the most stress (score 20), while Pell leads (score 100). Gap: 80 points. "
         "Regional pollution event detected across Dunmore. "
         "Pollution in dunmore and kell is moving together (BOTH_RISING). "
@@ -216,13 +223,13 @@ def test_comparison_ties(frame):
     assert listed == [(0, 1, True, True), (0, 2, False, False), (0, 3, False, False)]
     matrix = comparisons.comparison_matrix(requests, latest).where("request_id = 0 AND metric = 'aqi'")
     assert tuples(matrix, "city_key", "is_best", "is_worst", "scaled_value") == [
-        *(("a", False, True, 16), ("b", True, False, 16), ("nowhere", False, False, 0))
+        ("a", False, True, 16), ("b", True, False, 16), ("nowhere", False, False, 0),
     ]
 
 
 def test_history_listings_take_a_city_a_range_and_a_limit(frame):
     times = [at(-21600.000001), at(-21600), at(-3600), at(0), at(0.000001)]
-    rows = [{"reading_id": n, "city_key": "o'kell", "recorded_at": t, "record_date": t.date()} for n, t in enumerate(times)]
+    rows = [dict(reading_id=n, city_key="o'kell", recorded_at=t, record_date=t.date()) for n, t in enumerate(times)]
     metrics = frame(METRICS_RECORD, [*rows, {**rows[3], "reading_id": 9, "city_key": "brill"}])
 
     def ids(listing) -> list[int]:

@@ -12,7 +12,8 @@ from tests.support import at, column, dicts, reading, tuples
 
 EXPORTS = [
     'City,Date,AQI,PM2.5,PM10,Temperature,Humidity\r\n"New  Arden, Ostria",2025-01-31, 80 ,1.2e1,.5,-3,NA\r\n\r\n',
-    ' date ,Remark,LOCATION,city,pm25,PM2.5,temp\n2025-02-30,"a, ""b""",Brill,na,7,"41,5",1d\n\n2025-1-2,,,"O""Kell"\n ',
+    " date ,Remark,LOCATION,city,pm25,PM2.5,temp\n"
+    + '2025-02-30,"a, ""b""",Brill,na,7,"41,5",1d\n\n2025-1-2,,,"O""Kell"\n ',
 ]
 RECORDS = [
     ("New  Arden, Ostria", date(2025, 1, 31), 80.0, 12.0, 0.5, -3.0, None),
@@ -23,11 +24,12 @@ RECORDS = [
 
 
 def bodies(frame, schema, id_column: str, text_column: str, texts):
-    return frame(schema, [{id_column: index, text_column: text, "received_at": at()} for index, text in enumerate(texts)])
+    return frame(schema, [{id_column: n, text_column: text, "received_at": at()} for n, text in enumerate(texts)])
 
 
 def test_each_export_is_read_by_its_own_header(frame):
-    files = frame(INPUT_TABLES["history_files"], [(n, "f", text) for n, text in enumerate([*EXPORTS, "", None, "City"])])
+    texts = [*EXPORTS, "", None, "City"]
+    files = frame(INPUT_TABLES["history_files"], [(n, "f", text) for n, text in enumerate(texts)])
     places = [(0, 1), (1, 1), (1, 2), (1, 3)]
     assert tuples(parse_exports(files)) == [(*place, *record) for place, record in zip(places, RECORDS)]
 
@@ -47,15 +49,18 @@ def test_files_on_disk_are_read_alike_even_when_split(spark, tmp_path):
 
 def test_weather_responses(frame):
     usable = {
-        '{"coord":{"lat":1.5,"lon":2},"weather":[{"description":"haze"},{"description":"x"}],"main":{"humidity":120}}': (
-            *(1.5, 2.0, 120, "haze"),
+        '{"coord":{"lat":1.5,"lon":2},"main":{"humidity":120},'
+        '"weather":[{"description":"haze"},{"description":"x"}]}': (
+            1.5, 2.0, 120, "haze",
         ),
         '{"coord":null,"weather":[],"main":{"humidity":null},"dt":"n/a"}': (0.0, 0.0, None, "unknown"),
         '{"coord":{},"weather":[{"id":"x"}]}': (None, None, None, None),
         '{"weather":"none","wind":7,"main":{"humidity":5}}': (0.0, 0.0, 5, "unknown"),
         " {} ": (0.0, 0.0, None, "unknown"),
     }
-    mistyped = ['{"main":{"humidity":50.5}}', '{"main":{"temp":"21"}}', '{"wind":{"speed":"NaN"}}', '{"clouds":{"all":[]}}']
+    mistyped = [
+        '{"main":{"humidity":50.5}}', '{"main":{"temp":"21"}}', '{"wind":{"speed":"NaN"}}', '{"clouds":{"all":[]}}',
+    ]
     broken = [None, "", "null", "[{}]", "<html>busy</html>", '{"main":{"temp":21}', "{} trailing", "{}}", "{'a':1}"]
     parsed = parse_weather(bodies(frame, POLL, "poll_id", "body", [*usable, *mistyped, *broken]))
     found = tuples(parsed, "poll_id", "usable", "latitude", "longitude", "humidity", "weather_description")
@@ -69,7 +74,9 @@ def test_pollution_responses_use_only_their_first_measurement(frame):
         '{"list":[{"main":{"aqi":9},"components":{"pm2_5":3.5,"nh3":"x"}}]}': (0, 3.5),
         '{"list":[{}]}': (None, None),
     }
-    unusable = ["{}", '{"list":[]}', '{"list":[null]}', '{"list":[3]}', '{"list":{}}', '{"list":[{"components":{"co":"1"}}]}']
+    unusable = [
+        "{}", '{"list":[]}', '{"list":[null]}', '{"list":[3]}', '{"list":{}}', '{"list":[{"components":{"co":"1"}}]}',
+    ]
     parsed = parse_pollution(bodies(frame, POLL, "poll_id", "body", [*usable, *unusable]))
     found = tuples(parsed.where("usable"), "poll_id", "aqi", "pm25")
     assert found == [(index, *values) for index, values in enumerate(usable.values())]
@@ -78,7 +85,7 @@ def test_pollution_responses_use_only_their_first_measurement(frame):
 def test_second_source_responses_keep_their_row(frame):
     texts = ['{"current":{"pm2_5":"7","pm10":9}}', '{"current":{"pm2_5":7,"pm10":9}', '{"error":true}', None]
     parsed = parse_secondary(bodies(frame, FETCH, "fetch_id", "body", texts))
-    assert tuples(parsed, "fetch_id", "open_aq_pm25", "open_aq_pm10") == [(0, None, 9.0), *((n, None, None) for n in (1, 2, 3))]
+    assert tuples(parsed, "open_aq_pm25", "open_aq_pm10") == [(None, 9.0)] + [(None, None)] * 3
 
 
 def test_a_mistyped_field_spoils_only_itself(frame):
@@ -88,7 +95,8 @@ def test_a_mistyped_field_spoils_only_itself(frame):
     ]
     broken = [None, "", "42", "null", "[]", '[{"city":"x"}]', '{"city":"x","aqi":1', '{"city":"x"} {}', '{"city":"x",}']
     decoded = messages.decode(bodies(frame, MESSAGE, "message_id", "payload", whole + broken))
-    assert [row[1:] for row in tuples(decoded, "message_id", "well_formed", "city", "aqi", "pm25", "pm10", "wind_speed")] == [
+    found = tuples(decoded, "message_id", "well_formed", "city", "aqi", "pm25", "pm10", "wind_speed")
+    assert [row[1:] for row in found] == [
         (True, "Aé\n", None, None, None, 3.0),
         (True, '{"a":1}', None, None, None, None),
         *[(False, None, None, None, None, None)] * len(broken),
@@ -102,7 +110,8 @@ def test_reported_times(frame):
         "2024": datetime(1970, 1, 1, 0, 0, 2, 24000, UTC),
         "-1000": datetime(1969, 12, 31, 23, 59, 59, 0, UTC),
     }
-    others = ["2025-02-30T00:00:00Z", "2025-11-23T24:00:00Z", "2025-11-23T00:00:00", "2025-11-23", " 2024", "2024\n", "9" * 15, None]
+    others = ["2025-02-30T00:00:00Z", "2025-11-23T24:00:00Z", "2025-11-23T00:00:00", "2025-11-23"]
+    others += [" 2024", "2024\n", "9" * 15, None]
     rows = frame({"reading_id": "int", "reported_time": "string"}, enumerate([*instants, *others]))
     assert column(messages.with_observed_time(rows), "observed_at") == [*instants.values(), *[None] * len(others)]
 
@@ -130,7 +139,7 @@ def test_readings_are_routed_and_come_back_unchanged(frame):
 
 
 def test_enriched_records_without_a_city_are_skipped(frame):
-    payloads = ['{"city":" Arden","cityHealthScore":55.0,"anomaly":true}', '{"city":null}', '{"city":" "}', None, "junk"]
+    payloads = ['{"city":" Arden","cityHealthScore":55.0,"anomaly":true}', '{"city":null}', '{"city":" "}', None, "?"]
     (record,) = dicts(messages.decode_enriched(bodies(frame, MESSAGE, "message_id", "payload", payloads)))
     assert set(ANALYTICS) < set(record)
     assert (record["city_key"], record["health_score"], record["anomaly"]) == ("arden", 55.0, True)

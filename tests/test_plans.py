@@ -7,9 +7,10 @@ import pytest
 from airshed.jobs.histories import store_metrics
 from airshed.operators.histories import history_range
 from airshed.queries.catalog import QUERIES
+from airshed.queries.plain_sql import statement
 from airshed.schemas import ENRICHED
 from airshed.sources.stores import Histories
-from tests.support import at
+from tests.support import assert_matches_sql, at
 
 
 @pytest.fixture
@@ -33,6 +34,19 @@ def test_readings_and_history_are_each_shuffled_once(spark, data_dir, plan, name
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", text)
 
 
+def test_baselines_too_large_to_broadcast_join_the_slices_in_place(spark, data_dir, plan, slice_at):
+    slice_at(100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        enriched = QUERIES["enrich_readings"](spark, data_dir)
+        text = plan(enriched, "formatted")
+        assert_matches_sql(enriched, statement("enrich_readings"), data_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[2\]: \[city_key#\d+, _slice#\d+\]", text)
+    assert len(re.findall(r"\) Exchange\nInput .*weather_description", text)) == 1
+
+
 @pytest.mark.parametrize("name", ["enrich_readings", "update_feed", "decode_messages", "flatten_weather"])
 def test_generated_methods_are_small_enough_to_be_compiled(spark, data_dir, plan, name):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(QUERIES[name](spark, data_dir), "codegen"))

@@ -71,7 +71,8 @@ def test_many_small_keys_are_not_sliced(spark, slice_at):
 
 def test_a_limit_beyond_the_pushdown_threshold_uses_slices(spark, slice_at):
     slice_at(500)
-    newest = first_rows(spark.range(3_000).selectExpr("id", "0 AS key"), ["key"], ["id"], 1_500, "place", descending=True)
+    rows = spark.range(3_000).selectExpr("id", "0 AS key")
+    newest = first_rows(rows, ["key"], ["id"], 1_500, "place", descending=True)
     assert tuples(newest, "place", "id") == [(place, 3_000 - place) for place in range(1, 1_501)]
 
 
@@ -99,7 +100,8 @@ def test_cooldown_equals_deciding_row_by_row(frame, slice_at, limit):
     for row_id in range(360):
         key = rng.choice(["stuck", "stuck", "busy", "quiet"])
         state = "same" if key == "stuck" and row_id > 20 else rng.choice(["same"] * 6 + ["other"])
-        data.append((row_id, key, at(row_id * 10 + rng.choice([0, 0, 0, -200, 150])), state, key != "stuck" and row_id % 17 == 0))
+        time = at(row_id * 10 + rng.choice([0, 0, 0, -200, 150]))
+        data.append((row_id, key, time, state, key != "stuck" and row_id % 17 == 0))
     rows = frame({"id": "bigint", "key": "string", "time": "timestamp", "state": "string", "urgent": "boolean"}, data)
 
     expected, last = [], {}

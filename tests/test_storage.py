@@ -57,6 +57,24 @@ def test_a_micro_batch_is_applied_once_and_sees_the_same_rows_again(frame, table
     assert tuples(table.read_before(Batch("q", 1))) == [(0, "q")]
 
 
+def test_a_rewrite_keeps_rows_that_are_appended_meanwhile(frame, table):
+    def drop_everything(rows):
+        table.append(frame(ROW, [(2, "a")]))
+        return rows.limit(0)
+
+    table.append(frame(ROW, [(1, "a")]))
+    table.rewrite(["a"], drop_everything)
+    assert tuples(table.read()) == [(2, "a")]
+
+
+def test_compaction_gathers_files_and_keeps_rows(frame, table):
+    for row_id in range(3):
+        table.append(frame(ROW, [(row_id, "a")]))
+    table.compact(max_loads=2)
+    assert len(table.read().inputFiles()) == 1
+    assert tuples(table.read(), "id") == [(0,), (1,), (2,)]
+
+
 def test_a_delivery_reaches_each_topic_once(spark, frame, tmp_path):
     topics = FolderTopics(spark, tmp_path)
     messages = frame({**MESSAGE, "topic": "string"}, [(1, at(), "k", "{}", "one"), (2, at(), "k", "{}", "two")])
@@ -96,7 +114,7 @@ def test_exports_restate_days_in_any_order_and_any_number_of_times(spark, frame,
     history.merge_exports(exports(newer))
     history.merge_exports(exports({**newer, 3: "arden,2025-01-02,99,1,1"}))
     assert tuples(history.read(), "aqi", "temperature", "change_type", "file_id") == [
-        *((10, 5, "KEPT", None), (10, 5, "KEPT", None), (21, None, "UPDATED", 7), (22, None, "INSERTED", 7))
+        (10, 5, "KEPT", None), (10, 5, "KEPT", None), (21, None, "UPDATED", 7), (22, None, "INSERTED", 7),
     ]
 
 
@@ -124,7 +142,7 @@ def test_retention_keeps_the_cutoff_and_rewrites_only_its_day(spark, frame, tmp_
     histories.store_metrics(frame(ENRICHED, [{"reading_id": n, "observed_at": t} for n, t in enumerate(times)]), stores)
     report = histories.apply_retention(stores, now=at(days=7, hours=12))
     assert [row[1:] for row in tuples(report, "record_date", "rows_removed", "rows_kept", "oldest_kept")] == [
-        *((1, 0, None), (1, 1, times[2]), (0, 1, times[3]))
+        (1, 0, None), (1, 1, times[2]), (0, 1, times[3]),
     ]
     unused = [Path(folder).name for folder in unused_folders(spark, tmp_path / "metrics")]
     assert unused == ["record_date=2025-11-22", "record_date=2025-11-23"]

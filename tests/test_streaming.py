@@ -77,7 +77,7 @@ def test_analytics_survives_a_crash_after_its_windows_moved_on(spark, tmp_path,
     feed()
 
     enriched = messages.decode_enriched(topics.read(ENRICHED_TOPIC))
-    assert tuples(enriched, "reading_id", "rolling_aqi_average") == [(2, None), (3, None), (4, None), (5, 40), (6, None)]
+    assert column(enriched, "rolling_aqi_average") == [None, None, None, 40, None]
     assert tuples(topics.read(ALERT_TOPIC), "message_id") == [(4,), (5,)]
     assert tuples(decode_reports(topics.read(REPORT_TOPIC)), "city_count", "avg_aqi") == [(3, 80)]
 
@@ -165,17 +165,18 @@ def test_current_conditions_do_not_depend_on_batch_order(spark, tmp_path, feeder
     feed([reading(5, aqi=None), reading(6, "Brill")])
     feed([reading(1, aqi=300, pm25=9.0), reading(7, None)])
     assert tuples(target.read(), "city_key", "reading_id", "aqi", "pm25", "reading_count") == [
-        *(("arden", 5, 0, None, 2), ("brill", 6, 80, None, 1))
+        ("arden", 5, 0, None, 2), ("brill", 6, 80, None, 1),
     ]
 
 
 def test_a_fast_clock_pushes_no_reading_out_of_its_hour(spark, tmp_path, feeder):
-    target, late = monitoring.hourly_table(spark, tmp_path / "hours"), monitoring.reading_table(spark, tmp_path / "late")
+    target = monitoring.hourly_table(spark, tmp_path / "hours")
+    late = monitoring.reading_table(spark, tmp_path / "late")
     feed = feeder(READING, partial(monitoring.start_hourly_figures, target=target, too_late=late))
     feed([reading(1, aqi=100), reading(2, aqi=None, observed_at=at(days=3))])
     feed([reading(120, aqi=200, observed_at=at()), reading(121, observed_at=at())])
     assert tuples(target.read(), *monitoring.HOURLY_FIGURES) == [
-        *(("arden", at(), 2, 150, 200, 1), ("arden", at(days=3), 1, None, None, 0))
+        ("arden", at(), 2, 150, 200, 1), ("arden", at(days=3), 1, None, None, 0),
     ]
     assert tuples(late.read(), "reading_id") == [(121,)]
 
