@@ -43,11 +43,22 @@ def to_payload(columns: Iterable[str], **extra: str) -> str:
     return f"to_json({wire_struct(columns, **extra)}, {_WRITE_OPTIONS})"
 
 
+def _struct_type(schema: Schema) -> str:
+    return "struct<" + ", ".join(f"{wire_name(column)}: {kind}" for column, kind in schema.items()) + ">"
+
+
 def parse_record(text: str, schema: Schema) -> str:
     """Parse a text for the functions below. A mistyped field becomes null and marks the record as flawed."""
-    fields = ", ".join(f"{wire_name(column)}: {kind}" for column, kind in schema.items())
     envelope = f"""concat('{{"object":', {text}, ',"closed":true}}')"""
-    return f"from_json({envelope}, 'object struct<{fields}>, closed boolean, flawed string', {_READ_OPTIONS})"
+    return f"from_json({envelope}, 'object {_struct_type(schema)}, closed boolean, flawed string', {_READ_OPTIONS})"
+
+
+def with_lists_intact(record: str, schema: Schema) -> str:
+    """A record in which one mistyped list element spoils only itself. Only flawed records are parsed again."""
+    layout = f"struct<object: {_struct_type(schema)}, closed: boolean>"
+    lenient = f"try_variant_get(try_parse_json({record}.flawed), '$', '{layout}')"
+    reread = f"struct({lenient}.object AS object, {lenient}.closed AS closed, {record}.flawed AS flawed)"
+    return f"IF({record}.flawed IS NULL, {record}, {reread})"
 
 
 def is_record(record: str) -> str:

@@ -5,8 +5,8 @@ from airshed.functions.text import bracket, literal, one_of
 
 # Points off the health score for a measure above each bound.
 PENALTIES = {
-    "aqi": {300: 60.0, 200: 45.0, 150: 30.0, 100: 20.0, 50: 10.0},
-    "pm25": {60: 20.0, 35: 10.0},
+    "aqi": {50: 10.0, 100: 20.0, 150: 30.0, 200: 45.0, 300: 60.0},
+    "pm25": {35: 10.0, 60: 20.0},
     "temperature": {35: 5.0},
     "humidity": {80: 5.0},
 }
@@ -23,7 +23,7 @@ STRESS_FACTORS = (
 ELEVATED_AQI = 100
 HIGH_RISK_AQI = 150
 SEVERE_AQI = 200
-RISK_LEVELS = {SEVERE_AQI: "SEVERE", HIGH_RISK_AQI: "HIGH_RISK", ELEVATED_AQI: "ELEVATED"}
+RISK_LEVELS = {ELEVATED_AQI: "ELEVATED", HIGH_RISK_AQI: "HIGH_RISK", SEVERE_AQI: "SEVERE"}
 URGENT_LEVELS = ("HIGH_RISK", "SEVERE")
 
 # The map legend: the category for an AQI up to each bound.

@@ -25,8 +25,9 @@ def lookup(value: str, table: Mapping, default: str = "NULL") -> str:
 
 
 def bracket(value: str, comparison: str, table: Mapping, default: str | float) -> str:
-    """The result for the first bound in `table` that the value meets, or the default; null for a null value."""
-    cases = " ".join(f"WHEN {value} {comparison} {bound} THEN {literal(to)}" for bound, to in table.items())
+    """The result for the tightest bound in `table` that the value meets, or the default; null for a null value."""
+    bounds = sorted(table, reverse=comparison.startswith(">"))
+    cases = " ".join(f"WHEN {value} {comparison} {bound} THEN {literal(table[bound])}" for bound in bounds)
     return f"CASE {cases} WHEN {value} IS NOT NULL THEN {literal(default)} END"
 
 

@@ -4,6 +4,13 @@ from airshed.functions.numbers import decimal_text
 from airshed.functions.scoring import is_urgent
 from airshed.functions.text import lookup, sentence
 
+# The pieces of the message that explains a reading.
+NORMAL_OPENING = "Conditions normal for {city}. "
+BASELINE_CLAUSE = "AQI is {change} baseline"
+TREND_CLAUSE = " and {change} recent trend"
+ANOMALY_CLAUSE = "; anomaly detected"
+CAUSE_SENTENCE = "Primary driver: {primary_driver}."
+
 # What the second source says about a reading, by validation status.
 VALIDATION_NOTES = {
     "MATCH": "OpenAQ confirms strong agreement.",
@@ -43,15 +50,15 @@ def percent_phrase(percent: str, higher: str = "above", lower: str = "below") ->
 
 def alert_message() -> str:
     """A reading set against its baseline, its recent trend and the second source."""
-    baseline = sentence("AQI is {change} baseline", change=percent_phrase("baseline_delta_pct"))
-    trend = sentence(" and {change} recent trend", change=percent_phrase("rolling_delta_pct"))
+    baseline = sentence(BASELINE_CLAUSE, change=percent_phrase("baseline_delta_pct"))
+    trend = sentence(TREND_CLAUSE, change=percent_phrase("rolling_delta_pct"))
     finding = f"""concat(
-        IF(risk_level = 'NORMAL', {sentence("Conditions normal for {city}. ")}, ''),
+        IF(risk_level = 'NORMAL', {sentence(NORMAL_OPENING)}, ''),
         {baseline},
         IF(risk_level != 'NORMAL' AND abs(rolling_delta_pct) > 0.1D, {trend}, ''),
-        IF(risk_level != 'NORMAL' AND anomaly, '; anomaly detected', ''),
+        IF(risk_level != 'NORMAL' AND anomaly, {sentence(ANOMALY_CLAUSE)}, ''),
         '.')"""
-    cause = f"IF(primary_driver != 'AQI', {sentence('Primary driver: {primary_driver}.')}, NULL)"
+    cause = f"IF(primary_driver != 'AQI', {sentence(CAUSE_SENTENCE)}, NULL)"
     return f"concat_ws(' ', {finding}, {cause}, {lookup('validation_status', VALIDATION_NOTES)})"
 
 

@@ -11,9 +11,7 @@ from airshed.operators.enrichment import enrich_readings, with_record_time
 from airshed.operators.histories import retention_report
 from airshed.operators.readings import arrival_order, prepare_readings
 from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import checkpoint
-from airshed.plans.frames import project, stack
-from airshed.schemas import ENRICHED
+from airshed.plans.frames import stack
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.stores import Histories
 from airshed.sources.tables import StoredTable
@@ -34,10 +32,13 @@ def store_alerts(decisions: DataFrame, histories: Histories) -> None:
 def analyse_archive(
     readings: DataFrame, baselines: DataFrame, histories: Histories, settings: Settings = DEFAULTS
 ) -> None:
-    """Enrich raw readings, decide their alerts, and store both."""
+    """Enrich raw readings, decide their alerts, and store both.
+
+    Alerting needs few columns, so enriching those a second time costs less than keeping all enriched rows around.
+    """
     prepared = prepare_readings(readings)
     arrival = arrival_order(prepared)
-    enriched = checkpoint(project(enrich_readings(prepared, baselines, settings, arrival), *ENRICHED, "previous_aqi"))
+    enriched = enrich_readings(prepared, baselines, settings, arrival)
     run_together(
         readings.sparkSession,
         lambda: store_metrics(enriched, histories),

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import ingestion
+from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import stack
 from airshed.plans.screening import report_outcomes
@@ -32,15 +33,23 @@ class Responses(NamedTuple):
 
 def ingest(responses: Responses) -> DataFrame:
     """The validated readings of all complete polls. The others are counted in the log, by reason."""
-    weather = checkpoint(parse_weather(responses.weather_polls))
-    pollution = checkpoint(parse_pollution(responses.pollution_polls))
-    report_outcomes(ingestion.screen_polls(weather, pollution), "Polls")
+    spark = responses.weather_polls.sparkSession
+    weather, pollution = run_together(
+        spark,
+        lambda: checkpoint(parse_weather(responses.weather_polls)),
+        lambda: checkpoint(parse_pollution(responses.pollution_polls)),
+    )
     observations = ingestion.validated_observations(
         ingestion.usable_responses(weather),
         ingestion.usable_responses(pollution),
         parse_secondary(responses.secondary_fetches),
     )
-    return checkpoint(ingestion.as_readings(observations))
+    readings, _ = run_together(
+        spark,
+        lambda: checkpoint(ingestion.as_readings(observations)),
+        lambda: report_outcomes(ingestion.screen_polls(weather, pollution), "Polls"),
+    )
+    return readings
 
 
 def ingest_and_publish(responses: Responses, topics: Topics, run_id: str | None = None) -> DataFrame:

@@ -29,20 +29,29 @@ def of_city(rows: DataFrame, city: str | None) -> DataFrame:
     return rows if city is None else rows.where(f"city_key = lower({literal(city)})")
 
 
-def newest_records(history: DataFrame, city: str | None = None, limit: int | None = None) -> DataFrame:
+def stored_order(history: DataFrame) -> Sequences:
+    """Each city's rows by observation time. The listings below measure it, unless they are given it as `order`."""
+    return Sequences.of(history, ["city_key"], _STORED_ORDER)
+
+
+def newest_records(
+    history: DataFrame, city: str | None = None, limit: int | None = None, order: Sequences | None = None
+) -> DataFrame:
     """Add `city_position`, from 1 for a city's newest observation, and keep up to `limit` rows per city."""
     rows = of_city(history, city)
     if limit is not None:
         return first_rows(rows, ["city_key"], _STORED_ORDER, limit, "city_position", descending=True)
-    return Sequences.of(rows, ["city_key"], _STORED_ORDER).reversed().number(rows, "city_position")
+    return (order or stored_order(rows)).reversed().number(rows, "city_position")
 
 
-def history_range(metrics: DataFrame, now: datetime, time_range: str = "6h", city: str | None = None) -> DataFrame:
+def history_range(
+    metrics: DataFrame, now: datetime, time_range: str = "6h", city: str | None = None, order: Sequences | None = None
+) -> DataFrame:
     """The `newest_records` of a period that ends now, both ends included. Only its days' partitions are read."""
     hours = RANGE_HOURS.get(time_range.lower(), DEFAULT_RANGE_HOURS)
     start, end = instant_literal(now - timedelta(hours=hours)), instant_literal(now)
     days = metrics.where(f"record_date BETWEEN {utc_date(start)} AND {utc_date(end)}")
-    return newest_records(days.where(f"recorded_at BETWEEN {start} AND {end}"), city)
+    return newest_records(days.where(f"recorded_at BETWEEN {start} AND {end}"), city, order=order)
 
 
 def alerts_by_risk(alerts: DataFrame, levels: Sequence[str] = URGENT_LEVELS) -> DataFrame:

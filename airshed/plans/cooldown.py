@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airshed.functions.times import SECOND
-from airshed.plans.checkpoints import checkpoint, written
+from airshed.plans.checkpoints import written
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.sequences import Running, Sequences, slice_rows
 
@@ -27,7 +27,7 @@ def pass_cooldowns(
     """The rows that pass, once for each of the positive `cooldowns` they pass under, in `cooldown_seconds`.
 
     Args:
-        rows: The candidates. All their columns travel through the fold, so select the needed ones first.
+        rows: The candidates. All their columns may travel through the fold, so select the needed ones first.
         sequences: Their keys and their order, which is a single id column. Times need not follow it.
         cooldowns: The settings to apply, in seconds. They share one pass over the rows.
         time: The timestamp column.
@@ -35,29 +35,36 @@ def pass_cooldowns(
         forced: A condition for rows that always pass.
     """
     (row_id,) = sequences.order
-    marked = sequences.running(
-        sequences.settled(derive(rows, _at=f"unix_micros({time})")),
-        _previous=Running("max", f"struct({row_id}, {fingerprint})", inclusive=False),
-        _latest=Running("max", "_at", inclusive=False),
-    )
-    is_news = f"NOT (_previous.{fingerprint} <=> {fingerprint})"
-    opens_run = f"{forced} OR {is_news} OR _at - _latest >= {max(cooldowns) * SECOND}"
-    marked = derive(marked, _opener=f"IF({opens_run}, {row_id}, NULL)").drop("_previous", "_latest")
-    runs = sequences.running(sequences.settled(marked), _run=Running("max", "_opener")).drop("_opener")
-
     run_keys = [*sequences.keys, "_run"]
     settings = f"explode(array({', '.join(map(str, cooldowns))}))"
+    marks = {"_at": f"unix_micros({time})", "_print": fingerprint, "_forced": forced}
     if not sequences.is_sliced:
+        runs = _with_runs(derive(rows, **marks), sequences, max(cooldowns))
         return _fold(runs, run_keys, row_id, settings).drop("_at", "_run")
 
-    runs = checkpoint(runs)
-    sizes = summarise(runs, run_keys, _rows="count(*)")
-    long_runs = written(sizes.where(f"_rows > {slice_rows(rows.sparkSession)}"))
+    # Slices take several passes, which carry only the deciding columns.
+    rows = written(rows)
+    identity = [*sequences.keys, row_id]
+    runs = written(_with_runs(project(rows, *identity, **marks), sequences, max(cooldowns)))
+    long_runs = written(summarise(runs, run_keys, _rows="count(*)").where(f"_rows > {slice_rows(rows.sparkSession)}"))
     passed = _fold(runs.join(long_runs, run_keys, "anti"), run_keys, row_id, settings)
     if not long_runs.isEmpty():
         members = derive(runs.join(long_runs, run_keys, "semi"), cooldown_seconds=settings)
         passed = stack(passed, _follow_chains(members, [*run_keys, "cooldown_seconds"], row_id))
-    return passed.drop("_at", "_run")
+    return rows.join(passed.select(*identity, "cooldown_seconds"), identity)
+
+
+def _with_runs(rows: DataFrame, sequences: Sequences, longest_cooldown: int) -> DataFrame:
+    """Add `_run`, the id of the latest row that is sure to pass."""
+    (row_id,) = sequences.order
+    seen = sequences.running(
+        rows,
+        _previous=Running("max", f"struct({row_id}, _print)", inclusive=False),
+        _latest=Running("max", "_at", inclusive=False),
+    )
+    opens_run = f"_forced OR _print IS DISTINCT FROM _previous._print OR _at - _latest >= {longest_cooldown * SECOND}"
+    marked = derive(seen, _opener=f"IF({opens_run}, {row_id}, NULL)").drop("_previous", "_latest", "_print", "_forced")
+    return sequences.running(sequences.settled(marked), _run=Running("max", "_opener")).drop("_opener")
 
 
 def _fold(runs: DataFrame, run_keys: list[str], row_id: str, settings: str) -> DataFrame:
@@ -80,7 +87,7 @@ def _follow_chains(members: DataFrame, chain_keys: list[str], row_id: str) -> Da
         reached = stack(reached, further)
         onward = hops.toDF(*chain_keys, "_next", "_beyond")
         hops = written(project(hops.join(onward, [*chain_keys, "_next"]), *node, _next="_beyond"))
-    return members.join(reached, node, "semi")
+    return reached
 
 
 def _first_hops(members: DataFrame, chain_keys: list[str], row_id: str) -> DataFrame:

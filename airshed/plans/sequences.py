@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import literal
-from airshed.plans.checkpoints import checkpoint
+from airshed.plans.checkpoints import written
 from airshed.plans.frames import derive, project, stack, summarise
 
 SLICE_ROWS_SETTING = "spark.airshed.sliceRows"
@@ -121,14 +121,15 @@ class Sequences:
         stride = min(SAMPLES_PER_CUT, rows_per_cut)
         positions = project(rows.sample(stride / rows_per_cut, seed=0), position=whole._position)
 
-        def cuts(strides: int) -> str:
-            """Every `stride`-th sampled position whose key was already there so many strides earlier."""
-            return f"filter(sample, (cut, i) -> i % {stride} = 0 AND cut.key = get(sample, i - {strides * stride}).key)"
+        def same_key_back(strides: int) -> str:
+            return f"cut.key = get(sample, i - {strides * stride}).key"
 
+        # In the sorted sample, a key is hot if it lasts for a task's worth of rows, and is cut at every stride.
+        cuts = f"filter(sample, (cut, i) -> i % {stride} = 0 AND {same_key_back(1)})"
         has_hot_key, found = project(
             project(positions, sample="sort_array(collect_list(position))"),
-            has_hot_key=f"size({cuts(SLICES_PER_TASK)}) > 0",
-            found=f"transform({cuts(1)}, cut -> to_json(cut))",
+            has_hot_key=f"size(filter(sample, (cut, i) -> {same_key_back(SLICES_PER_TASK)})) > 0",
+            found=f"transform({cuts}, cut -> to_json(cut))",
         ).first()
         return replace(whole, cuts=_Cuts(tuple(found), dict(positions.dtypes)["position"])) if has_hot_key else whole
 
@@ -144,8 +145,8 @@ class Sequences:
         return replace(self, tie_breakers=columns)
 
     def settled(self, rows: DataFrame) -> DataFrame:
-        """Slicing reads its input twice, so checkpoint rows that are costly to compute, if there are slices."""
-        return checkpoint(rows) if self.is_sliced else rows
+        """Slicing reads its input twice, so write out rows that are costly to compute, if there are slices."""
+        return written(rows) if self.is_sliced else rows
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column, if there are slices. The other methods then use it and leave it in place."""

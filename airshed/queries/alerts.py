@@ -97,7 +97,7 @@ def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's metrics for the 24 hours up to the last arrival, newest first."""
     archive = Archive(spark, data_dir)
     return project(
-        histories.history_range(archive.metrics, archive.now, "24h"),
+        histories.history_range(archive.metrics, archive.now, "24h", order=archive.stored_order),
         "reading_id", "city_key", "city_position", "recorded_at", "aqi", "pm25", "pm10", "rolling_aqi_average",
         "aqi_deviation_percent", "health_score", "risk_level",
     )
@@ -107,10 +107,12 @@ def newest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's metrics and alerts in full, newest observation first."""
     archive = Archive(spark, data_dir)
     columns = ("reading_id", "city_key", "city_position", "recorded_at", "aqi", "health_score", "risk_level")
-    return stack(
-        project(histories.newest_records(archive.metrics), "'metrics' AS store_name", *columns),
-        project(histories.newest_records(archive.alerts), "'alerts' AS store_name", *columns),
-    )
+
+    def listing(store: str, rows: DataFrame) -> DataFrame:
+        return project(histories.newest_records(rows, order=archive.stored_order), f"'{store}' AS store_name", *columns)
+
+    raised = enrichment.with_record_time(archive.decisions("observed_at", "aqi", "health_score", "risk_level"))
+    return stack(listing("metrics", archive.metrics), listing("alerts", raised))
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.times import EPOCH
-from airshed.operators import alerts, baselines, enrichment, geography, network, readings
+from airshed.operators import alerts, baselines, enrichment, geography, histories, network, readings
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import project
 from airshed.plans.sequences import Sequences
@@ -70,6 +70,11 @@ class Archive:
         """The rows of the metrics history."""
         return enrichment.with_record_time(self.enriched)
 
+    @cached_property
+    def stored_order(self) -> Sequences:
+        """The order of both histories, measured on the readings that they derive from."""
+        return histories.stored_order(enrichment.with_record_time(self.keyed))
+
     def decisions(self, *keep: str) -> DataFrame:
         """The alerts raised, with some further columns of their readings."""
         return alerts.decide_alerts(self.enriched, self._settings, self.arrival, keep)

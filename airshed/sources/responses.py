@@ -90,8 +90,9 @@ def _value_at(path: str) -> str:
 
 def _with_numbers(responses: DataFrame, body: Schema, numbers: Numbers) -> DataFrame:
     """Add the numbers, and `usable` for a well-formed body in which none of them is mistyped."""
+    parsed = derive_once(responses, strict=json.parse_record("body", body))
     return derive(
-        derive_once(responses, record=json.parse_record("body", body)).drop("body"),
+        derive_once(parsed, record=json.with_lists_intact("strict", body)).drop("body", "strict"),
         **{name: _value_at(path) for name, (path, _) in numbers.items()},
         usable=f"{json.is_record('record')} AND {json.holds_numbers('record', numbers.values())}",
     )

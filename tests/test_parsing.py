@@ -56,6 +56,7 @@ def test_weather_responses(frame):
         '{"coord":null,"weather":[],"main":{"humidity":null},"dt":"n/a"}': (0.0, 0.0, None, "unknown"),
         '{"coord":{},"weather":[{"id":"x"}]}': (None, None, None, None),
         '{"weather":"none","wind":7,"main":{"humidity":5}}': (0.0, 0.0, 5, "unknown"),
+        '{"weather":[{"description":"fog"},"x"],"main":{"humidity":6}}': (0.0, 0.0, 6, "fog"),
         " {} ": (0.0, 0.0, None, "unknown"),
     }
     mistyped = [
@@ -73,6 +74,7 @@ def test_pollution_responses_use_only_their_first_measurement(frame):
         '{"list":[{"main":{"aqi":4},"components":{"pm2_5":0}},{"main":{"aqi":"high"}}]}': (250, 0.0),
         '{"list":[{"main":{"aqi":9},"components":{"pm2_5":3.5,"nh3":"x"}}]}': (0, 3.5),
         '{"list":[{}]}': (None, None),
+        '{"list":[{"main":{"aqi":1}},7,{}]}': (50, None),
     }
     unusable = [
         "{}", '{"list":[]}', '{"list":[null]}', '{"list":[3]}', '{"list":{}}', '{"list":[{"components":{"co":"1"}}]}',

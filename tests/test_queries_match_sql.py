@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from airshed.queries.catalog import QUERIES
@@ -38,9 +40,21 @@ def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The finished comparisons of all selected queries. Small queries leave most cores idle, so several run at once."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in reversed(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_data_set(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_on_the_data_set(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", cases(SLICED, STATED))
