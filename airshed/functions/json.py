@@ -73,11 +73,11 @@ def record_field(record: str, column: str) -> str:
 
 def holds_numbers(record: str, numbers: Iterable[tuple[str, str]]) -> str:
     """Whether each path is missing, null, or a JSON number of its type. Only flawed records are parsed again."""
-    tree = f"try_parse_json({record}.flawed)"
 
     def holds(path: str, kind: str) -> str:
-        found = f"schema_of_variant(try_variant_get({tree}, '$.object.{path}'))"
-        return f"coalesce({found} RLIKE '^(VOID|{_NUMBER_KINDS[kind]})', true)"
+        found = f"schema_of_variant(try_variant_get(tree, '$.object.{path}'))"
+        fits = f"try_variant_get(tree, '$.object.{path}', '{kind}') IS NOT NULL"
+        return f"(coalesce({found}, 'VOID') = 'VOID' OR {found} RLIKE '^({_NUMBER_KINDS[kind]})' AND {fits})"
 
     checks = " AND ".join(holds(path, kind) for path, kind in numbers)
-    return f"({record}.flawed IS NULL OR {tree} IS NOT NULL AND {checks})"
+    return f"({record}.flawed IS NULL OR forall(array(try_parse_json({record}.flawed)), tree -> {checks}))"

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators import ingestion
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint
-from airshed.plans.frames import stack
 from airshed.plans.screening import report_outcomes
 from airshed.sources.inputs import read_input
 from airshed.sources.messages import route_readings
@@ -27,9 +26,6 @@ class Responses(NamedTuple):
     def read(cls, spark: SparkSession, folder: str) -> "Responses":
         return cls(*(read_input(spark, folder, table) for table in cls._fields))
 
-    def fetch_times(self) -> DataFrame:
-        return stack(*(feed.select("fetched_at") for feed in self))
-
 
 def ingest(responses: Responses) -> DataFrame:
     """The validated readings of all complete polls. The others are counted in the log, by reason."""

@@ -119,7 +119,7 @@ class Sequences:
 
         rows_per_cut = max(1, limit // SLICES_PER_TASK, total // MAX_CUTS)
         stride = min(SAMPLES_PER_CUT, rows_per_cut)
-        positions = project(rows.sample(stride / rows_per_cut, seed=0), position=whole._position)
+        positions = project(rows.sample(fraction=stride / rows_per_cut, seed=0), position=whole._position)
 
         def same_key_back(strides: int) -> str:
             return f"cut.key = get(sample, i - {strides * stride}).key"

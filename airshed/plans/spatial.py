@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airshed.functions import geo
 from airshed.plans.checkpoints import checkpoint
 from airshed.plans.components import with_components
-from airshed.plans.frames import derive, project, summarise
+from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.tiles import tiled_join
 
 # Added to a search radius so that floating-point error never prunes a true match; about 6 mm.
@@ -105,21 +105,38 @@ def with_clusters(rows: DataFrame, radius_km: float, step: str = "0") -> DataFra
     number, differs by at most one. Linked rows are never listed. Cells are so small that all rows in one are
     linked, so the graph has a node per cell and step, and one link is enough to join two of them.
     """
-    reach = geo.chord_length(radius_km)
-    side = (reach - _SLACK) / math.sqrt(len(_AXES))
+    side = (geo.chord_length(radius_km) - _SLACK) / math.sqrt(len(_AXES))
     cell = "array(" + ", ".join(f"floor(point.{axis} / {side}D)" for axis in _AXES) + f", bigint({step}))"
     placed = checkpoint(derive(rows, node=cell))
-    places = placed.select("node", "point").distinct()
-    boxes = summarise(places, ["node AS b"], box=geo.bounding_box("point"))
+    return with_components(placed, _linked_cells(placed.select("point", "node").distinct(), radius_km)).drop("node")
 
-    adjacent = project(boxes, a="b")
+
+def _facing_places(places: DataFrame, radius_km: float) -> DataFrame:
+    """Each place with every `other` cell whose box of places it comes within the radius of, and the `gap`."""
+    cells = summarise(places, ["node AS other"], box=geo.bounding_box("point"))
+    # A link spans less than two cell widths on each axis.
     spans = {"x": 2, "y": 2, "z": 2, "step": 1}
     for index, (name, span) in enumerate(spans.items()):
-        adjacent = derive(adjacent, **{name: f"explode(sequence(a[{index}] - {span}, a[{index}] + {span}))"})
-    adjacent = project(adjacent, "a", b=f"array({', '.join(spans)})").where("a < b").join(boxes, "b")
-
-    facing = places.toDF("a", "point").join(adjacent, "a")
-    facing = facing.where(f"{geo.chord_to_box('point', 'box')} <= {reach + _SLACK}D")
-    is_link = F.expr(f"b = other_node AND {geo.great_circle_km('point', 'other')} <= {radius_km}")
-    edges = facing.join(places.toDF("other_node", "other"), is_link, "semi").select("a", "b").distinct()
-    return with_components(placed, edges).drop("node")
+        cells = derive(cells, **{name: f"explode(sequence(other[{index}] - {span}, other[{index}] + {span}))"})
+    around = project(cells, "other", "box", node=f"array({', '.join(spans)})").where("node != other")
+    gaps = project(places.join(around, "node"), "point", "node", "other", gap=geo.chord_to_box("point", "box"))
+    return gaps.where(f"gap <= {geo.chord_length(radius_km) + _SLACK}D")
+
+
+def _linked_cells(places: DataFrame, radius_km: float) -> DataFrame:
+    """The cells `a` and `b` that hold two places within the radius of each other.
+
+    The two places that come nearest to each other's cell nearly always settle it, most of all in crowded cells.
+    Only where they do not are the places that face the other cell compared one by one.
+    """
+    pair = ["a", "b"]
+    facing = checkpoint(derive(_facing_places(places, radius_km), a="least(node, other)", b="greatest(node, other)"))
+    is_link = f"{geo.great_circle_km('in_a', 'in_b')} <= {radius_km}"
+    nearest = summarise(facing, pair, **{f"in_{end}": f"min_by(point, IF(node = {end}, gap, NULL))" for end in pair})
+    verdicts = checkpoint(project(nearest, *pair, linked=is_link))
+    settled = verdicts.where("linked").select(*pair)
+    if (doubtful := verdicts.where("NOT linked")).isEmpty():
+        return settled
+    contenders = facing.join(doubtful, pair, "semi")
+    sides = (project(contenders.where(f"node = {end}"), f"point AS in_{end}", *pair) for end in pair)
+    return stack(settled, tiled_join(*sides, pair).where(is_link).select(*pair).distinct())

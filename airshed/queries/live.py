@@ -6,37 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.ingestion import Responses
 from airshed.operators import alerts
-from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import checkpoint, scratch_folder
-from airshed.plans.frames import project, summarise
+from airshed.plans.frames import project
 from airshed.queries.archive import Archive
 from airshed.queries.ingestion import POLL_READING_COLUMNS
-from airshed.schemas import ANALYTICS, INPUT_TABLES, MESSAGE, REPORT
+from airshed.schemas import ANALYTICS, MESSAGE, REPORT
 from airshed.sources import messages
 from airshed.sources.inputs import read_input
 from airshed.sources.reports import decode_reports
 from airshed.sources.stores import Histories, baseline_table
 from airshed.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, REPORT_TOPIC, FolderTopics
-from airshed.streaming import analytics, ingestion, monitoring, notifications
+from airshed.streaming import analytics, monitoring, notifications
 from airshed.streaming.baselines import RefreshingBaselines
-from airshed.streaming.batches import UNTIL_CAUGHT_UP
-from airshed.streaming.replay import Inbox, replay, stage_conditions
+from airshed.streaming.replay import replay, replay_responses
 
 
 def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic after continuous ingestion has paired the responses of the three feeds."""
     folder = scratch_folder(spark, "ingestion")
     topics = FolderTopics(spark, f"{folder}/topics")
-    landed = Responses.read(spark, data_dir)
-    inboxes = [Inbox(spark, f"{folder}/{table}", INPUT_TABLES[table]) for table in Responses._fields]
-    progress = Inbox(spark, f"{folder}/progress", ingestion.PROGRESS_MARK)
-    streams = Responses(*(inbox.follow() for inbox in inboxes))
-    for stage in stage_conditions(landed.pollution_polls, "unix_micros(fetched_at)"):
-        mark = summarise(landed.fetch_times().where(stage), fetched_at="max(fetched_at)").dropna()
-        deliveries = (partial(inbox.deliver, responses.where(stage)) for inbox, responses in zip(inboxes, landed))
-        run_together(spark, *deliveries, partial(progress.deliver, mark))
-        query = ingestion.start_ingestion(streams, topics, folder, progress=progress.follow(), trigger=UNTIL_CAUGHT_UP)
-        query.awaitTermination()
+    replay_responses(Responses.read(spark, data_dir), topics, folder)
     return project(messages.decode_readings(topics.read(RAW_TOPIC)), *POLL_READING_COLUMNS)
 
 

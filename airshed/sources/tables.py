@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.plans.checkpoints import written
 from airshed.plans.frames import no_rows, project, stack
 from airshed.schemas import Schema, ddl
 from airshed.sources.files import Folder
@@ -125,8 +126,14 @@ class StoredTable:
         self.replace(rows, batch, partitions=())
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet."""
-        self.append(rows.join(self.read(), list(keys), "anti"))
+        """Append the rows whose keys are not stored yet.
+
+        The overlap is found on the keys alone. It is usually tiny, and then the full rows need no shuffle.
+        """
+        if self._newest().folders:
+            overlap = written(self.read().select(*keys).join(rows, list(keys), "semi"))
+            rows = rows.join(overlap, list(keys), "anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Store rows in place of those with the same keys. `rows` is read twice."""

@@ -2,16 +2,21 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.plans.frames import project
+from airshed.jobs.ingestion import Responses
+from airshed.plans.actions import run_together
+from airshed.plans.frames import project, stack, summarise
 from airshed.schemas import Schema
 from airshed.sources.files import Folder
 from airshed.sources.inputs import follow_folder
+from airshed.sources.topics import Topics
 from airshed.streaming.batches import UNTIL_CAUGHT_UP
+from airshed.streaming.ingestion import PROGRESS_MARK, start_ingestion
 
 REPLAY_STAGES = 2
 
@@ -34,7 +39,7 @@ class Inbox:
         return follow_folder(self._spark, self._folder / "landed", self._schema)
 
 
-def stage_conditions(rows: DataFrame, position: str, stages: int = REPLAY_STAGES) -> list[str]:
+def _stage_conditions(rows: DataFrame, position: str, stages: int = REPLAY_STAGES) -> list[str]:
     """Conditions that cut rows into consecutive stages of similar size, along a non-null integer expression."""
     shares = ", ".join(str(stage / stages) for stage in range(1, stages + 1))
     ends = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] or []
@@ -54,6 +59,20 @@ def replay(
     `start` is a live job's start function that lacks only its stream, its `folder` and its `trigger`.
     """
     inbox = Inbox(rows.sparkSession, f"{folder}/inbox", dict(rows.dtypes))
-    for condition in stage_conditions(rows, position, stages):
+    for condition in _stage_conditions(rows, position, stages):
         inbox.deliver(rows.where(condition))
         start(inbox.follow(), folder=folder, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+
+
+def replay_responses(responses: Responses, topics: Topics, folder: str, stages: int = REPLAY_STAGES) -> None:
+    """Run live ingestion over landed responses in time order, marking the end of each stage as complete."""
+    spark = responses.weather_polls.sparkSession
+    inboxes = [Inbox(spark, f"{folder}/{name}", dict(feed.dtypes)) for name, feed in responses._asdict().items()]
+    progress = Inbox(spark, f"{folder}/progress", PROGRESS_MARK)
+    streams = Responses(*(inbox.follow() for inbox in inboxes))
+    times = stack(*(feed.select("fetched_at") for feed in responses))
+    for condition in _stage_conditions(times, "unix_micros(fetched_at)", stages):
+        mark = summarise(times.where(condition), fetched_at="max(fetched_at)").dropna()
+        deliveries = (partial(inbox.deliver, feed.where(condition)) for inbox, feed in zip(inboxes, responses))
+        run_together(spark, *deliveries, partial(progress.deliver, mark))
+        start_ingestion(streams, topics, folder, progress=progress.follow(), trigger=UNTIL_CAUGHT_UP).awaitTermination()

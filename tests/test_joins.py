@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import combinations
 
 import pytest
 
@@ -48,6 +49,14 @@ def groups_of(labels: list[tuple]) -> set[frozenset]:
     return {frozenset(node for node, other in labels if other == label) for _, label in labels}
 
 
+def chained_groups(places: list[Position], steps: list[int]) -> set[frozenset]:
+    labels = list(range(len(places)))
+    for i, j in combinations(range(len(places)), 2):
+        if labels[i] != labels[j] and abs(steps[i] - steps[j]) <= 1 and distance_km(places[i], places[j]) <= 50:
+            labels = [labels[i] if label == labels[j] else label for label in labels]
+    return groups_of(list(enumerate(labels)))
+
+
 def test_nearest_join_is_exact_near_and_far(located):
     sites = scattered(5, 500)
     sites += sites[:20]
@@ -68,13 +77,27 @@ def test_radius_join_finds_every_pair_once(located):
 def test_clusters_follow_chains_through_space_and_steps(located):
     places = scattered(9, 160)
     steps = [index % 3 + 2 * (index % 7 == 0) for index in range(len(places))]
-    labels = list(range(len(places)))
-    for i, a in enumerate(places):
-        for j, b in enumerate(places):
-            if abs(steps[i] - steps[j]) <= 1 and distance_km(a, b) <= 50:
-                labels = [labels[i] if label == labels[j] else label for label in labels]
     found = with_clusters(located("id", places), 50, step="id % 3 + IF(id % 7 = 0, 2, 0)")
-    assert groups_of(tuples(found, "id", "component")) == groups_of(list(enumerate(labels)))
+    assert groups_of(tuples(found, "id", "component")) == chained_groups(places, steps)
+
+
+def test_cells_can_be_linked_by_other_places_than_their_foremost(located):
+    """Two cells of two places. The places nearest to the other cell's box are too far apart, but one pair is not."""
+    places = [(0.04, 0.1), (0.24, 0.14), (0.15, 0.6), (0.01, 0.54)]
+    assert groups_of(tuples(with_clusters(located("id", places), 50), "id", "component")) == {frozenset(range(4))}
+
+
+def test_sparse_clusters_hang_on_single_links(located):
+    rng = random.Random(15)
+    centres = [(rng.uniform(0, 12), rng.uniform(0, 12)) for _ in range(170)]
+    places = [(rng.gauss(north, 0.05), rng.gauss(east, 0.05)) for north, east in centres for _ in range(5)]
+    found = with_clusters(located("id", places), 50)
+    assert groups_of(tuples(found, "id", "component")) == chained_groups(places, [0] * len(places))
+
+
+def test_crowded_cells_are_linked_without_comparing_their_places(spark):
+    crowd = spark.range(90_000).selectExpr("id", "id % 300 / 500 AS latitude", "id DIV 300 / 500 AS longitude")
+    assert with_clusters(project(crowd, "id", point=geo.POINT), 50).select("component").distinct().count() == 1
 
 
 def test_components_of_long_chains(spark):

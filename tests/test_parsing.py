@@ -60,7 +60,11 @@ def test_weather_responses(frame):
         " {} ": (0.0, 0.0, None, "unknown"),
     }
     mistyped = [
-        '{"main":{"humidity":50.5}}', '{"main":{"temp":"21"}}', '{"wind":{"speed":"NaN"}}', '{"clouds":{"all":[]}}',
+        '{"main":{"humidity":50.5}}',
+        '{"main":{"pressure":99999999999}}',
+        '{"main":{"temp":"21"}}',
+        '{"wind":{"speed":"NaN"}}',
+        '{"clouds":{"all":[]}}',
     ]
     broken = [None, "", "null", "[{}]", "<html>busy</html>", '{"main":{"temp":21}', "{} trailing", "{}}", "{'a':1}"]
     parsed = parse_weather(bodies(frame, POLL, "poll_id", "body", [*usable, *mistyped, *broken]))
