@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import baselines, histories, ingestion, reports
 from airshed.operators import histories as listings
+from airshed.operators.dashboard import find_cities
+from airshed.operators.network import rank_cities
 from airshed.queries.archive import Archive
 from airshed.queries.catalog import QUERIES
 from airshed.schemas import INPUT_TABLES
@@ -50,6 +52,7 @@ _OPTIONS = {
     "--output": {"help": "a new Parquet folder for the result; without it, the first rows are shown"},
     "--run-id": {"help": "a name for this run, under which it publishes only once"},
     "--city": {"help": "one city's name, instead of all cities"},
+    "--search": {"default": "", "help": "a part of the city's name"},
     "--range": {"default": "6h", "help": "how far to look back: " + ", ".join(listings.RANGE_HOURS)},
     "--limit": {"type": int, "default": listings.CITY_ALERT_LIMIT, "help": "how many alerts to list"},
     "--days": {"type": int, "default": histories.RETENTION_DAYS, "help": "how many days to keep"},
@@ -141,8 +144,9 @@ def report(spark: SparkSession, options: Options) -> None:
 
 
 def retention(spark: SparkSession, options: Options) -> None:
-    """Remove expired rows from the metrics and alert histories."""
-    histories.apply_retention(Histories(spark, options.stores), options.now or datetime.now(UTC), options.days)
+    """Remove expired rows from the metrics and alert histories, and list how many per day."""
+    now = options.now or datetime.now(UTC)
+    _deliver(histories.apply_retention(Histories(spark, options.stores), now, options.days), options)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
@@ -151,6 +155,12 @@ def compact(spark: SparkSession, options: Options) -> None:
         table.compact()
 
 
+def list_latest(spark: SparkSession, options: Options) -> None:
+    """List the cities' latest stored records, with their rank from the most stressed."""
+    ranked = rank_cities(NotificationStores(spark, options.stores).latest.read())
+    _deliver(find_cities(ranked, options.search), options)
+
+
 def list_metrics(spark: SparkSession, options: Options) -> None:
     """List the stored metrics of a period that ends now."""
     metrics = Histories(spark, options.stores).metrics.read()
@@ -214,8 +224,9 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     analyse: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
     replay_polls: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
     report: ("--data", "--topics", "--run-id", "--window-size", "--anomaly-multiplier", "--min-cities"),
-    retention: ("--stores", "--days", "--now"),
+    retention: ("--stores", "--days", "--now", "--output"),
     compact: ("--stores",),
+    list_latest: ("--stores", "--search", "--output"),
     list_metrics: ("--stores", "--city", "--range", "--now", "--output"),
     list_alerts: ("--stores", "--city", "--limit", "--output"),
     list_unused: ("--table",),

@@ -74,6 +74,8 @@ def _day_order(day: str) -> tuple[int, ...]:
 
 def apply_retention(histories: Histories, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Expire both histories, and report per store and day what was removed and kept."""
+    if days < 1:
+        raise ValueError("days must be positive")
     reports = []
     for name, history in histories.by_name().items():
         before = history.read()

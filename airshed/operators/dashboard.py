@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.confidence import NOT_VALIDATED
 from airshed.functions.numbers import decimal_text, exact_total, total_mean_half_up
 from airshed.functions.scoring import is_urgent
-from airshed.functions.text import display_name, lookup, sentence
+from airshed.functions.text import display_name, is_blank, literal, lookup, sentence
 from airshed.functions.times import EVENT_TIME, HOUR, period_start
 from airshed.functions.wording import percent_phrase
 from airshed.operators.histories import NETWORK_ALERT_LIMIT
@@ -59,6 +59,11 @@ def dashboard_summary(latest: DataFrame, alerts: DataFrame, alert_limit: int = N
     return figures.withColumn("alerts_held", summarise(alerts, held=f"int(least(count(*), {alert_limit}))").scalar())
 
 
+def find_cities(cities: DataFrame, text: str) -> DataFrame:
+    """The rows whose city contains a text, in any case. Blank text finds all."""
+    return cities.where(f"{is_blank(literal(text))} OR contains(city_key, lower({literal(text)}))")
+
+
 def recent_series(readings: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """Each city's last arrivals, with `city_position` 1 for the oldest of them."""
     newest = newest_per_city(readings, length)

@@ -1,9 +1,9 @@
 """Window functions over each key's ordered rows, without sending a hot key to a single task.
 
-A plain window sorts all rows of a key in one task. `Sequences.of` first samples the table. While every
-key is small, its methods are plain windows. Otherwise the large keys are cut into slices at sampled positions,
-windows run per slice, and the little that a slice needs to know about the slices before it is handed over:
-a few rows for a look-back, one row of totals for a running aggregate.
+A plain window sorts all rows of a key in one task. `Sequences.of` first samples the table. While every key is
+small, its methods are plain windows. Otherwise the large keys are cut into slices at sampled positions, windows
+run per slice, and the little that a slice needs to know about the slices before it is handed over: a few rows
+for a look-back, one row of totals for a running aggregate.
 
 Cuts decide only how work is spread. Any cuts give the same result, so one `Sequences` also serves every
 table that is derived from the one it measured.
@@ -216,6 +216,8 @@ class Sequences:
 
     def _of_cut_keys(self, sliced: DataFrame) -> DataFrame:
         """The rows of the keys that can lie in more than one slice."""
+        if not self.keys:
+            return sliced
         return sliced.join(self.cuts.keys(sliced.sparkSession), F.expr(f"{self._key} = _cut_key"), "semi")
 
     def _lent_rows(self, sliced: DataFrame, looks: list[LookBack]) -> DataFrame:

@@ -30,6 +30,11 @@ def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_di
     newest = tuples(spark.read.parquet(f"{tmp_path}/newest"), "reading_id")
     assert [reading_id for (reading_id,) in newest] == sorted(expected["poll_id"].to_pylist())[-3:]
 
+    city = expected["city_key"][0].as_py()
+    main(["list-latest", stores, f"--search={city[1:].upper()}", f"--output={tmp_path}/found"])
+    found = [key for (key,) in tuples(spark.read.parquet(f"{tmp_path}/found"), "city_key")]
+    assert city in found and all(city[1:] in key for key in found)
+
     main(["retention", stores, "--days=1", "--now=2100-01-01"])
     assert alerts.read().isEmpty()
     main(["list-unused", f"--table={tmp_path}/stores/alerts"])
