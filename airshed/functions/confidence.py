@@ -20,6 +20,7 @@ NOT_VALIDATED = "UNAVAILABLE"
 
 
 def count_present(values: list[str] | tuple[str, ...]) -> str:
+    """How many of some expressions are not null."""
     return "(" + " + ".join(f"int(({value}) IS NOT NULL)" for value in values) + ")"
 
 
@@ -39,6 +40,7 @@ def source_gap_pct(primary: str, secondary: str) -> str:
 
 
 def validation_status(deviation_pct: str) -> str:
+    """How well the two sources agree; UNAVAILABLE without a deviation."""
     return f"coalesce({bracket(deviation_pct, '<=', AGREEMENT_LEVELS, 'MAJOR_DEVIATION')}, '{NOT_VALIDATED}')"
 
 

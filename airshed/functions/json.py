@@ -28,6 +28,7 @@ _NUMBER_KINDS = {"int": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL"}
 
 
 def wire_name(column: str) -> str:
+    """The name under which a column appears in messages."""
     first, *rest = column.split("_")
     return _WIRE_NAMES.get(column, first + "".join(word.capitalize() for word in rest))
 

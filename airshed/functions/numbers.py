@@ -18,10 +18,12 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
+    """The value, with null in place of NaN and the infinities."""
     return f"IF(abs(double({value})) < double('inf'), {value}, NULL)"
 
 
 def percent_change(value: str, base: str) -> str:
+    """How far a value lies above a base that is not zero, in percent."""
     return f"((double({value}) - {base}) / {base} * 100)"
 
 

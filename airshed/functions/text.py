@@ -48,6 +48,7 @@ def trimmed(text: str) -> str:
 
 
 def is_blank(text: str) -> str:
+    """Whether a text is null, empty or only white space."""
     return f"({text} IS NULL OR {text} < '!' AND btrim({text}, {WHITE_SPACE}) = '')"
 
 

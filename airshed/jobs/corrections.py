@@ -16,6 +16,7 @@ SIGNAL_ROW = {
 
 
 def signal_table(spark: SparkSession, path: str) -> StoredTable:
+    """Each reading's rolling signals, with what it takes to compute them again."""
     return StoredTable(spark, path, SIGNAL_ROW, partition_by="record_date")
 
 

@@ -31,6 +31,7 @@ _UNTRAINED_ESTIMATE = f"least(500D, 2 * {_FINE_PARTICLES})"
 
 
 def with_particulates(readings: DataFrame) -> DataFrame:
+    """The readings whose AQI can be estimated."""
     return readings.where(f"{finite('pm25')} > 0")
 
 

@@ -59,6 +59,7 @@ def clean_history(days: DataFrame) -> DataFrame:
 
 
 def baseline_totals(history: DataFrame) -> DataFrame:
+    """Each city's `BASELINE_TOTALS` over clean history."""
     totals = {f"{measure}_total": numbers.exact_total(measure) for measure in DAILY_MEASURES}
     return summarise(history, ["city_key"], min_aqi="min(aqi)", max_aqi="max(aqi)", **totals)
 
@@ -70,6 +71,7 @@ def merge_totals(*parts: DataFrame) -> DataFrame:
 
 
 def baselines_from_totals(totals: DataFrame) -> DataFrame:
+    """Finish totals into baselines. A measure that a city never reported averages 0."""
     averages = {
         f"average_{measure}": f"coalesce({numbers.total_mean_half_up(f'{measure}_total')}, 0D)"
         for measure in DAILY_MEASURES
@@ -95,6 +97,7 @@ def with_baseline(readings: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def screen_observations(observations: DataFrame) -> DataFrame:
+    """Give each submitted observation an `outcome`. It needs a city and three finite measures."""
     measures = {f"BAD_{measure.upper()}": is_finite(f"current_{measure}") for measure in REQUIRED_MEASURES}
     return screen(observations, {"NO_CITY": f"NOT {is_blank('city')}", **measures})
 

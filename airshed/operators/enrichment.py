@@ -23,6 +23,7 @@ def with_health(readings: DataFrame) -> DataFrame:
 
 
 def with_recommendation(scored: DataFrame) -> DataFrame:
+    """Add health advice, which needs no baseline."""
     return derive(scored, recommendation=wording.recommendation())
 
 

@@ -23,6 +23,7 @@ _PEARSON = "try_divide(covar_pop(aqi1, aqi2), stddev_pop(aqi1) * stddev_pop(aqi2
 
 
 def screen_registry(cities: DataFrame) -> DataFrame:
+    """Give each registry entry an `outcome`. It needs a name and a position on Earth."""
     return screen(cities, {"NO_NAME": f"NOT {is_blank('city')}", "BAD_COORDINATES": geo.HAS_POSITION})
 
 

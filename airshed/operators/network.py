@@ -119,15 +119,17 @@ def network_figures(latest: DataFrame, /, **more: str) -> DataFrame:
     ).drop("aqi_total", "aqi_squares", "up", "down")
 
 
-def cross_city_report(latest: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def cross_city_report(latest: DataFrame, settings: Settings = DEFAULTS, with_names: bool = True) -> DataFrame:
     """The `REPORT` row with the id and time of the newest reading it covers; no row with too few cities.
 
-    The report names every flagged city in a single row. Where those run into millions, use `network_figures`
-    and `flagged_cities`, which hold the same facts in rows of fixed size. `latest` is read twice.
+    The report names every flagged city in that one row. Where those run into millions, ask for it without names
+    and take them from `flagged_cities`: the two lists are then null, and the insight gives a count. `latest` is
+    read twice.
     """
 
     def names(condition: str) -> str:
-        return f"sort_array(collect_list(IF({condition}, struct(city_key, city), NULL))).city"
+        listed = f"sort_array(collect_list(IF({condition}, struct(city_key, city), NULL))).city"
+        return listed if with_names else "CAST(NULL AS ARRAY<STRING>)"
 
     figures = network_figures(
         latest,
@@ -154,7 +156,9 @@ def _first_pair(latest: DataFrame) -> DataFrame:
 
 
 def _narrative() -> str:
-    names = "array_join(IF(size(anomalous_cities) > 0, anomalous_cities, high_risk_cities), ', ')"
+    names = """coalesce(
+        array_join(IF(anomalous_count > 0, anomalous_cities, high_risk_cities), ', '),
+        concat(string(IF(anomalous_count > 0, anomalous_count, high_risk_count)), ' of the cities'))"""
     return f"""concat_ws(' ',
         {sentence(EXTREMES_SENTENCE, gap="best_score - worst_score")},
         IF(regional_event, {sentence(EVENT_SENTENCE, names=names)}, NULL),

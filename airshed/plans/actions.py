@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of some actions, which share the cluster and the caller's job group.
 
-    One action's planning and last tasks then overlap with another's work.
-    A failure is raised only once all have ended.
+    One action's planning and last tasks then overlap with another's work. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -22,6 +22,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The rows that were turned away, with their `reason`."""
     return screened.where(f"outcome != '{ACCEPTED}'").withColumnRenamed("outcome", "reason")
 
 

@@ -18,7 +18,7 @@ def report_messages(report: DataFrame, rankings: DataFrame, page_size: int = CIT
 
     All carry the id and time of the newest reading that the report covers. No report gives no messages.
     """
-    entry = "struct(city_rank AS rank, city, health_score AS healthScore, aqi, risk_level AS riskLevel)"
+    entry = "struct(city_rank AS rank, city, health_score AS healthScore, aqi, risk_level AS riskLevel, anomaly)"
     listing = f"sort_array(collect_list({entry}))"
     paged = derive(rankings, page=f"(city_rank - 1) DIV {page_size} + 1")
     paging = {"page": "page", "pageCount": f"ceil(city_count / {page_size})", "rankings": "rankings"}

@@ -19,6 +19,9 @@ from airshed.sources.topics import Topics
 from airshed.streaming.baselines import RefreshingBaselines
 from airshed.streaming.batches import AS_DATA_ARRIVES, CARRIED_ID, Trigger, start_batches
 
+# How many names fit a report message. Enrichment must not fail because a huge network outgrew one.
+MAX_NAMES_IN_REPORT = 10_000
+
 
 class CityWindows:
     """Each city's last window of scored readings, kept from one micro-batch to the next."""
@@ -65,7 +68,7 @@ def start_analytics(
         run_together(
             rows.sparkSession,
             lambda: topics.publish(route_enriched(interpret(scored, baselines.current())), str(batch)),
-            lambda: publish_report(windows.advance(scored, batch), topics, str(batch), settings),
+            lambda: publish_report(windows.advance(scored, batch), topics, str(batch), settings, MAX_NAMES_IN_REPORT),
         )
 
     return start_batches(prepare_readings(decode_readings(messages)), handle, f"{folder}/checkpoint", trigger)

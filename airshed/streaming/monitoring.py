@@ -33,20 +33,24 @@ OUTAGE = {"city_key": "string", "last_seen_at": "timestamp", "resumed_at": "time
 
 
 def conditions_table(spark: SparkSession, path: str) -> StoredTable:
+    """One row per city: its newest reading and its number of readings."""
     return StoredTable(spark, path, {"city_key": "string", **_CONDITIONS, "reading_count": "bigint"})
 
 
 def hourly_table(spark: SparkSession, path: str) -> StoredTable:
+    """`HOURLY_FIGURES`, with the sums that let later readings be added to an hour."""
     sums = {"aqi_total": "bigint", "aqi_count": "bigint"}
     return StoredTable(spark, path, {**HOURLY_FIGURES, **sums, "record_date": "date"}, partition_by="record_date")
 
 
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
+    """Whole raw readings, by the day they were observed."""
     schema = {**READING, "city_key": "string", "record_date": "date"}
     return StoredTable(spark, path, schema, partition_by="record_date")
 
 
 def outage_table(spark: SparkSession, path: str) -> StoredTable:
+    """Outages by `status`: the open ones are replaced by every batch, the closed ones only added to."""
     return StoredTable(spark, path, {**OUTAGE, "status": "string"}, partition_by="status")
 
 

@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 
 from airshed.jobs import corrections, histories
 from airshed.jobs.baselines import DailyHistory, IncrementalBaselines, build_baselines_from_csv
+from airshed.jobs.reports import publish_report
 from airshed.operators import enrichment, network
 from airshed.operators.readings import prepare_readings
 from airshed.schemas import BASELINE, CITY_DAY, ENRICHED, INPUT_TABLES, MESSAGE, READING, REPORT
 from airshed.sources.reports import decode_reports, report_messages
 from airshed.sources.stores import Histories, baseline_table
 from airshed.sources.tables import Batch, StoredTable, unused_folders
-from airshed.sources.topics import FolderTopics
+from airshed.sources.topics import REPORT_TOPIC, FolderTopics
 from tests.support import at, column, reading, tuples
 
 ROW = {"id": "bigint", "part": "string"}
@@ -33,6 +34,13 @@ def exports(frame):
     return lambda files: frame(INPUT_TABLES["history_files"], [(n, "f", HEADER + text) for n, text in files.items()])
 
 
+@pytest.fixture
+def latest(frame):
+    """Five cities, of which D and E are severe."""
+    readings = prepare_readings(frame(READING, [reading(n, city, 70 * n) for n, city in enumerate("ABCDE")]))
+    return frame(network.SNAPSHOT, tuples(enrichment.score_latest(readings), *network.SNAPSHOT))
+
+
 def test_replacing_partitions_leaves_other_rows_and_earlier_readers_alone(spark, frame, table, tmp_path):
     table.append(frame(ROW, [(1, "a"), (2, "b")]))
     before = table.read()
@@ -83,18 +91,25 @@ def test_a_delivery_reaches_each_topic_once(spark, frame, tmp_path):
     assert [tuples(topics.read(name), "message_id") for name in ("one", "two", "three")] == [[(1,)], [(2,)], []]
 
 
-def test_a_report_is_delivered_with_its_rankings_in_pages(frame):
-    readings = prepare_readings(frame(READING, [reading(n, city, 70 * n) for n, city in enumerate("ABCDE")]))
-    latest = frame(network.SNAPSHOT, tuples(enrichment.score_latest(readings), *network.SNAPSHOT))
+def test_a_report_is_delivered_with_its_rankings_in_pages(frame, latest):
     report = network.cross_city_report(latest)
     sent = tuples(report_messages(report, network.rank_cities(latest), page_size=2), *MESSAGE)
     pages = sorted((json.loads(payload) for *_, payload in sent), key=lambda page: page["page"])
     assert {key for _, _, key, _ in sent} == {"cross-city"}
     assert [[entry["city"] for entry in page["rankings"]] for page in pages] == [["D", "E"], ["C", "B"], ["A"]]
-    assert pages[0]["rankings"][0] == {"rank": 1, "city": "D", "healthScore": 55.0, "aqi": 210, "riskLevel": "SEVERE"}
+    worst = {"rank": 1, "city": "D", "healthScore": 55.0, "aqi": 210, "riskLevel": "SEVERE", "anomaly": False}
+    assert pages[0]["rankings"][0] == worst
     assert tuples(decode_reports(frame(MESSAGE, sent)), *REPORT) == tuples(report, *REPORT)
 
 
+def test_too_many_flagged_cities_are_left_to_the_rankings(spark, latest, tmp_path):
+    topics = FolderTopics(spark, tmp_path)
+    publish_report(latest.withColumn("anomaly", latest.aqi > 200), topics, "run", max_names=1)
+    (report,) = (json.loads(payload) for (payload,) in tuples(topics.read(REPORT_TOPIC), "payload"))
+    assert report["anomalousCities"] is None and "detected across 2 of the cities." in report["insight"]
+    assert [entry["city"] for entry in report["rankings"] if entry["anomaly"]] == ["D", "E"]
+
+
 def test_the_baseline_job_replaces_its_table_and_counts_records(spark, tmp_path):
     source, target = tmp_path / "days.csv", str(tmp_path / "baselines")
     for records in ("Old,2025-01-01,1,1,1\n", "ncr,2025-01-01,30.6,1,1\nNCR,2025-01-02,30.7,1,1\nncr,soon,1,1,1\n"):
