@@ -1,6 +1,7 @@
 """Positions and distances on a spherical Earth."""
 
 import math
+from collections.abc import Iterable
 
 EARTH_RADIUS_KM = 6371
 
@@ -23,7 +24,7 @@ def chord_length(distance_km: float) -> float:
 
 def chord(a: str, b: str) -> str:
     """The straight-line distance between two `POINT`s. It orders pairs as `great_circle_km` does."""
-    return "sqrt(" + " + ".join(f"pow({a}.{axis} - {b}.{axis}, 2)" for axis in UNIT_VECTOR) + ")"
+    return _length(f"{a}.{axis} - {b}.{axis}" for axis in UNIT_VECTOR)
 
 
 def great_circle_km(a: str, b: str) -> str:
@@ -42,5 +43,13 @@ def bounding_box(point: str) -> str:
 
 def chord_to_box(point: str, box: str) -> str:
     """A lower bound on the `chord` from a point to anything inside a `bounding_box`."""
-    gaps = (f"greatest({box}.min_{a} - {point}.{a}, {point}.{a} - {box}.max_{a}, 0D)" for a in UNIT_VECTOR)
-    return "sqrt(" + " + ".join(f"pow({gap}, 2)" for gap in gaps) + ")"
+    return _length(f"greatest({box}.min_{a} - {point}.{a}, {point}.{a} - {box}.max_{a}, 0D)" for a in UNIT_VECTOR)
+
+
+def chord_across_box(point: str, box: str) -> str:
+    """An upper bound on the `chord` from a point to anything inside a `bounding_box`."""
+    return _length(f"greatest({point}.{a} - {box}.min_{a}, {box}.max_{a} - {point}.{a})" for a in UNIT_VECTOR)
+
+
+def _length(components: Iterable[str]) -> str:
+    return "sqrt(" + " + ".join(f"pow({component}, 2)" for component in components) + ")"

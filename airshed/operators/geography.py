@@ -13,7 +13,7 @@ from airshed.plans.checkpoints import checkpoint, written
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.screening import accepted, screen
 from airshed.plans.sequences import Sequences
-from airshed.plans.spatial import nearest_join, radius_join, with_clusters
+from airshed.plans.spatial import crowding, nearest_join, radius_join, radius_sums, with_clusters
 
 NEIGHBOUR_KM = 50
 REGIONAL_EVENT_CITIES = 3
@@ -162,17 +162,17 @@ def borrow_baselines(registry: DataFrame, baselines: DataFrame, radius_km: float
     """Spread baselines outward: a city without one takes the mean of its neighbours that got theirs before it.
 
     `fill_round` counts the hops from a real baseline. Only the cities filled by the last hop can reach new ones,
-    so each hop joins just those, and cities that share a position are handled as one.
+    so each hop sums over just those.
     """
     own = project(baselines, "city_key", baseline_aqi="average_aqi")
     cities = written(_located(registry).join(own, "city_key", "left"))
+    depth = crowding(cities)
     layers = []
     for hops in count():
         filled, waiting = cities.where("baseline_aqi IS NOT NULL"), cities.where("baseline_aqi IS NULL")
         layers.append(derive(filled, fill_round=str(hops)))
         if filled.isEmpty() or waiting.isEmpty():
             return stack(*layers, waiting).select("city_key", "baseline_aqi", "fill_round")
-        lenders = summarise(filled, ["point"], total="sum(baseline_aqi)", lenders="count(*)")
-        offers = radius_join(waiting.select("point").distinct(), lenders, radius_km)
-        means = summarise(offers, ["point"], baseline_aqi="sum(total) / sum(lenders)")
+        offers = radius_sums(waiting, project(filled, "point", total="baseline_aqi", lenders="1"), radius_km, depth)
+        means = project(offers, "point", baseline_aqi="total / lenders")
         cities = written(waiting.drop("baseline_aqi").join(means, "point", "left"))

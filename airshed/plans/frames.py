@@ -51,6 +51,11 @@ def split_generated_code(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "explode(array(0)) AS _split").drop("_split")
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """How many partitions the session shuffles into before adaptive execution merges any."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which the optimiser removes from joins and unions."""
     columns = _named({name: f"CAST(NULL AS {kind})" for name, kind in schema.items()})

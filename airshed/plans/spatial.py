@@ -33,7 +33,8 @@ def nearest_join(probes: DataFrame, sites: DataFrame, probe_id: str, site_id: st
     """
     site_columns = list(dict.fromkeys([site_id, *sites.drop("point").columns]))
     places = checkpoint(summarise(sites, ["point AS place"], site=f"min(struct({', '.join(site_columns)}))"))
-    top, bottom = _tree_levels(places)
+    top, uncrowded = _tree_levels(places)
+    bottom = max(top, uncrowded)
 
     # At most `_TREE_WIDTH` cells, by the choice of the top level.
     top_cells = project(_tree_cells(places, top), cells="collect_list(struct(cell, box, sample))")
@@ -52,21 +53,22 @@ def nearest_join(probes: DataFrame, sites: DataFrame, probe_id: str, site_id: st
     return nearest.selectExpr("*", "nearest.site.*", "nearest.km AS distance_km").drop("nearest")
 
 
+def _tree_index(coordinate: str, level: int | str) -> str:
+    return f"shiftright(bigint(({coordinate} + 1) / 2 * {4**_TREE_DEPTH - 1}), 2 * ({_TREE_DEPTH} - ({level})))"
+
+
 def _tree_cell(point: str, level: int | str) -> str:
-    last = 4**_TREE_DEPTH - 1
-    dropped_bits = f"2 * ({_TREE_DEPTH} - ({level}))"
-    indexes = (f"shiftright(bigint(({point}.{axis} + 1) / 2 * {last}), {dropped_bits}) AS {axis}" for axis in _AXES)
-    return f"struct({', '.join(indexes)})"
+    return "struct(" + ", ".join(f"{_tree_index(f'{point}.{axis}', level)} AS {axis}" for axis in _AXES) + ")"
 
 
-def _tree_cells(places: DataFrame, level: int) -> DataFrame:
-    """The occupied cells of a level, each with the box around its sites and one of them as a sample."""
+def _tree_cells(places: DataFrame, level: int, /, **more: str) -> DataFrame:
+    """The occupied cells of a level, each with the box around its places, one of them as a sample, and `more`."""
     cells = [f"{_tree_cell('place', level - 1)} AS parent", f"{_tree_cell('place', level)} AS cell"]
-    return summarise(places, cells, box=geo.bounding_box("place"), sample="min(place)")
+    return summarise(places, cells, box=geo.bounding_box("place"), sample="min(place)", **more)
 
 
 def _tree_levels(places: DataFrame) -> tuple[int, int]:
-    """The levels worth visiting: from the last one with few cells to the first one with few sites per cell."""
+    """The last level with few cells, and the first level with few places per cell."""
     levels = derive(places, level=f"explode(sequence(0, {_TREE_DEPTH}))")
     cells = summarise(levels, ["level", _tree_cell("place", "level")], sites="count(*)")
     top, bottom = summarise(
@@ -74,7 +76,7 @@ def _tree_levels(places: DataFrame) -> tuple[int, int]:
         top=f"coalesce(max(IF(cells <= {_TREE_WIDTH}, level, NULL)), {_TREE_DEPTH})",
         bottom=f"coalesce(min(IF(fullest <= {_TREE_WIDTH}, level, NULL)), {_TREE_DEPTH})",
     ).first()
-    return top, max(top, bottom)
+    return top, bottom
 
 
 def _promising(candidates: DataFrame, probe_id: str) -> DataFrame:
@@ -83,6 +85,42 @@ def _promising(candidates: DataFrame, probe_id: str) -> DataFrame:
     return derive(candidates, reach=reach).where(f"{geo.chord_to_box('point', 'box')} <= reach").drop("box", "sample")
 
 
+def crowding(rows: DataFrame) -> int:
+    """How deep the search tree must go before no cell holds many of the rows' places."""
+    return _tree_levels(project(rows, place="point").distinct())[1]
+
+
+def radius_sums(probes: DataFrame, sources: DataFrame, radius_km: float, depth: int) -> DataFrame:
+    """For each probe `point` with sources at most `radius_km` away, the sums of those sources' other columns.
+
+    A cell that lies wholly inside a probe's circle contributes its totals at once, and only cells on the rim are
+    opened. `depth` is the `crowding` of the sources or of any table that holds them.
+    """
+    reach = geo.chord_length(radius_km)
+    sums = {column: f"sum({column})" for column in sources.drop("point").columns}
+    places = summarise(sources, ["point AS place"], **sums)
+
+    # Start at the finest cells that are as wide as the circle, of which it touches at most eight.
+    top = max(0, math.floor(-math.log(reach + _SLACK, 4)))
+    opened = probes.select("point").distinct()
+    for axis in _AXES:
+        low, high = (_tree_index(f"point.{axis} {sign} {reach + _SLACK}D", top) for sign in "-+")
+        opened = derive(opened, **{axis: f"explode(sequence({low}, {high}))"})
+    opened = project(opened, "point", parent=f"struct({', '.join(_AXES)})")
+
+    found = []
+    for level in range(top + 1, depth + 1):
+        cells = opened.join(_tree_cells(places, level, **sums), "parent")
+        is_inside = f"{geo.chord_across_box('point', 'box')} <= {reach - _SLACK}D"
+        found.append(cells.where(is_inside).select("point", *sums))
+        on_rim = cells.where(f"NOT ({is_inside}) AND {geo.chord_to_box('point', 'box')} <= {reach + _SLACK}D")
+        opened = project(on_rim, "point", parent="cell")
+
+    met = opened.join(derive(places, parent=_tree_cell("place", max(top, depth))), "parent")
+    found.append(met.where(f"{geo.great_circle_km('point', 'place')} <= {radius_km}").select("point", *sums))
+    return summarise(stack(*found), ["point"], **sums)
+
+
 def radius_join(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
     """Pair each left row with the right rows at most `radius_km` away, and keep the left `point`.
 

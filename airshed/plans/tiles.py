@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airshed.plans.frames import derive, summarise
+from airshed.plans.frames import derive, shuffle_width, summarise
 
 TILE_ROWS = 1_000
 
@@ -26,7 +26,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         return tiles.drop("_rows", "_columns")
 
     tile = [*keys, "_row", "_column"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_width(left)
     rows = placed(left, "_row", "_column").repartition(partitions, *tile)
     columns = placed(right, "_column", "_row").repartition(partitions, *tile)
     return rows.join(columns, tile).drop("_row", "_column")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.numbers import finite
 from airshed.functions.text import trimmed
-from airshed.plans.frames import derive, derive_once, project, summarise
+from airshed.plans.frames import derive, derive_once, project, shuffle_width, summarise
 from airshed.schemas import CITY_DAY
 
 # The headers that can supply each column, in order of preference.
@@ -39,7 +39,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
     split = derive_once(split, layout=_layout("lines[0]"), records="array_remove(slice(lines, 2, size(lines)), '')")
     lines = split.selectExpr("file_id", "layout", "posexplode(records) AS (place, line)")
     lines = project(lines, "file_id", "layout", "line", record_no="place + 1L")
-    spread = lines.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_id", "record_no")
+    spread = lines.repartition(shuffle_width(files), "file_id", "record_no")
     return project(_parse_lines(spread), "file_id", "record_no", *CITY_DAY)
 
 

@@ -51,7 +51,8 @@ def dicts(rows: DataFrame) -> list[dict]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
+    """Sort by the exact values first, so that floating-point noise cannot reorder rows."""
+    exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [round(value, 6) for value in row if isinstance(value, float) and not math.isnan(value)]
 
 

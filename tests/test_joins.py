@@ -9,7 +9,7 @@ import pytest
 from airshed.functions import geo
 from airshed.plans.components import with_components
 from airshed.plans.frames import project
-from airshed.plans.spatial import nearest_join, radius_join, with_clusters
+from airshed.plans.spatial import crowding, nearest_join, radius_join, radius_sums, with_clusters
 from airshed.plans.substrings import containing
 from airshed.plans.tiles import tiled_join
 from tests.support import tuples
@@ -74,6 +74,17 @@ def test_radius_join_finds_every_pair_once(located):
     assert tuples(radius_join(located("a", left), located("b", right), 50), "a", "b") == expected
 
 
+def test_radius_sums_equal_summing_over_all_pairs(located):
+    rng = random.Random(16)
+    crowd = [(rng.gauss(-33, 0.2), rng.gauss(18, 0.2)) for _ in range(900)]
+    probes, sources = scattered(17, 100) + crowd[:100], scattered(18, 500) + crowd[50:] + crowd[-9:]
+    lenders = located("ids", sources).selectExpr("*", "1 AS members")
+    sums = radius_sums(located("probe", probes), lenders, 50, crowding(lenders))
+    near = {probe: [n for n, source in enumerate(sources) if distance_km(probe, source) <= 50] for probe in probes}
+    expected = sorted((*probe, sum(ids), len(ids)) for probe, ids in near.items() if ids)
+    assert tuples(sums, "point.latitude", "point.longitude", "ids", "members") == expected
+
+
 def test_clusters_follow_chains_through_space_and_steps(located):
     places = scattered(9, 160)
     steps = [index % 3 + 2 * (index % 7 == 0) for index in range(len(places))]

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from airshed.operators import alerts, baselines, comparisons, dashboard, enrichment, histories, ingestion, network
+from airshed.operators.geography import borrow_baselines
 from airshed.operators.readings import prepare_readings
 from airshed.plans.screening import rejected
 from airshed.schemas import BASELINE, CITY_DAY, ENRICHED, FETCH, INPUT_TABLES, METRICS_RECORD, POLL, READING
@@ -238,3 +239,13 @@ def test_history_listings_take_a_city_a_range_and_a_limit(frame):
     assert ids(histories.history_range(metrics, at(), "1H", "O'Kell")) == [3, 2]
     assert ids(histories.history_range(metrics, at(), "fortnight", "O'Kell")) == [3, 2, 1]
     assert ids(histories.newest_records(metrics, "O'KELL", limit=2)) == [4, 3]
+
+
+def test_baselines_spread_hop_by_hop_across_longitude_180(frame):
+    longitudes = {"a": 179.5, "b": 179.5, "c": 179.9, "d": -179.7, "e": -179.3, "far": 0.0}
+    places = {"city_key": "string", "latitude": "double", "longitude": "double"}
+    registry = frame(places, [(city, 0.0, longitude) for city, longitude in longitudes.items()])
+    known = frame(BASELINE, [{"city_key": "a", "average_aqi": 0.0}, {"city_key": "b", "average_aqi": 90.0}])
+    assert tuples(borrow_baselines(registry, known)) == [
+        ("a", 0, 0), ("b", 90, 0), ("c", 45, 1), ("d", 45, 2), ("e", 45, 3), ("far", None, None),
+    ]
