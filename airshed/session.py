@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike Spark's default encoding, this one has the statistics that let time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a join's hot key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch generates more classes than the default cache holds, and would compile them all anew.

@@ -12,7 +12,7 @@ from airshed.plans.screening import rejected
 from airshed.schemas import BASELINE, CITY_DAY, ENRICHED, FETCH, INPUT_TABLES, METRICS_RECORD, POLL, READING
 from airshed.settings import Settings
 from airshed.sources.responses import parse_secondary
-from tests.support import at, column, dicts, reading, tuples
+from tests.support import at, column, dicts, reading, tuples, unruly_readings
 
 # One city's AQI, and after each reading its average, trend, anomaly flag, change in percent and momentum.
 ROLLING = [
@@ -68,6 +68,13 @@ def test_a_short_window_has_no_trend_change_or_momentum(one_city):
     assert {(trend, change, momentum) for _, _, trend, _, change, momentum in found} == {("STABLE", None, None)}
 
 
+def test_enrichment_depends_neither_on_other_cities_nor_on_partitioning(frame):
+    readings, known = prepare_readings(frame(READING, unruly_readings(200))), frame(BASELINE, [])
+    alone = enrichment.enrich_readings(readings.where("city_key = 'dunmore'").coalesce(1), known)
+    among_others = enrichment.enrich_readings(readings.repartition(7), known).where("city_key = 'dunmore'")
+    assert tuples(alone, *ENRICHED) == tuples(among_others, *ENRICHED)
+
+
 def test_health_scores(frame):
     cases = [
         ((None, None, None, None), (100, "NORMAL", "AQI")),

@@ -49,10 +49,8 @@ def test_files_on_disk_are_read_alike_even_when_split(spark, tmp_path):
 
 def test_weather_responses(frame):
     usable = {
-        '{"coord":{"lat":1.5,"lon":2},"main":{"humidity":120},'
-        '"weather":[{"description":"haze"},{"description":"x"}]}': (
-            1.5, 2.0, 120, "haze",
-        ),
+        '{"coord":{"lat":1.5,"lon":2},"main":{"humidity":120}}': (1.5, 2.0, 120, "unknown"),
+        '{"weather":[{"description":"haze"},{"description":"x"}]}': (0.0, 0.0, None, "haze"),
         '{"coord":null,"weather":[],"main":{"humidity":null},"dt":"n/a"}': (0.0, 0.0, None, "unknown"),
         '{"coord":{},"weather":[{"id":"x"}]}': (None, None, None, None),
         '{"weather":"none","wind":7,"main":{"humidity":5}}': (0.0, 0.0, 5, "unknown"),
