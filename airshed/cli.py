@@ -150,8 +150,9 @@ def retention(spark: SparkSession, options: Options) -> None:
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Gather the small files that a live job leaves in the metrics and alert histories."""
-    for table in Histories(spark, options.stores).by_name().values():
+    """Gather the small files that a live job leaves in the two histories and the feed."""
+    stores = NotificationStores(spark, options.stores)
+    for table in (stores.metrics, stores.alerts, stores.feed):
         table.compact()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.functions.times import utc_date
 from airshed.operators import alerts
 from airshed.operators.enrichment import with_record_time
 from airshed.operators.readings import arrival_order, latest_per_city
@@ -67,7 +68,7 @@ class NotificationStores(Histories):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.latest = StoredTable(spark, f"{folder}/latest", ENRICHED)
-        self.feed = StoredTable(spark, f"{folder}/feed", alerts.FEED)
+        self.feed = StoredTable(spark, f"{folder}/feed", {**alerts.FEED, "day": "date"}, partition_by="day")
 
     def summary(self) -> DataFrame:
         """One row per city with what each of the four stores holds on it."""
@@ -124,12 +125,13 @@ def start_notifications(
         if enriched.isEmpty():
             return
         raised = memory.raise_alerts(enriched, batch)
+        feed = derive(alerts.feed_messages(enriched, raised), day=utc_date("timestamp_millis(sent_at_ms)"))
         run_together(
             rows.sparkSession,
             lambda: stores.metrics.append(with_record_time(enriched), batch),
             lambda: stores.latest.replace(latest_per_city(stack(stores.latest.read(), enriched)), batch),
             lambda: stores.alerts.append(raised, batch),
-            lambda: stores.feed.append(alerts.feed_messages(enriched, raised), batch),
+            lambda: stores.feed.append(feed, batch),
             lambda: memory.advance(enriched, raised, batch),
         )
 
