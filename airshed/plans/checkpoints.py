@@ -4,11 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,6 +50,27 @@ def written(rows: DataFrame) -> DataFrame:
     Loops use this rather than `checkpoint`, which keeps the size estimate of the plan it replaces. Those
     estimates multiply with every join, while a table is as large as its files.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `written`, whose tables are removed when the block ends.
+
+    Whatever must outlast the block has to be `written` inside it. As every step there ends in a table, Spark is
+    told to drop a step's shuffle files at once rather than at some later garbage collection.
+    """
+    folder = scratch_folder(spark, "work")
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _written_to(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
