@@ -34,8 +34,10 @@ class Runs(NamedTuple):
     def merged(self, other: "Runs") -> "Runs":
         """Runs at one word of one state have the same future, so only the closest and shortest is kept."""
         both = Runs(*map(np.concatenate, zip(self, other)))
-        order = np.lexsort((-both.start, -both.exact, both.next))
-        return both.where(order[np.unique(both.next[order], return_index=True)[1]])
+        # Adding the limit tells the end of one text from the start of the next.
+        places = both.next + both.limit
+        order = np.lexsort((-both.start, -both.exact, places))
+        return both.where(order[np.unique(places[order], return_index=True)[1]])
 
 
 @dataclass(frozen=True)
