@@ -9,6 +9,10 @@ from airshed.llm.texts import as_bytes
 
 MAX_ORDER = 6
 
+# A context gives the next shorter one this much weight for each different symbol that has followed it. Plain
+# Witten-Bell gives 1, and then trusts contexts that hold nothing but a chance id (Carpenter, 2005).
+ESCAPE_WEIGHT = 8
+
 # Two bytes that UTF-8 never uses mark what precedes and what ends a string.
 _START, _END = b"\xfe", b"\xff"
 
@@ -51,7 +55,7 @@ def mean_log_likelihood(model: dict[str, np.ndarray], symbols: Symbols) -> np.nd
     for grams in symbols.grams:
         gram = np.searchsorted(model["grams"], grams, side="right") - 1
         context = np.searchsorted(model["contexts"], grams >> 8, side="right") - 1
-        count, kinds = model["counts"][gram] * (model["grams"][gram] == grams), model["kinds"][context]
-        smoothed = (count + kinds * chance) / (model["totals"][context] + kinds)
+        count, escape = model["counts"][gram] * (model["grams"][gram] == grams), ESCAPE_WEIGHT * model["kinds"][context]
+        smoothed = (count + escape * chance) / (model["totals"][context] + escape)
         chance = np.where(model["contexts"][context] == grams >> 8, smoothed, chance)
     return np.bincount(symbols.rows, np.log(chance)) / np.bincount(symbols.rows)
