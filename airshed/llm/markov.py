@@ -9,6 +9,9 @@ from airshed.llm.texts import as_bytes
 
 MAX_ORDER = 6
 
+# A model as plain arrays, which can be broadcast. `tabulate` builds it.
+Chain = dict[str, np.ndarray]
+
 # A context gives the next shorter one this much weight for each different symbol that has followed it. Plain
 # Witten-Bell gives 1, and then trusts contexts that hold nothing but a chance id (Carpenter, 2005).
 ESCAPE_WEIGHT = 8
@@ -37,7 +40,7 @@ class Symbols(NamedTuple):
         return cls(grams, np.repeat(np.arange(len(raw)), [len(string) + 1 for string in raw]))
 
 
-def tabulate(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def tabulate(grams: np.ndarray, counts: np.ndarray) -> Chain:
     """A model from counted n-grams: both sorted, and each context with its total and its number of continuations.
 
     Any selection of n-grams makes a model. Where a long context is missing, a shorter one predicts alone.
@@ -49,13 +52,36 @@ def tabulate(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     return {"grams": grams, "counts": counts, "contexts": contexts, "totals": totals, "kinds": kinds}
 
 
-def mean_log_likelihood(model: dict[str, np.ndarray], symbols: Symbols) -> np.ndarray:
+def pruned(model: Chain) -> Chain:
+    """The model without the contexts that predict hardly better than they do with their oldest symbol left out.
+
+    A context must gain more log-likelihood than the shorter one has continuations (Akaike's criterion). So the order
+    varies: high within names and words, and low within ids.
+    """
+    grams, counts = model["grams"][1:], model["counts"][1:]
+    oldest = 1 << 8 * (np.log2(grams).astype(np.int64) // 8 - 1)
+    shorter_counts, shorter_totals, kinds = _seen(model, (grams & (oldest - 1)) | oldest)
+    shorter_chances = np.maximum(shorter_counts, 1) / np.maximum(shorter_totals, 1)
+    gains = counts * np.log(counts / _seen(model, grams)[1] / shorter_chances)
+    contexts = np.searchsorted(model["contexts"], grams >> 8)
+    kept = (np.bincount(contexts, gains)[contexts] > kinds) | (oldest == 1)
+    return tabulate(grams[kept], counts[kept])
+
+
+def mean_log_likelihood(model: Chain, symbols: Symbols) -> np.ndarray:
     """Each string's natural log-likelihood per symbol."""
     chance = np.full(len(symbols.rows), 1 / 256)
     for grams in symbols.grams:
-        gram = np.searchsorted(model["grams"], grams, side="right") - 1
-        context = np.searchsorted(model["contexts"], grams >> 8, side="right") - 1
-        count, escape = model["counts"][gram] * (model["grams"][gram] == grams), ESCAPE_WEIGHT * model["kinds"][context]
-        smoothed = (count + escape * chance) / (model["totals"][context] + escape)
-        chance = np.where(model["contexts"][context] == grams >> 8, smoothed, chance)
+        counts, totals, kinds = _seen(model, grams)
+        escape = ESCAPE_WEIGHT * np.maximum(kinds, 1)
+        chance = (counts + escape * chance) / (totals + escape)
     return np.bincount(symbols.rows, np.log(chance)) / np.bincount(symbols.rows)
+
+
+def _seen(model: Chain, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count of each n-gram, and the total and the number of continuations of its context; 0 where unknown."""
+    gram = np.searchsorted(model["grams"], grams, side="right") - 1
+    context = np.searchsorted(model["contexts"], grams >> 8, side="right") - 1
+    is_known = model["contexts"][context] == grams >> 8
+    counts = model["counts"][gram] * (model["grams"][gram] == grams)
+    return counts, model["totals"][context] * is_known, model["kinds"][context] * is_known

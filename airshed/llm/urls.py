@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import literal
 from airshed.llm.joins import most_frequent
-from airshed.llm.markov import Symbols, mean_log_likelihood, tabulate
+from airshed.llm.markov import Symbols, mean_log_likelihood, pruned, tabulate
 from airshed.llm.texts import count_keys, per_block
 from airshed.plans.frames import derive, project, summarise
 
@@ -87,7 +87,7 @@ def learn_urls(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRA
 
     kept = most_frequent(count_keys(labelled.where(~calibrates), grams_of, F.col("rejected"), "url"), max_grams)
     is_rejected, grams, counts = (kept[column].to_numpy() for column in ("label", "key", "n"))
-    chains = [tabulate(grams[side], counts[side]) for side in (is_rejected, ~is_rejected)]
+    chains = [pruned(tabulate(grams[side], counts[side])) for side in (is_rejected, ~is_rejected)]
     model = UrlModel(labelled.sparkSession.sparkContext.broadcast(chains), order)
     if is_rejected.all() or not is_rejected.any():
         return replace(model, slope=0.0)
