@@ -2,7 +2,8 @@
 
 Spark's parsers stop at the end of the first value and salvage what they can from a broken text. To accept
 only one complete object, a text is parsed inside an envelope whose last field is reached only if the text
-ended exactly where it should.
+ended exactly where it should. A text could still go on with further fields of that envelope, so it must also be the
+only element of a list. Nothing can follow a value in both places.
 """
 
 from collections.abc import Iterable
@@ -44,19 +45,23 @@ def to_payload(columns: Iterable[str], **extra: str) -> str:
     return f"to_json({wire_struct(columns, **extra)}, {_WRITE_OPTIONS})"
 
 
-def _struct_type(schema: Schema) -> str:
+def struct_type(schema: Schema) -> str:
+    """The type of a `wire_struct`."""
     return "struct<" + ", ".join(f"{wire_name(column)}: {kind}" for column, kind in schema.items()) + ">"
 
 
 def parse_record(text: str, schema: Schema) -> str:
     """Parse a text for the functions below. A mistyped field becomes null and marks the record as flawed."""
-    envelope = f"""concat('{{"object":', {text}, ',"closed":true}}')"""
-    return f"from_json({envelope}, 'object {_struct_type(schema)}, closed boolean, flawed string', {_READ_OPTIONS})"
+    # An object cannot end before its only closing brace, which spares flat records the second look.
+    is_flat = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
+    is_one_value = f"{is_flat} OR json_array_length(concat('[', {text}, ']')) = 1"
+    envelope = f"""concat('{{"object":', IF({is_one_value}, {text}, NULL), ',"closed":true}}')"""
+    return f"from_json({envelope}, 'object {struct_type(schema)}, closed boolean, flawed string', {_READ_OPTIONS})"
 
 
 def with_lists_intact(record: str, schema: Schema) -> str:
     """A record in which one mistyped list element spoils only itself. Only flawed records are parsed again."""
-    layout = f"struct<object: {_struct_type(schema)}, closed: boolean>"
+    layout = f"struct<object: {struct_type(schema)}, closed: boolean>"
     lenient = f"try_variant_get(try_parse_json({record}.flawed), '$', '{layout}')"
     reread = f"struct({lenient}.object AS object, {lenient}.closed AS closed, {record}.flawed AS flawed)"
     return f"IF({record}.flawed IS NULL, {record}, {reread})"

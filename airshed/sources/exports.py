@@ -22,6 +22,9 @@ HEADERS = {
     "humidity": ("humidity",),
 }
 
+# The header of the files that are written here, for the columns in the same order.
+WRITTEN_HEADER = ("City", "Date", "AQI", "PM2.5", "PM10", "Temperature", "Humidity")
+
 # Each header under a name that can be a column's.
 _SOURCES = {f"{column}_{rank}": name for column, names in HEADERS.items() for rank, name in enumerate(names)}
 
@@ -45,14 +48,21 @@ def parse_exports(files: DataFrame) -> DataFrame:
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the CSV files at a path. Large files are split between tasks like any text file."""
-    text = spark.read.text(path)
-    lines = project(text, line="value", file="_metadata.file_path", block="_metadata.file_block_start")
-    openings = derive(lines.where("block = 0"), place="monotonically_increasing_id()")
-    headers = derive(summarise(openings, ["file"], header="min_by(line, place)"), layout=_layout("header"))
-    records = lines.where("line != ''").join(headers, "file").where("line != header")
+    place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
+    lines = project(spark.read.text(path), line="value", file="_metadata.file_path", place=place)
+    headers = summarise(lines.where("place.block = 0"), ["file"], header="min_by(line, place)", top="min(place)")
+    paired = lines.where("line != ''").join(derive(headers, layout=_layout("header")), "file")
+    records = paired.where("place != top OR line != header")
     return project(_parse_lines(records), "file", *CITY_DAY)
 
 
+def write_exports(records: DataFrame, path: str) -> None:
+    """Add files with some daily records to the folder at a path, in the form that `read_exports` takes."""
+    headed = project(records, *CITY_DAY).hint("rebalance").toDF(*WRITTEN_HEADER)
+    as_they_are = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    headed.write.csv(path, mode="append", header=True, escape='"', **as_they_are)
+
+
 def _cells(line: str) -> str:
     """The cells of a line, unquoted. Most lines hold no quote and need only a split."""
     bare = trimmed("cell")

@@ -47,6 +47,26 @@ def test_files_on_disk_are_read_alike_even_when_split(spark, tmp_path):
     assert [row[2] for row in found if row[0] == "Long"] == list(range(2000))
 
 
+def test_both_readers_keep_a_line_that_repeats_the_header(spark, frame, tmp_path):
+    text = "City,AQI\nArden,1\nCity,AQI\nBrill,2\n"
+    (tmp_path / "joined.csv").write_text(text)
+    readers = read_exports(spark, str(tmp_path)), parse_exports(frame(INPUT_TABLES["history_files"], [(1, "f", text)]))
+    for records in readers:
+        assert tuples(records, "city", "aqi") == [("Arden", 1), ("Brill", 2), ("City", None)]
+
+
+def test_no_text_may_go_on_after_its_object(frame):
+    whole = '{"city":"A","timestamp":"2024","list":[{}],"current":{"pm10":9}}'
+    endings = ["", ',"x":1', ',"closed":true} <html>', ',"x":{}', ",{}", "]", "}"]
+    texts = [*(whole + ending for ending in endings), f'7,"object":{whole}', '7,"object":{"city":"Z"}', '{"a":1},"x":1']
+    decoded = messages.with_observed_time(messages.decode(bodies(frame, MESSAGE, "message_id", "payload", texts)))
+    assert tuples(decoded.where("well_formed OR observed_at IS NOT NULL"), "message_id") == [(0,)]
+    for parse in (parse_weather, parse_pollution):
+        assert tuples(parse(bodies(frame, POLL, "poll_id", "body", texts)).where("usable"), "poll_id") == [(0,)]
+    fetches = parse_secondary(bodies(frame, FETCH, "fetch_id", "body", texts))
+    assert tuples(fetches.where("open_aq_pm10 IS NOT NULL"), "fetch_id") == [(0,)]
+
+
 def test_weather_responses(frame):
     usable = {
         '{"coord":{"lat":1.5,"lon":2},"main":{"humidity":120}}': (1.5, 2.0, 120, "unknown"),
@@ -153,9 +173,15 @@ def test_kafka_records_keep_id_and_arrival_time(frame):
     sent = frame({**MESSAGE, "topic": "string"}, [(7, at(0.000003), "é", "{}", "t")])
     stored = topics.to_kafka_records(sent).selectExpr(
         "binary(key) AS key", "binary(value) AS value", "99L AS offset", "timestamp_seconds(0) AS timestamp",
-        "explode(array(headers, NULL)) AS headers",
+        "posexplode(array(headers, NULL, NULL)) AS (partition, headers)",
     )
     assert tuples(topics.from_kafka_records(stored)) == [
         (7, at(0.000003), "é", "{}"),
-        (99, datetime(1970, 1, 1, tzinfo=UTC), "é", "{}"),
+        *((99 * topics.MAX_KAFKA_PARTITIONS + part, datetime(1970, 1, 1, tzinfo=UTC), "é", "{}") for part in (1, 2)),
     ]
+
+
+def test_each_key_reaches_kafka_in_the_order_of_its_ids(frame):
+    sent = frame({**MESSAGE, "topic": "string"}, [(n, at(), "ab"[n % 2], str(n), "t") for n in range(40, 0, -1)])
+    records = dicts(topics.to_kafka_records(sent.repartition(5)))
+    assert [int(record["value"]) for record in records if record["key"] == "a"] == list(range(2, 41, 2))
