@@ -8,7 +8,7 @@ from airshed.functions.text import bracket, display_name, history_key, is_blank,
 from airshed.functions.times import EVENT_TIME, utc_date
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.screening import accepted, screen
-from airshed.plans.sequences import SLICE, last_row
+from airshed.plans.sequences import SLICE, Sequences, join_in_slices, last_row
 from airshed.schemas import BASELINE, DAILY_MEASURES
 
 HISTORY_KEYS = ["city_key", "obs_date"]
@@ -84,14 +84,16 @@ def city_baselines(history: DataFrame) -> DataFrame:
     return baselines_from_totals(baseline_totals(history))
 
 
-def with_baseline(readings: DataFrame, baselines: DataFrame) -> DataFrame:
+def with_baseline(readings: DataFrame, baselines: DataFrame, arrival: Sequences) -> DataFrame:
     """Add each reading's `baseline_aqi` and its deviation from it, which is 0 without a positive baseline.
 
     `aqi_deviation_percent` is rounded; `baseline_delta_pct` is not. Baselines grow with the number of cities,
-    so the choice of a broadcast is left to Spark, which checks their size. They may be given per slice.
+    so the choice of a broadcast is left to Spark, which checks their size. A hot city is joined in the slices
+    of its `arrival` order.
     """
-    keys = [key for key in ("city_key", SLICE) if key in baselines.columns]
-    joined = readings.join(project(baselines, *keys, baseline_aqi="average_aqi"), keys, "left")
+    averages = arrival.per_slice(project(baselines, "city_key", baseline_aqi="average_aqi"))
+    keys = [key for key in ("city_key", SLICE) if key in averages.columns]
+    joined = arrival.with_slices(readings).join(averages, keys, "left").drop(SLICE)
     compared = derive(joined, baseline_delta_pct=f"IF(baseline_aqi > 0, {percent_change('aqi', 'baseline_aqi')}, 0D)")
     return derive(compared, aqi_deviation_percent=numbers.round_half_even("baseline_delta_pct"))
 
@@ -110,7 +112,7 @@ def compare_with_baseline(observations: DataFrame, baselines: DataFrame) -> Data
     valid = derive(accepted(screen_observations(observations)), city_key=live_key("city"))
     averages = project(baselines, "city_key", **{f"baseline_{m}": f"average_{m}" for m in REQUIRED_MEASURES})
     compared = derive(
-        valid.join(averages, "city_key", "left"),
+        join_in_slices(valid, averages, ["city_key"], "observation_id", "left"),
         deviation=f"IF(baseline_aqi = 0, 0D, {percent_change('current_aqi', 'baseline_aqi')})",
         **{f"current_{m}": f"IF(baseline_aqi IS NULL, NULL, current_{m})" for m in REQUIRED_MEASURES},
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.text import live_key, lookup, one_of
 from airshed.plans.frames import derive, derive_once, project, summarise
 from airshed.plans.screening import accepted, screen
+from airshed.plans.sequences import join_in_slices
 
 MIN_CITIES = 2
 MAX_LISTED_CITIES = 5
@@ -42,7 +43,7 @@ def compare_cities(requests: DataFrame, latest: DataFrame) -> DataFrame:
         return f"row_number() OVER (PARTITION BY request_id ORDER BY health_score {order}, list_position) = 1"
 
     return project(
-        listed.join(latest, "city_key"),
+        join_in_slices(listed, latest, ["city_key"], "request_id", "inner"),
         "request_id", "list_position", *COMPARED_COLUMNS,
         is_best=leads("DESC"),
         is_worst=leads("ASC"),
@@ -71,7 +72,7 @@ def comparison_matrix(requests: DataFrame, latest: DataFrame) -> DataFrame:
         "request_id", "posexplode(city_keys) AS (place, city_key)"
     )
     # Shuffled before the unpivot multiplies the rows; the windows below then need no further exchange.
-    cities = listed.join(latest, "city_key", "left").repartition("request_id")
+    cities = join_in_slices(listed, latest, ["city_key"], "request_id", "left").repartition("request_id")
     metrics = ", ".join(f"'{metric}', double({metric})" for metric in (*LOW_IS_BEST, *HIGH_IS_BEST, *NEUTRAL))
     cells = cities.selectExpr("request_id", "place", "city_key", f"explode(map({metrics})) AS (metric, metric_value)")
 

@@ -7,8 +7,8 @@ from airshed.functions.times import EVENT_TIME, utc_date
 from airshed.operators.baselines import with_baseline
 from airshed.operators.readings import SHORT_ARRIVAL_ORDER, arrival_order, newest_per_city
 from airshed.operators.signals import with_rolling_signals
-from airshed.plans.frames import derive, split_generated_code
-from airshed.plans.sequences import SLICE, Sequences
+from airshed.plans.frames import derive, split_generated_code, stack
+from airshed.plans.sequences import Sequences
 from airshed.settings import DEFAULTS, Settings
 
 PENALTY_COLUMNS = {f"{measure}_penalty": scoring.penalty(measure) for measure in scoring.PENALTIES}
@@ -38,9 +38,9 @@ def score_latest(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return score_readings(last_window, settings, SHORT_ARRIVAL_ORDER).where("recency = 1").drop("recency")
 
 
-def interpret(scored: DataFrame, baselines: DataFrame) -> DataFrame:
+def interpret(scored: DataFrame, baselines: DataFrame, arrival: Sequences = SHORT_ARRIVAL_ORDER) -> DataFrame:
     """Complete scored readings to enriched records with their baseline, explanation and advice."""
-    compared = split_generated_code(with_baseline(scored, baselines))
+    compared = split_generated_code(with_baseline(scored, baselines, arrival))
     return derive(compared, alert_message=wording.alert_message(), recommendation=wording.recommendation())
 
 
@@ -53,7 +53,16 @@ def enrich_readings(
     """
     arrival = arrival or arrival_order(readings)
     scored = score_readings(arrival.with_slices(readings), settings, arrival)
-    return interpret(scored, arrival.per_slice(baselines)).drop(SLICE)
+    return interpret(scored, baselines, arrival)
+
+
+def enrich_since(readings: DataFrame, first_id: int, baselines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of `enrich_readings` from an id on. Of the earlier ones, only each city's last AQIs are shuffled."""
+    is_wanted = f"reading_id >= {first_id}"
+    earlier = readings.where(f"NOT {is_wanted}").select("city_key", "reading_id", "aqi")
+    lead_in = newest_per_city(earlier, settings.window_size).drop("recency")
+    wanted = readings.where(is_wanted)
+    return enrich_readings(stack(wanted, lead_in), baselines, settings, arrival_order(wanted)).where(is_wanted)
 
 
 def with_record_time(rows: DataFrame) -> DataFrame:

@@ -27,12 +27,12 @@ def prepare_readings(readings: DataFrame) -> DataFrame:
     return derive(key_by_city(readings), **cleaned)
 
 
-def arrival_order(readings: DataFrame) -> Sequences:
+def arrival_order(readings: DataFrame, total: int | None = None) -> Sequences:
     """Each city's readings by log position. Late and resent readings count where they arrived.
 
     Operators that need this order measure it themselves, or take it as `arrival` to share one measurement.
     """
-    return Sequences.of(readings, ["city_key"], ["reading_id"])
+    return Sequences.of(readings, ["city_key"], ["reading_id"], total)
 
 
 def newest_per_city(rows: DataFrame, count: int) -> DataFrame:

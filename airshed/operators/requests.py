@@ -6,7 +6,7 @@ from airshed.functions.text import is_blank, live_key, lookup
 from airshed.functions.times import EVENT_TIME, HOUR
 from airshed.operators.histories import DEFAULT_RANGE_HOURS, RANGE_HOURS
 from airshed.plans.frames import derive, project, stack, summarise
-from airshed.plans.sequences import Running, Sequences
+from airshed.plans.sequences import Running, Sequences, join_in_slices
 from airshed.plans.substrings import containing
 
 
@@ -24,8 +24,8 @@ def lookup_cities(requests: DataFrame, latest: DataFrame, baselines: DataFrame)
         requests.where("endpoint IN ('latest', 'baseline')"),
         city_key=f"IF(endpoint = 'baseline', {live_key('city_text')}, lower(city_text))",
     )
-    answered = derive(asked.join(answers, ["endpoint", "city_key"], "left"), found="city IS NOT NULL")
-    return project(answered, "request_id", "endpoint", "found", "city", *measures)
+    answered = join_in_slices(asked, answers, ["endpoint", "city_key"], "request_id", "left")
+    return project(answered, "request_id", "endpoint", "city IS NOT NULL AS found", "city", *measures)
 
 
 def search_cities(requests: DataFrame, cities: DataFrame) -> DataFrame:

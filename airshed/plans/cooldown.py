@@ -20,6 +20,9 @@ from airshed.plans.sequences import Running, Sequences, slice_rows
 
 _COOLDOWN = f"cooldown_seconds * {SECOND}L"
 
+# A fold copies its list of passed rows whenever that grows. Folding nested blocks of these sizes keeps each list short.
+_BLOCK_ROWS = (4_096, 64, 1)
+
 
 def pass_cooldowns(
     rows: DataFrame, sequences: Sequences, cooldowns: Sequence[int], *, time: str, fingerprint: str, forced: str
@@ -70,11 +73,24 @@ def _with_runs(rows: DataFrame, sequences: Sequences, longest_cooldown: int) ->
 def _fold(runs: DataFrame, run_keys: list[str], row_id: str, settings: str) -> DataFrame:
     fields = dict.fromkeys([row_id, *(column for column in runs.columns if column not in run_keys)])
     gathered = summarise(runs, run_keys, _members=f"sort_array(collect_list(struct({', '.join(fields)})))")
-    passing = f"""aggregate(_members, slice(_members, 1, 1), (passed, member) ->
-        IF(member._at - element_at(passed, -1)._at >= {_COOLDOWN}, concat(passed, array(member)), passed))"""
+    places = f"IF(size(_members) = 1, array(0), {_passing_places('1', 'size(_members)', '0')})"
+    passing = f"transform({places}, place -> _members[place])"
     return derive(gathered, cooldown_seconds=settings).selectExpr(*run_keys, "cooldown_seconds", f"inline({passing})")
 
 
+def _passing_places(start: str, end: str, last: str, depth: int = 0) -> str:
+    """The place `last` of a member that passed, followed by those that pass from `start` until before `end`."""
+    passed, place, rows = f"passed_{depth}", f"place_{depth}", _BLOCK_ROWS[depth]
+    latest = f"element_at({passed}, -1)"
+    if rows == 1:
+        is_due = f"_members[{place}]._at - _members[{latest}]._at >= {_COOLDOWN}"
+        extended = f"IF({is_due}, concat({passed}, array({place})), {passed})"
+    else:
+        block = _passing_places(place, f"least({place} + {rows}, size(_members))", latest, depth + 1)
+        extended = f"concat({passed}, slice({block}, 2, {rows}))"
+    return f"aggregate(sequence({start}, {end} - 1, {rows}), array({last}), ({passed}, {place}) -> {extended})"
+
+
 def _follow_chains(members: DataFrame, chain_keys: list[str], row_id: str) -> DataFrame:
     """The rows on the chain from each run's first row, where every row leads to the first one a cooldown later.
 

@@ -109,11 +109,14 @@ class Sequences:
     cuts: _Cuts | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Measure a table, reading only its key and order columns, and cut its large keys."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Sequences":
+        """Measure a table, reading only its key and order columns, and cut its large keys.
+
+        `total` is an upper bound on the number of rows, if one is known, and saves counting them.
+        """
         whole = cls(tuple(keys), tuple(order))
         limit = slice_rows(rows.sparkSession)
-        total = rows.count()
+        total = rows.count() if total is None else total
         if total <= limit:
             return whole
 
@@ -240,6 +243,13 @@ class Sequences:
         return project(totals, "_key", SLICE, **earlier)
 
 
+def join_in_slices(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
+    """Join a table of one row per key to rows whose key may be hot. It stays even if that table must be shuffled."""
+    sequences = Sequences.of(rows, keys, [row_id])
+    columns = [*keys, SLICE] if sequences.is_sliced else list(keys)
+    return sequences.with_slices(rows).join(sequences.per_slice(dimension), columns, how).drop(SLICE)
+
+
 def window(keys: Sequence[str], order: Sequence[str], descending: bool = False) -> str:
     """The partitioning and ordering clauses of a SQL window."""
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""

@@ -75,7 +75,7 @@ def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each live reading lies from its city's historical mean AQI."""
     archive = Archive(spark, data_dir)
-    compared = baselines.with_baseline(archive.prepared, archive.baselines)
+    compared = baselines.with_baseline(archive.prepared, archive.baselines, archive.arrival)
     return compared.select("reading_id", "city_key", "aqi", "baseline_aqi", "aqi_deviation_percent")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.baselines import with_baseline
-from airshed.operators.readings import prepare_readings
+from airshed.operators.readings import arrival_order, prepare_readings
 from airshed.plans.frames import derive
 from airshed.schemas import ENRICHED, pick
 from airshed.sources.tables import Batch, StoredTable
@@ -52,7 +52,8 @@ def start_deviations(
     """Append each raw reading's `DEVIATION` from the baselines in force when it arrived."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        compared = with_baseline(prepare_readings(rows), baselines.current())
+        prepared = prepare_readings(rows)
+        compared = with_baseline(prepared, baselines.current(), arrival_order(prepared))
         target.append(derive(compared, baseline_version=str(baselines.version)), batch)
 
     return start_batches(readings, handle, f"{folder}/checkpoint", trigger)

@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from time import perf_counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators.alerts import cooldown_sweep, decide_alerts
 from airshed.plans.asof import as_of_join
 from airshed.plans.cooldown import pass_cooldowns
-from airshed.plans.sequences import Running, Sequences, first_rows, previous, trailing
+from airshed.plans.sequences import Running, Sequences, first_rows, join_in_slices, previous, trailing
 from tests.support import at, tuples
 
 ROW = {"id": "bigint", "key": "string", "time": "timestamp", "value": "int"}
@@ -115,3 +117,40 @@ def test_cooldown_equals_deciding_row_by_row(frame, slice_at, limit):
     sequences = Sequences.of(rows, ["key"], ["id"])
     passed = pass_cooldowns(rows, sequences, [500, 1200], time="time", fingerprint="state", forced="urgent")
     assert tuples(passed, "cooldown_seconds", "id") == expected
+
+
+def test_a_city_that_is_stuck_for_very_long_is_decided_in_seconds(spark):
+    count, cooldowns = 200_000, (60, 600, 21_600)
+    stuck = spark.range(count).selectExpr(
+        "id AS reading_id", "'arden' AS city_key", "timestamp_seconds(50 * id + id * id % 70) AS received_at",
+        "250 AS aqi", "250 AS previous_aqi", "'SEVERE' AS risk_level", "false AS anomaly", "'STABLE' AS aqi_trend",
+        "0D AS aqi_deviation_percent",
+    )
+    raised, last = defaultdict(list), {}
+    for cooldown in cooldowns:
+        for row_id in range(count):
+            if (time := 50 * row_id + row_id * row_id % 70) - last.get(cooldown, -cooldown) >= cooldown:
+                last[cooldown] = time
+                raised[cooldown].append((row_id,))
+
+    started = perf_counter()
+    assert tuples(decide_alerts(stuck, keep=()), "reading_id") == raised[600]
+    swept = tuples(cooldown_sweep(stuck, cooldowns), "cooldown_seconds", "emitted_count")
+    assert swept == [(cooldown, len(raised[cooldown])) for cooldown in cooldowns]
+    assert perf_counter() - started < 120
+
+
+def test_a_hot_key_joins_a_shuffled_table_in_many_tasks(spark, slice_at):
+    slice_at(2_000)
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 7, id % 1000) AS key")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    try:
+        joined = join_in_slices(rows, spark.range(500).selectExpr("id AS key", "-id AS value"), ["key"], "id", "left")
+        placed = tuples(joined.withColumn("task", F.spark_partition_id()), "key", "value", "task")
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+    assert len(placed) == 60_000 and all(value == (-key if key < 500 else None) for key, value, _ in placed)
+    assert max(Counter(task for key, _, task in placed if key == 7).values()) < 20_000 / 3
