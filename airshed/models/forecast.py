@@ -21,8 +21,10 @@ _FEATURES = [
     *(f"double(weekday(obs_date) = {weekday})" for weekday in range(1, 7)),
 ]
 
-# A little ridge penalty keeps the strongly correlated means from cancelling each other on short histories.
+# A little ridge penalty keeps the strongly correlated means from cancelling each other. The fewer days there are, the
+# more is added to it, as if so many further days had shown no change from the day before.
 _RIDGE = 0.002
+_PRIOR_DAYS = 2
 
 
 def daily_features(history: DataFrame) -> DataFrame:
@@ -35,12 +37,12 @@ def daily_features(history: DataFrame) -> DataFrame:
 
 
 def fit_forecast(days: DataFrame) -> str:
-    """The forecast as an expression over `daily_features`. With too few days, it repeats the day before."""
-    if days.count() < 10 * len(_FEATURES):
+    """The forecast as an expression over `daily_features`: the day before, changed as learned from any given days."""
+    if not (count := days.count()):
         return "mean_1"
-    examples = with_feature_vector(derive(days, label="log1p(actual_aqi)"), _FEATURES)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    return f"greatest(0D, expm1({linear_score(model, _FEATURES)}))"
+    examples = with_feature_vector(derive(days, label="log1p(actual_aqi) - log1p(mean_1)"), _FEATURES)
+    model = LinearRegression(solver="normal", regParam=_RIDGE + _PRIOR_DAYS / count).fit(examples)
+    return f"greatest(0D, expm1(log1p(mean_1) + {linear_score(model, _FEATURES)}))"
 
 
 def forecast_daily_aqi(history: DataFrame, forecast_from: date) -> DataFrame:

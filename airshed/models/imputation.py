@@ -46,10 +46,13 @@ def fit_aqi_model(readings: DataFrame) -> DataFrame:
 
 def with_estimated_aqi(readings: DataFrame, model: DataFrame) -> DataFrame:
     """Add `estimated_aqi` to the readings that have particulates, from the most specific context known."""
-    rows = with_particulates(readings)
-    estimates = [f"estimate_{rank}" for rank in range(len(_CONTEXTS))]
-    for context, estimate in zip(_CONTEXTS, estimates):
-        rows = derive(rows, context=context).join(model.toDF("context", estimate), "context", "left")
+    *specific, general = estimates = [f"estimate_{rank}" for rank in range(len(_CONTEXTS))]
+    # The most general context is the same for all readings, so it is no key to join on.
+    overall = summarise(model.where(f"context.rank = {len(specific)}"), estimate="max(estimate)")
+    rows = with_particulates(readings).withColumn(general, overall.scalar())
+    for rank, estimate in enumerate(specific):
+        medians = model.where(f"context.rank = {rank}").toDF("context", estimate)
+        rows = derive(rows, context=_CONTEXTS[rank]).join(medians, "context", "left")
     return project(rows, *readings.columns, estimated_aqi=f"coalesce({', '.join(estimates)}, {_UNTRAINED_ESTIMATE})")
 
 

@@ -141,6 +141,25 @@ REPORT = {
     "insight": "string",
 }
 
+# A report as it is published: a head of fixed size, and an entry for every city.
+REPORT_HEAD = {
+    **{name: kind for name, kind in REPORT.items() if name not in ("anomalous_cities", "high_risk_cities", "insight")},
+    "anomalous_count": "bigint",
+    "high_risk_count": "bigint",
+    "worst_score": "int",
+    "best_score": "int",
+    "pair": "struct<city1: string, city2: string, direction: string>",
+    "summary": "string",
+}
+
+REPORT_CITY = {
+    "city_key": "string",
+    "city_rank": "bigint",
+    **pick(ENRICHED, "city", "health_score", "aqi", "risk_level", "anomaly"),
+    "direction": "string",
+    "delta": "bigint",
+}
+
 MESSAGE = {"message_id": "bigint", "received_at": "timestamp", "message_key": "string", "payload": "string"}
 
 POLL = {"poll_id": "bigint", "city": "string", **POSITION, "fetched_at": "timestamp", "body": "string"}
@@ -171,4 +190,5 @@ INPUT_TABLES = {
         "time_range": "string",
     },
     "viewer_positions": {"position_id": "bigint", "located_at": "timestamp", **POSITION},
+    "sensor_checks": {"check_id": "bigint", "reading_id": "bigint", "checked_at": "timestamp", "verdict": "string"},
 }

@@ -11,7 +11,7 @@ from airshed.models import faults, forecast, imputation, onset, peers
 from airshed.operators.readings import key_by_city
 from airshed.queries import models, network
 from airshed.queries.plain_sql import with_views
-from airshed.schemas import BASELINE, DAILY_MEASURES, READING
+from airshed.schemas import BASELINE, DAILY_MEASURES, INPUT_TABLES, READING
 from tests.support import at, column, reading, run_sql, tuples
 
 
@@ -73,6 +73,14 @@ def test_a_forecast_does_not_see_its_own_day(frame):
     assert forecasts(0) == pytest.approx(forecasts(500))
 
 
+@pytest.mark.parametrize("training_days", [2, 30])
+def test_a_forecast_learns_from_however_few_days(frame, training_days):
+    days = [("a", date(2025, 1, 1) + timedelta(n), 100 * 1.05**n) for n in range(training_days + 1)]
+    history = frame({"city_key": "string", "obs_date": "date", "aqi": "double"}, days)
+    ((*_, actual, _, predicted),) = tuples(forecast.forecast_daily_aqi(history, days[-1][1]))
+    assert predicted == pytest.approx(actual, rel=0.01)
+
+
 def test_the_early_warning_ranks_and_is_calibrated(spark, data_dir, keyed):
     found = table(models.predict_severe_onset(spark, data_dir)).sort_values("reading_id")
     measured = keyed.dropna(subset="aqi").sort_values("reading_id")
@@ -117,22 +125,25 @@ def test_faults_are_flagged_and_real_pollution_is_not(frame):
     rng = random.Random(14)
 
     def healthy(reading_id: int, city: str, pm25: float, **changes: float) -> dict:
-        coarse_factor = {"Dusty": 4.0, "Sooty": 1.3}[city]
+        coarse_factor = {"Dusty": 4.0, "Sooty": 1.3, "Tiny": 1.5}[city]
         values = {"pm25": pm25, "pm10": pm25 * coarse_factor * rng.uniform(0.93, 1.07), "temperature": 20.0}
         return reading(reading_id, city, round(2 * pm25), **values | changes)
 
     training = [healthy(n, city, rng.uniform(15, 60)) for n in range(60) for city in ("Dusty", "Sooty")]
+    training += [healthy(n, "Tiny", rng.uniform(15, 60)) for n in range(3)]
     unseen = [
         healthy(1, "Dusty", 200.0),
         healthy(2, "Sooty", 200.0),
         healthy(3, "Sooty", 40.0, pm10=160.0),
         healthy(4, "Dusty", 40.0, temperature=293.0),
         reading(5, "Unknown", pm25=90.0, pm10=None),
+        healthy(6, "Tiny", 100.0),
+        healthy(7, "Tiny", 40.0, pm10=4_000.0),
     ]
     relations = faults.learn_relations(key_by_city(frame(READING, training)))
     flagged = faults.flag_faults(key_by_city(frame(READING, unseen)), relations)
     assert tuples(flagged, "reading_id", "impossible_values", "broken_relations") == [
-        (3, "", "pm10_vs_pm25"), (4, "temperature", ""),
+        (3, "", "pm10_vs_pm25"), (4, "temperature", ""), (7, "", "pm10_vs_pm25"),
     ]
 
 
@@ -142,6 +153,13 @@ def test_swapped_particulates_are_found_in_the_feed(spark, data_dir, keyed):
     assert is_flagged.mean() < 0.03
 
 
+def test_the_audit_goes_by_the_last_clear_verdict(frame):
+    verdicts = [(1, "SOUND"), (1, "FAULTY"), (1, "UNCLEAR"), (2, "FAULTY"), (3, "SOUND"), (4, None), (99, "FAULTY")]
+    checks = frame(INPUT_TABLES["sensor_checks"], [(n, of, at(), verdict) for n, (of, verdict) in enumerate(verdicts)])
+    readings = key_by_city(frame(READING, [reading(n) for n in range(1, 6)]))
+    assert tuples(faults.audit_flags(readings, readings.where("reading_id != 2"), checks)) == [("arden", 3, 1, 1, 1)]
+
+
 def test_busiest_cities(spark, data_dir, keyed):
     counts = keyed.city_key.value_counts()
     expected = sorted((city, count, len(keyed)) for city, count in counts.items() if count * 100 >= len(keyed))
