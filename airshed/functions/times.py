@@ -29,6 +29,11 @@ def period_start(instant: str, length: int) -> str:
     return f"timestamp_micros({_period_start_micros(instant, length)})"
 
 
+def hour_number(instant: str) -> str:
+    """The hour that holds an instant, counted from 1970."""
+    return f"({_period_start_micros(instant, HOUR)} DIV {HOUR})"
+
+
 def utc_date(instant: str) -> str:
     return f"date_from_unix_date(int({_period_start_micros(instant, DAY)} DIV {DAY}))"
 

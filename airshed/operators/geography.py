@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from airshed.functions import geo, scoring
 from airshed.functions.scoring import HIGH_RISK_AQI
 from airshed.functions.text import is_blank, live_key, trimmed
-from airshed.functions.times import EVENT_TIME, HOUR, period_start, utc_date
+from airshed.functions.times import EVENT_TIME, hour_number, utc_date
 from airshed.plans.asof import as_of_join
 from airshed.plans.checkpoints import checkpoint, written
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.screening import accepted, screen
 from airshed.plans.sequences import Sequences
-from airshed.plans.spatial import crowding, nearest_join, radius_join, radius_sums, with_clusters
+from airshed.plans.spatial import crowding, nearest_join, radius_join, radius_sums, with_clusters, within_reach
 
 NEIGHBOUR_KM = 50
 REGIONAL_EVENT_CITIES = 3
 
+# Two neighbours meet once for so many hours, which travel as one array.
+_HOURS_PER_BLOCK = 168
+
 # `corr` itself raises an error for a constant side under ANSI mode.
 _PEARSON = "try_divide(covar_pop(aqi1, aqi2), stddev_pop(aqi1) * stddev_pop(aqi2))"
 
@@ -76,17 +79,17 @@ def map_snapshot(latest: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def with_nearest_city(positions: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give each valid position the `city_key` of the nearest city and `distance_km` in whole kilometres."""
+def with_nearest_city(positions: DataFrame, registry: DataFrame, *more: str) -> DataFrame:
+    """Give each valid position the nearest city's `city_key` and `more` columns, and `distance_km` in whole km."""
     probes = derive(positions.where(geo.HAS_POSITION), point=geo.POINT).drop("latitude", "longitude")
-    sites = project(registry, "city_id", "city_key", point=geo.POINT)
+    sites = project(registry, "city_id", "city_key", *more, point=geo.POINT)
     return derive(nearest_join(probes, sites, "position_id", "city_id"), distance_km="int(floor(distance_km + 0.5D))")
 
 
 def nearest_city(positions: DataFrame, registry: DataFrame, latest: DataFrame) -> DataFrame:
     """Each position's nearest city with its current AQI and risk, which are null if it never reported."""
-    current = latest.select("city_key", "aqi", "risk_level")
-    nearest = with_nearest_city(positions, registry).join(current, "city_key", "left")
+    current = registry.join(latest.select("city_key", "aqi", "risk_level"), "city_key", "left")
+    nearest = with_nearest_city(positions, current, "aqi", "risk_level")
     return nearest.select("position_id", "city_key", "distance_km", "aqi", "risk_level")
 
 
@@ -113,15 +116,19 @@ def neighbour_correlation(
     registry: DataFrame, readings: DataFrame, radius_km: float = NEIGHBOUR_KM, min_hours: int = 12
 ) -> DataFrame:
     """The Pearson correlation of neighbouring cities' hourly mean AQI, over the hours in which both have one."""
-    hourly = checkpoint(
-        summarise(readings.where("aqi >= 0"), ["city_key", f"{period_start(EVENT_TIME, HOUR)} AS hour"], aqi="avg(aqi)")
-    )
-    well_covered = summarise(hourly, ["city_key"], hours="count(*)").where(f"hours >= {min_hours}")
-    cities = checkpoint(_located(registry).join(well_covered, "city_key", "semi"))
+    hourly = summarise(readings.where("aqi >= 0"), ["city_key", f"{hour_number(EVENT_TIME)} AS hour"], aqi="avg(aqi)")
+    block = f"hour - pmod(hour, {_HOURS_PER_BLOCK}) AS block"
+    known = summarise(hourly, ["city_key", block], known="map_from_entries(collect_list(struct(hour, aqi)))")
+    series = f"transform(sequence(block, block + {_HOURS_PER_BLOCK - 1}), hour -> known[hour])"
+    blocks = checkpoint(project(known, "city_key", "block", series=series))
+
+    coverage = summarise(blocks, ["city_key"], hours="sum(size(array_compact(series)))")
+    cities = checkpoint(_located(registry).join(coverage.where(f"hours >= {min_hours}"), "city_key", "semi"))
     pairs = radius_join(cities.toDF("city1", "point"), cities.toDF("city2", "point"), radius_km).where("city1 < city2")
-    shared = pairs.join(hourly.toDF("city1", "hour", "aqi1"), "city1").join(
-        hourly.toDF("city2", "hour", "aqi2"), ["city2", "hour"]
+    met = pairs.join(blocks.toDF("city1", "block", "aqi1"), "city1").join(
+        blocks.toDF("city2", "block", "aqi2"), ["city2", "block"]
     )
+    shared = met.selectExpr("city1", "city2", "inline(arrays_zip(aqi1, aqi2))").dropna()
     both_vary = "min(aqi1) < max(aqi1) AND min(aqi2) < max(aqi2)"
     correlations = summarise(
         shared, ["city1", "city2"], shared_hours="count(*)", correlation=f"IF({both_vary}, {_PEARSON}, NULL)"
@@ -162,17 +169,18 @@ def borrow_baselines(registry: DataFrame, baselines: DataFrame, radius_km: float
     """Spread baselines outward: a city without one takes the mean of its neighbours that got theirs before it.
 
     `fill_round` counts the hops from a real baseline. Only the cities filled by the last hop can reach new ones,
-    so each hop sums over just those.
+    so each hop looks only around those, and writes only the cities that it fills.
     """
     own = project(baselines, "city_key", baseline_aqi="average_aqi")
     cities = written(_located(registry).join(own, "city_key", "left"))
     depth = crowding(cities)
-    layers = []
-    for hops in count():
-        filled, waiting = cities.where("baseline_aqi IS NOT NULL"), cities.where("baseline_aqi IS NULL")
-        layers.append(derive(filled, fill_round=str(hops)))
-        if filled.isEmpty() or waiting.isEmpty():
-            return stack(*layers, waiting).select("city_key", "baseline_aqi", "fill_round")
-        offers = radius_sums(waiting, project(filled, "point", total="baseline_aqi", lenders="1"), radius_km, depth)
-        means = project(offers, "point", baseline_aqi="total / lenders")
-        cities = written(waiting.drop("baseline_aqi").join(means, "point", "left"))
+    lacking = cities.where("baseline_aqi IS NULL").drop("baseline_aqi")
+    layers = [cities.where("baseline_aqi IS NOT NULL")]
+    while not layers[-1].isEmpty():
+        # A neighbour of the last layer that is filled already lies in that layer or in the one before it.
+        waiting = within_reach(lacking, layers[-1], radius_km).join(stack(*layers[-2:]), "city_key", "anti")
+        lenders = project(layers[-1], "point", total="baseline_aqi", lenders="1")
+        means = project(radius_sums(waiting, lenders, radius_km, depth), "point", baseline_aqi="total / lenders")
+        layers.append(written(lacking.join(means, "point")))
+    filled = stack(*(derive(layer.drop("point"), fill_round=str(hops)) for hops, layer in enumerate(layers)))
+    return cities.select("city_key").join(filled, "city_key", "left")

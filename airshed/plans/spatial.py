@@ -126,16 +126,27 @@ def radius_join(left: DataFrame, right: DataFrame, radius_km: float) -> DataFram
 
     Cells are as wide as the search circle, so a left row has to look in at most eight of them.
     """
-    reach = geo.chord_length(radius_km) + _SLACK
-    for axis in _AXES:
-        low, high = (f"floor((point.{axis} {sign} {reach}D) / {2 * reach}D)" for sign in "-+")
-        left = derive(left, **{f"_{axis}": f"explode(sequence({low}, {high}))"})
-    cell = {f"_{axis}": f"floor(point.{axis} / {2 * reach}D)" for axis in _AXES}
+    left, cell = _in_touched_cells(left, radius_km)
     right = derive(right, **cell).withColumnRenamed("point", "_other")
     pairs = tiled_join(left, right, list(cell))
     return pairs.where(f"{geo.great_circle_km('point', '_other')} <= {radius_km}").drop("_other", *cell)
 
 
+def within_reach(rows: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """The rows in the grid cells around some centres: all those at most `radius_km` from one, and some more."""
+    touched, cell = _in_touched_cells(centres, radius_km)
+    return derive(rows, **cell).join(touched.select(*cell).distinct(), list(cell), "semi").drop(*cell)
+
+
+def _in_touched_cells(rows: DataFrame, radius_km: float) -> tuple[DataFrame, dict[str, str]]:
+    """Each row in every cell that its circle touches, and the expressions for the cell that a point lies in."""
+    reach = geo.chord_length(radius_km) + _SLACK
+    for axis in _AXES:
+        low, high = (f"floor((point.{axis} {sign} {reach}D) / {2 * reach}D)" for sign in "-+")
+        rows = derive(rows, **{f"_{axis}": f"explode(sequence({low}, {high}))"})
+    return rows, {f"_{axis}": f"floor(point.{axis} / {2 * reach}D)" for axis in _AXES}
+
+
 def with_clusters(rows: DataFrame, radius_km: float, step: str = "0") -> DataFrame:
     """Add `component`: one label for all rows that are connected by a chain of links.
 

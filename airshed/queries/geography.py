@@ -32,6 +32,11 @@ def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.list_cities(Archive(spark, data_dir).conditions)
 
 
+def list_baseline_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of all cities that have a baseline, sorted ignoring case."""
+    return geography.list_cities(Archive(spark, data_dir).baselines)
+
+
 def city_map_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporting city on the map, with its AQI category and score band."""
     archive = Archive(spark, data_dir)
