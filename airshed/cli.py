@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import baselines, histories, ingestion, reports
+from airshed.jobs import baselines, exports, histories, ingestion, reports, restatements, serving
 from airshed.operators import histories as listings
 from airshed.operators.dashboard import find_cities
 from airshed.operators.network import rank_cities
@@ -27,7 +27,7 @@ from airshed.streaming import monitoring
 from airshed.streaming.analytics import start_analytics
 from airshed.streaming.baselines import REFRESH_SECONDS, RefreshingBaselines
 from airshed.streaming.batches import AS_DATA_ARRIVES, UNTIL_CAUGHT_UP, await_all
-from airshed.streaming.ingestion import GRACE_SECONDS, PROGRESS_MARK, start_ingestion
+from airshed.streaming.ingestion import PROGRESS_MARK, progress_mark, start_ingestion
 from airshed.streaming.notifications import NotificationStores, start_notifications
 
 Options = argparse.Namespace
@@ -40,10 +40,13 @@ def _instant(text: str) -> datetime:
 
 _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: " + ", ".join(QUERIES)},
+    "view": {"choices": serving.VIEWS, "help": "the part of the dashboard"},
+    "answer": {"choices": serving.REQUEST_VIEWS, "help": "the form of the answers"},
+    "--target": {"required": True, "help": "the folder of the exported CSV files"},
     "--csv": {"required": True, "help": "a CSV file, or a folder or glob of them"},
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--landing": {"required": True, "help": "the folder with a subfolder of Parquet files per provider feed"},
-    "--progress": {"help": "a folder of marks that say up to when all responses have landed"},
+    "--progress": {"required": True, "help": "a folder of marks that say up to when all responses have landed"},
     "--baselines": {"required": True, "help": "the baseline table"},
     "--table": {"required": True, "help": "a stored table"},
     "--stores": {"required": True, "help": "the folder of the stored tables"},
@@ -58,7 +61,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": histories.RETENTION_DAYS, "help": "how many days to keep"},
     "--now": {"type": _instant, "help": "the current time in ISO-8601, if not the clock's"},
     "--refresh-seconds": {"type": float, "default": REFRESH_SECONDS, "help": "how often to look for new baselines"},
-    "--grace-seconds": {"type": int, "default": GRACE_SECONDS, "help": "how long to wait for the second source"},
+    "--until": {"type": _instant, "required": True, "help": "a time in ISO-8601"},
     "--once": {
         "dest": "trigger",
         "action": "store_const",
@@ -144,16 +147,34 @@ def report(spark: SparkSession, options: Options) -> None:
 
 
 def retention(spark: SparkSession, options: Options) -> None:
-    """Remove expired rows from the metrics and alert histories, and list how many per day."""
+    """Remove expired rows from both histories, list how many per day, and print the folders to reclaim."""
     now = options.now or datetime.now(UTC)
-    _deliver(histories.apply_retention(Histories(spark, options.stores), now, options.days), options)
+    removal = histories.apply_retention(Histories(spark, options.stores), now, options.days)
+    _deliver(removal.report, options)
+    for folder in removal.freed_folders:
+        print(folder)
 
 
-def compact(spark: SparkSession, options: Options) -> None:
-    """Gather the small files that a live job leaves in the two histories and the feed."""
-    stores = NotificationStores(spark, options.stores)
-    for table in (stores.metrics, stores.alerts, stores.feed):
-        table.compact()
+def export_history(spark: SparkSession, options: Options) -> None:
+    """Export the finished days of the metrics history as CSV files for the baseline job."""
+    exports.export_daily_history(Histories(spark, options.stores), options.target, options.now or datetime.now(UTC))
+
+
+def restate(spark: SparkSession, options: Options) -> None:
+    """Correct the stored metrics and alerts of the cities whose baseline has changed."""
+    readings, stores = read_input(spark, options.data, "readings"), Histories(spark, options.stores)
+    restatements.restate_histories(readings, _built_baselines(spark, options).read(), stores, _settings(options))
+
+
+def dashboard(spark: SparkSession, options: Options) -> None:
+    """Show a part of the dashboard from the live jobs' stores."""
+    _deliver(serving.VIEWS[options.view](NotificationStores(spark, options.stores)), options)
+
+
+def answer_requests(spark: SparkSession, options: Options) -> None:
+    """Answer the comparison requests from the live jobs' stores."""
+    requests = read_input(spark, options.data, "api_requests")
+    _deliver(serving.REQUEST_VIEWS[options.answer](NotificationStores(spark, options.stores), requests), options)
 
 
 def list_latest(spark: SparkSession, options: Options) -> None:
@@ -181,13 +202,16 @@ def list_unused(spark: SparkSession, options: Options) -> None:
 
 
 def live_ingestion(spark: SparkSession, options: Options) -> None:
-    """Pair provider responses as they land, and publish each reading once."""
+    """Pair provider responses as they land, and publish each reading once a progress mark covers it."""
     feeds = ingestion.Responses._fields
     responses = ingestion.Responses(*(follow_folder(spark, f"{options.landing}/{f}", INPUT_TABLES[f]) for f in feeds))
-    progress = follow_folder(spark, options.progress, PROGRESS_MARK) if options.progress else None
-    start_ingestion(
-        responses, _topics(spark, options), options.state, options.grace_seconds, progress, options.trigger
-    ).awaitTermination()
+    progress = follow_folder(spark, options.progress, PROGRESS_MARK)
+    start_ingestion(responses, progress, _topics(spark, options), options.state, options.trigger).awaitTermination()
+
+
+def mark_progress(spark: SparkSession, options: Options) -> None:
+    """Tell live ingestion that all responses fetched up to a time have landed."""
+    progress_mark(spark, options.until).write.parquet(options.progress, mode="append")
 
 
 def live_analytics(spark: SparkSession, options: Options) -> None:
@@ -226,12 +250,16 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     replay_polls: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
     report: ("--data", "--topics", "--run-id", "--window-size", "--anomaly-multiplier", "--min-cities"),
     retention: ("--stores", "--days", "--now", "--output"),
-    compact: ("--stores",),
+    export_history: ("--stores", "--target", "--now"),
+    restate: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
+    dashboard: ("view", "--stores", "--output"),
+    answer_requests: ("answer", "--stores", "--data", "--output"),
     list_latest: ("--stores", "--search", "--output"),
     list_metrics: ("--stores", "--city", "--range", "--now", "--output"),
     list_alerts: ("--stores", "--city", "--limit", "--output"),
     list_unused: ("--table",),
-    live_ingestion: ("--landing", "--progress", "--topics", "--state", "--grace-seconds", "--once"),
+    live_ingestion: ("--landing", "--progress", "--topics", "--state", "--once"),
+    mark_progress: ("--progress", "--until"),
     live_analytics: (
         "--topics", "--baselines", "--state", "--refresh-seconds", "--once",
         "--window-size", "--anomaly-multiplier", "--min-cities",

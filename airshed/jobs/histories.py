@@ -1,6 +1,7 @@
 """Filling and cleaning up the metrics and alert histories."""
 
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,13 @@ from airshed.sources.tables import StoredTable
 RETENTION_DAYS = 7
 
 
+class Retention(NamedTuple):
+    """What was removed and kept per store and day, and the folders to reclaim once that `report` has been read."""
+
+    report: DataFrame
+    freed_folders: list[str]
+
+
 def store_metrics(enriched: DataFrame, histories: Histories) -> None:
     """Append the enriched readings that the metrics history does not hold yet."""
     histories.metrics.append_new(with_record_time(enriched), ["reading_id"])
@@ -53,8 +61,8 @@ def replay_polls(
     analyse_archive(ingest(responses), baselines, histories, settings)
 
 
-def expire(history: StoredTable, cutoff: datetime) -> None:
-    """Remove the rows recorded strictly before the cutoff, in one step.
+def expire(history: StoredTable, cutoff: datetime) -> list[str]:
+    """Remove the rows recorded strictly before the cutoff, in one step, and return the folders that held them.
 
     Earlier days are dropped unread, and only the day of the cutoff is rewritten.
     """
@@ -63,8 +71,7 @@ def expire(history: StoredTable, cutoff: datetime) -> None:
     days = [day for day in history.partitions() if _day_order(day) < _day_order(boundary)]
     if not history.read([boundary]).where(f"NOT ({is_kept})").isEmpty():
         days.append(boundary)
-    if days:
-        history.rewrite(days, lambda rows: rows.where(is_kept))
+    return history.rewrite(days, lambda rows: rows.where(is_kept)) if days else []
 
 
 def _day_order(day: str) -> tuple[int, ...]:
@@ -72,13 +79,13 @@ def _day_order(day: str) -> tuple[int, ...]:
     return tuple(int(part) for part in day.rsplit("-", 2))
 
 
-def apply_retention(histories: Histories, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """Expire both histories, and report per store and day what was removed and kept."""
+def apply_retention(histories: Histories, now: datetime, days: int = RETENTION_DAYS) -> Retention:
+    """Expire both histories."""
     if days < 1:
         raise ValueError("days must be positive")
-    reports = []
+    reports, freed = [], []
     for name, history in histories.by_name().items():
         before = history.read()
-        expire(history, now - timedelta(days=days))
+        freed += expire(history, now - timedelta(days=days))
         reports.append(retention_report(before, history.read()).selectExpr(f"'{name}' AS store_name", "*"))
-    return stack(*reports)
+    return Retention(stack(*reports), freed)

@@ -2,28 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from airshed.operators.network import cross_city_report, flagged_cities, rank_cities
-from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import checkpoint
+from airshed.operators.network import report_cities, report_head
+from airshed.plans.checkpoints import counted_checkpoint
 from airshed.settings import DEFAULTS, Settings
-from airshed.sources.reports import report_messages
+from airshed.sources.reports import Stamp, report_messages
 from airshed.sources.topics import Topics
 
 
-def publish_report(
-    latest: DataFrame, topics: Topics, delivery: str, settings: Settings = DEFAULTS, max_names: int | None = None
-) -> DataFrame:
-    """Publish the report and the rankings of a stored snapshot, if it has enough cities, and return the report.
-
-    With more than `max_names` flagged cities, the report leaves their names to the pages of the rankings, which
-    give every city's risk level and anomaly flag.
-    """
-    with_names = max_names is None or flagged_cities(latest).count() <= max_names
-    report, rankings = run_together(
-        latest.sparkSession,
-        lambda: checkpoint(cross_city_report(latest, settings, with_names)),
-        lambda: rank_cities(latest),
-    )
-    if not report.isEmpty():
-        topics.publish(report_messages(report, rankings), delivery)
-    return report
+def publish_report(latest: DataFrame, topics: Topics, delivery: str, settings: Settings = DEFAULTS) -> None:
+    """Publish the head and the city entries of a snapshot's report, if it has enough cities."""
+    latest, cities, newest = counted_checkpoint(latest, "max(reading_id)", "unix_micros(max(received_at))")
+    if cities >= settings.min_cities:
+        head, entries = report_head(latest, settings), report_cities(latest, cities)
+        topics.publish(report_messages(head, entries, Stamp(*newest, cities)), delivery)

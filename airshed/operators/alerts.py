@@ -118,22 +118,18 @@ def alert_records(decisions: DataFrame) -> DataFrame:
     )
 
 
-def feed_messages(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The dashboard's `FEED`: an update for every enriched reading and a message for every alert record."""
+def feed_messages(enriched: DataFrame, alerts: DataFrame, arrival: Sequences | None = None) -> DataFrame:
+    """The dashboard's `FEED`: an update for every enriched reading and a message for every alert record.
 
-    def messages(rows: DataFrame, kind: str, payload: str) -> DataFrame:
-        sent = derive(rows, message_type=f"'{kind}'", sent_at_ms="unix_millis(received_at)", payload=payload)
-        return project(sent, *FEED)
-
-    return stack(
-        messages(enriched, "update", enriched_payload(enriched)),
-        messages(alerts, "alert", json.to_payload(ALERT_RECORD)),
-    )
-
-
-def number_feed(feed: DataFrame, arrival: Sequences | None = None) -> DataFrame:
-    """Add each message's `city_position`. An alert comes just before the update of its own reading."""
-    return (arrival or arrival_order(feed)).then_by("message_type").number(feed, "city_position")
+    Given the `arrival` order, each also gets its `city_position`, an alert just before the update of its own reading.
+    Payloads are built last, so no JSON is sorted.
+    """
+    records = stack(derive(enriched, message_type="'update'"), derive(alerts, message_type="'alert'"))
+    if arrival:
+        records = arrival.then_by("message_type").number(records, "city_position")
+    payload = f"IF(message_type = 'update', {enriched_payload(enriched)}, {json.to_payload(ALERT_RECORD)})"
+    messages = derive(records, sent_at_ms="unix_millis(received_at)", payload=payload)
+    return project(messages, *FEED, *(["city_position"] if arrival else []))
 
 
 def alert_incidents(decisions: DataFrame, arrival: Sequences | None = None) -> DataFrame:

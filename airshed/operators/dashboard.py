@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airshed.functions.confidence import NOT_VALIDATED
-from airshed.functions.numbers import decimal_text, exact_total, total_mean_half_up
+from airshed.functions.numbers import exact_total, total_mean_half_up
 from airshed.functions.scoring import is_urgent
 from airshed.functions.text import display_name, is_blank, literal, lookup, sentence
 from airshed.functions.times import EVENT_TIME, HOUR, period_start
@@ -13,10 +13,17 @@ from airshed.operators.network import RANK_ORDER
 from airshed.operators.readings import arrival_order, newest_per_city
 from airshed.plans.frames import derive, project, summarise
 from airshed.plans.sequences import previous
+from airshed.schemas import ENRICHED, pick
 
 SERIES_LENGTH = 50
 INSIGHTS_PER_CITY = 5
 
+# What the live chart shows of a reading.
+SERIES_POINT = {
+    **pick(ENRICHED, "reading_id", "city_key", "observed_at", "aqi", "pm25", "pm10", "temperature", "humidity"),
+    **pick(ENRICHED, "health_score", "risk_level"),
+}
+
 # What `city_insights` reads of an enriched record.
 INSIGHT_INPUTS = (
     "city_key", "aqi", "health_score", "baseline_aqi", "aqi_deviation_percent", "rolling_aqi_average",
@@ -24,29 +31,24 @@ INSIGHT_INPUTS = (
 )
 
 # How insights name each stress factor, and what they say about each validation status.
-FACTOR_NAMES = {
-    "AQI": "Air Quality Index",
-    "PM2.5": "Fine particulate matter (PM2.5)",
-    "temperature": "Temperature",
-    "humidity": "Humidity",
-}
+FACTOR_NAMES = {"AQI": "overall pollution", "PM2.5": "fine dust", "temperature": "heat", "humidity": "damp air"}
 VALIDATION_INSIGHTS = {
-    "MATCH": "Independent sensors confirm these readings — high confidence.",
-    "MINOR_DEVIATION": "Cross-source sensors show a minor difference — readings are still reliable.",
-    "MAJOR_DEVIATION": "Cross-source sensors diverge significantly — treat this data with caution.",
+    "MATCH": "A second source measures much the same.",
+    "MINOR_DEVIATION": "A second source is somewhat off, so read the figures as approximate.",
+    "MAJOR_DEVIATION": "A second source disagrees, so one of the two may be faulty.",
 }
 
 # The other insight sentences.
-BASELINE_INSIGHT = "{name} air quality is {change} its historical normal."
-RECENT_TREND_INSIGHT = "Right now it is {change} the recent trend."
-FACTOR_INSIGHT = "{factor} is the main factor dragging the environment score down."
-TIME_CHANGE_INSIGHT = "AQI has {direction} by {percent}% over the last 10 readings."
-WORST_CITY_INSIGHT = "{name} is under the most environmental stress of all monitored cities right now."
+BASELINE_INSIGHT = "The air in {name} is {change} its long-term average."
+RECENT_TREND_INSIGHT = "The latest reading is {change} the rolling average."
+FACTOR_INSIGHT = "Of all stresses, {factor} weighs most here."
+TIME_CHANGE_INSIGHT = "The index stands {change} it did nine readings ago."
+WORST_CITY_INSIGHT = "No city in the network scores lower than {name}."
 
 
-def dashboard_summary(latest: DataFrame, alerts: DataFrame, alert_limit: int = NETWORK_ALERT_LIMIT) -> DataFrame:
-    """One row of headline figures. SEVERE cities are urgent, but neither `high_risk` nor `elevated`."""
-    figures = summarise(
+def headline_figures(latest: DataFrame) -> DataFrame:
+    """One row over all cities. SEVERE cities are urgent, but neither `high_risk` nor `elevated`."""
+    return summarise(
         latest,
         city_count="count(*)",
         average_health_score=f"coalesce({total_mean_half_up(exact_total('health_score'))}, 0D)",
@@ -56,7 +58,12 @@ def dashboard_summary(latest: DataFrame, alerts: DataFrame, alert_limit: int = N
         header_aqi="int(round(avg(aqi)))",
         header_score="int(round(avg(health_score)))",
     )
-    return figures.withColumn("alerts_held", summarise(alerts, held=f"int(least(count(*), {alert_limit}))").scalar())
+
+
+def dashboard_summary(latest: DataFrame, alerts: DataFrame, alert_limit: int = NETWORK_ALERT_LIMIT) -> DataFrame:
+    """The `headline_figures`, and how many alerts the network's panel holds."""
+    held = summarise(alerts, held=f"int(least(count(*), {alert_limit}))")
+    return headline_figures(latest).withColumn("alerts_held", held.scalar())
 
 
 def find_cities(cities: DataFrame, text: str) -> DataFrame:
@@ -147,11 +154,7 @@ def _findings() -> list[str]:
         _finding(
             "TIME_CHANGE",
             "abs(aqi_time_change_pct) > 10",
-            sentence(
-                TIME_CHANGE_INSIGHT,
-                direction="IF(aqi_time_change_pct > 0, 'worsened', 'improved')",
-                percent=decimal_text("abs(aqi_time_change_pct)"),
-            ),
+            sentence(TIME_CHANGE_INSIGHT, change=comparison("aqi_time_change_pct")),
             change="aqi_time_change_pct",
         ),
         _finding(

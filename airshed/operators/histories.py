@@ -44,12 +44,15 @@ def newest_records(
     return (order or stored_order(rows)).reversed().number(rows, "city_position")
 
 
+def range_start(now: datetime, time_range: str) -> datetime:
+    return now - timedelta(hours=RANGE_HOURS.get(time_range.lower(), DEFAULT_RANGE_HOURS))
+
+
 def history_range(
     metrics: DataFrame, now: datetime, time_range: str = "6h", city: str | None = None, order: Sequences | None = None
 ) -> DataFrame:
     """The `newest_records` of a period that ends now, both ends included. Only its days' partitions are read."""
-    hours = RANGE_HOURS.get(time_range.lower(), DEFAULT_RANGE_HOURS)
-    start, end = instant_literal(now - timedelta(hours=hours)), instant_literal(now)
+    start, end = instant_literal(range_start(now, time_range)), instant_literal(now)
     days = metrics.where(f"record_date BETWEEN {utc_date(start)} AND {utc_date(end)}")
     return newest_records(days.where(f"recorded_at BETWEEN {start} AND {end}"), city, order=order)
 

@@ -9,7 +9,7 @@ from airshed.functions.text import sentence
 from airshed.plans.frames import derive, project, summarise
 from airshed.plans.sequences import Sequences, first_rows
 from airshed.plans.tiles import tiled_join
-from airshed.schemas import ENRICHED, NETWORK_STATS, REPORT, pick
+from airshed.schemas import ENRICHED, NETWORK_STATS, REPORT, REPORT_CITY, REPORT_HEAD, pick
 from airshed.settings import DEFAULTS, Settings
 
 # What the network views need to know about a city.
@@ -24,6 +24,7 @@ RANK_ORDER = ("health_score", "city_key")
 
 # A city is on the move if its momentum exceeds so many AQI points.
 MOVING_THRESHOLD = 10
+_MOVEMENT = {"direction": "IF(momentum > 0, 'BOTH_RISING', 'BOTH_FALLING')", "delta": "momentum"}
 
 IS_REGIONAL_EVENT = "(anomalous_count >= 2 OR high_risk_count >= 3)"
 
@@ -43,9 +44,9 @@ PAIR_SENTENCE = "Pollution in {pair.city1} and {pair.city2} is moving together (
 TREND_SENTENCE = "Network trend: {trend_consensus}. AQI spread: {spread} (std dev)."
 
 
-def rank_cities(latest: DataFrame) -> DataFrame:
-    """Add `city_rank`, from 1 for the lowest health score. Equal scores rank by key."""
-    return Sequences.of(latest, [], RANK_ORDER).number(latest, "city_rank")
+def rank_cities(latest: DataFrame, total: int | None = None) -> DataFrame:
+    """Add `city_rank`, from 1 for the lowest health score. Equal scores rank by key. A known `total` saves a count."""
+    return Sequences.of(latest, [], RANK_ORDER, total).number(latest, "city_rank")
 
 
 def spotlight_cities(latest: DataFrame) -> DataFrame:
@@ -66,12 +67,7 @@ def spotlight_cities(latest: DataFrame) -> DataFrame:
 
 def moving_cities(latest: DataFrame, threshold: int = MOVING_THRESHOLD) -> DataFrame:
     """The cities whose AQI is moving, with the direction that they share with others."""
-    return project(
-        latest.where(f"abs(momentum) > {threshold}"),
-        "city_key",
-        direction="IF(momentum > 0, 'BOTH_RISING', 'BOTH_FALLING')",
-        delta="momentum",
-    )
+    return project(latest.where(f"abs(momentum) > {threshold}"), "city_key", **_MOVEMENT)
 
 
 def co_moving_pairs(latest: DataFrame, threshold: int = MOVING_THRESHOLD) -> DataFrame:
@@ -119,27 +115,41 @@ def network_figures(latest: DataFrame, /, **more: str) -> DataFrame:
     ).drop("aqi_total", "aqi_squares", "up", "down")
 
 
-def cross_city_report(latest: DataFrame, settings: Settings = DEFAULTS, with_names: bool = True) -> DataFrame:
-    """The `REPORT` row with the id and time of the newest reading it covers; no row with too few cities.
+def report_head(latest: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `REPORT_HEAD` with the id and time of the newest reading it covers; no row with too few cities.
 
-    The report names every flagged city in that one row. Where those run into millions, ask for it without names
-    and take them from `flagged_cities`: the two lists are then null, and the insight gives a count. `latest` is
-    read twice.
+    Its `summary` counts the flagged cities, which `report_cities` names. `latest` is read twice.
     """
+    figures = network_figures(latest, reading_id="max(reading_id)", received_at="max(received_at)")
+    paired = figures.where(f"city_count >= {settings.min_cities}").withColumn("pair", _first_pair(latest).scalar())
+    counted = "concat(IF(anomalous_count > 0, anomalous_count, high_risk_count), ' of the cities')"
+    return project(derive(paired, summary=_narrative(counted)), "reading_id", "received_at", *REPORT_HEAD)
 
-    def names(condition: str) -> str:
-        listed = f"sort_array(collect_list(IF({condition}, struct(city_key, city), NULL))).city"
-        return listed if with_names else "CAST(NULL AS ARRAY<STRING>)"
 
-    figures = network_figures(
-        latest,
-        anomalous_cities=names("anomaly"),
-        high_risk_cities=names(is_urgent("risk_level")),
-        reading_id="max(reading_id)",
-        received_at="max(received_at)",
-    ).where(f"city_count >= {settings.min_cities}")
-    report = derive(figures.withColumn("pair", _first_pair(latest).scalar()), insight=_narrative())
-    return project(report, "reading_id", "received_at", *REPORT)
+def report_cities(latest: DataFrame, total: int | None = None) -> DataFrame:
+    """Every city's `REPORT_CITY` entry: its rank, its flags, and which way it moves, if any."""
+    movement = {name: f"IF(abs(momentum) > {MOVING_THRESHOLD}, {value}, NULL)" for name, value in _MOVEMENT.items()}
+    return project(derive(rank_cities(latest, total), **movement), *REPORT_CITY)
+
+
+def assemble_report(head: DataFrame, cities: DataFrame) -> DataFrame:
+    """A head and its cities as the one `REPORT` row that names every flagged city.
+
+    That row grows with the network. It is for a reader who asks for it, and no job stores or publishes it.
+    """
+
+    def names(flag: str) -> str:
+        return f"sort_array(collect_list(IF({flag}, struct(city_key, city), NULL))).city"
+
+    both = f"struct({names('is_anomalous')} AS anomalous_cities, {names('is_high_risk')} AS high_risk_cities)"
+    named = head.withColumn("names", summarise(flagged_cities(cities), names=both).scalar()).select("*", "names.*")
+    listed = "array_join(IF(anomalous_count > 0, anomalous_cities, high_risk_cities), ', ')"
+    return project(derive(named, insight=_narrative(listed)), *REPORT)
+
+
+def cross_city_report(latest: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The assembled `REPORT`; no row with too few cities."""
+    return assemble_report(report_head(latest, settings), latest)
 
 
 def flagged_cities(latest: DataFrame) -> DataFrame:
@@ -152,13 +162,10 @@ def _first_pair(latest: DataFrame) -> DataFrame:
     """The first of the `co_moving_pairs` by key, which needs only the first two cities of each direction."""
     leaders = first_rows(moving_cities(latest), ["direction"], ["city_key"], 2, "place")
     pairs = summarise(leaders, ["direction"], city1="min(city_key)", city2="max(city_key)").where("city1 < city2")
-    return summarise(pairs, pair="min(struct(city1, city2, direction))")
+    return summarise(pairs, pair=f"CAST(min(struct(city1, city2, direction)) AS {REPORT_HEAD['pair']})")
 
 
-def _narrative() -> str:
-    names = """coalesce(
-        array_join(IF(anomalous_count > 0, anomalous_cities, high_risk_cities), ', '),
-        concat(string(IF(anomalous_count > 0, anomalous_count, high_risk_count)), ' of the cities'))"""
+def _narrative(names: str) -> str:
     return f"""concat_ws(' ',
         {sentence(EXTREMES_SENTENCE, gap="best_score - worst_score")},
         IF(regional_event, {sentence(EVENT_SENTENCE, names=names)}, NULL),

@@ -6,13 +6,21 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Up to so many rows, starting the stages of a shuffle takes longer than one task needs for all the work.
+ROWS_FOR_ONE_TASK = 2_000
+
+# The job property that names the folder for `written` tables. Threads of `run_together` inherit it.
+_SCOPE_PROPERTY = "airshed.scratchScope"
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -44,20 +52,59 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Counted(NamedTuple):
+    rows: DataFrame
+    count: int
+    figures: list
+
+
+def counted_checkpoint(rows: DataFrame, *aggregates: str) -> Counted:
+    """A `checkpoint` that yields its number of rows and any further aggregates from the same pass."""
+    seen = Observation()
+    stored = checkpoint(rows.observe(seen, *map(F.expr, ("count(*)", *aggregates))))
+    count, *figures = seen.get.values()
+    return Counted(stored.coalesce(1) if count <= ROWS_FOR_ONE_TASK else stored, count, figures)
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     Loops use this rather than `checkpoint`, which keeps the size estimate of the plan it replaces. Those
     estimates multiply with every join, while a table is as large as its files.
     """
-    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+    scope = rows.sparkSession.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return _written_under(scope or _shared_folder(rows.sparkSession), rows)
 
 
-def _written_to(rows: DataFrame, folder: str) -> DataFrame:
+def _written_under(parent: str, rows: DataFrame) -> DataFrame:
+    folder = f"{parent}/step-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    folder = scratch_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables `written` inside the block when it ends, as a live job must after each micro-batch."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with _short_lived_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like `written`, whose tables are removed when the block ends.
@@ -65,12 +112,10 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     Whatever must outlast the block has to be `written` inside it. As every step there ends in a table, Spark is
     told to drop a step's shuffle files at once rather than at some later garbage collection.
     """
-    folder = scratch_folder(spark, "work")
     cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield lambda rows: _written_to(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+    with _short_lived_folder(spark) as folder:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield lambda rows: _written_under(folder, rows)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)

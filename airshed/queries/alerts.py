@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs import exports, restatements
 from airshed.jobs import histories as jobs
+from airshed.jobs.baselines import IncrementalBaselines
 from airshed.jobs.ingestion import Responses
 from airshed.operators import alerts, enrichment, histories
 from airshed.plans.checkpoints import scratch_folder
 from airshed.plans.frames import project, stack
 from airshed.queries.archive import Archive
-from airshed.schemas import ALERT_RECORD
+from airshed.schemas import ALERT_RECORD, CITY_DAY, ENRICHED
+from airshed.sources.exports import read_exports
 from airshed.sources.stores import Histories
 
 _PANEL_COLUMNS = ("recorded_at", "alert_type", "alert_state", "risk_level", "aqi", "message")
@@ -56,9 +59,10 @@ def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's feed: an update for every reading and a message for every alert, in each city's order."""
     archive = Archive(spark, data_dir)
-    feed = alerts.feed_messages(archive.enriched, alerts.alert_records(archive.decisions(*alerts.RECORD_INPUTS)))
-    numbered = alerts.number_feed(feed, archive.arrival)
-    return numbered.select("reading_id", "message_type", "city_key", "city", "city_position", "sent_at_ms", "payload")
+    enriched = archive.enriched_once(*ENRICHED)
+    raised = alerts.alert_records(alerts.decide_alerts(enriched, arrival=archive.arrival))
+    feed = alerts.feed_messages(enriched, raised, archive.arrival)
+    return feed.select("reading_id", "message_type", "city_key", "city", "city_position", "sent_at_ms", "payload")
 
 
 def write_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,27 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the clean-up removes from and keeps in both histories, seven days back from the last arrival."""
     archive, stores = Archive(spark, data_dir), _new_histories(spark)
     jobs.analyse_archive(archive.table("readings"), archive.baselines, stores)
-    return jobs.apply_retention(stores, archive.now)
+    return jobs.apply_retention(stores, archive.now).report
+
+
+def export_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily records that the export job writes for the days before the last arrival, read back from its files."""
+    archive, stores, target = Archive(spark, data_dir), _new_histories(spark), scratch_folder(spark, "exports")
+    jobs.store_metrics(archive.enriched, stores)
+    exports.export_daily_history(stores, target, archive.now)
+    return project(read_exports(spark, target), *CITY_DAY)
+
+
+def restate_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings and alerts that the backfill corrects once the CSV exports have changed the baselines."""
+    archive, stores = Archive(spark, data_dir), _new_histories(spark)
+    baselines = IncrementalBaselines(spark, scratch_folder(spark, "baselines"))
+    baselines.load(archive.table("city_days"))
+    jobs.analyse_archive(archive.table("readings"), baselines.table.read(), stores)
+    before = stores.metrics.read(), stores.alerts.read()
+    baselines.add_exports(archive.table("history_files"))
+    restatements.restate_histories(archive.table("readings"), baselines.table.read(), stores)
+    return restatements.restatement_report(*before, stores)
 
 
 def replay_polls_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +117,12 @@ def replay_polls_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's metrics for the 24 hours up to the last arrival, newest first."""
+def history_range(spark: SparkSession, data_dir: str, time_range: str = "24h", city: str | None = None) -> DataFrame:
+    """Every city's metrics for the 24 hours up to the last arrival, newest first. Older readings are not enriched."""
     archive = Archive(spark, data_dir)
+    recent = archive.metrics_since(histories.range_start(archive.now, time_range))
     return project(
-        histories.history_range(archive.metrics, archive.now, "24h", order=archive.stored_order),
+        histories.history_range(recent, archive.now, time_range, city, order=archive.stored_order),
         "reading_id", "city_key", "city_position", "recorded_at", "aqi", "pm25", "pm10", "rolling_aqi_average",
         "aqi_deviation_percent", "health_score", "risk_level",
     )
@@ -109,10 +134,13 @@ def newest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("reading_id", "city_key", "city_position", "recorded_at", "aqi", "health_score", "risk_level")
 
     def listing(store: str, rows: DataFrame) -> DataFrame:
-        return project(histories.newest_records(rows, order=archive.stored_order), f"'{store}' AS store_name", *columns)
+        numbered = histories.newest_records(enrichment.with_record_time(rows), order=archive.stored_order)
+        return project(numbered, f"'{store}' AS store_name", *columns)
 
-    raised = enrichment.with_record_time(archive.decisions("observed_at", "aqi", "health_score", "risk_level"))
-    return stack(listing("metrics", archive.metrics), listing("alerts", raised))
+    shown = ("observed_at", "aqi", "health_score", "risk_level")
+    enriched = archive.enriched_once(*shown)
+    raised = alerts.decide_alerts(enriched, arrival=archive.arrival, keep=shown)
+    return stack(listing("metrics", enriched), listing("alerts", raised))
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

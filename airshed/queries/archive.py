@@ -5,9 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.functions.times import EPOCH
+from airshed.functions.times import EPOCH, instant_literal
 from airshed.operators import alerts, baselines, enrichment, geography, histories, network, readings
-from airshed.plans.checkpoints import checkpoint
+from airshed.plans.checkpoints import checkpoint, written
 from airshed.plans.frames import project
 from airshed.plans.sequences import Sequences
 from airshed.schemas import ALERT_RECORD
@@ -65,6 +65,20 @@ class Archive:
     def enriched(self) -> DataFrame:
         return enrichment.enrich_readings(self.prepared, self.baselines, self._settings, self.arrival)
 
+    def enriched_once(self, *columns: str) -> DataFrame:
+        """Some columns of `enriched` and all that the alert rules read, computed."""
+        needed = dict.fromkeys([*alerts.RULE_INPUTS, "aqi", "previous_aqi", "risk_level", *columns])
+        return written(project(self.enriched, *needed))
+
+    def metrics_since(self, start: datetime) -> DataFrame:
+        """The rows of the metrics history from the first that was recorded at `start` or later, by id."""
+        moment = instant_literal(start)
+        recent = self.keyed.where(f"observed_at >= {moment} OR observed_at IS NULL AND received_at >= {moment}")
+        if (first_id := recent.selectExpr("min(reading_id)").first()[0]) is None:
+            return self.metrics.limit(0)
+        enriched = enrichment.enrich_since(self.prepared, first_id, self.baselines, self._settings)
+        return enrichment.with_record_time(enriched)
+
     @cached_property
     def metrics(self) -> DataFrame:
         """The rows of the metrics history."""

@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.ingestion import Responses
-from airshed.operators import alerts
+from airshed.jobs.serving import city_overview
+from airshed.operators import alerts, network
 from airshed.plans.checkpoints import checkpoint, scratch_folder
 from airshed.plans.frames import project
 from airshed.queries.archive import Archive
 from airshed.queries.ingestion import POLL_READING_COLUMNS
-from airshed.schemas import ANALYTICS, MESSAGE, REPORT
+from airshed.schemas import ANALYTICS, MESSAGE
 from airshed.sources import messages
 from airshed.sources.inputs import read_input
-from airshed.sources.reports import decode_reports
+from airshed.sources.reports import decode_report_cities, decode_reports, last_report
 from airshed.sources.stores import Histories, baseline_table
 from airshed.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, REPORT_TOPIC, FolderTopics
 from airshed.streaming import analytics, monitoring, notifications
@@ -41,13 +42,23 @@ def stream_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(enriched, "reading_id AS message_id", "city_key", "city", "reported_time", *ANALYTICS)
 
 
+def _last_live_report(archive: Archive) -> DataFrame:
+    readings = archive.table("readings")
+    folder = scratch_folder(readings.sparkSession, "reports")
+    topics = FolderTopics(readings.sparkSession, f"{folder}/topics")
+    replay(readings, "reading_id", folder, partial(analytics.start_reports, topics=topics))
+    return last_report(topics.read(REPORT_TOPIC))
+
+
 def stream_cross_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last of the cross-city reports that were published live."""
-    folder = scratch_folder(spark, "reports")
-    topics = FolderTopics(spark, f"{folder}/topics")
-    start = partial(analytics.start_reports, topics=topics)
-    replay(read_input(spark, data_dir, "readings"), "reading_id", folder, start)
-    return project(decode_reports(topics.read(REPORT_TOPIC)).orderBy("message_id", ascending=False).limit(1), *REPORT)
+    """The last of the cross-city reports that were published live, assembled from its messages."""
+    published = _last_live_report(Archive(spark, data_dir))
+    return network.assemble_report(decode_reports(published), decode_report_cities(published))
+
+
+def stream_report_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last live report tells about every city: its rank, its flags and which way it moves."""
+    return decode_report_cities(_last_live_report(Archive(spark, data_dir))).drop("message_id")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +70,24 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(target.read(), *alerts.DECISION_COLUMNS, "alert_state", "message")
 
 
-def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the notification job's stores hold on each city after it has consumed the enriched topic."""
-    folder = scratch_folder(spark, "notifications")
-    stores = notifications.NotificationStores(spark, folder)
-    routed = messages.route_enriched(Archive(spark, data_dir).enriched)
+def _notified(archive: Archive) -> notifications.NotificationStores:
+    routed = messages.route_enriched(archive.enriched)
     topic = checkpoint(project(routed.where(f"topic = '{ENRICHED_TOPIC}'"), *MESSAGE))
+    folder = scratch_folder(topic.sparkSession, "notifications")
+    stores = notifications.NotificationStores(topic.sparkSession, folder)
     replay(topic, "message_id", folder, partial(notifications.start_notifications, stores=stores))
-    return stores.summary()
+    return stores
+
+
+def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the notification job's stores hold on each city after it has consumed the enriched topic."""
+    return _notified(Archive(spark, data_dir)).summary()
+
+
+def dashboard_from_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's answers for every city, from the notification job's stores and the requests alone."""
+    archive = Archive(spark, data_dir)
+    return city_overview(_notified(archive), archive.table("api_requests"))
 
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +96,7 @@ def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = monitoring.conditions_table(spark, f"{folder}/conditions")
     start = partial(monitoring.start_conditions, target=target)
     replay(read_input(spark, data_dir, "readings"), "reading_id", folder, start)
-    return target.read()
+    return target.read().drop("revision")
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +121,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of more than three hours in each city's reporting, including those still open."""
     folder = scratch_folder(spark, "outages")
-    target = monitoring.outage_table(spark, f"{folder}/outages")
+    target = monitoring.Outages(spark, f"{folder}/outages")
     arrivals = read_input(spark, data_dir, "readings").select("city", "received_at")
     replay(arrivals, "unix_micros(received_at)", folder, partial(monitoring.start_outages, target=target))
     return project(target.read(), *monitoring.OUTAGE)

@@ -7,7 +7,7 @@ from airshed.operators import enrichment, network, sketches, timelines
 from airshed.plans.checkpoints import scratch_folder
 from airshed.plans.frames import project
 from airshed.queries.archive import Archive
-from airshed.schemas import ANALYTICS, REPORT
+from airshed.schemas import ANALYTICS
 from airshed.sources.topics import FolderTopics
 
 
@@ -52,8 +52,9 @@ def network_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over every city's latest reading, which is also published with the rankings."""
-    topics = FolderTopics(spark, scratch_folder(spark, "topics"))
-    return project(publish_report(Archive(spark, data_dir).snapshot, topics, "archive"), *REPORT)
+    snapshot = Archive(spark, data_dir).snapshot
+    publish_report(snapshot, FolderTopics(spark, scratch_folder(spark, "topics")), "archive")
+    return network.cross_city_report(snapshot)
 
 
 def network_narrative(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The queries said a second time, as plain DuckDB SQL with no regard for scale. Tests compare the two.
 
 Each file in `sql/` holds one statement and may read other files by name, as if they were views. A first line
-`-- with <view> as <other>` puts another file in a view's place for that statement.
+`-- with <view> as <other>` puts another file in a view's place for that statement alone.
 """
 
 import re
@@ -29,7 +29,10 @@ def with_views(sql: str) -> str:
         for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             if name in known and name not in views:
                 body = _text(stand_ins.get(name, name))
-                collect(body)
+                if body.startswith("-- with"):
+                    body = with_views(body)
+                else:
+                    collect(body)
                 views[name] = body
 
     collect(sql)

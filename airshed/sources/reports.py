@@ -1,48 +1,64 @@
-"""The cross-city report as topic messages."""
+"""The cross-city report as topic messages: a head of fixed size as page 0, then the cities in pages from 1."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from airshed.functions import json
 from airshed.plans.frames import derive, derive_once, project, stack, summarise
-from airshed.schemas import NETWORK_STATS, REPORT
+from airshed.schemas import NETWORK_STATS, REPORT_CITY, REPORT_HEAD, Schema
 from airshed.sources.topics import REPORT_TOPIC
 
 REPORT_KEY = "cross-city"
 CITIES_PER_PAGE = 1_000
 
-_TOP_LEVEL = {name: kind for name, kind in REPORT.items() if name not in NETWORK_STATS}
+_TOP_LEVEL = {name: kind for name, kind in REPORT_HEAD.items() if name not in NETWORK_STATS}
+
 
+class Stamp(NamedTuple):
+    """What all messages of a report share: the id and time of the newest reading covered, and the number of cities."""
 
-def report_messages(report: DataFrame, rankings: DataFrame, page_size: int = CITIES_PER_PAGE) -> DataFrame:
-    """The report with the first page of the city rankings, then a message for each further page.
+    reading_id: int
+    received_micros: int
+    city_count: int
 
-    All carry the id and time of the newest reading that the report covers. No report gives no messages.
-    """
-    entry = "struct(city_rank AS rank, city, health_score AS healthScore, aqi, risk_level AS riskLevel, anomaly)"
-    listing = f"sort_array(collect_list({entry}))"
-    paged = derive(rankings, page=f"(city_rank - 1) DIV {page_size} + 1")
-    paging = {"page": "page", "pageCount": f"ceil(city_count / {page_size})", "rankings": "rankings"}
 
-    opening = report.withColumn("rankings", summarise(paged.where("page = 1"), rankings=listing).scalar())
-    details = {"timestamp": "received_at", "networkStats": json.wire_struct(NETWORK_STATS), **paging}
-    header = report.selectExpr("struct(reading_id, received_at, city_count)").scalar()
-    further = summarise(paged.where("page > 1"), ["page"], rankings=listing).withColumn("header", header)
-    return stack(
-        _messages(derive(opening, page="1"), json.to_payload(_TOP_LEVEL, **details)),
-        _messages(further.where("header IS NOT NULL").select("*", "header.*"), json.to_payload([], **paging)),
+def report_messages(head: DataFrame, cities: DataFrame, stamp: Stamp, page_size: int = CITIES_PER_PAGE) -> DataFrame:
+    """The messages of one report, with its cities in order of rank. Their layout is the same for any network."""
+    paging = {"page": "page", "pageCount": str(-(-stamp.city_count // page_size))}
+    listing = f"sort_array(collect_list(struct(city_rank, {json.wire_struct(REPORT_CITY)} AS entry))).entry"
+    pages = summarise(cities, [f"(city_rank - 1) DIV {page_size} + 1 AS page"], cities=listing)
+    details = {"timestamp": "received_at", "networkStats": json.wire_struct(NETWORK_STATS), **paging, "page": "0"}
+    opening = project(head, payload=json.to_payload(_TOP_LEVEL, **details))
+    return project(
+        stack(opening, project(pages, payload=json.to_payload(["cities"], **paging))),
+        "payload",
+        message_id=f"{stamp.reading_id}L",
+        received_at=f"timestamp_micros({stamp.received_micros})",
+        message_key=f"'{REPORT_KEY}'",
+        topic=f"'{REPORT_TOPIC}'",
     )
 
 
-def _messages(pages: DataFrame, payload: str) -> DataFrame:
-    key, topic = f"'{REPORT_KEY}'", f"'{REPORT_TOPIC}'"
-    return project(pages, "received_at", message_id="reading_id", message_key=key, payload=payload, topic=topic)
+def decode_reports(messages: DataFrame) -> DataFrame:
+    """The `REPORT_HEAD` of each published report, with its `message_id`."""
+    heads = _decoded(messages, {**_TOP_LEVEL, "network_stats": json.struct_type(NETWORK_STATS)}).where("page = 0")
+    stats = {name: f"network_stats.{json.wire_name(name)}" for name in NETWORK_STATS}
+    return project(derive(heads, **stats), "message_id", *REPORT_HEAD)
 
 
-def decode_reports(messages: DataFrame) -> DataFrame:
-    """One flat row per published report, with its `message_id`."""
-    stats = ", ".join(f"{json.wire_name(name)}: {kind}" for name, kind in NETWORK_STATS.items())
-    layout = {**_TOP_LEVEL, "network_stats": f"struct<{stats}>", "page": "int"}
-    reports = derive_once(messages, record=json.parse_record("payload", layout))
-    fields = {name: json.record_field("record", name) for name in layout}
-    fields |= {name: f"{fields['network_stats']}.{json.wire_name(name)}" for name in NETWORK_STATS}
-    return project(reports.where(f"{fields['page']} = 1"), "message_id", **{name: fields[name] for name in REPORT})
+def decode_report_cities(messages: DataFrame) -> DataFrame:
+    """The `REPORT_CITY` entries of each published report, with its `message_id`."""
+    pages = _decoded(messages, {"cities": f"array<{json.struct_type(REPORT_CITY)}>"})
+    return pages.selectExpr("message_id", "inline(cities)").toDF("message_id", *REPORT_CITY)
+
+
+def last_report(messages: DataFrame) -> DataFrame:
+    """The messages of the report that covers the newest reading."""
+    return messages.where(messages["message_id"] == summarise(messages, newest="max(message_id)").scalar())
+
+
+def _decoded(messages: DataFrame, layout: Schema) -> DataFrame:
+    layout = {"page": "int", **layout}
+    parsed = derive_once(messages, record=json.parse_record("payload", layout))
+    return project(parsed, "message_id", **{name: json.record_field("record", name) for name in layout})

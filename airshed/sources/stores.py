@@ -1,9 +1,11 @@
 """The stored tables that several jobs share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from airshed.schemas import ALERT_RECORD, BASELINE, METRICS_RECORD
-from airshed.sources.tables import StoredTable
+from airshed.plans.frames import derive
+from airshed.plans.sequences import last_row
+from airshed.schemas import ALERT_RECORD, BASELINE, METRICS_RECORD, Schema
+from airshed.sources.tables import Batch, StoredTable
 
 STORED_ALERT = {**ALERT_RECORD, "received_at": "timestamp", "fingerprint": "string", "record_date": "date"}
 
@@ -12,6 +14,17 @@ def baseline_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, BASELINE)
 
 
+class KeyedTable(StoredTable):
+    """One row per city, of which a write stores only the changed ones. Its `revision` says which write that was."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        layout = {**schema, "revision": "bigint"}
+        super().__init__(spark, path, layout, merge=lambda rows: last_row(rows, ["city_key"], ["revision"]))
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.append(derive(rows, revision=str(self.version)), batch)
+
+
 class Histories:
     """The metrics and alert histories under one folder.
 

@@ -4,26 +4,30 @@ Spark's overwrite mode deletes a table before it writes the new one, which loses
 running readers. Here every write goes to a new folder, and a small version file then lists the folders that
 make up the table:
 
-    <table>/load=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/load=<tier>_<id>/[<partition column>=<value>/]part-*.parquet
     <table>/_versions/<number>.json
 
+Small appends are gathered as they pile up: `LOADS_PER_TIER` folders of a partition become one of the next tier. So
+the list grows with the logarithm of the number of appends, and so does the number of times a row is written.
+
 No file is ever changed or removed. `unused_folders` names what the storage's own clean-up may reclaim.
 """
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.plans.checkpoints import written
-from airshed.plans.frames import no_rows, project, stack
+from airshed.plans.frames import no_rows, project
 from airshed.schemas import Schema, ddl
 from airshed.sources.files import Folder
 
+LOADS_PER_TIER = 8
+
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query. A table applies each at most once."""
@@ -54,6 +58,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _tier_of(folder: str) -> int:
+    return int(folder.removeprefix("load=").partition("/")[0].rpartition("_")[0] or 0)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
@@ -82,7 +90,11 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 class StoredTable:
-    """A table with a fixed schema, optionally partitioned by one column and sorted within its files."""
+    """A table with a fixed schema, optionally partitioned by one column and sorted within its files.
+
+    With a `merge`, what is appended are changes, and reading folds them into the table's rows. It must give the same
+    result if any part of the changes has been folded before, as happens when folders are gathered.
+    """
 
     def __init__(
         self,
@@ -91,12 +103,14 @@ class StoredTable:
         schema: Schema,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._schema = schema
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._merge = merge
         self._known = _Version()
 
     @property
@@ -113,48 +127,57 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the newest or a given version. Later writes do not change the returned frame."""
-        return self._scan(self._newest() if version is None else _load_version(self._folder, version), partitions)
+        found = self._newest() if version is None else _load_version(self._folder, version)
+        return self._scan(found.folders_of(partitions))
 
     def read_before(self, batch: Batch, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as a micro-batch first found them, even if an earlier attempt at it has written here."""
         version = self._newest()
         while version.includes(batch):
             version = _load_version(self._folder, version.number - 1)
-        return self._scan(version, partitions)
+        return self._scan(version.folders_of(partitions))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.replace(rows, batch, partitions=())
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet.
+        """Append the rows whose keys their partition does not hold yet.
 
-        The overlap is found on the keys alone. It is usually tiny, and then the full rows need no shuffle.
+        The rows are computed and written once. Only if their keys overlap the stored ones are they written again.
         """
-        if self._newest().folders:
-            overlap = written(self.read().select(*keys).join(rows, list(keys), "semi"))
-            rows = rows.join(overlap, list(keys), "anti")
-        self.append(rows)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Store rows in place of those with the same keys. `rows` is read twice."""
-        self.replace(stack(self.read().join(rows, list(keys), "anti"), rows), batch)
+        found, added = self._newest(), self._write(rows)
+        if same_place := found.folders_of(set(map(_partition_of, added)) if self._partition_by else None):
+            overlap = self._scan(same_place).select(*keys).join(self._scan(added), list(keys), "semi")
+            if not overlap.isEmpty():
+                added = self._write(self._scan(added).join(overlap, list(keys), "anti"))
+        self._commit([], added)
+        self._gather()
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None) -> None:
         """In one step, drop the given partitions, or all rows by default, and add `rows`."""
         found = self._newest()
         if not found.includes(batch):
             self._commit(found.folders_of(partitions), self._write(rows), batch)
+            self._gather()
 
-    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by a function of their rows. Rows appended while it runs are left alone."""
-        found = self._newest()
-        self._commit(found.folders_of(partitions), self._write(change(self._scan(found, partitions))))
+    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace some partitions by a function of their rows, and return the folders that this leaves unused.
 
-    def compact(self, max_loads: int = 8) -> None:
-        """Gather the partitions that many small appends have scattered over more than `max_loads` folders."""
-        loads = Counter(map(_partition_of, self._newest().folders))
-        if scattered := [partition for partition, count in loads.items() if count > max_loads]:
-            self.rewrite(scattered, lambda rows: rows.hint("rebalance", self._partition_by))
+        Rows appended while it runs are left alone.
+        """
+        dropped = self._newest().folders_of(partitions)
+        self._commit(dropped, self._write(change(self._scan(dropped)), max(map(_tier_of, dropped), default=0)))
+        return [self._folder / folder for folder in dropped]
+
+    def _gather(self) -> None:
+        piles = defaultdict(list)
+        for folder in self._known.folders:
+            piles[_tier_of(folder), self._partition_by and _partition_of(folder)].append(folder)
+        if full := {pile: folders for pile, folders in piles.items() if len(folders) >= LOADS_PER_TIER}:
+            lowest, _ = min(full)
+            scattered = [folder for (tier, _), folders in full.items() if tier == lowest for folder in folders]
+            self._commit(scattered, self._write(self._scan(scattered), lowest + 1))
+            self._gather()
 
     def _commit(self, dropped: list[str], added: list[str], batch: Batch | None = None) -> None:
         """Swap folders. What another job has appended in the meantime stays, as when a live job runs alongside."""
@@ -174,17 +197,18 @@ class StoredTable:
         self._known = _newest_version(self._folder, self._known)
         return self._known
 
-    def _scan(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
-        paths = [self._folder / folder for folder in version.folders_of(partitions)]
-        if not paths:
-            return no_rows(self._spark, self._schema)
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._merge(no_rows(self._spark, self._schema))
         reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
-        return project(reader.parquet(*paths), *self._schema)
+        return self._merge(project(reader.parquet(*(self._folder / folder for folder in folders)), *self._schema))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to a new load, and return the folders that hold them."""
-        load = f"load={uuid.uuid4()}"
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        """Write rows to a new load, in few files per partition, and return the folders that hold them."""
+        load = f"load={tier}_{uuid.uuid4()}"
         rows = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in self._schema.items()})
+        if self._partition_by or tier:
+            rows = rows.hint("rebalance", *filter(None, [self._partition_by]))
         if self._sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, *self._sort_by]))
         rows.write.parquet(self._folder / load, partitionBy=self._partition_by)

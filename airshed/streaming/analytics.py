@@ -7,43 +7,44 @@ from airshed.functions.scoring import PENALTIES
 from airshed.jobs.reports import publish_report
 from airshed.operators.enrichment import interpret, score_readings
 from airshed.operators.network import SNAPSHOT
-from airshed.operators.readings import newest_per_city, prepare_readings
+from airshed.operators.readings import SHORT_ARRIVAL_ORDER, arrival_order, newest_per_city, prepare_readings
 from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import checkpoint
-from airshed.plans.frames import derive, project, stack
-from airshed.plans.sequences import first_rows
+from airshed.plans.checkpoints import counted_checkpoint
+from airshed.plans.frames import project, stack, summarise
+from airshed.plans.sequences import Sequences
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_readings, route_enriched
-from airshed.sources.tables import Batch, StoredTable
+from airshed.sources.stores import KeyedTable
+from airshed.sources.tables import Batch
 from airshed.sources.topics import Topics
 from airshed.streaming.baselines import RefreshingBaselines
 from airshed.streaming.batches import AS_DATA_ARRIVES, CARRIED_ID, Trigger, start_batches
 
-# How many names fit a report message. Enrichment must not fail because a huge network outgrew one.
-MAX_NAMES_IN_REPORT = 10_000
-
 
 class CityWindows:
-    """Each city's last window of scored readings, kept from one micro-batch to the next."""
+    """Each city's latest scored reading and last AQI values. A micro-batch writes only those of its own cities."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
-        self._table = StoredTable(spark, f"{folder}/city_windows", {**SNAPSHOT, "recency": "int"})
+        self.table = KeyedTable(spark, f"{folder}/city_windows", {**SNAPSHOT, "newest_aqis": "array<int>"})
         self._settings = settings
 
-    def score(self, readings: DataFrame, batch: Batch) -> DataFrame:
-        """Score a batch of prepared readings as the continuation of each city's window."""
-        carried = project(self._carried(batch), "city_key", "aqi", reading_id="arrival")
-        return score_readings(stack(readings, carried), self._settings).where(f"reading_id > {CARRIED_ID}")
+    def score(self, readings: DataFrame, batch: Batch, arrival: Sequences) -> DataFrame:
+        """Score prepared readings behind their cities' windows, whose rows come too, under ids up to `CARRIED_ID`."""
+        windows = self.table.read_before(batch).join(readings, "city_key", "semi")
+        carried = windows.selectExpr("city_key", "posexplode(newest_aqis) AS (age, aqi)")
+        lead_in = project(carried, "city_key", "aqi", reading_id=f"{CARRIED_ID} - age")
+        return score_readings(stack(readings, lead_in), self._settings, arrival)
 
     def advance(self, scored: DataFrame, batch: Batch) -> DataFrame:
-        """Move the windows on past a scored batch, and return the latest reading of every city seen so far."""
-        both = stack(project(scored, *SNAPSHOT, arrival="reading_id"), self._carried(batch))
-        size = self._settings.window_size
-        self._table.replace(first_rows(both, ["city_key"], ["arrival"], size, "recency", descending=True), batch)
-        return self._table.read().where("recency = 1")
-
-    def _carried(self, batch: Batch) -> DataFrame:
-        return derive(self._table.read_before(batch), arrival=f"{CARRIED_ID} - recency").drop("recency")
+        """Move the windows on past the rows of `score`, and return the latest reading of every city seen so far."""
+        windows = summarise(
+            newest_per_city(project(scored, *SNAPSHOT), self._settings.window_size),
+            ["city_key"],
+            newest=f"min_by(struct({', '.join(SNAPSHOT)}), recency)",
+            newest_aqis="sort_array(collect_list(struct(recency, aqi))).aqi",
+        )
+        self.table.upsert(windows.select("newest.*", "newest_aqis"), batch)
+        return project(self.table.read(), *SNAPSHOT)
 
 
 def start_analytics(
@@ -61,14 +62,20 @@ def start_analytics(
     windows = CityWindows(messages.sparkSession, folder, settings)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        readings = checkpoint(rows)
-        if readings.isEmpty():
+        readings, count, _ = counted_checkpoint(rows)
+        if not count:
             return
-        scored = checkpoint(windows.score(readings, batch))
+        arrival = arrival_order(readings, count)
+        scored = counted_checkpoint(windows.score(readings, batch, arrival)).rows
+
+        def publish_records() -> None:
+            enriched = interpret(scored.where(f"reading_id > {CARRIED_ID}"), baselines.current(), arrival)
+            topics.publish(route_enriched(enriched), str(batch))
+
         run_together(
             rows.sparkSession,
-            lambda: topics.publish(route_enriched(interpret(scored, baselines.current())), str(batch)),
-            lambda: publish_report(windows.advance(scored, batch), topics, str(batch), settings, MAX_NAMES_IN_REPORT),
+            publish_records,
+            lambda: publish_report(windows.advance(scored, batch), topics, str(batch), settings),
         )
 
     return start_batches(prepare_readings(decode_readings(messages)), handle, f"{folder}/checkpoint", trigger)
@@ -82,9 +89,10 @@ def start_reports(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         # Only a city's last window of the batch can matter to the report or to the next batch.
-        newest = checkpoint(newest_per_city(rows, settings.window_size).drop("recency"))
-        if not newest.isEmpty():
-            publish_report(windows.advance(windows.score(newest, batch), batch), topics, str(batch), settings)
+        newest, count, _ = counted_checkpoint(newest_per_city(rows, settings.window_size).drop("recency"))
+        if count:
+            scored = windows.score(newest, batch, SHORT_ARRIVAL_ORDER)
+            publish_report(windows.advance(scored, batch), topics, str(batch), settings)
 
     scored_inputs = ("city_key", "reading_id", "received_at", "city", *PENALTIES, "data_confidence_score")
     return start_batches(project(prepare_readings(readings), *scored_inputs), handle, f"{folder}/checkpoint", trigger)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.plans.checkpoints import scratch_scope
 from airshed.sources.tables import Batch
 
 # The arguments of `DataStreamWriter.trigger`.
@@ -30,7 +31,8 @@ def start_batches(
     """Start a query that resumes from `checkpoint` and gives `handle` each micro-batch with its identity."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
+        with scratch_scope(rows.sparkSession):
+            handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)

@@ -1,13 +1,20 @@
-"""Continuous ingestion: pairing the responses of three feeds as they land."""
+"""Continuous ingestion: pairing the responses of three feeds as they land.
 
-from pyspark.sql import DataFrame
+A reading is published once, and must name the second-source fetch that serves it. Nothing in the feeds tells whether
+such a fetch is still on its way, so whoever lands the responses says so with progress marks. No timer guesses it.
+"""
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.times import SECOND, utc_date
+from airshed.functions.times import hour_number, instant_literal, utc_date
 from airshed.jobs.ingestion import Responses
 from airshed.operators import ingestion
 from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import checkpoint
+from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack
 from airshed.schemas import GASES, PARTICULATES, POSITION, VALIDATION, WEATHER, pick
 from airshed.sources.messages import route_readings
@@ -16,13 +23,14 @@ from airshed.sources.tables import Batch, StoredTable
 from airshed.sources.topics import Topics
 from airshed.streaming.batches import AS_DATA_ARRIVES, Trigger, start_batches
 
-GRACE_SECONDS = 6 * 3600
+log = logging.getLogger(__name__)
 
 # A promise by whoever lands the responses that all of them up to this time have landed.
 PROGRESS_MARK = {"fetched_at": "timestamp"}
 
 _IDENTITY = {"feed": "string", "id": "bigint"}
-_LANDED = {**_IDENTITY, "fetched_at": "timestamp", **POSITION, **pick(VALIDATION, *SECONDARY_NUMBERS), "day": "date"}
+_FETCH = {"id": "bigint", "fetched_at": "timestamp", **POSITION, **pick(VALIDATION, *SECONDARY_NUMBERS)}
+_LANDED = {**_IDENTITY, **_FETCH, "hour": "bigint", "day": "date"}
 _WAITING = {
     **_IDENTITY,
     "city": "string",
@@ -34,61 +42,92 @@ _WAITING = {
     **GASES,
 }
 
+# The horizon before the first mark, in microseconds: earlier than any response.
+_NO_MARK = -(2**63) + 1
+
+
+def progress_mark(spark: SparkSession, until: datetime) -> DataFrame:
+    return spark.sql(f"SELECT {instant_literal(until)} AS fetched_at")
+
+
+def late_fetch_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The fetches that landed after a progress mark had promised that none was missing."""
+    return StoredTable(spark, f"{folder}/late_fetches", _FETCH)
+
 
 def start_ingestion(
-    responses: Responses,
-    topics: Topics,
-    folder: str,
-    grace_seconds: int = GRACE_SECONDS,
-    progress: DataFrame | None = None,
-    trigger: Trigger = AS_DATA_ARRIVES,
+    responses: Responses, progress: DataFrame, topics: Topics, folder: str, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Publish each poll's reading once, in whatever order and however often its responses land.
 
-    One side of a poll waits for the other without limit. A complete poll then waits for second-source fetches
-    that may still be on their way: until the feeds have moved `grace_seconds` past it, or a `PROGRESS_MARK` in the
-    `progress` stream covers it. A fetch that lands later still no longer changes the published reading.
+    One side of a poll waits for the other without limit. A complete poll is published as soon as the newest
+    `PROGRESS_MARK` so far in the stream `progress` covers it. A fetch that breaks a mark is logged and kept in the
+    `late_fetch_table`, and still serves the polls that have not been published yet.
     """
-    spark = responses.weather_polls.sparkSession
-    landed = StoredTable(spark, f"{folder}/landed", _LANDED, partition_by="day")
+    spark = progress.sparkSession
+    landed = StoredTable(spark, f"{folder}/landed", _LANDED, partition_by="day", sort_by=["hour"])
     waiting = StoredTable(spark, f"{folder}/waiting", _WAITING)
+    newest_mark = StoredTable(spark, f"{folder}/newest_mark", {"micros": "bigint"})
+    late_fetches = late_fetch_table(spark, folder)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        rows = checkpoint(rows.dropDuplicates(list(_IDENTITY)))
-        settled_until = f"max(unix_micros(fetched_at) - IF(feed = 'progress', 0, {grace_seconds * SECOND}))"
-        horizon, days = rows.selectExpr(settled_until, "collect_set(string(day))").first()
-        if horizon is None:
+        (promised,) = newest_mark.read_before(batch).first() or (_NO_MARK,)
+        breaks_mark = f"feed = 'secondary' AND unix_micros(fetched_at) <= {promised}"
+        rows, count, (horizon, suspects, days, hours) = counted_checkpoint(
+            rows.dropDuplicates(list(_IDENTITY)),
+            f"greatest({promised}, max(IF(feed = 'progress', id, NULL)))",
+            f"count_if({breaks_mark})",
+            *_periods("fetched_at"),
+        )
+        if not count:
             return
-        new = rows.join(landed.read_before(batch, days), list(_IDENTITY), "anti")
+        new = rows.join(_in_hours(landed.read_before(batch, days), hours), list(_IDENTITY), "anti")
+        if suspects and (late := new.where(breaks_mark).count()):
+            log.warning("%d second-source fetches landed after a progress mark that covers them", late)
+            late_fetches.append(new.where(breaks_mark), batch)
+
         sides = stack(waiting.read_before(batch), project(new.where("feed IN ('weather', 'pollution')"), *_WAITING))
         is_settled = f"feed = 'weather' OR unix_micros(fetched_at) <= {horizon}"
         judged = derive(sides, is_due=f"count_if({is_settled}) OVER (PARTITION BY id) = 2")
-        polls, _ = run_together(spark, lambda: checkpoint(judged), lambda: landed.append(new, batch))
+        polled = "IF(is_due, fetched_at, NULL)"
+        serving = (*_periods(polled), *_periods(f"{polled} - INTERVAL {ingestion.SECONDARY_MAX_AGE_SECONDS} SECONDS"))
+        (polls, _, periods), _ = run_together(
+            spark, lambda: counted_checkpoint(judged, *serving), lambda: landed.append(new, batch)
+        )
         run_together(
             spark,
-            lambda: topics.publish(route_readings(_readings(polls.where("is_due"), landed)), str(batch)),
+            lambda: topics.publish(route_readings(_readings(polls.where("is_due"), landed, periods)), str(batch)),
             lambda: waiting.replace(polls.where("NOT is_due"), batch),
+            lambda: newest_mark.replace(spark.sql(f"SELECT {horizon} AS micros"), batch),
         )
 
     return start_batches(_parsed(responses, progress), handle, f"{folder}/checkpoint", trigger)
 
 
-def _parsed(responses: Responses, progress: DataFrame | None) -> DataFrame:
+def _periods(instant: str) -> tuple[str, str]:
+    """Aggregates for the days and the hours that some instants fall in."""
+    return f"collect_set(string({utc_date(instant)}))", f"collect_set({hour_number(instant)})"
+
+
+def _in_hours(landed: DataFrame, hours: list[int]) -> DataFrame:
+    return landed.where(landed["hour"].isin(hours))
+
+
+def _parsed(responses: Responses, progress: DataFrame) -> DataFrame:
     """The usable responses of all feeds as one stream, each under its feed's name and its id."""
+    # Marks come first, so that Spark looks for them before it looks for the responses that they cover.
     feeds = [
+        derive(progress.dropna(), feed="'progress'", id="unix_micros(fetched_at)"),
         derive(parse_weather(responses.weather_polls).where("usable"), feed="'weather'", id="poll_id"),
         derive(parse_pollution(responses.pollution_polls).where("usable"), feed="'pollution'", id="poll_id"),
         derive(parse_secondary(responses.secondary_fetches), feed="'secondary'", id="fetch_id"),
     ]
-    if progress is not None:
-        feeds.append(derive(progress, feed="'progress'", id="unix_micros(fetched_at)"))
-    return derive(stack(*feeds), day=utc_date("fetched_at"))
+    return derive(stack(*feeds), hour=hour_number("fetched_at"), day=utc_date("fetched_at"))
 
 
-def _readings(due: DataFrame, landed: StoredTable) -> DataFrame:
+def _readings(due: DataFrame, landed: StoredTable, periods: list[list]) -> DataFrame:
     weather = project(due.where("feed = 'weather'"), *POSITION, *WEATHER, poll_id="id")
     pollution = derive(due.where("feed = 'pollution'").drop(*WEATHER), poll_id="id")
-    oldest_fetch = f"fetched_at - INTERVAL {ingestion.SECONDARY_MAX_AGE_SECONDS} SECONDS"
-    days = project(pollution, day=f"explode(array({utc_date('fetched_at')}, {utc_date(oldest_fetch)}))")
-    fetches = derive(landed.read(landed.partitions_of(days)).where("feed = 'secondary'"), fetch_id="id")
-    return ingestion.as_readings(ingestion.validated_observations(weather, pollution, fetches))
+    days, hours, earlier_days, earlier_hours = periods
+    fetches = _in_hours(landed.read([*days, *earlier_days]), [*hours, *earlier_hours]).where("feed = 'secondary'")
+    return ingestion.as_readings(ingestion.validated_observations(weather, pollution, derive(fetches, fetch_id="id")))

@@ -5,13 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.scoring import HIGH_RISK_AQI
 from airshed.functions.text import live_key
-from airshed.functions.times import EVENT_TIME, HOUR, micros_between, period_start, seconds_between
+from airshed.functions.times import EVENT_TIME, HOUR, hour_number, micros_between, period_start, seconds_between
 from airshed.operators.enrichment import with_health, with_record_time
 from airshed.operators.readings import key_by_city, prepare_readings
-from airshed.plans.checkpoints import checkpoint
+from airshed.plans.checkpoints import checkpoint, counted_checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.sequences import first_row
 from airshed.schemas import ENRICHED, READING, pick
+from airshed.sources.stores import KeyedTable
 from airshed.sources.tables import Batch, StoredTable
 from airshed.streaming.batches import AS_DATA_ARRIVES, Trigger, start_batches
 
@@ -29,33 +30,77 @@ HOURLY_FIGURES = {
     "high_risk_count": "bigint",
 }
 
+_HOUR_KEYS = ["city_key", "hour_start", "record_date"]
+
 OUTAGE = {"city_key": "string", "last_seen_at": "timestamp", "resumed_at": "timestamp", "silent_seconds": "double"}
 
 
-def conditions_table(spark: SparkSession, path: str) -> StoredTable:
+def conditions_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per city: its newest reading and its number of readings."""
-    return StoredTable(spark, path, {"city_key": "string", **_CONDITIONS, "reading_count": "bigint"})
+    return KeyedTable(spark, path, {"city_key": "string", **_CONDITIONS, "reading_count": "bigint"})
 
 
 def hourly_table(spark: SparkSession, path: str) -> StoredTable:
-    """`HOURLY_FIGURES`, with the sums that let later readings be added to an hour."""
-    sums = {"aqi_total": "bigint", "aqi_count": "bigint"}
-    return StoredTable(spark, path, {**HOURLY_FIGURES, **sums, "record_date": "date"}, partition_by="record_date")
+    """`HOURLY_FIGURES`. Each batch appends its own sums, and reading adds them up."""
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in ("reading_count", "aqi_total", "aqi_count", "high_risk_count")}
+        hours = summarise(parts, _HOUR_KEYS, **sums, max_aqi="max(max_aqi)")
+        return derive(hours, avg_aqi="try_divide(aqi_total, aqi_count)")
+
+    schema = {**HOURLY_FIGURES, "aqi_total": "bigint", "aqi_count": "bigint", "record_date": "date"}
+    return StoredTable(spark, path, schema, partition_by="record_date", merge=add_up)
 
 
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
-    """Whole raw readings, by the day they were observed."""
-    schema = {**READING, "city_key": "string", "record_date": "date"}
-    return StoredTable(spark, path, schema, partition_by="record_date")
+    """Whole raw readings by the day they were observed, sorted so that a scan can skip to an `hour`."""
+    schema = {**READING, "city_key": "string", "hour": "bigint", "record_date": "date"}
+    return StoredTable(spark, path, schema, partition_by="record_date", sort_by=["hour"])
+
+
+def _with_hour(readings: DataFrame) -> DataFrame:
+    return derive(with_record_time(key_by_city(readings)), hour=hour_number(EVENT_TIME))
+
+
+class Outages:
+    """The gaps of more than `max_silence_hours` in each city's arrivals.
+
+    Closed ones are stored. Open ones follow from each city's last arrival, so a silent city costs a batch no write.
+    The present is the newest arrival of the whole feed, so a replay finds the same outages as the live run did.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, max_silence_hours: int = 3):
+        self._limit = max_silence_hours * HOUR
+        self._closed = StoredTable(spark, f"{folder}/closed", OUTAGE)
+        self._last_seen = KeyedTable(spark, f"{folder}/last_seen", pick(OUTAGE, "city_key", "last_seen_at"))
 
-def outage_table(spark: SparkSession, path: str) -> StoredTable:
-    """Outages by `status`: the open ones are replaced by every batch, the closed ones only added to."""
-    return StoredTable(spark, path, {**OUTAGE, "status": "string"}, partition_by="status")
+    def read(self) -> DataFrame:
+        """Every `OUTAGE`, with its `status`: open or closed."""
+        cities = self._last_seen.read()
+        ongoing = self._long(cities.withColumn("present", cities.selectExpr("max(last_seen_at)").scalar()), "present")
+        both = stack(derive(self._closed.read(), status="'closed'"), derive(ongoing, status="'open'"))
+        return project(both, *OUTAGE, "status")
+
+    def record(self, arrivals: DataFrame, batch: Batch) -> None:
+        # No outage fits inside a period of the limit's length, so only each period's two ends matter.
+        ends = {"resumed_at": "min(received_at)", "until": "max(received_at)"}
+        periods = summarise(arrivals, ["city_key", period_start("received_at", self._limit)], **ends)
+        periods = checkpoint(periods.select("city_key", *ends))
+        carried = self._last_seen.read_before(batch).join(periods, "city_key", "semi")
+        activity = stack(periods, project(carried, "city_key", until="last_seen_at"))
+        # What is carried over has no `resumed_at`, and so comes first.
+        earlier = "PARTITION BY city_key ORDER BY resumed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        silences = derive(activity, last_seen_at=f"max(until) OVER ({earlier})")
+        self._closed.append(self._long(silences, "resumed_at"), batch)
+        self._last_seen.upsert(summarise(activity, ["city_key"], last_seen_at="max(until)"), batch)
+
+    def _long(self, silences: DataFrame, end: str) -> DataFrame:
+        long = silences.where(f"city_key != '' AND {micros_between('last_seen_at', end)} > {self._limit}")
+        return derive(long, silent_seconds=seconds_between("last_seen_at", end))
 
 
 def start_conditions(
-    readings: DataFrame, target: StoredTable, folder: str, trigger: Trigger = AS_DATA_ARRIVES
+    readings: DataFrame, target: KeyedTable, folder: str, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Keep a `conditions_table` of each city's reading with the greatest id, in whatever order batches come."""
     cities = summarise(
@@ -64,11 +109,7 @@ def start_conditions(
         newest=f"max_by(struct({', '.join(_CONDITIONS)}), reading_id)",
         reading_count="count(*)",
     ).select("city_key", "newest.*", "reading_count")
-
-    def handle(changed: DataFrame, batch: Batch) -> None:
-        target.upsert(checkpoint(changed), ["city_key"], batch)
-
-    return start_batches(cities, handle, f"{folder}/checkpoint", trigger, mode="update")
+    return start_batches(cities, target.upsert, f"{folder}/checkpoint", trigger, mode="update")
 
 
 def start_hourly_figures(
@@ -84,27 +125,23 @@ def start_hourly_figures(
     Each reading is judged by its own two times. A watermark would judge it by the other readings', so one sender
     whose clock runs ahead would push everyone else's out.
     """
-    keys = ["city_key", "hour_start", "record_date"]
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         additions = summarise(
             rows.where("NOT is_late"),
-            keys,
+            _HOUR_KEYS,
             reading_count="count(*)",
+            avg_aqi="avg(aqi)",
             aqi_total="sum(aqi)",
             aqi_count="count(aqi)",
             high_risk_count=f"count_if(aqi > {HIGH_RISK_AQI})",
             max_aqi="max(aqi)",
         )
-        additions = checkpoint(additions)
-        days = target.partitions_of(additions)
-        sums = {name: f"sum({name})" for name in ("reading_count", "aqi_total", "aqi_count", "high_risk_count")}
-        merged = summarise(stack(target.read(days), additions), keys, **sums, max_aqi="max(max_aqi)")
-        target.replace(derive(merged, avg_aqi="try_divide(aqi_total, aqi_count)"), batch, partitions=days)
+        target.append(additions, batch)
         too_late.append(rows.where("is_late"), batch)
 
     timed = derive(
-        with_record_time(key_by_city(readings)),
+        _with_hour(readings),
         hour_start=period_start(EVENT_TIME, HOUR),
         is_late=f"{micros_between(EVENT_TIME, 'received_at')} > {max_delay_hours * HOUR}",
     )
@@ -117,56 +154,26 @@ def start_first_copies(
     """Append to a `reading_table` all readings but the resends, which repeat a city and observation time.
 
     A resend may come any time later, so the kept readings themselves are the memory. A batch looks only at the
-    days that its readings were observed on.
+    hours that its readings were observed in.
     """
     observation = ["city_key", "observed_at"]
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        firsts = checkpoint(first_row(rows, [*observation, "IF(observed_at IS NULL, reading_id, 0)"], ["reading_id"]))
-        target.append(firsts.join(target.read(target.partitions_of(firsts)), observation, "anti"), batch)
+        firsts = first_row(rows, [*observation, "IF(observed_at IS NULL, reading_id, 0)"], ["reading_id"])
+        firsts, _, (days, hours) = counted_checkpoint(firsts, "collect_set(string(record_date))", "collect_set(hour)")
+        kept = target.read(days)
+        target.append(firsts.join(kept.where(kept["hour"].isin(hours)), observation, "anti"), batch)
 
-    return start_batches(with_record_time(key_by_city(readings)), handle, f"{folder}/checkpoint", trigger)
+    return start_batches(_with_hour(readings), handle, f"{folder}/checkpoint", trigger)
 
 
 def start_outages(
-    readings: DataFrame,
-    target: StoredTable,
-    folder: str,
-    max_silence_hours: int = 3,
-    trigger: Trigger = AS_DATA_ARRIVES,
+    readings: DataFrame, target: Outages, folder: str, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
-    """Keep an `outage_table` of the gaps in each city's arrivals, open while the city is silent and closed after.
-
-    The present is the newest arrival of the whole feed, so a replay finds the same outages as the live run did.
-    """
-    last_seen = StoredTable(readings.sparkSession, f"{folder}/last_seen", pick(OUTAGE, "city_key", "last_seen_at"))
-    limit = max_silence_hours * HOUR
-
-    def outages(silences: DataFrame, end: str, status: str) -> DataFrame:
-        long = silences.where(f"city_key != '' AND {micros_between('last_seen_at', end)} > {limit}")
-        return derive(long, silent_seconds=seconds_between("last_seen_at", end), status=f"'{status}'")
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        # No outage fits inside a period of the limit's length, so only each period's two ends matter.
-        periods = summarise(
-            rows,
-            ["city_key", period_start("received_at", limit)],
-            resumed_at="min(received_at)",
-            until="max(received_at)",
-        ).select("city_key", "resumed_at", "until")
-        activity = checkpoint(stack(periods, last_seen.read_before(batch).toDF("city_key", "until")))
-        # What is carried over has no `resumed_at`, and so comes first.
-        earlier = "PARTITION BY city_key ORDER BY resumed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        closed = outages(derive(activity, last_seen_at=f"max(until) OVER ({earlier})"), "resumed_at", "closed")
-
-        newest = summarise(activity, ["city_key"], last_seen_at="max(until)")
-        ongoing = outages(newest.withColumn("present", activity.selectExpr("max(until)").scalar()), "present", "open")
-        target.replace(stack(closed, ongoing), batch, partitions=["open"])
-        last_seen.replace(newest, batch)
-
+    """Keep `Outages` current: a gap is open while its city is silent, and closed once it reports again."""
     # Readings without a city still move the present on; they are tracked under the empty key.
     arrivals = project(readings, "received_at", city_key=f"coalesce({live_key('city')}, '')")
-    return start_batches(arrivals, handle, f"{folder}/checkpoint", trigger)
+    return start_batches(arrivals, target.record, f"{folder}/checkpoint", trigger)
 
 
 def start_monitoring(
@@ -179,5 +186,5 @@ def start_monitoring(
         start_conditions(readings, conditions_table(spark, f"{stores}/conditions"), f"{folder}/conditions", trigger),
         start_hourly_figures(readings, hourly, too_late, f"{folder}/hourly", trigger=trigger),
         start_first_copies(readings, reading_table(spark, f"{stores}/first_copies"), f"{folder}/first_copies", trigger),
-        start_outages(readings, outage_table(spark, f"{stores}/outages"), f"{folder}/outages", trigger=trigger),
+        start_outages(readings, Outages(spark, f"{stores}/outages"), f"{folder}/outages", trigger=trigger),
     ]

@@ -5,15 +5,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.times import utc_date
 from airshed.operators import alerts
+from airshed.operators.dashboard import SERIES_LENGTH, SERIES_POINT
 from airshed.operators.enrichment import with_record_time
-from airshed.operators.readings import arrival_order, latest_per_city
+from airshed.operators.histories import NETWORK_ALERT_LIMIT
+from airshed.operators.readings import arrival_order, newest_per_city
 from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import checkpoint
+from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
-from airshed.schemas import ENRICHED
+from airshed.plans.sequences import Sequences
+from airshed.schemas import ALERT_RECORD, ENRICHED, Schema
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_enriched
-from airshed.sources.stores import Histories
+from airshed.sources.stores import Histories, KeyedTable
 from airshed.sources.tables import Batch, StoredTable
 from airshed.streaming.batches import AS_DATA_ARRIVES, CARRIED_ID, Trigger, start_batches
 
@@ -25,28 +28,27 @@ _ALERT_STATE = {
 
 
 class AlertMemory:
-    """Each city's last risk level and last alert, kept from one micro-batch to the next. They never expire."""
+    """Each city's last risk level and last alert, which never expire. A micro-batch writes only its own cities'."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
-        self._table = StoredTable(spark, f"{folder}/alert_memory", _ALERT_STATE)
+        self._table = KeyedTable(spark, f"{folder}/alert_memory", _ALERT_STATE)
         self._settings = settings
 
-    def raise_alerts(self, enriched: DataFrame, batch: Batch) -> DataFrame:
+    def raise_alerts(self, enriched: DataFrame, batch: Batch, arrival: Sequences) -> DataFrame:
         """The alert records of a batch. What a city remembers enters the batch rules as rows ahead of its readings."""
-        carried = self._carried(batch)
+        carried = self._carried(enriched, batch)
         last_readings = carried.select("city_key", "reading_id", "risk_level")
         last_alerts = carried.where("last_alert IS NOT NULL").select("city_key", "reading_id", "last_alert.*")
 
-        arrival = arrival_order(enriched)
         candidates = alerts.alert_candidates(stack(enriched, last_readings), arrival)
         candidates = stack(project(candidates, *alerts.DECISION_COLUMNS, *alerts.RECORD_INPUTS), last_alerts)
         raised = alerts.suppress_repeats(candidates, arrival, [self._settings.cooldown_seconds])
-        return checkpoint(alerts.alert_records(raised.where(f"reading_id > {CARRIED_ID}")))
+        return counted_checkpoint(alerts.alert_records(raised.where(f"reading_id > {CARRIED_ID}"))).rows
 
     def advance(self, enriched: DataFrame, raised: DataFrame, batch: Batch) -> None:
         """Remember a batch and the alerts it raised."""
         events = stack(
-            self._carried(batch),
+            self._carried(enriched, batch),
             enriched.select("city_key", "reading_id", "risk_level"),
             project(raised, "city_key", "reading_id", "risk_level", last_alert="struct(fingerprint, received_at)"),
         )
@@ -56,22 +58,35 @@ class AlertMemory:
             risk_level="max_by(risk_level, reading_id)",
             last_alert="max_by(last_alert, IF(last_alert IS NULL, NULL, reading_id))",
         )
-        self._table.replace(state, batch)
+        self._table.upsert(state, batch)
 
-    def _carried(self, batch: Batch) -> DataFrame:
-        return derive(self._table.read_before(batch), reading_id=CARRIED_ID)
+    def _carried(self, enriched: DataFrame, batch: Batch) -> DataFrame:
+        return derive(self._table.read_before(batch).join(enriched, "city_key", "semi"), reading_id=CARRIED_ID)
+
+
+class NewestRows(StoredTable):
+    """Each city's last `count` rows by id, however old they are."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, count: int):
+        super().__init__(spark, path, schema, merge=lambda rows: newest_per_city(rows, count).drop("recency"))
+
+    def offer(self, rows: DataFrame, batch: Batch) -> None:
+        self.append(self._merge(rows), batch)
 
 
 class NotificationStores(Histories):
-    """The two histories, plus each city's latest record and the dashboard's message feed."""
+    """The two histories, the dashboard's feed, and what outlasts retention: each city's state, series and alerts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.latest = StoredTable(spark, f"{folder}/latest", ENRICHED)
+        self.latest = NewestRows(spark, f"{folder}/latest", ENRICHED, 1)
+        self.series = NewestRows(spark, f"{folder}/series", SERIES_POINT, SERIES_LENGTH)
+        # One city may have raised all the alerts on the network's panel.
+        self.recent_alerts = NewestRows(spark, f"{folder}/recent_alerts", ALERT_RECORD, NETWORK_ALERT_LIMIT)
         self.feed = StoredTable(spark, f"{folder}/feed", {**alerts.FEED, "day": "date"}, partition_by="day")
 
     def summary(self) -> DataFrame:
-        """One row per city with what each of the four stores holds on it."""
+        """One row per city with what the histories, the latest table and the feed hold on it."""
         stored = summarise(
             self.metrics.read(),
             ["city_key"],
@@ -101,8 +116,8 @@ def start_alerts(
     memory = AlertMemory(enriched.sparkSession, folder, settings)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        rows = checkpoint(rows)
-        raised = memory.raise_alerts(rows, batch)
+        rows, count, _ = counted_checkpoint(rows)
+        raised = memory.raise_alerts(rows, batch, arrival_order(rows, count))
         run_together(
             rows.sparkSession, lambda: target.append(raised, batch), lambda: memory.advance(rows, raised, batch)
         )
@@ -121,16 +136,18 @@ def start_notifications(
     memory = AlertMemory(messages.sparkSession, folder, settings)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        enriched = checkpoint(rows)
-        if enriched.isEmpty():
+        enriched, count, _ = counted_checkpoint(rows)
+        if not count:
             return
-        raised = memory.raise_alerts(enriched, batch)
+        raised = memory.raise_alerts(enriched, batch, arrival_order(enriched, count))
         feed = derive(alerts.feed_messages(enriched, raised), day=utc_date("timestamp_millis(sent_at_ms)"))
         run_together(
             rows.sparkSession,
             lambda: stores.metrics.append(with_record_time(enriched), batch),
-            lambda: stores.latest.replace(latest_per_city(stack(stores.latest.read(), enriched)), batch),
+            lambda: stores.latest.offer(enriched, batch),
+            lambda: stores.series.offer(enriched, batch),
             lambda: stores.alerts.append(raised, batch),
+            lambda: stores.recent_alerts.offer(raised, batch),
             lambda: stores.feed.append(feed, batch),
             lambda: memory.advance(enriched, raised, batch),
         )

@@ -65,14 +65,15 @@ def replay(
 
 
 def replay_responses(responses: Responses, topics: Topics, folder: str, stages: int = REPLAY_STAGES) -> None:
-    """Run live ingestion over landed responses in time order, marking the end of each stage as complete."""
+    """Run live ingestion over landed responses in no particular order, marking them complete after the last stage."""
     spark = responses.weather_polls.sparkSession
     inboxes = [Inbox(spark, f"{folder}/{name}", dict(feed.dtypes)) for name, feed in responses._asdict().items()]
     progress = Inbox(spark, f"{folder}/progress", PROGRESS_MARK)
     streams = Responses(*(inbox.follow() for inbox in inboxes))
-    times = stack(*(feed.select("fetched_at") for feed in responses))
-    for condition in _stage_conditions(times, "unix_micros(fetched_at)", stages):
-        mark = summarise(times.where(condition), fetched_at="max(fetched_at)").dropna()
-        deliveries = (partial(inbox.deliver, feed.where(condition)) for inbox, feed in zip(inboxes, responses))
-        run_together(spark, *deliveries, partial(progress.deliver, mark))
-        start_ingestion(streams, topics, folder, progress=progress.follow(), trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    end = summarise(stack(*(feed.select("fetched_at") for feed in responses)), fetched_at="max(fetched_at)")
+    for stage in range(stages):
+        share = f"pmod(xxhash64(fetched_at), {stages}) = {stage}"
+        run_together(spark, *(partial(inbox.deliver, feed.where(share)) for inbox, feed in zip(inboxes, responses)))
+        if stage == stages - 1:
+            progress.deliver(end)
+        start_ingestion(streams, progress.follow(), topics, folder, UNTIL_CAUGHT_UP).awaitTermination()

@@ -1,10 +1,13 @@
 """Intermediate results go to the shared folder, and never to a local one on a cluster."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from airshed.plans.checkpoints import CHECKPOINT_SETTING, scratch_folder, written
+from airshed.plans.actions import run_together
+from airshed.plans.checkpoints import CHECKPOINT_SETTING, scratch_folder, scratch_scope, working_tables, written
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -12,6 +15,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    with working_tables(spark) as store:
+        working = store(spark.range(3))
+        lasting = written(working)
+    with scratch_scope(spark):
+        (scoped,) = run_together(spark, lambda: written(spark.range(3)))
+    files = [table.inputFiles()[0] for table in (working, lasting, scoped, written(lasting))]
+    assert [Path(urlparse(file).path).exists() for file in files] == [False, True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -39,6 +39,8 @@ def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_di
     assert alerts.read().isEmpty()
     main(["list-unused", f"--table={tmp_path}/stores/alerts"])
     assert "record_date=" in capsys.readouterr().out
+    main(["dashboard", "summary", stores, f"--output={tmp_path}/summary"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary"), "alerts_held") == [(min(100, len(expected)),)]
 
 
 def test_batch_jobs_take_their_settings_from_the_command_line(spark, tmp_path):
@@ -49,7 +51,6 @@ def test_batch_jobs_take_their_settings_from_the_command_line(spark, tmp_path):
 
     main(["add-exports", data, stores])
     main(["analyse", data, stores, f"--baselines={tmp_path}/stores/baselines", "--window-size=3"])
-    main(["compact", stores])
     main(["list-metrics", stores, "--range=1h", f"--now={at(minutes=64)}", f"--output={tmp_path}/metrics"])
     assert tuples(spark.read.parquet(f"{tmp_path}/metrics"), "baseline_aqi", "rolling_aqi_average") == [(50, 30)]
 
@@ -63,4 +64,4 @@ def test_monitoring_follows_the_raw_topic(spark, frame, tmp_path):
     FolderTopics(spark, tmp_path / "topics").publish(route_readings(readings), "first")
     main(["live-monitoring", *(f"--{name}={tmp_path / name}" for name in ("topics", "stores", "state")), "--once"])
     assert tuples(monitoring.reading_table(spark, tmp_path / "stores/first_copies").read(), "reading_id") == [(1,)]
-    assert tuples(monitoring.outage_table(spark, tmp_path / "stores/outages").read(), "status") == [("closed",)]
+    assert tuples(monitoring.Outages(spark, tmp_path / "stores/outages").read(), "status") == [("closed",)]

@@ -68,3 +68,17 @@ def test_a_range_query_prunes_days_and_pushes_its_city_down(spark, frame, plan,
     text = plan(history_range(stores.metrics.read(), at(), "24h", "Arden"), "formatted")
     assert re.search(r"PartitionFilters: .*record_date#\d+ >= 2025-11-22", text)
     assert re.search(r"PushedFilters: .*EqualTo\(city_key,arden\)", text)
+
+
+def test_the_last_day_of_an_archive_is_enriched_without_the_rest(spark, data_dir, plan):
+    text = plan(QUERIES["history_range"](spark, data_dir), "formatted")
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", text)
+    recent, earlier = (scan for scan in scans if "reading_id" in scan[1])
+    assert "GreaterThanOrEqual(reading_id," in recent[0]
+    assert "LessThan(reading_id," in earlier[0] and earlier[1] == "struct<reading_id:bigint,city:string,aqi:int>"
+
+
+@pytest.mark.parametrize("name", ["update_feed", "newest_records"])
+def test_listings_enrich_once_and_sort_no_json(spark, data_dir, plan, name):
+    text = plan(QUERIES[name](spark, data_dir), "formatted")
+    assert "readings.parquet" not in text and not re.search(r"(Exchange|Sort).*\nInput .*payload", text)

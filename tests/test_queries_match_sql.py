@@ -13,7 +13,7 @@ STATED = [name for name in QUERIES if name in statement_names()]
 # One query for each way in which operators use slices.
 SLICED = [
     "enrich_readings", "alert_incidents", "aqi_change_points", "history_range", "pollution_episodes",
-    "range_request_summaries", "time_in_risk_level", "network_report_timeline",
+    "range_request_summaries", "time_in_risk_level", "network_report_timeline", "update_feed", "stream_alerts",
 ]
 
 

@@ -3,21 +3,27 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from airshed.jobs import corrections, histories
 from airshed.jobs.baselines import DailyHistory, IncrementalBaselines, build_baselines_from_csv
+from airshed.jobs.exports import export_daily_history
 from airshed.jobs.reports import publish_report
+from airshed.jobs.restatements import restate_histories, restatement_report
 from airshed.operators import enrichment, network
 from airshed.operators.readings import prepare_readings
-from airshed.schemas import BASELINE, CITY_DAY, ENRICHED, INPUT_TABLES, MESSAGE, READING, REPORT
-from airshed.sources.reports import decode_reports, report_messages
-from airshed.sources.stores import Histories, baseline_table
+from airshed.schemas import BASELINE, CITY_DAY, ENRICHED, INPUT_TABLES, MESSAGE, READING, REPORT_HEAD
+from airshed.sources import tables
+from airshed.sources.exports import read_exports
+from airshed.sources.reports import Stamp, decode_report_cities, decode_reports, report_messages
+from airshed.sources.stores import Histories, KeyedTable, baseline_table
 from airshed.sources.tables import Batch, StoredTable, unused_folders
 from airshed.sources.topics import REPORT_TOPIC, FolderTopics
-from tests.support import at, column, reading, tuples
+from tests.support import at, column, dicts, reading, tuples
 
 ROW = {"id": "bigint", "part": "string"}
 HEADER = "City,Date,AQI,PM2.5,PM10\n"
@@ -75,12 +81,33 @@ def test_a_rewrite_keeps_rows_that_are_appended_meanwhile(frame, table):
     assert tuples(table.read()) == [(2, "a")]
 
 
-def test_compaction_gathers_files_and_keeps_rows(frame, table):
-    for row_id in range(3):
-        table.append(frame(ROW, [(row_id, "a")]))
-    table.compact(max_loads=2)
-    assert len(table.read().inputFiles()) == 1
-    assert tuples(table.read(), "id") == [(0,), (1,), (2,)]
+def test_small_appends_are_gathered_in_tiers(frame, table, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_TIER", 3)
+    files = []
+    for row_id in range(10):
+        table.append(frame(ROW, [(row_id, "a")]), Batch("q", row_id))
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(table.read(), "id") == [(row_id,) for row_id in range(10)]
+    assert table.read_before(Batch("q", 8)).count() == 8
+
+
+def test_gathering_keeps_the_last_row_of_each_city(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_TIER", 2)
+    state = {"city_key": "string", "aqi": "int"}
+    table = KeyedTable(spark, tmp_path, state)
+    for changes in ([("a", 3), ("b", 3)], [("a", 2)], [("a", 1)]):
+        table.upsert(frame(state, changes))
+    assert tuples(table.read(), *state) == [("a", 1), ("b", 3)]
+
+
+def test_appending_to_a_partition_reads_no_other_and_writes_one_file(spark, frame, table):
+    table.append(frame(ROW, [(1, "a"), (2, "b")]))
+    (other,) = table.read(["a"]).inputFiles()
+    # The other partition is corrupted on purpose, so that reading it would fail.
+    Path(urlparse(other).path).write_text("unreadable")
+    table.append_new(spark.range(2, 90, numPartitions=8).selectExpr("id", "'b' AS part"), ["id"])
+    assert table.read(["b"]).count() == 88 and len(table.read(["b"]).inputFiles()) == 2
 
 
 def test_a_delivery_reaches_each_topic_once(spark, frame, tmp_path):
@@ -91,23 +118,34 @@ def test_a_delivery_reaches_each_topic_once(spark, frame, tmp_path):
     assert [tuples(topics.read(name), "message_id") for name in ("one", "two", "three")] == [[(1,)], [(2,)], []]
 
 
-def test_a_report_is_delivered_with_its_rankings_in_pages(frame, latest):
-    report = network.cross_city_report(latest)
-    sent = tuples(report_messages(report, network.rank_cities(latest), page_size=2), *MESSAGE)
-    pages = sorted((json.loads(payload) for *_, payload in sent), key=lambda page: page["page"])
-    assert {key for _, _, key, _ in sent} == {"cross-city"}
-    assert [[entry["city"] for entry in page["rankings"]] for page in pages] == [["D", "E"], ["C", "B"], ["A"]]
-    worst = {"rank": 1, "city": "D", "healthScore": 55.0, "aqi": 210, "riskLevel": "SEVERE", "anomaly": False}
-    assert pages[0]["rankings"][0] == worst
-    assert tuples(decode_reports(frame(MESSAGE, sent)), *REPORT) == tuples(report, *REPORT)
-
-
-def test_too_many_flagged_cities_are_left_to_the_rankings(spark, latest, tmp_path):
-    topics = FolderTopics(spark, tmp_path)
-    publish_report(latest.withColumn("anomaly", latest.aqi > 200), topics, "run", max_names=1)
-    (report,) = (json.loads(payload) for (payload,) in tuples(topics.read(REPORT_TOPIC), "payload"))
-    assert report["anomalousCities"] is None and "detected across 2 of the cities." in report["insight"]
-    assert [entry["city"] for entry in report["rankings"] if entry["anomaly"]] == ["D", "E"]
+def test_a_report_is_delivered_with_its_cities_in_pages(frame, latest):
+    head, cities = network.report_head(latest), network.report_cities(latest)
+    sent = tuples(report_messages(head, cities, Stamp(4, 0, 5), page_size=2), *MESSAGE)
+    _, *pages = sorted((json.loads(payload) for *_, payload in sent), key=lambda page: page["page"])
+    assert {key for _, _, key, _ in sent} == {"cross-city"} and {page["pageCount"] for page in pages} == {3}
+    assert [[entry["city"] for entry in page["cities"]] for page in pages] == [["D", "E"], ["C", "B"], ["A"]]
+    assert pages[0]["cities"][0] == {
+        "cityKey": "d", "cityRank": 1, "city": "D", "cityHealthScore": 55.0, "aqi": 210, "riskLevel": "SEVERE",
+        "anomaly": False, "direction": None, "delta": None,
+    }
+    assert tuples(decode_reports(frame(MESSAGE, sent)), *REPORT_HEAD) == tuples(head, *REPORT_HEAD)
+
+
+def test_reports_of_any_size_have_one_layout_and_name_every_flagged_city(spark, frame, tmp_path):
+    layouts = []
+    for count in (3, 10_001):
+        names = [f"City {n:05}" for n in range(count)]
+        readings = prepare_readings(frame(READING, [reading(n, name, 300) for n, name in enumerate(names)]))
+        topics = FolderTopics(spark, tmp_path / str(count))
+        publish_report(enrichment.score_latest(readings), topics, "run")
+        sent = topics.read(REPORT_TOPIC)
+        payloads = [payload for (payload,) in tuples(sent, "payload")]
+        layouts.append({tuple(json.loads(payload)) for payload in payloads})
+        assert max(map(len, payloads)) < 200_000
+
+        (report,) = dicts(network.assemble_report(decode_reports(sent), decode_report_cities(sent)))
+        assert report["high_risk_cities"] == names and f"across {', '.join(names)}." in report["insight"]
+    assert layouts[0] == layouts[1]
 
 
 def test_the_baseline_job_replaces_its_table_and_counts_records(spark, tmp_path):
@@ -155,18 +193,58 @@ def test_retention_keeps_the_cutoff_and_rewrites_only_its_day(spark, frame, tmp_
     stores = Histories(spark, tmp_path)
     times = [at(days=-1), at(-0.000001, hours=12), at(hours=12), at(days=400)]
     histories.store_metrics(frame(ENRICHED, [{"reading_id": n, "observed_at": t} for n, t in enumerate(times)]), stores)
-    report = histories.apply_retention(stores, now=at(days=7, hours=12))
+    report, freed = histories.apply_retention(stores, now=at(days=7, hours=12))
     assert [row[1:] for row in tuples(report, "record_date", "rows_removed", "rows_kept", "oldest_kept")] == [
         (1, 0, None), (1, 1, times[2]), (0, 1, times[3]),
     ]
-    unused = [Path(folder).name for folder in unused_folders(spark, tmp_path / "metrics")]
-    assert unused == ["record_date=2025-11-22", "record_date=2025-11-23"]
+    assert freed == unused_folders(spark, tmp_path / "metrics")
+    assert [Path(folder).name for folder in freed] == ["record_date=2025-11-22", "record_date=2025-11-23"]
 
     version = stores.metrics.version
     histories.apply_retention(stores, now=at(days=7, hours=12))
     assert stores.metrics.version == version
 
 
+def test_an_export_holds_each_finished_day_once_and_feeds_the_baseline_job(spark, frame, tmp_path):
+    def metric(reading_id: int, key: str, aqi: int, day: int = 0, pm25: float | None = 0.1) -> dict:
+        return {**reading(reading_id, aqi=aqi, observed_at=at(days=day), pm25=pm25, pm10=0.0), "city_key": key}
+
+    counted = [metric(1, 'o"kell', 10), metric(2, 'o"kell, ostria', 11, pm25=0.2), metric(3, "brill", 50, day=1)]
+    left_out = [metric(4, "brill", 0), metric(5, "brill", 9, pm25=None), metric(6, "na", 9), metric(7, ", x", 9)]
+    stores, target = Histories(spark, tmp_path), str(tmp_path / "exports")
+    histories.store_metrics(frame(ENRICHED, counted + left_out), stores)
+
+    first_day = ('o"kell', at().date(), 10.5, 0.2, 0, None, None)
+    export_daily_history(stores, target, now=at(-0.000001, days=2))
+    assert tuples(read_exports(spark, target), *CITY_DAY) == [first_day]
+    for _ in range(2):
+        export_daily_history(stores, target, now=at(days=2))
+    assert tuples(read_exports(spark, target), "city", "aqi") == [("brill", 50), ('o"kell', 10.5)]
+    assert build_baselines_from_csv(spark, target, str(tmp_path / "baselines")) == {"ACCEPTED": 2}
+
+
+def test_a_restatement_that_is_stopped_and_repeated_equals_a_fresh_analysis(spark, frame, tmp_path, monkeypatch):
+    def baselines(**averages: float):
+        return frame(BASELINE, [{"city_key": key, "average_aqi": average} for key, average in averages.items()])
+
+    readings = frame(READING, [reading(1, "a", 160), reading(2, "b", 160), reading(3, "c", 250), reading(4, "d", 160)])
+    old, new = baselines(a=100, c=100, d=100), baselines(a=150, b=100, d=100)
+    stores, fresh = Histories(spark, tmp_path / "restated"), Histories(spark, tmp_path / "fresh")
+    histories.analyse_archive(readings, old, stores)
+    histories.analyse_archive(readings, new, fresh)
+    before = stores.metrics.read(), stores.alerts.read()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(stores.metrics, "rewrite", Mock(side_effect=OSError))
+        restate_histories(readings, new, stores)
+    for _ in range(2):
+        restate_histories(readings, new, stores)
+    assert stores.metrics.version == 2
+    for name, history in stores.by_name().items():
+        assert tuples(history.read()) == tuples(fresh.by_name()[name].read())
+    assert column(restatement_report(*before, stores), "alert_change") == ["WITHDRAWN", "ADDED", "KEPT"]
+
+
 def test_correcting_signals_again_changes_nothing(spark, frame, tmp_path):
     readings = [reading(1, aqi=10), reading(2, aqi=20), reading(3, aqi=90, observed_at=at(days=-1))]
     table = corrections.signal_table(spark, tmp_path)

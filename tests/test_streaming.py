@@ -1,12 +1,14 @@
 """Live jobs give the batch results wherever batches end, and wherever a run fails."""
 
 import random
-from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airshed.jobs import serving
+from airshed.jobs.histories import apply_retention
 from airshed.jobs.ingestion import Responses
 from airshed.queries.ingestion import POLL_READING_COLUMNS
 from airshed.queries.plain_sql import statement
@@ -21,10 +23,20 @@ from airshed.streaming import monitoring
 from airshed.streaming.analytics import start_analytics
 from airshed.streaming.baselines import DEVIATION, RefreshingBaselines, start_deviations
 from airshed.streaming.batches import UNTIL_CAUGHT_UP
-from airshed.streaming.ingestion import PROGRESS_MARK, start_ingestion
+from airshed.streaming.ingestion import PROGRESS_MARK, late_fetch_table, start_ingestion
 from airshed.streaming.notifications import NotificationStores, start_notifications
 from airshed.streaming.replay import Inbox
-from tests.support import assert_matches_sql, at, column, reading, run_sql, tuples, unruly_readings, write_archive
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    column,
+    reading,
+    run_sql,
+    tuples,
+    unruly_readings,
+    write_archive,
+)
 
 
 @pytest.fixture
@@ -100,6 +112,28 @@ def test_notifications_survive_a_crash_between_their_stores(spark, tmp_path, fee
     decisions = stores.alerts.read().select("reading_id", "city_key", "received_at", "alert_type", "fingerprint")
     assert_matches_sql(decisions, statement("alert_decisions"), archive)
 
+    apply_retention(stores, at(days=400))
+    same_answers = {"summary": "dashboard_summary", "series": "recent_series", "spotlights": "spotlight_cities"}
+    for view, name in {**same_answers, "alerts": "recent_alerts", "insights": "city_insights"}.items():
+        expected = run_sql(statement(name), archive)
+        assert_same_rows(serving.VIEWS[view](stores).select(*expected.column_names).toArrow(), expected)
+
+
+def test_one_message_writes_the_state_of_its_own_city_only(spark, tmp_path, feeder):
+    topics, stores = FolderTopics(spark, tmp_path / "topics"), NotificationStores(spark, tmp_path / "stores")
+    baselines = RefreshingBaselines(baseline_table(spark, tmp_path / "baselines"))
+    feed = feeder(MESSAGE, partial(start_analytics, baselines=baselines, topics=topics))
+    tables = ["city_windows", "alerting/alert_memory", "stores/latest", "stores/series", "stores/recent_alerts"]
+
+    def rows_on_disk_after(ids: range) -> list[int]:
+        feed([(n, at(n), None, f'{{"city":"c{n % 10_000}","aqi":250}}') for n in ids])
+        enriched = topics.follow(ENRICHED_TOPIC)
+        start_notifications(enriched, stores, f"{tmp_path}/alerting", trigger=UNTIL_CAUGHT_UP).awaitTermination()
+        return [sum(pq.read_metadata(f).num_rows for f in (tmp_path / table).rglob("*.parquet")) for table in tables]
+
+    assert rows_on_disk_after(range(10_000)) == [10_000] * len(tables)
+    assert rows_on_disk_after(range(10_000, 10_001)) == [10_001] * len(tables)
+
 
 def test_responses_may_land_in_any_order_and_twice(spark, frame, tmp_path, data_dir, fail_once):
     rng = random.Random(12)
@@ -111,8 +145,7 @@ def test_responses_may_land_in_any_order_and_twice(spark, frame, tmp_path, data_
 
     def run() -> None:
         streams = Responses(*(inbox.follow() for inbox in inboxes.values()))
-        grace = int(timedelta(days=365).total_seconds())
-        start_ingestion(streams, topics, str(tmp_path), grace, progress.follow(), UNTIL_CAUGHT_UP).awaitTermination()
+        start_ingestion(streams, progress.follow(), topics, str(tmp_path), UNTIL_CAUGHT_UP).awaitTermination()
 
     for part in range(2):
         for table, inbox in inboxes.items():
@@ -128,19 +161,30 @@ def test_responses_may_land_in_any_order_and_twice(spark, frame, tmp_path, data_
     assert_matches_sql(published, statement("ingest_polls"), data_dir)
 
 
-def test_a_poll_is_published_once_when_its_grace_period_is_over(spark, tmp_path, feeder):
+def test_a_poll_waits_for_its_fetch_until_a_mark_covers_it_and_marks_never_go_back(spark, frame, tmp_path, feeder):
     topics = FolderTopics(spark, tmp_path / "topics")
     fetches = Inbox(spark, tmp_path / "fetches", INPUT_TABLES["secondary_fetches"])
+    progress = Inbox(spark, tmp_path / "progress", PROGRESS_MARK)
 
     def start(polls, **options):
-        return start_ingestion(Responses(polls, polls, fetches.follow()), topics, grace_seconds=60, **options)
+        return start_ingestion(Responses(polls, polls, fetches.follow()), progress.follow(), topics, **options)
 
-    polls = [(second, "Arden", 0, 0, at(second), '{"list":[{}]}') for second in (0, 30, 60, 90)]
     feed = feeder(INPUT_TABLES["pollution_polls"], start)
-    feed(polls[:3])
-    assert tuples(topics.read(RAW_TOPIC), "message_id") == [(0,)]
-    feed(polls)
-    assert tuples(topics.read(RAW_TOPIC), "message_id") == [(0,), (30,)]
+
+    def published_after(polls: list[int], fetched: list[int], marks: list[int]) -> list[tuple]:
+        """Land polls, fetches and marks, each given by its hour."""
+        bodies = [(hour, 0, 0, at(hours=hour), '{"current":{"pm2_5":10}}') for hour in fetched]
+        fetches.deliver(frame(INPUT_TABLES["secondary_fetches"], bodies))
+        progress.deliver(frame(PROGRESS_MARK, [(at(hours=hour),) for hour in marks]))
+        feed([(hour, "Arden", 0, 0, at(hours=hour), '{"list":[{"components":{"pm2_5":10}}]}') for hour in polls])
+        return tuples(messages.decode_readings(topics.read(RAW_TOPIC)), "reading_id", "validation_status")
+
+    assert published_after(polls=[0, 7, 9_000], fetched=[], marks=[]) == []
+    assert published_after(polls=[], fetched=[0], marks=[7]) == [(0, "MATCH"), (7, "UNAVAILABLE")]
+    assert published_after(polls=[0, 5], fetched=[0, 7], marks=[1]) == [
+        (0, "MATCH"), (5, "UNAVAILABLE"), (7, "UNAVAILABLE"),
+    ]
+    assert tuples(late_fetch_table(spark, tmp_path).read(), "id") == [(7,)]
 
 
 def test_a_running_stream_takes_new_baselines_only_after_the_interval(spark, frame, tmp_path):
@@ -190,7 +234,7 @@ def test_resends_are_dropped_however_late_they_come(spark, tmp_path, feeder):
 
 
 def test_an_outage_opens_during_the_silence_and_closes_after_it(spark, tmp_path, feeder):
-    target = monitoring.outage_table(spark, tmp_path / "outages")
+    target = monitoring.Outages(spark, tmp_path / "outages")
     feed = feeder(READING, partial(monitoring.start_outages, target=target))
     feed([reading(0), reading(180), reading(361, None)])
     assert tuples(target.read(), *monitoring.OUTAGE) == [("arden", at(minutes=180), None, 181 * 60)]
