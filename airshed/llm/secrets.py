@@ -65,9 +65,7 @@ def learn_secrets(labelled: DataFrame, dictionary: Dictionary, forest: Forest =
     Beyond `forest.max_findings`, those with the smallest hashes are used, so a rerun fits the same forest. Rows
     without a verdict are ignored and null texts are empty. It takes both verdicts to grow a forest.
     """
-    columns = ["value", "before", "after", "path", "is_secret"]
-    judged = labelled.select(*columns).where("is_secret IS NOT NULL")
-    sample = judged.orderBy(F.xxhash64(*columns)).limit(forest.max_findings)
+    judged = labelled.select("value", "before", "after", "path", "is_secret").where("is_secret IS NOT NULL")
     steps = [
         CountVectorizer(inputCol="terms", outputCol="context", vocabSize=forest.terms, binary=True),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "context"], outputCol="features"),
@@ -76,7 +74,7 @@ def learn_secrets(labelled: DataFrame, dictionary: Dictionary, forest: Forest =
         ),
     ]
     with working_tables(labelled.sparkSession) as store:
-        described = with_features(sample, dictionary)
+        described = with_features(store(_lowest_hashes(judged, forest.max_findings)), dictionary)
         examples = store(project(described, *NUMERIC_FEATURES, "terms", label="CAST(is_secret AS double)"))
         has_both = examples.select("label").distinct().count() == 2
         return SecretModel(dictionary, Pipeline(stages=steps).fit(examples) if has_both else None)
@@ -99,6 +97,12 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
     return derive(judged, value_sha256="sha2(value, 256)").drop("value", "before", "after")
 
 
+def _lowest_hashes(rows: DataFrame, limit: int) -> DataFrame:
+    """A repeatable sample. A threshold on the hashes comes first, so that only about twice the limit is sorted."""
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * limit).orderBy(draw).limit(limit)
+
+
 def _candidates(text: str) -> list[tuple]:
     found, taken = [], bytearray(len(text))
     for rule, pattern in _PATTERNS.items():
