@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from airshed.plans.frames import project, summarise
 
-# At most 32 MB are collected and broadcast. More keys than slots only let more rows through to the join.
+# Bounds the filter to 32 MB. More keys than slots only let more rows through to the join.
 MAX_SLOTS = 1 << 22
 
 # A key's low bits choose a 64-bit slot, and the six bits above each of these shifts one bit in it.

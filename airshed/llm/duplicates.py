@@ -63,21 +63,22 @@ def _label_linked(
     shingles = per_block(minhash.shingle_sets, "array<bigint>").alias("shingles")
     fetched = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
     sets = store(derive(fetched.select("doc_id", "parity", shingles), n_shingles="size(shingles)"))
+    sizes = sets.select("doc_id", "n_shingles")
 
-    def links(guests: DataFrame, among_visitors: bool) -> DataFrame:
-        sized = store(guests.join(sets.select("doc_id", "n_shingles"), "doc_id"))
-        tiles = _tiles(sized, block_shingles, among_visitors).join(sets.drop("n_shingles"), "doc_id")
+    def links(guests: DataFrame, block: int, among_visitors: bool) -> DataFrame:
+        tiles = _tiles(store(guests), block, among_visitors).join(sets.drop("n_shingles"), "doc_id")
         tiled = project(tiles, "host", "label", "parity", "shingles", tile="explode(tiles)").groupBy("host", "tile")
         return store(tiled.applyInArrow(lambda tile: minhash.links_within(tile), "a bigint, b bigint"))
 
-    central_links = links(_around_centres(candidates), among_visitors=False)
+    # Only the host is copied to every block here, so small blocks cost nothing and spread a large group further.
+    central_links = links(_around_centres(candidates).join(sizes, "doc_id"), block_shingles // 8, among_visitors=False)
     labels = smallest_reachable(central_links, store)
     labelled = store(derive(candidates.join(labels, "doc_id", "left"), label="coalesce(label, doc_id)"))
     unsettled = store(project(_with_hosts(labelled), "doc_id", "label", host="host.label").distinct())
     if unsettled.isEmpty():
         return labels
-    hopeful = unsettled.join(_too_original(sets.join(unsettled, "doc_id", "left_semi"), minhash), "doc_id", "left_anti")
-    return smallest_reachable(stack(central_links, links(hopeful, among_visitors=True)), store)
+    hopeful = _within_bounds(unsettled.join(sizes, "doc_id"), sets.join(unsettled, "doc_id", "semi"), minhash, store)
+    return smallest_reachable(stack(central_links, links(hopeful, block_shingles, among_visitors=True)), store)
 
 
 def _sharing_buckets(originals: DataFrame) -> DataFrame:
@@ -101,15 +102,23 @@ def _around_centres(candidates: DataFrame) -> DataFrame:
     return derive(guests.distinct(), label="doc_id")
 
 
-def _too_original(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents with too many shingles that none of the others has to be linked with any of them.
+def _within_bounds(guests: DataFrame, sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """The guests that an exact bound on their similarity does not rule out.
 
-    This exact bound spares the comparisons among documents that merely share a common passage.
+    A document can have in common with another only those of its shingles that any other has, and the other's set is
+    no smaller than the host's smallest. That spares comparing documents which merely share a common passage, or which
+    are each edited too heavily from one original.
     """
-    owners = project(sets, "doc_id", "n_shingles", shingle="explode(shingles)")
-    counted = summarise(owners, ["shingle"], owners="count(1)", doc_id="min(doc_id)", n_shingles="min(n_shingles)")
-    unshared = summarise(counted.where("owners = 1"), ["doc_id", "n_shingles"], unshared="count(1)")
-    return unshared.where(f"100 * (n_shingles - unshared) < {minhash.percent}L * n_shingles").select("doc_id")
+    owners = project(sets, "doc_id", shingle="explode(shingles)")
+    counted = summarise(owners, ["shingle"], owners="count(1)", doc_id="min(doc_id)")
+    unshared = summarise(counted.where("owners = 1"), ["doc_id"], unshared="count(1)")
+    bounded = derive(guests.join(unshared, "doc_id", "left"), shared="n_shingles - coalesce(unshared, 0)")
+
+    def can_reach(other_size: str) -> str:
+        return f"100 * shared >= {minhash.percent} * (n_shingles + {other_size} - shared)"
+
+    possible = store(bounded.where(can_reach("shared")))
+    return with_group_values(possible, ["host"], "doc_id", smallest="min(n_shingles)").where(can_reach("smallest"))
 
 
 def _tiles(guests: DataFrame, block_shingles: int, among_visitors: bool) -> DataFrame:
