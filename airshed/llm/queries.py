@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.llm.chat import format_conversations
 from airshed.llm.contamination import judge_contamination
 from airshed.llm.duplicates import duplicate_classes
 from airshed.llm.identifiers import KINDS
@@ -10,6 +11,8 @@ from airshed.llm.licenses import match_licenses, summarise_licenses
 from airshed.llm.mixing import cycled_weights, mix_shares
 from airshed.llm.personal_data import find_personal_data
 from airshed.llm.quality import judge_quality
+from airshed.llm.secret_features import corpus_dictionary
+from airshed.llm.secrets import learn_secrets, scan_secrets
 from airshed.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from airshed.plans.frames import project
 
@@ -54,6 +57,11 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_licenses(match_licenses(read_table(spark, data_dir, "documents")))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, or part of a long one: its text in the chat template, and the spans to train on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words go into a mix of one and a half times the corpus."""
     docs = read_table(spark, data_dir, "documents")
@@ -65,6 +73,12 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per candidate secret: the verdict of a forest that has learned from the labelled table `findings`."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_secrets(docs, learn_secrets(read_table(spark, data_dir, "findings"), corpus_dictionary(docs)))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds an item of the benchmark, and which it is closest to."""
     return judge_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
