@@ -3,6 +3,8 @@
 Each stage takes all that its predecessor kept, through a Parquet table in the folder `spark.checkpoint.dir`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from airshed.llm.personal_data import redact_personal_data
 from airshed.llm.quality import drop_low_quality
 from airshed.llm.queries import SOURCE_WEIGHTS, read_table
 from airshed.plans.checkpoints import working_tables, written
+from airshed.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
