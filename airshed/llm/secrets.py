@@ -76,8 +76,12 @@ def learn_secrets(labelled: DataFrame, dictionary: Dictionary, forest: Forest =
     with working_tables(labelled.sparkSession) as store:
         described = with_features(store(_lowest_hashes(judged, forest.max_findings)), dictionary)
         examples = store(project(described, *NUMERIC_FEATURES, "terms", label="CAST(is_secret AS double)"))
-        has_both = examples.select("label").distinct().count() == 2
-        return SecretModel(dictionary, Pipeline(stages=steps).fit(examples) if has_both else None)
+        if examples.select("label").distinct().count() < 2:
+            return SecretModel(dictionary, None)
+        fitted = Pipeline(stages=steps).fit(examples)
+    # The training summary holds the session, which cannot be sent to a task once it has run an `Observation`.
+    fitted.stages[-1]._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())
+    return SecretModel(dictionary, fitted)
 
 
 def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
