@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.identifiers import HINT, KINDS, Span, checked_spans, mentions, replace_spans
 from airshed.llm.joins import broadcast_if_small, document_key, look_up, packed
-from airshed.llm.texts import clean_text, per_matching_text
+from airshed.llm.texts import per_matching_text, text_for_python
 from airshed.plans.checkpoints import Store, working_tables, written
 from airshed.plans.frames import derive, project, stack, summarise
 
@@ -83,16 +84,20 @@ def find_personal_data(
     Kinds sort as in `KINDS`, with those of `seeds` last. Null and empty texts have empty lists. Repeated rows and
     rows without an id each get their own result.
     """
-    return _with_spans(docs, seeds, bootstrap).select("row.doc_id", "checked", "spans")
+    checked = per_matching_text(checked_spans, HINT, _SPAN, "row.text")
+    rows = _with_discoveries(docs, seeds, bootstrap).withColumn("checked", checked)
+    rank = f"coalesce(nullif(array_position(array{KINDS}, span.kind), 0), {len(KINDS) + 1})"
+    ranked = f"transform(concat(checked, discovered), span -> struct({rank} AS rank, span AS span))"
+    return project(rows, "row.doc_id", "checked", spans=f"sort_array({ranked}).span")
 
 
 def redact_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
     """All rows and columns, with each span of `text` replaced by its kind, as in `[EMAIL]`. Null texts stay null."""
-    affected = F.when(F.size("spans") > 0, clean_text("row.text"))
-    text = F.coalesce(_redacted(affected, F.col("spans")), F.col("row.text"))
-    return _with_spans(docs, seeds, bootstrap).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rows = _with_discoveries(docs, seeds, bootstrap)
+    text = F.coalesce(_redacted(text_for_python("row.text"), F.col("discovered")), F.col("row.text"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _propagate(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -119,26 +124,27 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap)
     return scored.where(f"confidence >= {bootstrap.min_confidence}D")
 
 
-def _with_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
-    """Checked spans are found again on the spot, so the texts are shuffled only if discoveries are many."""
-    discovered = discover(docs, seeds, bootstrap).spans
-    added = summarise(discovered, ["document"], added="collect_list(struct(kind, start, end))")
+def _with_discoveries(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """Each `row` with its `discovered` spans. Checked ones are found again on the spot, which keeps this join small."""
+    spans = discover(docs, seeds, bootstrap).spans
+    listed = summarise(spans, ["document"], discovered="collect_list(struct(kind, start, end))")
     rows = derive(packed(docs), document=document_key("row."))
-    rows = rows.withColumn("checked", per_matching_text(checked_spans, HINT, _SPAN, "row.text"))
-    joined = rows.join(broadcast_if_small(added, discovered.count()), "document", "left")
+    joined = rows.join(broadcast_if_small(listed, spans.count()), "document", "left")
+    return derive(joined, discovered="coalesce(discovered, array())")
 
-    rank = f"coalesce(nullif(array_position(array{KINDS}, span.kind), 0), {len(KINDS) + 1})"
-    ranked = f"transform(concat(checked, coalesce(added, array())), span -> struct({rank} AS rank, span AS span))"
-    return derive(joined, spans=f"sort_array({ranked}).span")
 
+def _redacted(text: Column, discovered: Column) -> Column:
+    """The text without its checked and discovered spans, or null if it cannot have any."""
+
+    def without_spans(text: str, discovered: list[dict]) -> str:
+        spans = [*checked_spans(text), *(Span(**span) for span in discovered)]
+        return replace_spans(text, spans, lambda span: f"[{span.kind.upper()}]")
 
-def _redacted(text: Column, spans: Column) -> Column:
     @F.arrow_udf("string")
     def redact(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        rewritten = [
-            text and replace_spans(text, [Span(**span) for span in found], lambda span: f"[{span.kind.upper()}]")
-            for text, found in zip(texts.to_pylist(), span_lists.to_pylist())
-        ]
+        rewritten = [None] * len(texts)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, HINT)).to_pylist():
+            rewritten[row] = without_spans(texts[row].as_py(), span_lists[row].as_py())
         return pa.array(rewritten, pa.string())
 
-    return redact(text, spans)
+    return redact(text, discovered)

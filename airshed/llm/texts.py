@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,10 @@ from pyspark.sql.types import DataType
 BLOCK_BYTES = 1 << 19
 BYTES_PER_ROW = 256
 
+# Spark's default of 64 MB is held several times over, outside the heap and in every Python worker.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * BLOCK_BYTES
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -35,6 +39,13 @@ def clean_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def text_for_python(column: str) -> Column:
+    """`clean_text` on its way to Python. Unless the session sets the size of Arrow batches, it gets `BATCH_BYTES`."""
+    settings = SparkSession.active().conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return clean_text(column)
+
+
 def per_block(kernel: Callable[[pa.Array], pa.Array | list], kind: str, column: str = "text") -> Column:
     """A column of SQL type `kind`, from a kernel that returns one value for each text of a block."""
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
@@ -46,7 +57,7 @@ def per_block(kernel: Callable[[pa.Array], pa.Array | list], kind: str, column:
     def over_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([typed(kernel(block)) for block in blocks(texts)])
 
-    return over_blocks(clean_text(column))
+    return over_blocks(text_for_python(column))
 
 
 def per_matching_text(find: Callable[[str], list], hint: str, kind: str, column: str = "text") -> Column:
@@ -61,7 +72,7 @@ def per_matching_text(find: Callable[[str], list], hint: str, kind: str, column:
 
 def count_keys(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], label: Column, column: str) -> DataFrame:
     """How often (`n`) each integer `key` occurs in the texts of each non-null `label`. Blocks are counted first."""
-    labelled = rows.select(label.alias("label"), clean_text(column).alias("text")).where("label IS NOT NULL")
+    labelled = rows.select(label.alias("label"), text_for_python(column).alias("text")).where("label IS NOT NULL")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
