@@ -4,10 +4,8 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from airshed.llm.joins import most_frequent
 from airshed.llm.texts import per_block
