@@ -1,7 +1,5 @@
 """The city registry, and everything that depends on where cities lie."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from airshed.functions import geo, scoring

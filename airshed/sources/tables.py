@@ -17,6 +17,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -29,6 +30,10 @@ from airshed.sources.files import Folder
 LOADS_PER_TIER = 8
 
 
+class WriteConflict(RuntimeError):
+    """Another job has replaced the rows that a write was about to replace."""
+
+
 class Batch(NamedTuple):
     """One micro-batch of one streaming query. A table applies each at most once."""
 
@@ -176,14 +181,16 @@ class StoredTable:
         if full := {pile: folders for pile, folders in piles.items() if len(folders) >= LOADS_PER_TIER}:
             lowest, _ = min(full)
             scattered = [folder for (tier, _), folders in full.items() if tier == lowest for folder in folders]
-            self._commit(scattered, self._write(self._scan(scattered), lowest + 1))
+            # Gathering can wait, so it gives way to a job such as retention.
+            with suppress(WriteConflict):
+                self._commit(scattered, self._write(self._scan(scattered), lowest + 1))
             self._gather()
 
     def _commit(self, dropped: list[str], added: list[str], batch: Batch | None = None) -> None:
         """Swap folders. What another job has appended in the meantime stays, as when a live job runs alongside."""
         newest = self._newest()
         if not set(dropped) <= set(newest.folders):
-            raise RuntimeError(f"Another job replaced the same rows of {self._folder.path}")
+            raise WriteConflict(f"Another job replaced the same rows of {self._folder.path}")
         version = _Version(
             newest.number + 1,
             sorted(set(newest.folders) - set(dropped)) + added,

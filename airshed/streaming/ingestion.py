@@ -66,7 +66,7 @@ def start_ingestion(
     """
     spark = progress.sparkSession
     landed = StoredTable(spark, f"{folder}/landed", _LANDED, partition_by="day", sort_by=["hour"])
-    waiting = StoredTable(spark, f"{folder}/waiting", _WAITING)
+    waiting = StoredTable(spark, f"{folder}/waiting", {**_WAITING, "sign": "int"}, merge=_unbalanced)
     newest_mark = StoredTable(spark, f"{folder}/newest_mark", {"micros": "bigint"})
     late_fetches = late_fetch_table(spark, folder)
 
@@ -94,16 +94,22 @@ def start_ingestion(
         (polls, _, periods), _ = run_together(
             spark, lambda: counted_checkpoint(judged, *serving), lambda: landed.append(new, batch)
         )
+        changes = polls.where("IF(sign IS NULL, NOT is_due, is_due)")
         run_together(
             spark,
             lambda: topics.publish(route_readings(_readings(polls.where("is_due"), landed, periods)), str(batch)),
-            lambda: waiting.replace(polls.where("NOT is_due"), batch),
+            lambda: waiting.append(derive(changes, sign="IF(is_due, -1, 1)"), batch),
             lambda: newest_mark.replace(spark.sql(f"SELECT {horizon} AS micros"), batch),
         )
 
     return start_batches(_parsed(responses, progress), handle, f"{folder}/checkpoint", trigger)
 
 
+def _unbalanced(entries: DataFrame) -> DataFrame:
+    """A response is entered with `sign` 1 when it starts to wait, and cancelled with -1 once it is published."""
+    return derive(entries, balance="sum(sign) OVER (PARTITION BY feed, id)").where("balance != 0").drop("balance")
+
+
 def _periods(instant: str) -> tuple[str, str]:
     """Aggregates for the days and the hours that some instants fall in."""
     return f"collect_set(string({utc_date(instant)}))", f"collect_set({hour_number(instant)})"
