@@ -1,22 +1,29 @@
-"""A Bloom filter that Spark builds and NumPy probes, to thin out rows before an exact join."""
+"""Bloom filters of bounded size, to thin out rows before an exact join shuffles them.
+
+A key's low bits choose a 64-bit slot, and four groups of its high bits one bit each in that slot. More keys than a
+filter has room for only let more rows through to the join.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.plans.frames import project, summarise
+from airshed.plans.frames import derive, project, summarise
 
-# Bounds the filter to 32 MB. More keys than slots only let more rows through to the join.
-MAX_SLOTS = 1 << 22
+# Either kind of filter is broadcast, and takes about 32 MB at most.
+MAX_ARRAY_SLOTS = 1 << 22
+MAX_TABLE_SLOTS = 1 << 20
 
-# A key's low bits choose a 64-bit slot, and the six bits above each of these shifts one bit in it.
 _BIT_SHIFTS = (40, 46, 52, 58)
 
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """A filter as an array, for NumPy to probe."""
+
     slots: Broadcast
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
@@ -30,10 +37,32 @@ class BloomFilter:
 
 def bloom_filter(hashes: DataFrame) -> BloomFilter:
     """The filter of a table with one column of 64-bit hashes."""
-    size = min(MAX_SLOTS, 2 << hashes.count().bit_length())
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(hash, {shift}) & 63 AS int))" for shift in _BIT_SHIFTS)
-    placed = project(hashes.toDF("hash"), slot=f"hash & {size - 1}", bits=bits)
-    filled = summarise(placed, ["slot"], bits="bit_or(bits)").toArrow()
+    size = min(MAX_ARRAY_SLOTS, 2 << hashes.count().bit_length())
+    filled = _filled_slots(hashes, hashes.columns[0], size).toArrow()
     slots = np.zeros(size, np.int64)
-    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    slots[filled["_slot"].to_numpy()] = filled["_bits"].to_numpy()
     return BloomFilter(hashes.sparkSession.sparkContext.broadcast(slots.view(np.uint64)))
+
+
+def mark_likely(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add `is_likely`: true for every row whose non-null `key` a stored table holds, and for few others."""
+    hashed, size = f"xxhash64({key})", min(MAX_TABLE_SLOTS, 1 << (table.count() // 4).bit_length())
+    probed = derive(rows, _slot=f"{hashed} & {size - 1}")
+    joined = probed.join(F.broadcast(_filled_slots(table, hashed, size)), "_slot", "left")
+    is_likely = f"{key} IS NOT NULL AND ({_bits(hashed)} & ~coalesce(_bits, 0)) = 0"
+    return derive(joined, is_likely=is_likely).drop("_slot", "_bits")
+
+
+def likely_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows that `mark_likely` marks."""
+    return mark_likely(rows, table, key).where("is_likely").drop("is_likely")
+
+
+def _bits(hashed: str) -> str:
+    single_bits = (f"shiftleft(1L, CAST(shiftright({hashed}, {shift}) & 63 AS int))" for shift in _BIT_SHIFTS)
+    return f"({' | '.join(single_bits)})"
+
+
+def _filled_slots(table: DataFrame, hashed: str, size: int) -> DataFrame:
+    placed = project(table, _slot=f"{hashed} & {size - 1}", _bits=_bits(hashed))
+    return summarise(placed, ["_slot"], _bits="bit_or(_bits)")

@@ -8,8 +8,9 @@ hold several components are then searched exhaustively, in tiles of bounded size
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.bloom import likely_among, mark_likely
 from airshed.llm.components import smallest_reachable
-from airshed.llm.joins import look_up, packed, with_group_values
+from airshed.llm.joins import look_up, packed, with_group_values, with_shared_keys
 from airshed.llm.minhash import SKETCH, MinHash
 from airshed.llm.texts import per_block
 from airshed.plans.checkpoints import Store, working_tables, written
@@ -19,72 +20,85 @@ from airshed.plans.frames import derive, project, stack, summarise
 BLOCK_SHINGLES = 250_000
 SHINGLES_PER_DOCUMENT = 200
 
+_IDENTITY = ["doc_id", "text_hash"]
+
 
 def duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Each document's `n_shingles`, its `component_id` (the smallest id reachable by links), and if it is `kept`.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle. A
     null or wordless text has none and is linked with nothing. There is one row per id: rows without an id are left
-    out, and of several texts under one id, that with the smallest `text_hash` stands for it.
+    out, and of an id's `n_rows` rows, the text with the smallest `text_hash` stands for it.
     """
     texts = project(docs, "text", doc_id="CAST(doc_id AS bigint)", text_hash="xxhash64(text)")
     texts = texts.where("doc_id IS NOT NULL")
     with working_tables(docs.sparkSession) as store:
-        sketched = texts.select("doc_id", "text_hash", per_block(minhash.sketches, SKETCH).alias("sketch"))
-        sketches = store(_first_by(sketched.select("doc_id", "text_hash", "sketch.*"), "doc_id", "text_hash"))
-        originals = store(_first_by(sketches.where("n_shingles > 0"), "fingerprint", "doc_id"))
+        sketched = texts.select(*_IDENTITY, per_block(minhash.sketches, SKETCH).alias("sketch"))
+        sketches = store(sketched.select(*_IDENTITY, "sketch.*"))
+        ids = summarise(sketches, ["doc_id"], n_rows="count(1)", text="min(struct(text_hash, n_shingles, fingerprint))")
+        documents = store(ids.select("doc_id", "n_rows", "text.*"))
+        firsts = summarise(documents.where("n_shingles > 0"), ["fingerprint"], first="min(struct(doc_id, text_hash))")
+        originals = store(sketches.join(firsts.select("first.*"), _IDENTITY, "semi").dropDuplicates(_IDENTITY))
         labels = _label_linked(texts, originals, minhash, block_shingles, store)
 
         labelled = originals.join(labels, "doc_id", "left")
         classes = store(project(labelled, "fingerprint", label="coalesce(label, doc_id)"))
-        members = look_up(sketches, classes, "fingerprint", "doc_id", "left")
+        members = look_up(documents, classes, "fingerprint", "doc_id", "left")
         members = derive(members, component_id="coalesce(label, doc_id)", kept="coalesce(label = doc_id, true)")
-        return written(members.select("doc_id", "n_shingles", "component_id", "kept", "text_hash"))
+        return written(members.select("doc_id", "n_shingles", "component_id", "kept", "text_hash", "n_rows"))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The document with the smallest id of each class, once, with all its columns. Rows without an id all stay."""
-    key = ["doc_id", "text_hash"]
-    rows = derive(packed(docs), doc_id="CAST(row.doc_id AS bigint)", text_hash="xxhash64(row.text)")
-    kept = rows.join(duplicate_classes(docs, minhash).where("kept"), key, "left_semi").dropDuplicates(key)
-    return stack(kept, rows.where("doc_id IS NULL")).select("row.*")
+    """The document with the smallest id of each class, once, with all its columns. Rows without an id all stay.
 
-
-def _first_by(rows: DataFrame, key: str, order: str) -> DataFrame:
-    return summarise(rows, [key], first=f"min_by(struct({', '.join(rows.columns)}), {order})").select("first.*")
+    Only the rows that may have to go are shuffled.
+    """
+    classes = duplicate_classes(docs, minhash)
+    rows = derive(packed(docs), doc_id="CAST(row.doc_id AS bigint)", text_hash="xxhash64(row.text)")
+    rows = mark_likely(rows, classes.where("NOT kept OR n_rows > 1"), "doc_id")
+    spared = rows.where("is_likely").join(classes.where("kept"), _IDENTITY, "semi").dropDuplicates(_IDENTITY)
+    return stack(rows.where("NOT is_likely"), spared).select("row.*")
 
 
 def _label_linked(
     texts: DataFrame, originals: DataFrame, minhash: MinHash, block_shingles: int, store: Store
 ) -> DataFrame:
     """The component `label` of every distinct set that is linked with another."""
-    candidates = store(_sharing_buckets(originals))
-    wanted = originals.join(candidates, "doc_id", "left_semi").select("doc_id", "text_hash", "parity")
+    candidates = store(_sharing_buckets(originals, store))
+    wanted = _among(originals, candidates).select(*_IDENTITY, "parity")
     shingles = per_block(minhash.shingle_sets, "array<bigint>").alias("shingles")
-    fetched = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    fetched = likely_among(texts, candidates, "doc_id").join(wanted, _IDENTITY).dropDuplicates(_IDENTITY)
     sets = store(derive(fetched.select("doc_id", "parity", shingles), n_shingles="size(shingles)"))
     sizes = sets.select("doc_id", "n_shingles")
 
-    def links(guests: DataFrame, block: int, among_visitors: bool) -> DataFrame:
-        tiles = _tiles(store(guests), block, among_visitors).join(sets.drop("n_shingles"), "doc_id")
+    def links(guests: DataFrame, their_sets: DataFrame, block: int, among_visitors: bool) -> DataFrame:
+        tiles = _tiles(store(guests), block, among_visitors).join(their_sets.drop("n_shingles"), "doc_id")
         tiled = project(tiles, "host", "label", "parity", "shingles", tile="explode(tiles)").groupBy("host", "tile")
         return store(tiled.applyInArrow(lambda tile: minhash.links_within(tile), "a bigint, b bigint"))
 
     # Only the host is copied to every block here, so small blocks cost nothing and spread a large group further.
-    central_links = links(_around_centres(candidates).join(sizes, "doc_id"), block_shingles // 8, among_visitors=False)
+    followers = _around_centres(candidates).join(sizes, "doc_id")
+    central_links = links(followers, sets, block_shingles // 8, among_visitors=False)
     labels = smallest_reachable(central_links, store)
     labelled = store(derive(candidates.join(labels, "doc_id", "left"), label="coalesce(label, doc_id)"))
     unsettled = store(project(_with_hosts(labelled), "doc_id", "label", host="host.label").distinct())
     if unsettled.isEmpty():
         return labels
-    hopeful = _within_bounds(unsettled.join(sizes, "doc_id"), sets.join(unsettled, "doc_id", "semi"), minhash, store)
-    return smallest_reachable(stack(central_links, links(hopeful, block_shingles, among_visitors=True)), store)
+
+    open_sets = store(_among(sets, unsettled))
+    hopeful = _within_bounds(unsettled.join(sizes, "doc_id"), open_sets, minhash, store)
+    further_links = links(hopeful, open_sets, block_shingles, among_visitors=True)
+    return smallest_reachable(stack(central_links, further_links), store)
+
+
+def _among(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    return likely_among(rows, documents, "doc_id").join(documents, "doc_id", "semi")
 
 
-def _sharing_buckets(originals: DataFrame) -> DataFrame:
+def _sharing_buckets(originals: DataFrame, store: Store) -> DataFrame:
     """The documents that share a bucket: those `buckets`, and their total size as a measure of `centrality`."""
     entries = project(originals, "doc_id", bucket="explode(buckets)")
-    shared = with_group_values(entries, ["bucket"], "doc_id", "members > 1", members="count(1)")
+    shared = with_shared_keys(entries, "bucket", "doc_id", store)
     return summarise(shared, ["doc_id"], buckets="collect_list(bucket)", centrality="sum(members)")
 
 

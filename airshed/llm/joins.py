@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.plans.checkpoints import working_tables
+from airshed.llm.bloom import likely_among
+from airshed.plans.checkpoints import Store, working_tables
 from airshed.plans.frames import derive, project, summarise
 
 BROADCAST_SETTING = "spark.airshed.llm.broadcastValues"
@@ -51,6 +52,13 @@ def with_group_values(
     return _join_shares(salted, _shares(salted, keys, **aggregates).where(having), keys, "inner")
 
 
+def with_shared_keys(rows: DataFrame, key: str, spread_by: str, store: Store) -> DataFrame:
+    """The rows whose key is not theirs alone, with its number of `members`. Most of the others are shuffled once."""
+    salted = _salted(rows, spread_by)
+    shared = store(_shares(salted, [key], members="count(1)").where("members > 1"))
+    return _join_shares(likely_among(salted, shared, key), shared, [key], "inner")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return derive(rows, _salt=f"CAST(pmod(xxhash64({spread_by}, 'salt'), {SALTS}) AS int)")
 

@@ -70,7 +70,7 @@ def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of exact and near copies, and whether it is the one that stays."""
-    return duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_hash")
+    return duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_hash", "n_rows")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

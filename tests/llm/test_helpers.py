@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airshed.llm.bloom import bloom_filter
+from airshed.llm import bloom
+from airshed.llm.bloom import bloom_filter, likely_among
 from airshed.llm.components import smallest_reachable
 from airshed.llm.joins import look_up, most_frequent, with_group_values
 from airshed.llm.texts import BLOCK_BYTES, alphabet, blocks, split_words
@@ -63,6 +64,13 @@ def test_a_bloom_filter_misses_nothing_and_admits_little(spark):
     assert admitted[:10_000].all() and admitted[10_000:].mean() < 0.002
 
 
+@pytest.mark.parametrize(("slots", "most_admitted"), [(bloom.MAX_TABLE_SLOTS, 2_200), (2, 20_000)])
+def test_a_filter_as_a_table_misses_nothing_however_full_it_is(spark, monkeypatch, slots, most_admitted):
+    monkeypatch.setattr(bloom, "MAX_TABLE_SLOTS", slots)
+    admitted = tuples(likely_among(spark.range(20_000), spark.range(2_000), "id"))
+    assert admitted[:2_000] == [(n,) for n in range(2_000)] and len(admitted) <= most_admitted
+
+
 @pytest.mark.parametrize("links_per_task", [10_000, 40])
 def test_components_are_named_after_their_smallest_id(frame, links_per_task):
     ids = random.Random(1).sample(range(-500, 500), 120)
