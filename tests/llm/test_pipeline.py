@@ -39,6 +39,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert tuples(docs.where("doc_id = 4 AND epoch = 1"), "text", "n_chars") == [(redacted, len(redacted))]
 
 
+@pytest.mark.parametrize(
+    ("name", "count"), [("quality_rules", 2), ("near_duplicates", 11), ("decontamination", 12), ("personal_data", 12)]
+)
+def test_a_stage_takes_odd_rows_straight_from_the_source(spark, folder, name, count):
+    twice = {"doc_id": 50, "text": prose(1)}
+    docs = with_clashes(corpus(spark, [*ODD_TEXTS, twice, twice, {"doc_id": None}]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.columns == docs.columns and len(tuples(result)) == count
+
+
 def test_an_empty_corpus_passes_all_stages(spark, folder):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.isEmpty() and mixed.columns == [*DOCUMENT, "epoch"]
