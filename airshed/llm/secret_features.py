@@ -27,7 +27,10 @@ _TRANSITIONS = {
     "capital_runs": r"[A-Z](?=[A-Z])",
     "repeats": r"(.)(?=\1)",
 }
-NUMERIC_FEATURES = ("length", *_TRANSITIONS, "surprise", "coverage")
+NUMERIC_FEATURES = ("length", *_TRANSITIONS, "surprise", "coverage", "cues")
+
+# The usual names of a secret. Each is rare among the labelled findings, so they are also counted together.
+SECRET_NAMES = "key|token|secret|passw(?:or)?d|pwd|credentials?|auth"
 
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
 
@@ -80,5 +83,6 @@ def with_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
         "path": words["path"],
     }
     terms = ", ".join(f"transform({found}, word -> '{side}:' || word)" for side, found in nearest.items())
-    described = derive(findings, length="length(value)", terms=f"concat({terms})", **shares)
+    cues = f"size(filter({nearest['before']}, word -> word RLIKE '{SECRET_NAMES}'))"
+    described = derive(findings, length="length(value)", terms=f"concat({terms})", cues=cues, **shares)
     return described.withColumn("known", dictionary.familiarity("value")).select("*", "known.*").drop("known")

@@ -5,21 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.secret_features import NUMERIC_FEATURES, Dictionary, with_features
+from airshed.llm.secret_features import NUMERIC_FEATURES, SECRET_NAMES, Dictionary, with_features
 from airshed.llm.texts import per_matching_text
 from airshed.plans.checkpoints import working_tables
-from airshed.plans.frames import derive, project
+from airshed.plans.frames import derive, project, summarise
 
 # The ways in which a secret shows, each with its value as the group. Where two overlap, the earlier rule wins.
 RULES = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)",
     "url_password": r"://[^\s:/@]+:([^\s/@]+)@",
-    "assignment": r"""(?i:key|token|secret|passw(?:or)?d|pwd|credentials?|auth)["']? ?[:=]>? ?["']?([^\s"',;]{6,})""",
+    "assignment": rf"""(?i:{SECRET_NAMES})["']? ?[:=]>? ?["']?([^\s"',;]{{6,}})""",
     "long_token": r"([A-Za-z0-9+/_-]{20,})",
 }
 
@@ -67,7 +67,6 @@ def learn_secrets(labelled: DataFrame, dictionary: Dictionary, forest: Forest =
     """
     judged = labelled.select("value", "before", "after", "path", "is_secret").where("is_secret IS NOT NULL")
     steps = [
-        CountVectorizer(inputCol="terms", outputCol="context", vocabSize=forest.terms, binary=True),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "context"], outputCol="features"),
         RandomForestClassifier(
             numTrees=forest.trees, maxDepth=forest.depth, featureSubsetStrategy="onethird", seed=forest.seed
@@ -78,7 +77,7 @@ def learn_secrets(labelled: DataFrame, dictionary: Dictionary, forest: Forest =
         examples = store(project(described, *NUMERIC_FEATURES, "terms", label="CAST(is_secret AS double)"))
         if examples.select("label").distinct().count() < 2:
             return SecretModel(dictionary, None)
-        fitted = Pipeline(stages=steps).fit(examples)
+        fitted = Pipeline(stages=[_context_encoder(examples, forest.terms), *steps]).fit(examples)
     # The training summary holds the session, which cannot be sent to a task once it has run an `Observation`.
     fitted.stages[-1]._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())
     return SecretModel(dictionary, fitted)
@@ -101,6 +100,13 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
     return derive(judged, value_sha256="sha2(value, 256)").drop("value", "before", "after")
 
 
+def _context_encoder(examples: DataFrame, size: int) -> CountVectorizerModel:
+    """One feature for each of the commonest terms. Ties go by name, which a fitted `CountVectorizer` leaves open."""
+    counts = summarise(project(examples, term="explode(terms)"), ["term"], n="count(1)")
+    terms = [row.term for row in counts.orderBy(F.desc("n"), "term").take(size)]
+    return CountVectorizerModel.from_vocabulary(terms or [""], inputCol="terms", outputCol="context", binary=True)
+
+
 def _lowest_hashes(rows: DataFrame, limit: int) -> DataFrame:
     """A repeatable sample. A threshold on the hashes comes first, so that only about twice the limit is sorted."""
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
