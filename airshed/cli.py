@@ -18,6 +18,7 @@ from airshed.queries.catalog import QUERIES
 from airshed.schemas import INPUT_TABLES
 from airshed.session import build_session
 from airshed.settings import Settings
+from airshed.sources.files import Folder
 from airshed.sources.inputs import follow_folder, read_input
 from airshed.sources.messages import decode_readings
 from airshed.sources.stores import Histories, baseline_table
@@ -205,6 +206,7 @@ def live_ingestion(spark: SparkSession, options: Options) -> None:
     """Pair provider responses as they land, and publish each reading once a progress mark covers it."""
     feeds = ingestion.Responses._fields
     responses = ingestion.Responses(*(follow_folder(spark, f"{options.landing}/{f}", INPUT_TABLES[f]) for f in feeds))
+    Folder(spark, options.progress).make("")
     progress = follow_folder(spark, options.progress, PROGRESS_MARK)
     start_ingestion(responses, progress, _topics(spark, options), options.state, options.trigger).awaitTermination()
 

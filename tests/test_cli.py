@@ -2,10 +2,11 @@
 
 from airshed.cli import main
 from airshed.queries.plain_sql import statement
-from airshed.schemas import READING
+from airshed.schemas import INPUT_TABLES, READING
+from airshed.sources.exports import read_exports
 from airshed.sources.messages import route_readings
 from airshed.sources.reports import decode_reports
-from airshed.sources.topics import REPORT_TOPIC, FolderTopics
+from airshed.sources.topics import RAW_TOPIC, REPORT_TOPIC, FolderTopics
 from airshed.streaming import monitoring
 from airshed.streaming.notifications import NotificationStores
 from tests.support import assert_same_rows, at, reading, run_sql, tuples, write_archive
@@ -45,7 +46,7 @@ def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_di
 
 def test_batch_jobs_take_their_settings_from_the_command_line(spark, tmp_path):
     export = (1, "f", "City,Date,AQI,PM2.5,PM10\nArden,2025-01-01,50,1,1")
-    readings = [reading(n, aqi=10 * n) for n in range(1, 5)]
+    readings = [reading(n, aqi=10 * n, pm25=1.0, pm10=1.0) for n in range(1, 5)]
     data = f"--data={write_archive(tmp_path, readings=readings, history_files=[export])}"
     stores = f"--stores={tmp_path}/stores"
 
@@ -54,11 +55,31 @@ def test_batch_jobs_take_their_settings_from_the_command_line(spark, tmp_path):
     main(["list-metrics", stores, "--range=1h", f"--now={at(minutes=64)}", f"--output={tmp_path}/metrics"])
     assert tuples(spark.read.parquet(f"{tmp_path}/metrics"), "baseline_aqi", "rolling_aqi_average") == [(50, 30)]
 
+    main(["export-history", stores, f"--target={tmp_path}/exports", f"--now={at(days=1)}"])
+    assert tuples(read_exports(spark, f"{tmp_path}/exports"), "city", "aqi") == [("arden", 25)]
+    main(["build-baselines", f"--csv={tmp_path}/exports", f"--baselines={tmp_path}/rebuilt"])
+    main(["restate", data, stores, f"--baselines={tmp_path}/rebuilt", "--window-size=3"])
+    assert set(tuples(NotificationStores(spark, tmp_path / "stores").metrics.read(), "baseline_aqi")) == {(25,)}
+
     main(["report", data, f"--topics={tmp_path}/topics", "--min-cities=1"])
     published = FolderTopics(spark, tmp_path / "topics").read(REPORT_TOPIC)
     assert tuples(decode_reports(published), "city_count") == [(1,)]
 
 
+def test_live_ingestion_publishes_once_progress_is_marked(spark, frame, tmp_path):
+    polls = [(1, "Arden", 0, 0, at(), '{"list":[{}]}')]
+    for feed, rows in {"weather_polls": polls, "pollution_polls": polls, "secondary_fetches": []}.items():
+        frame(INPUT_TABLES[feed], rows).write.parquet(f"{tmp_path}/landing/{feed}")
+    progress, *others = (f"--{name}={tmp_path / name}" for name in ("progress", "landing", "topics", "state"))
+    topics = FolderTopics(spark, tmp_path / "topics")
+
+    main(["live-ingestion", progress, *others, "--once"])
+    assert topics.read(RAW_TOPIC).isEmpty()
+    main(["mark-progress", progress, f"--until={at()}"])
+    main(["live-ingestion", progress, *others, "--once"])
+    assert tuples(topics.read(RAW_TOPIC), "message_id") == [(1,)]
+
+
 def test_monitoring_follows_the_raw_topic(spark, frame, tmp_path):
     readings = frame(READING, [reading(1, observed_at=at()), reading(200, observed_at=at())])
     FolderTopics(spark, tmp_path / "topics").publish(route_readings(readings), "first")
