@@ -143,7 +143,9 @@ def _tiles(guests: DataFrame, block_shingles: int, among_visitors: bool) -> Data
     """
 
     def blocks_for(test: str) -> str:
-        return f"CAST(sum(IF({test}, n_shingles + {SHINGLES_PER_DOCUMENT}, 0)) DIV {block_shingles} + 1 AS int)"
+        # A document lies in one block however long it is, so it may not call for more than one.
+        weight = f"least(n_shingles + {SHINGLES_PER_DOCUMENT}, {block_shingles - 1})"
+        return f"CAST(sum(IF({test}, {weight}, 0)) DIV {block_shingles} + 1 AS int)"
 
     sizes = {"visiting": blocks_for("label != host"), "resident": blocks_for("label = host")}
     block = "IF(label = host, visiting + pmod(xxhash64(doc_id), resident), pmod(xxhash64(doc_id), visiting))"

@@ -62,6 +62,12 @@ def test_small_tiles_find_every_link_even_without_the_central_documents(spark, h
     assert tuples(classes, *COLUMNS) == plain_classes(list(enumerate(hard_texts)))
 
 
+def test_two_very_long_documents_meet_in_a_single_tile(frame):
+    schema = dict.fromkeys(["host", "doc_id", "label", "n_shingles"], "bigint")
+    guests = frame(schema, [(1, n, n, 10**7) for n in (1, 2)])
+    assert tuples(duplicates._tiles(guests, 1_000, among_visitors=True).selectExpr("size(tiles)")) == [(1,), (1,)]
+
+
 def test_classes_equal_those_of_all_pairs_on_the_data_set(spark, data_dir):
     docs = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
     assert tuples(near_duplicate_report(spark, data_dir)) == plain_classes(docs)
