@@ -1,4 +1,8 @@
-"""Quality rules: text that compresses far better or far worse than prose of its length is not prose."""
+"""Quality rules: text that compresses far better or far worse than prose of its length is not prose.
+
+Fixed bands hold for any prose, and are wide. `learn_floors` raises their lower limits to what is usual in a corpus,
+which also catches padding, table cells and doubled words.
+"""
 
 from dataclasses import dataclass
 from functools import partial
@@ -6,9 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from airshed.llm.floors import NO_FLOORS, Floors, Tolerance, cells, ratio_floors
 from airshed.llm.joins import packed
 from airshed.llm.texts import Words, alphabet, as_bytes, combine, per_block, records, split_words
 from airshed.plans.frames import derive, derive_once
@@ -43,7 +49,8 @@ _STARTS_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _CASED_WORDS = alphabet()
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = f"struct<{' bigint, '.join(_COUNTS)} bigint, n_bytes bigint, ratio double, chunk_ratios array<double>>"
+_MEASURES = f"""struct<{" bigint, ".join(_COUNTS)} bigint, n_bytes bigint, ratio double, chunk_ratios array<double>,
+    width int, step int, floor double>"""
 
 
 @dataclass(frozen=True)
@@ -58,29 +65,39 @@ class QualityRules:
     max_repeat_percent: int = 20
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def learn_floors(docs: DataFrame, rules: QualityRules = QualityRules(), tolerance: Tolerance = Tolerance()) -> Floors:
+    """The lowest ratio that is still usual for each length and script, from all rows that the fixed `rules` keep.
+
+    Null and empty texts are ignored, and repeated rows all count. An empty table gives no floors.
+    """
+    return ratio_floors(_judged(docs.select("text"), "text", rules, NO_FLOORS).where("kept"), tolerance)
+
+
+def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), floors: Floors = NO_FLOORS) -> DataFrame:
     """The measures and the verdict of every row, in one pass without a shuffle.
 
     Words are split at ASCII white space. `word_chars` counts their code points, `n_symbols` the characters
     `#*$%&|<>`, `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the words in
     five-word windows that occur more than once. `base_failed` marks too few or too many repeated words. The rest
-    are `kept` unless the whole text, or too many of its chunks, compress outside the band for their length;
-    `reason` names the first rule broken.
+    are `kept` unless the whole text, or too many of its chunks, compress outside the band for their length, or
+    the whole text below the `floor` of its peers; `reason` names the first rule broken. A ratio exactly at a limit
+    passes. A text without peers in `floors` has a null `floor`, and only the fixed bands judge it.
 
     Null and empty texts count zero throughout, have no ratio and are too short. Rows are judged each on its own, so
     repeated rows and null ids come back as they are.
     """
-    judged = _judged(docs.select("doc_id", "text"), "text", rules)
-    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "reason", "ratio", "n_chunks", "n_odd_chunks")
+    judged = _judged(docs.select("doc_id", "text"), "text", rules, floors)
+    compression = ("ratio", "floor", "n_chunks", "n_odd_chunks")
+    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "reason", *compression)
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), floors: Floors = NO_FLOORS) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    return _judged(packed(docs), "row.text", rules).where("kept").select("row.*")
+    return _judged(packed(docs), "row.text", rules, floors).where("kept").select("row.*")
 
 
-def _judged(rows: DataFrame, text: str, rules: QualityRules) -> DataFrame:
-    measures = per_block(partial(_measure, rules=rules), _MEASURES, text)
+def _judged(rows: DataFrame, text: str, rules: QualityRules, floors: Floors) -> DataFrame:
+    measures = per_block(partial(_measure, rules=rules, floors=floors), _MEASURES, text)
     measured = rows.withColumn("measures", measures).select("*", "measures.*")
     chunk_band = max(band for band in rules.bands if band.min_bytes <= rules.chunk_bytes)
     odd_chunks = f"filter(chunk_ratios, chunk -> chunk < {chunk_band.low} OR chunk > {chunk_band.high})"
@@ -92,6 +109,7 @@ def _judged(rows: DataFrame, text: str, rules: QualityRules) -> DataFrame:
         "repetitive": f"ratio < {_limit(rules, 'low')}",
         "incompressible": f"ratio > {_limit(rules, 'high')}",
         "odd_chunks": f"n_odd_chunks > {rules.max_odd_chunks} * n_chunks",
+        "below_peers": "ratio < floor",
     }
     first_broken = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in reasons.items())
     explained = derive_once(counted, reason=f"CASE {first_broken} END")
@@ -103,11 +121,13 @@ def _limit(rules: QualityRules, side: str) -> str:
     return f"CASE {' '.join(reversed(cases))} END"
 
 
-def _measure(block: pa.Array, rules: QualityRules) -> pa.Array:
+def _measure(block: pa.Array, rules: QualityRules, floors: Floors) -> pa.Array:
     texts = as_bytes(block)
     words = split_words(texts, _CASED_WORDS)
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
     frame_bytes = len(compress(b""))
+    n_bytes = pc.binary_length(block).to_numpy().astype(np.int64)
+    widths, steps = cells(n_bytes, pc.utf8_length(block).to_numpy())
 
     def ratio(data: bytes) -> float | None:
         return (len(compress(data)) - frame_bytes) / len(data) if data else None
@@ -118,9 +138,12 @@ def _measure(block: pa.Array, rules: QualityRules) -> pa.Array:
         n_symbols=[len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
         n_dup_lines=[_repeated_lines(text) for text in texts],
         n_repeat_words=_repeated_words(words),
-        n_bytes=[len(text) for text in texts],
+        n_bytes=n_bytes,
         ratio=[ratio(text) for text in texts],
         chunk_ratios=[[ratio(chunk) for chunk in _chunks(text, rules.chunk_bytes)] for text in texts],
+        width=widths,
+        step=steps,
+        floor=pa.array(floors[widths, steps], from_pandas=True),
     )
 
 

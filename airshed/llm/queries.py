@@ -10,7 +10,7 @@ from airshed.llm.languages import identify_languages, learn_languages
 from airshed.llm.licenses import match_licenses, summarise_licenses
 from airshed.llm.mixing import cycled_weights, mix_shares
 from airshed.llm.personal_data import find_personal_data
-from airshed.llm.quality import judge_quality
+from airshed.llm.quality import judge_quality, learn_floors
 from airshed.llm.secret_features import corpus_dictionary
 from airshed.llm.secrets import learn_secrets, scan_secrets
 from airshed.llm.urls import ALLOW, BLOCK, Rule, judge_urls
@@ -49,7 +49,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its word, symbol and repetition counts, its compression ratio, and whether it is kept."""
-    return judge_quality(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, floors=learn_floors(docs))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
