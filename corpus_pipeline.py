@@ -12,7 +12,7 @@ from airshed.llm.contamination import drop_contaminated
 from airshed.llm.duplicates import drop_near_duplicates
 from airshed.llm.mixing import cycled_weights, mix_sources
 from airshed.llm.personal_data import redact_personal_data
-from airshed.llm.quality import drop_low_quality
+from airshed.llm.quality import drop_low_quality, learn_floors
 from airshed.llm.queries import SOURCE_WEIGHTS, read_table
 from airshed.plans.checkpoints import working_tables, written
 from airshed.session import build_session
@@ -20,7 +20,7 @@ from airshed.session import build_session
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible. Null and empty texts go."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, floors=learn_floors(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
