@@ -1,8 +1,9 @@
 """Personal data by bootstrapping: known identifiers vouch for their contexts, and trusted contexts for new ones.
 
 Identifiers whose form can be checked are the seeds. Every mention links its value, an instance, to a few patterns:
-its neighbouring words around a slot of its coarse shape, such as `call me <number>`. A pattern is as trustworthy as
-the share of its distinct instances that are known to be of one kind, and passes that on to its unknown instances.
+its neighbouring words around a slot of its coarse shape, such as `call me <number>`, and the layout of a number that
+starts with a plus sign. A pattern is as trustworthy as the share of its distinct instances that are known to be of one
+kind, and passes that on to its unknown instances.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ _PATTERNS = (
     f"get(before, 1) || ' ' || get(before, 0) || ' ' || {_SLOT}",
     f"get(before, 0) || ' ' || {_SLOT} || ' ' || get(after, 0)",
     f"{_SLOT} || ' ' || get(after, 0) || ' ' || get(after, 1)",
+    # A phone number's layout finds those that ran into the next number. Other kinds get no such pattern, because a
+    # number in their layout has failed their check.
+    "IF(startswith(value, '+'), '<' || translate(value, '123456789', '000000000') || '>', NULL)",
 )
 
 

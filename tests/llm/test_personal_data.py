@@ -86,6 +86,12 @@ def test_patterns_discover_new_formats_step_by_step(spark, no_broadcasts):
     assert ("call me <number>", "phone") in tuples(one_step.patterns, "pattern", "kind")
 
 
+def test_a_known_layout_finds_a_phone_number_that_runs_into_an_address(spark):
+    texts = ["+1 (202) 555-0199 192.168.100.200", "+1 000 000", *(f"+1 (202) 555-01{n:02}" for n in range(9))]
+    redacted = column(redact_personal_data(corpus(spark, texts)), "text", by="doc_id")
+    assert redacted == ["[PHONE] [IP]", "+1 000 000", *["[PHONE]"] * 9]
+
+
 def test_given_seeds_teach_a_new_kind(spark, frame):
     seeds = frame({"kind": "string", "value": "string"}, [*(("passport", f"xk{n:06}") for n in range(9)), (None, None)])
     docs = corpus(spark, [*(f"passport XK{n:06}" for n in range(10)), "model XK999999"])
