@@ -18,7 +18,8 @@ from airshed.plans.frames import derive, project, summarise
 _FINE_PARTICLES = "IF(pm10 > 0, least(pm25, pm10), pm25)"
 
 _HAS_TRUSTED_AQI = "aqi BETWEEN 1 AND 500"
-_MIN_SUPPORT = 2
+# With fewer examples, a context's median counts only in proportion, and the wider contexts for the rest.
+_FULL_SUPPORT = 2
 
 # From the most specific context to the most general: whose readings it covers, and its bands per factor of e.
 _CONTEXTS = [
@@ -36,24 +37,25 @@ def with_particulates(readings: DataFrame) -> DataFrame:
 
 
 def fit_aqi_model(readings: DataFrame) -> DataFrame:
-    """The median AQI of every `context` that the readings support."""
+    """The median AQI of every `context` that the readings have, and the `weight` that it deserves."""
     examples = with_particulates(readings).where(_HAS_TRUSTED_AQI)
     contexts = project(examples, "aqi", context=f"explode(array({', '.join(_CONTEXTS)}))")
     # An exact median keeps a count per distinct value, and there are at most 500 of those.
-    medians = summarise(contexts, ["context"], estimate="median(aqi)", support="count(*)")
-    return medians.where(f"support >= {_MIN_SUPPORT}").drop("support")
+    return summarise(contexts, ["context"], estimate="median(aqi)", weight=f"least(1D, count(*) / {_FULL_SUPPORT})")
 
 
 def with_estimated_aqi(readings: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `estimated_aqi` to the readings that have particulates, from the most specific context known."""
-    *specific, general = estimates = [f"estimate_{rank}" for rank in range(len(_CONTEXTS))]
+    """Add `estimated_aqi` to the readings that have particulates, refined by ever more specific known contexts."""
+    general = len(_CONTEXTS) - 1
     # The most general context is the same for all readings, so it is no key to join on.
-    overall = summarise(model.where(f"context.rank = {len(specific)}"), estimate="max(estimate)")
-    rows = with_particulates(readings).withColumn(general, overall.scalar())
-    for rank, estimate in enumerate(specific):
-        medians = model.where(f"context.rank = {rank}").toDF("context", estimate)
-        rows = derive(rows, context=_CONTEXTS[rank]).join(medians, "context", "left")
-    return project(rows, *readings.columns, estimated_aqi=f"coalesce({', '.join(estimates)}, {_UNTRAINED_ESTIMATE})")
+    overall = summarise(model.where(f"context.rank = {general}"), estimate="max(estimate)")
+    rows = with_particulates(readings).withColumn("estimated_aqi", overall.scalar())
+    rows = derive(rows, estimated_aqi=f"coalesce(estimated_aqi, {_UNTRAINED_ESTIMATE})")
+    refined = "coalesce(weight * estimate, 0) + (1 - coalesce(weight, 0)) * estimated_aqi"
+    for rank in reversed(range(general)):
+        matched = derive(rows, context=_CONTEXTS[rank]).join(model.where(f"context.rank = {rank}"), "context", "left")
+        rows = project(matched, *readings.columns, estimated_aqi=refined)
+    return rows
 
 
 def impute_missing_aqi(readings: DataFrame, holdout_from: datetime) -> DataFrame:

@@ -47,6 +47,15 @@ def test_imputation_backs_off_for_unseen_senders_and_ignores_later_labels(frame)
     assert column(found, "estimated_aqi") == [40, 200, 120]
 
 
+def test_imputation_learns_from_a_context_seen_once(frame):
+    examples = [(40, 10), (40, 10), (200, 99)]
+    training = [reading(n, aqi=aqi, pm25=pm25, source_name="s") for n, (aqi, pm25) in enumerate(examples)]
+    later = [reading(10, aqi=None, pm25=99, source_name="s"), reading(11, aqi=None, pm25=99, source_name="t")]
+    found = imputation.impute_missing_aqi(key_by_city(frame(READING, training + later)), at(minutes=10))
+    # Each context that holds the lone example halves the distance from 40 to 200: three for its sender, else one.
+    assert column(found, "estimated_aqi") == [180, 120]
+
+
 def test_forecasts_beat_repeating_yesterday(spark, data_dir):
     days = table(models.forecast_daily_aqi(spark, data_dir))
     daily = "SELECT city_key, obs_date, avg(aqi) AS aqi FROM clean_history GROUP BY ALL"
