@@ -1,7 +1,6 @@
-"""Benchmark decontamination: rare n-grams bring passages and test items together, and local alignment judges them."""
+"""Benchmark decontamination: shared n-grams bring passages and test items together, and local alignment judges them."""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +11,7 @@ from pyspark.sql import functions as F
 from airshed.llm.alignment import MATCH, alignment_score
 from airshed.llm.bloom import BloomFilter, bloom_filter
 from airshed.llm.joins import broadcast_if_small, document_key, look_up, packed
-from airshed.llm.texts import (
-    ALPHANUMERIC,
-    Words,
-    as_bytes,
-    combine,
-    count_keys,
-    lists,
-    per_block,
-    ranges,
-    records,
-    split_words,
-)
+from airshed.llm.texts import ALPHANUMERIC, Words, as_bytes, lists, per_block, ranges, records, split_words
 from airshed.plans.checkpoints import Store, working_tables, written
 from airshed.plans.frames import derive, project, summarise
 
@@ -37,10 +25,8 @@ class LeakSearch:
     """How leaks are looked for, and how much of an item makes one.
 
     Texts and items are cut into passages of `2 * stride` words that overlap by half, so every copied stretch of
-    `stride` words lies whole in a passage of each. Two passages are aligned if they share `min_seeds` rare runs of
-    `seed_words` words. A run is common once it occurs in more than `common_documents` documents and more than a
-    `common_share` of the corpus. The rarer half of an item's runs always count as rare, so that an item cannot hide
-    by leaking often.
+    `stride` words lies whole in a passage of each. Two passages are aligned if they share `min_seeds` runs of
+    `seed_words` words, however common these are: a leak that is copied often makes its own runs common.
 
     An alignment must be worth half of the item's words, but at least `least_words` (or all, in a shorter item) and
     at most `enough_words`.
@@ -49,8 +35,6 @@ class LeakSearch:
     seed_words: int = 3
     min_seeds: int = 2
     stride: int = 64
-    common_documents: int = 1_000
-    common_share: float = 1e-5
     least_words: int = 8
     enough_words: int = 13
 
@@ -61,22 +45,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     `aligned_words` is the best alignment's score in matching words, `score` its share of the item (or of `stride`
     words of a longer one), and `first_word` where the passage starts. Case and punctuation are ignored. Null texts,
     and items too short for `min_seeds` different seeds, match nothing. Repeated documents and items count once.
+    Equal passages are aligned once, and a document's verdict does not depend on the rest of the corpus.
     """
     with working_tables(docs.sparkSession) as store:
         cut_items = benchmark.select("item_id", "text").distinct().select("*", F.inline(_passages(search, None)))
         items = store(derive(cut_items, piece="xxhash64(item_id, text, first_word)").drop("text", "first_word"))
-        seeds = store(_rare_seeds(docs, items, search, store))
+        seeds = store(project(items, "piece", gram="explode(array_distinct(grams))"))
         seed_filter = bloom_filter(seeds.select("gram"))
-        document = F.expr(document_key()).alias("document")
-        passages = store(docs.select(document, F.inline(_passages(search, seed_filter))).drop("text_words"))
+        cut_docs = docs.select(F.expr(document_key()).alias("document"), F.inline(_passages(search, seed_filter)))
+        places = store(derive(cut_docs, passage="xxhash64(words, grams)").drop("text_words"))
 
-        place = ["document", "first_word"]
-        hits = look_up(project(passages, *place, gram="explode(array_distinct(grams))"), seeds, "gram", "document")
-        shared = summarise(hits, [*place, "piece"], seeds="size(collect_set(gram))")
-        pairs = store(shared.where(f"seeds >= {search.min_seeds}").join(passages.drop("grams"), place))
-        pieces = project(items, "piece", "item_id", "text_words", item_words="words")
-        aligned = look_up(pairs, pieces, "piece", "document", values_per_row=search.stride)
-        return written(_leaks(aligned.withColumn("points", alignment_score("words", "item_words")), search))
+        passages = store(places.select("passage", "words", "grams").distinct())
+        copies = _copies(passages, items, seeds, search, store)
+        found = look_up(places.select("document", "first_word", "passage"), copies, "passage", "document")
+        return written(_leaks(found, search))
 
 
 def judge_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -104,23 +86,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return rows.join(broadcast_if_small(leaks, leaks.count()), "document", "left_anti").select("row.*")
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
-    """The rare n-grams of each `piece` of an item, by their document frequency in the whole corpus."""
-    grams = project(items, "piece", gram="explode(array_distinct(grams))")
-    once_per_text = partial(_distinct_hits, size=search.seed_words, wanted=bloom_filter(grams.select("gram")))
-    counts = project(count_keys(docs, once_per_text, F.lit(True), "text"), "n", gram="key")
-    counted = look_up(grams, store(counts.join(grams, "gram", "left_semi")), "gram", "piece", "left")
-    common = max(search.common_documents, search.common_share * docs.count())
-    ranked = derive(counted.fillna({"n": 0}), median="percentile(n, 0.5) OVER (PARTITION BY piece)")
-    return ranked.where(f"n <= greatest({common}, median)").select("piece", "gram")
+def _copies(passages: DataFrame, items: DataFrame, seeds: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
+    """The `points` of every alignment of a distinct `passage` with a piece of an item that is good enough to leak."""
+    hits = look_up(project(passages, "passage", gram="explode(array_distinct(grams))"), seeds, "gram", "passage")
+    shared = summarise(hits, ["passage", "piece"], seeds="count(1)").where(f"seeds >= {search.min_seeds}")
+    pairs = store(shared.join(passages.drop("grams"), "passage"))
+    pieces = project(items, "piece", "item_id", "text_words", item_words="words")
+    paired = look_up(pairs, pieces, "piece", "passage", values_per_row=search.stride)
+    points = alignment_score("words", "item_words").alias("points")
+    needed = f"least(text_words, {search.enough_words}, greatest({search.least_words}, text_words / 2))"
+    return store(paired.select("passage", "item_id", "text_words", points)).where(f"points / {MATCH} >= {needed}")
 
 
-def _leaks(aligned: DataFrame, search: LeakSearch) -> DataFrame:
-    needed = f"least(text_words, {search.enough_words}, greatest({search.least_words}, text_words / 2))"
-    best = summarise(aligned, ["document", "item_id", "text_words"], best="max(struct(points, -first_word AS back))")
+def _leaks(found: DataFrame, search: LeakSearch) -> DataFrame:
+    best = summarise(found, ["document", "item_id", "text_words"], best="max(struct(points, -first_word AS back))")
     leaks = derive(best, aligned_words=f"best.points / {MATCH}", first_word="-best.back")
     scored = derive(leaks, score=f"least(1D, aligned_words / least(text_words, {search.stride}))")
-    return scored.where(f"aligned_words >= {needed}").drop("best", "text_words")
+    return scored.drop("best", "text_words")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -128,13 +110,6 @@ def _words(texts: pa.Array) -> Words:
     return split_words(as_bytes(spaced), ALPHANUMERIC)
 
 
-def _distinct_hits(texts: pa.Array, size: int, wanted: BloomFilter) -> np.ndarray:
-    grams = _words(texts).grams(size)
-    hits = np.flatnonzero(wanted.may_hold(grams.hashes))
-    _, firsts = np.unique(combine(grams.rows[hits], grams.hashes[hits]), return_index=True)
-    return grams.hashes[hits[firsts]]
-
-
 def _passages(search: LeakSearch, wanted: BloomFilter | None) -> Column:
     """Each text's passages that hold enough `wanted` n-grams, with their words and those n-grams."""
 

@@ -3,7 +3,7 @@
 import random
 
 from airshed.llm.alignment import alignment_score
-from airshed.llm.contamination import LeakSearch, drop_contaminated, find_leaks, judge_contamination
+from airshed.llm.contamination import drop_contaminated, find_leaks, judge_contamination
 from airshed.llm.queries import contamination_report, read_table
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, with_clashes
 from tests.support import column, tuples
@@ -55,12 +55,23 @@ def test_copies_are_found_whole_edited_and_anywhere_in_a_text(spark, frame, no_b
     judged.unpersist()
 
 
-def test_a_common_phrase_seeds_nothing_but_an_item_that_leaks_often_is_found(spark, frame):
+def test_a_part_of_an_item_and_a_whole_one_are_found_when_they_leak_often(spark, frame):
     phrase, item = prose(1, 15), prose(2, 30)
-    docs = corpus(spark, [f"{prose(seed)} {item if seed % 2 else phrase}" for seed in range(10, 40)])
+    docs = corpus(spark, [f"{prose(seed)} {item if seed % 2 else phrase}" for seed in range(10, 2_210)])
     benchmark = frame(ITEM, [(None, f"{phrase} {prose(3, 40)}"), (2, item)])
-    leaks = find_leaks(docs, benchmark, LeakSearch(common_documents=5))
-    assert tuples(leaks, "document.doc_id", "item_id") == [(doc_id, 2) for doc_id in range(1, 30, 2)]
+    leaks = find_leaks(docs, benchmark)
+    assert tuples(leaks, "document.doc_id", "item_id") == [(n, 2 if n % 2 else None) for n in range(2_200)]
+
+
+def test_an_edited_leak_is_found_in_over_a_thousand_documents_and_a_stock_phrase_in_none(spark, frame):
+    words = prose(1, 40).split()
+    # Made up for the test: the item with every fifth word replaced.
+    leak = " ".join("other" if place % 5 == 4 else word for place, word in enumerate(words))
+    embedded = [f"{prose(seed, 30)} {leak}" for seed in range(10, 1_110)]
+    harmless = [f"{prose(seed, 30)} {' '.join(words[:5])}" for seed in range(10, 1_110)]
+    leaks = find_leaks(corpus(spark, [*[leak] * 1_100, *embedded, *harmless]), frame(ITEM, [(1, " ".join(words))]))
+    score = plain_alignment(leak.split(), words) / 80
+    assert tuples(leaks, "document.doc_id", "score") == [(doc_id, score) for doc_id in range(2_200)]
 
 
 def test_every_verbatim_item_of_the_data_set_is_found(spark, data_dir):
