@@ -4,8 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.llm.texts import as_bytes
+from airshed.llm.joins import look_up
+from airshed.llm.texts import as_bytes, lists, per_block
+from airshed.plans.checkpoints import Store
+from airshed.plans.frames import derive, project, summarise
 
 MAX_ORDER = 6
 
@@ -52,20 +57,19 @@ def tabulate(grams: np.ndarray, counts: np.ndarray) -> Chain:
     return {"grams": grams, "counts": counts, "contexts": contexts, "totals": totals, "kinds": kinds}
 
 
-def pruned(model: Chain) -> Chain:
-    """The model without the contexts that predict hardly better than they do with their oldest symbol left out.
+def pruned(counts: DataFrame, store: Store) -> DataFrame:
+    """The counts (`label`, `key`, `n`) without the contexts that predict hardly better than without their oldest byte.
 
     A context must gain more log-likelihood than the shorter one has continuations (Akaike's criterion). So the order
-    varies: high within names and words, and low within ids.
+    varies: high within names and words, and low within ids. No key is hot, as one byte tells apart all that share it.
     """
-    grams, counts = model["grams"][1:], model["counts"][1:]
-    oldest = 1 << 8 * (np.log2(grams).astype(np.int64) // 8 - 1)
-    shorter_counts, shorter_totals, kinds = _seen(model, (grams & (oldest - 1)) | oldest)
-    shorter_chances = np.maximum(shorter_counts, 1) / np.maximum(shorter_totals, 1)
-    gains = counts * np.log(counts / _seen(model, grams)[1] / shorter_chances)
-    contexts = np.searchsorted(model["contexts"], grams >> 8)
-    kept = (np.bincount(contexts, gains)[contexts] > kinds) | (oldest == 1)
-    return tabulate(grams[kept], counts[kept])
+    in_context = "OVER (PARTITION BY label, shiftright(key, 8))"
+    grams = store(derive(counts, total=f"sum(n) {in_context}", kinds=f"count(1) {in_context}"))
+    shorter = project(grams, "label", "kinds", suffix="key", shorter_chance="n / total")
+    longer = derive(grams.drop("kinds"), suffix=_suffix("key", "CAST(length(bin(key)) DIV 8 AS int) - 1"))
+    paired = longer.join(shorter, ["label", "suffix"], "left")
+    weighed = derive(paired, gain=f"sum(n * ln(n / total / shorter_chance)) {in_context}")
+    return weighed.where("gain > kinds OR suffix = 1").select("label", "key", "n")
 
 
 def mean_log_likelihood(model: Chain, symbols: Symbols) -> np.ndarray:
@@ -78,6 +82,52 @@ def mean_log_likelihood(model: Chain, symbols: Symbols) -> np.ndarray:
     return np.bincount(symbols.rows, np.log(chance)) / np.bincount(symbols.rows)
 
 
+def mean_log_ratios(counts: DataFrame, strings: DataFrame, order: int, store: Store) -> DataFrame:
+    """Per `string_id` and its `string`: the `ratio` of `mean_log_likelihood` under the true and the false `label`.
+
+    The models are a stored table of counts of any size, which salted joins bring to the symbols.
+    """
+
+    def longest_grams(texts: pa.Array) -> pa.Array:
+        symbols = Symbols.of(texts, order)
+        return lists(symbols.grams[-1], symbols.rows, len(texts))
+
+    gram = F.explode(per_block(longest_grams, "array<bigint>", "string")).alias("gram")
+    symbols = store(strings.select("string_id", gram))
+    ratios = store(_log_ratios(counts, symbols.select("gram").distinct(), order, store))
+    # Decimals add up to the same sum in any order.
+    mean = "CAST(sum(CAST(ratio AS decimal(18, 15))) AS double) / count(1)"
+    return summarise(look_up(symbols, ratios, "gram", "string_id"), ["string_id"], ratio=mean)
+
+
+def _log_ratios(counts: DataFrame, grams: DataFrame, order: int, store: Store) -> DataFrame:
+    """For each `gram`, the log `ratio` of the chances that the two models give to its last symbol."""
+
+    def by_label(value: str) -> str:
+        return f"array(sum(IF(label, {value}, 0)), sum(IF(label, 0, {value})))"
+
+    def chance(side: int) -> str:
+        escape = f"{ESCAPE_WEIGHT} * greatest(step.kinds[{side}], 1)"
+        smoothed = f"(coalesce(step.counts[{side}], 0) + {escape} * shorter) / (step.totals[{side}] + {escape})"
+        return f"aggregate(steps, 1D / 256, (shorter, step) -> {smoothed})"
+
+    placed = derive(counts, context="shiftright(key, 8)")
+    contexts = store(summarise(placed, ["context"], totals=by_label("n"), kinds=by_label("1")))
+    seen = store(summarise(counts, ["key"], counts=by_label("n")))
+    suffixes = derive(grams, key=f"explode(array({', '.join(_suffix('gram', n + 1) for n in range(order + 1))}))")
+    steps = store(derive(suffixes, context="shiftright(key, 8)"))
+    known = store(look_up(steps, contexts, "context", "gram", values_per_row=4))
+    counted = look_up(known, seen, "key", "gram", "left", values_per_row=2)
+    gathered = summarise(counted, ["gram"], steps="sort_array(collect_list(struct(key, counts, totals, kinds)))")
+    return project(gathered, "gram", ratio=f"ln({chance(0)} / {chance(1)})")
+
+
+def _suffix(gram: str, length: int | str) -> str:
+    """SQL for the last `length` symbols of a packed n-gram, packed alike."""
+    marker = f"shiftleft(1L, 8 * ({length}))"
+    return f"(({gram} & ({marker} - 1)) | {marker})"
+
+
 def _seen(model: Chain, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The count of each n-gram, and the total and the number of continuations of its context; 0 where unknown."""
     gram = np.searchsorted(model["grams"], grams, side="right") - 1

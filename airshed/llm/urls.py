@@ -7,19 +7,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import literal
-from airshed.llm.joins import most_frequent
-from airshed.llm.markov import Symbols, mean_log_likelihood, pruned, tabulate
-from airshed.llm.texts import count_keys, per_block
+from airshed.llm.joins import look_up
+from airshed.llm.markov import Symbols, mean_log_likelihood, mean_log_ratios, pruned, tabulate
+from airshed.llm.texts import clean_text, count_keys, per_block
+from airshed.plans.checkpoints import working_tables, written
 from airshed.plans.frames import derive, project, summarise
 
 ALLOW, BLOCK = "allow", "block"
 
 ORDER = 5
-# The models keep this many n-grams in all, the most frequent, which bounds the broadcast to about 20 MB.
+# Pruned models of up to this many n-grams in all, about 20 MB, are broadcast. Larger ones are joined as a table.
 MAX_GRAMS = 500_000
 # One in so many labelled URLs calibrates the scores instead of training the models.
 CALIBRATION_FOLDS = 5
@@ -40,20 +41,32 @@ class Rule(NamedTuple):
 class UrlModel:
     """Markov models of rejected and of accepted URLs, and the line that turns their ratio into log-odds."""
 
-    chains: Broadcast
+    chains: Broadcast | DataFrame
     order: int
     slope: float = 1.0
     offset: float = 0.0
 
-    def ratio(self, column: str) -> Column:
-        """How much likelier a URL is among the rejected than among the accepted, in natural logs per character."""
+    def with_ratio(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add `ratio`: how much likelier `url` is among the rejected than the accepted, in natural logs per character.
+
+        If the models are a table, the column `spread_by` deals out the rows of a frequent URL.
+        """
+        if isinstance(self.chains, DataFrame):
+            return self._with_joined_ratio(rows, spread_by)
 
         def score(urls: pa.Array) -> pa.Array:
             symbols = Symbols.of(urls, self.order)
             rejected, accepted = (mean_log_likelihood(chain, symbols) for chain in self.chains.value)
             return pa.array(rejected - accepted)
 
-        return per_block(score, "double", column)
+        return rows.withColumn("ratio", per_block(score, "double", "url"))
+
+    def _with_joined_ratio(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        with working_tables(rows.sparkSession) as store:
+            keyed = store(rows.withColumn("string_id", F.unhex(F.sha2(clean_text("url"), 256))))
+            urls = keyed.select("string_id", clean_text("url").alias("string")).distinct()
+            ratios = store(mean_log_ratios(self.chains, urls, self.order, store))
+            return written(look_up(keyed, ratios, "string_id", spread_by, values_per_row=5).drop("string_id"))
 
 
 def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -79,22 +92,28 @@ def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def learn_urls(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> UrlModel:
-    """Learn from all rows (`url`, `rejected`) with a label. Without examples of both kinds, the odds are even."""
+    """Learn from all rows (`url`, `rejected`) with a label. Without examples of both kinds, the odds are even.
+
+    All n-grams count. `max_grams` is the most that are broadcast, and has no bearing on the scores.
+    """
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
 
     def grams_of(urls: pa.Array) -> np.ndarray:
         return np.concatenate(Symbols.of(urls, order).grams)
 
-    kept = most_frequent(count_keys(labelled.where(~calibrates), grams_of, F.col("rejected"), "url"), max_grams)
-    is_rejected, grams, counts = (kept[column].to_numpy() for column in ("label", "key", "n"))
-    chains = [pruned(tabulate(grams[side], counts[side])) for side in (is_rejected, ~is_rejected)]
-    model = UrlModel(labelled.sparkSession.sparkContext.broadcast(chains), order)
-    if is_rejected.all() or not is_rejected.any():
+    with working_tables(labelled.sparkSession) as store:
+        counts = count_keys(labelled.where(~calibrates), grams_of, F.col("rejected"), "url")
+        kept = store(pruned(counts, store))
+        sizes = [size for _, size in kept.groupBy("label").count().collect()]
+        model = UrlModel(_broadcast_chains(kept) if sum(sizes) <= max_grams else written(kept), order)
+    if len(sizes) < 2:
         return replace(model, slope=0.0)
 
+    verdicts = {"rejected": "count_if(rejected)", "accepted": "count_if(NOT rejected)"}
+    scored = model.with_ratio(summarise(labelled.where(calibrates), ["url"], **verdicts), "url")
     # Rounded ratios take a few thousand values at most, as smoothing bounds every symbol's likelihood.
-    scored = labelled.where(calibrates).select("rejected", F.round(model.ratio("url"), 2).alias("ratio"))
-    histogram = summarise(scored, ["ratio"], rejected="count_if(rejected)", accepted="count_if(NOT rejected)")
+    rounded = derive(scored, ratio="round(ratio, 2)")
+    histogram = summarise(rounded, ["ratio"], rejected="sum(rejected)", accepted="sum(accepted)")
     slope, offset = _platt_scaling(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T)
     return replace(model, slope=slope, offset=offset)
 
@@ -109,10 +128,18 @@ def judge_urls(
     """
     matched = match_rules(pages, rules)
     model = model or learn_urls(project(matched.where("rule IS NOT NULL"), "url", rejected=f"rule_verdict = '{BLOCK}'"))
-    scored = matched.withColumn("block_chance", 1 / (1 + F.exp(-model.slope * model.ratio("url") - model.offset)))
+    chance = 1 / (1 + F.exp(-model.slope * F.col("ratio") - model.offset))
+    scored = model.with_ratio(matched, "page_id").withColumn("block_chance", chance).drop("ratio")
     return derive(scored, verdict=f"coalesce(rule_verdict, IF(block_chance > {block_above}, '{BLOCK}', '{ALLOW}'))")
 
 
+def _broadcast_chains(counts: DataFrame) -> Broadcast:
+    table = counts.toArrow()
+    is_rejected, grams, seen = (table[column].to_numpy() for column in ("label", "key", "n"))
+    chains = [tabulate(grams[side], seen[side]) for side in (is_rejected, ~is_rejected)]
+    return counts.sparkSession.sparkContext.broadcast(chains)
+
+
 def _platt_scaling(ratios: np.ndarray, rejected: np.ndarray, accepted: np.ndarray) -> tuple[float, float]:
     """Logistic regression on a histogram. A weak pull towards the raw ratio keeps it finite on separable data."""
     inputs, totals = np.column_stack([ratios, np.ones_like(ratios)]), rejected + accepted

@@ -3,16 +3,17 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from airshed.llm.markov import ESCAPE_WEIGHT, Symbols, mean_log_likelihood, tabulate
+from airshed.llm.markov import ESCAPE_WEIGHT, Symbols, mean_log_likelihood, pruned, tabulate
 from airshed.llm.queries import URL_RULES, read_table, url_report
 from airshed.llm.urls import judge_urls, learn_urls
-from tests.llm.support import with_clashes
+from airshed.plans.checkpoints import written
+from tests.llm.support import prose, with_clashes
 from tests.support import column, tuples
 
 PAGE = {"page_id": "bigint", "url": "string"}
@@ -77,6 +78,38 @@ def test_held_out_urls_are_told_apart_with_calibrated_chances(frame, max_grams):
     assert 0.75 < np.mean(column(judged, "block_chance", by="page_id")[:200]) < 0.95
 
 
+def test_pruning_equals_the_plain_criterion(frame):
+    followers = defaultdict(Counter)
+    for label in (True, False):
+        text = prose(label, 1_500).encode()
+        for place in range(3, len(text)):
+            for back in range(4):
+                followers[label, text[place - back : place]][text[place : place + 1]] += 1
+    counts, expected = [], []
+    for (label, context), seen in followers.items():
+        shorter = followers[label, context[1:]]
+        gain = sum(n * math.log(n / seen.total() * shorter.total() / shorter[last]) for last, n in seen.items())
+        rows = [(label, int.from_bytes(b"\1" + context + last), n) for last, n in seen.items()]
+        counts += rows
+        expected += rows if gain > len(shorter) or not context else []
+    kept = pruned(frame({"label": "boolean", "key": "bigint", "n": "bigint"}, counts), written)
+    assert sorted(tuples(kept)) == sorted(expected) and len(expected) < len(counts)
+
+
+def test_a_model_too_large_to_broadcast_knows_all_hosts_and_scores_alike(frame, no_broadcasts):
+    rng = random.Random(5)
+    hosts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(200)]
+    training = [(f"http://{host}.example/{page}", n < 100) for n, host in enumerate(hosts) for page in range(20)]
+    urls = [*(f"http://{host}.example/new" for host in hosts), None, "", "http://é.example/" + "é" * 9_000]
+    pages = frame(PAGE, [*enumerate(urls), (None, urls[0]), (None, urls[0])])
+    models = learn_urls(frame(LABELLED, training), max_grams=100), learn_urls(frame(LABELLED, training))
+    columns = "page_id", "url", "verdict", "block_chance"
+    joined, broadcast = (tuples(judge_urls(pages, [], model), *columns) for model in models)
+    assert [row[2] for row in joined[:200]] == ["block"] * 100 + ["allow"] * 100
+    assert [row[:3] for row in joined] == [row[:3] for row in broadcast]
+    assert [row[3] for row in joined] == pytest.approx([row[3] for row in broadcast], abs=1e-9)
+
+
 def test_without_examples_of_both_kinds_the_rest_is_allowed(frame):
     pages = frame(PAGE, [(0, "http://a.org/"), *((n, f"http://a.net/es/{n}") for n in range(1, 9))])
     assert tuples(judge_urls(pages, URL_RULES), "page_id", "verdict", "block_chance")[0] == (0, "allow", 0.5)
