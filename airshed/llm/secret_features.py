@@ -1,17 +1,19 @@
 """What tells a secret from a look-alike: its length, its characters, the words in it, its path and its neighbours."""
 
+import re
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from airshed.llm.joins import most_frequent
-from airshed.llm.texts import per_block
-from airshed.plans.frames import derive, project, summarise
-
-DICTIONARY_WORDS = 50_000
+from airshed.llm.joins import look_up, most_frequent
+from airshed.llm.secret_candidates import SECRET_NAMES, find_candidates
+from airshed.llm.texts import as_bytes, count_keys, per_block
+from airshed.plans.checkpoints import working_tables, written
+from airshed.plans.frames import derive, project, stack, summarise
 
 # Words of placeholders and of source code, which a corpus of prose may lack.
 CODE_WORDS = """access admin auth change client config database default dummy environ example false file here insert
@@ -29,46 +31,63 @@ _TRANSITIONS = {
 }
 NUMERIC_FEATURES = ("length", *_TRANSITIONS, "surprise", "coverage", "cues")
 
-# The usual names of a secret. Each is rare among the labelled findings, so they are also counted together.
-SECRET_NAMES = "key|token|secret|passw(?:or)?d|pwd|credentials?|auth"
-
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
 
+_SHORTEST_WORD, _LONGEST_WORD = 4, 20
+# At each place, the longest run of letters that could be a word.
+_STEMS = re.compile(f"(?=([a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}))")
+
 
 @dataclass(frozen=True)
 class Dictionary:
-    """A matcher of known words, and how surprising each pair of bytes is within those words, in bits."""
-
-    tables: Broadcast
-
-    def familiarity(self, column: str) -> Column:
-        """A value's mean `surprise` from one character to the next, and the share that words cover (`coverage`)."""
-
-        def measure(value: str) -> tuple[float, float]:
-            matcher, surprise = self.tables.value
-            data, covered = np.frombuffer(f" {value} ".encode(), np.uint8), np.zeros(max(1, len(value)), bool)
-            for last, length in matcher.iter(value):
-                covered[last + 1 - length : last + 1] = True
-            return surprise[data[:-1], data[1:]].mean(), covered.mean()
-
-        kind = "struct<surprise double, coverage double>"
-        return per_block(lambda values: [measure(value.lower()) for value in values.to_pylist()], kind, column)
-
-
-def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> Dictionary:
-    """The `size` most frequent words of four to twenty ASCII letters in all texts, and `CODE_WORDS`."""
-    found = project(docs, word="explode(regexp_extract_all(text, '[A-Za-z]{4,}', 0))").where("length(word) <= 20")
-    frequent = most_frequent(summarise(derive(found, word="lower(word)"), ["word"], n="count(1)"), size)
-    words = [*CODE_WORDS, *frequent["word"].to_pylist()]
-
-    matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for word in words:
-        matcher.add_word(word)
-    matcher.make_automaton()
-    letters, pairs = np.frombuffer(" ".join(words).encode(), np.uint8), np.ones((256, 256))
-    np.add.at(pairs, (letters[:-1], letters[1:]), 1)
-    surprise = -np.log2(pairs / pairs.sum(axis=1, keepdims=True))
-    return Dictionary(docs.sparkSession.sparkContext.broadcast((matcher, surprise)))
+    """A stored table of known words, and how surprising each pair of bytes is within those words, in bits."""
+
+    words: DataFrame
+    pair_bits: Broadcast
+
+    def surprise(self, column: str) -> Column:
+        """A value's mean surprise from one character to the next."""
+
+        def measure(value: str) -> float:
+            data = np.frombuffer(f" {value} ".encode(), np.uint8)
+            return pair_bits.value[data[:-1], data[1:]].mean()
+
+        pair_bits = self.pair_bits
+        return per_block(lambda values: [measure(value.lower()) for value in values.to_pylist()], "double", column)
+
+    def with_coverage(self, findings: DataFrame) -> DataFrame:
+        """Add `coverage`, the share of each `value` that known words cover."""
+        keyed = derive(findings, _digest="unhex(sha2(value, 256))")
+        stems = F.inline(per_block(_stems, "array<struct<start int, stem string>>", "value"))
+        prefixes = f"transform(sequence({_SHORTEST_WORD}, length(stem)), size -> left(stem, size))"
+        with working_tables(findings.sparkSession) as store:
+            starts = store(keyed.select("_digest", "value").distinct().select("_digest", stems))
+            substrings = project(starts, "_digest", "start", word=f"explode({prefixes})")
+            known = look_up(substrings, self.words, "word", "_digest, start")
+            places = project(known, "_digest", place="explode(sequence(start, start + length(word) - 1))")
+            covered = written(summarise(places, ["_digest"], _covered="count(DISTINCT place)"))
+        joined = look_up(keyed, covered, "_digest", "before, after, path", "left", values_per_row=5)
+        coverage = "coalesce(_covered, 0) / greatest(length(lower(value)), 1)"
+        return derive(joined, coverage=coverage).drop("_digest", "_covered")
+
+
+def corpus_dictionary(docs: DataFrame, size: int | None = None) -> Dictionary:
+    """All words of four to twenty ASCII letters in all texts, or on request the `size` commonest, and `CODE_WORDS`.
+
+    Letters within a candidate do not make a word, or else every secret would vouch for itself.
+    """
+    spark = docs.sparkSession
+    found = stack(_words_in(docs, "text", weight=1), _words_in(find_candidates(docs, "doc_id"), "value", weight=-1))
+    counts = summarise(found, ["word"], n="sum(weight)").where("n > 0")
+    if size is not None:
+        counts = spark.createDataFrame(most_frequent(counts, size), counts.schema)
+    code_words = spark.range(1).select(F.explode(F.lit(CODE_WORDS)).alias("word"))
+    words = written(stack(counts.select("word").where(~F.col("word").isin(CODE_WORDS)), code_words))
+
+    pairs = np.ones((256, 256))
+    for _, pair, count in count_keys(words, _byte_pairs, F.lit(True), "word").collect():
+        pairs[divmod(pair, 256)] += count
+    return Dictionary(words, spark.sparkContext.broadcast(-np.log2(pairs / pairs.sum(axis=1, keepdims=True))))
 
 
 def with_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -85,4 +104,18 @@ def with_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
     terms = ", ".join(f"transform({found}, word -> '{side}:' || word)" for side, found in nearest.items())
     cues = f"size(filter({nearest['before']}, word -> word RLIKE '{SECRET_NAMES}'))"
     described = derive(findings, length="length(value)", terms=f"concat({terms})", cues=cues, **shares)
-    return described.withColumn("known", dictionary.familiarity("value")).select("*", "known.*").drop("known")
+    return dictionary.with_coverage(described).withColumn("surprise", dictionary.surprise("value"))
+
+
+def _words_in(rows: DataFrame, column: str, weight: int) -> DataFrame:
+    runs = project(rows, run=f"explode(regexp_extract_all({column}, '[A-Za-z]{{{_SHORTEST_WORD},}}', 0))")
+    return project(runs.where(f"length(run) <= {_LONGEST_WORD}"), word="lower(run)", weight=str(weight))
+
+
+def _byte_pairs(words: pa.Array) -> np.ndarray:
+    letters = np.frombuffer(b" ".join([b"", *as_bytes(words), b""]), np.uint8).astype(np.int64)
+    return letters[:-1] * 256 + letters[1:]
+
+
+def _stems(values: pa.Array) -> list:
+    return [[(stem.start(), stem[1]) for stem in _STEMS.finditer(value.lower())] for value in values.to_pylist()]

@@ -1,6 +1,5 @@
 """Secret scans: generous patterns propose candidates, and a random forest removes the false positives."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,25 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.secret_features import NUMERIC_FEATURES, SECRET_NAMES, Dictionary, with_features
-from airshed.llm.texts import per_matching_text
-from airshed.plans.checkpoints import working_tables
+from airshed.llm.secret_candidates import find_candidates
+from airshed.llm.secret_features import NUMERIC_FEATURES, Dictionary, with_features
+from airshed.plans.checkpoints import working_tables, written
 from airshed.plans.frames import derive, project, summarise
 
-# The ways in which a secret shows, each with its value as the group. Where two overlap, the earlier rule wins.
-RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)",
-    "url_password": r"://[^\s:/@]+:([^\s/@]+)@",
-    "assignment": rf"""(?i:{SECRET_NAMES})["']? ?[:=]>? ?["']?([^\s"',;]{{6,}})""",
-    "long_token": r"([A-Za-z0-9+/_-]{20,})",
-}
-
-_PATTERNS = {rule: re.compile(pattern, re.ASCII) for rule, pattern in RULES.items()}
-# A plain word, however long, or several joined by hyphens or slashes.
-_WORDS = re.compile(r"(?:[A-Z]?[a-z]++[/-]?)++")
-_CONTEXT_CHARACTERS = 48
-_CANDIDATE = "struct<rule string, start bigint, end bigint, value string, before string, after string>"
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -49,16 +34,6 @@ class SecretModel:
     forest: PipelineModel | None
 
 
-def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate: `doc_id`, `path`, `rule`, `start`, `end`, `value`, and the text `before` and `after` it.
-
-    `path` names the column that says where a document comes from. Places are code points, with the end excluded.
-    Null and empty texts give no rows; a repeated row gives its candidates again.
-    """
-    candidates = per_matching_text(_candidates, "|".join(RULES.values()), _CANDIDATE)
-    return docs.select("doc_id", F.col(path).cast("string").alias("path"), F.inline(candidates))
-
-
 def learn_secrets(labelled: DataFrame, dictionary: Dictionary, forest: Forest = Forest()) -> SecretModel:
     """Fit a forest to labelled findings: `value`, `before`, `after`, `path` and the verdict `is_secret`.
 
@@ -95,9 +70,10 @@ def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """All candidates of a corpus with their verdicts, without a shuffle. Values appear only as SHA-256 digests."""
-    judged = judge_candidates(find_candidates(docs, path), model, threshold)
-    return derive(judged, value_sha256="sha2(value, 256)").drop("value", "before", "after")
+    """All candidates of a corpus with their verdicts. Values outlast the scan only as SHA-256 digests."""
+    with working_tables(docs.sparkSession) as store:
+        judged = judge_candidates(store(find_candidates(docs, path)), model, threshold)
+        return written(derive(judged, value_sha256="sha2(value, 256)").drop("value", "before", "after"))
 
 
 def _context_encoder(examples: DataFrame, size: int) -> CountVectorizerModel:
@@ -111,15 +87,3 @@ def _lowest_hashes(rows: DataFrame, limit: int) -> DataFrame:
     """A repeatable sample. A threshold on the hashes comes first, so that only about twice the limit is sorted."""
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     return rows.where(draw * rows.count() <= 2 * limit).orderBy(draw).limit(limit)
-
-
-def _candidates(text: str) -> list[tuple]:
-    found, taken = [], bytearray(len(text))
-    for rule, pattern in _PATTERNS.items():
-        for match in pattern.finditer(text):
-            start, end = match.span(1)
-            if taken.find(1, start, end) < 0 and not (rule == "long_token" and _WORDS.fullmatch(match.group(1))):
-                taken[start:end] = b"\1" * (end - start)
-                before, after = text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + _CONTEXT_CHARACTERS]
-                found.append((rule, start, end, match.group(1), before, after))
-    return found
