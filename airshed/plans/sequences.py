@@ -69,21 +69,24 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class _Cuts:
+class Cuts:
     """Sorted positions, each the JSON of a struct of type `kind` that starts with a field `key`."""
 
     positions: tuple[str, ...]
     kind: str
 
-    def count_passed(self, rows: DataFrame, position: str, name: str, field: str = "") -> DataFrame:
-        """Add the number of cuts that lie, or whose `field` lies, at or before each row's `position`.
+    def count_passed(
+        self, rows: DataFrame, position: str, name: str, field: str = "", inclusive: bool = True
+    ) -> DataFrame:
+        """Add the number of cuts that lie, or whose `field` lies, before each row's `position`, or `inclusive` at it.
 
         This is a binary search, unrolled so that it stays in generated code.
         """
         rows = derive(rows, _position=position, **{name: "0"})
+        is_passed = f"{field} {'<=' if inclusive else '<'} _position"
         for bit in reversed(range(len(self.positions).bit_length())):
             level = self._constant(self.positions[(1 << bit) - 1 :: 2 << bit])
-            rows = derive(rows, **{name: f"2 * {name} + IF(get({level}, {name}){field} <= _position, 1, 0)"})
+            rows = derive(rows, **{name: f"2 * {name} + IF(get({level}, {name}){is_passed}, 1, 0)"})
         return rows.drop("_position")
 
     def keys(self, spark: SparkSession) -> DataFrame:
@@ -106,7 +109,7 @@ class Sequences:
     order: tuple[str, ...]
     descending: bool = False
     tie_breakers: tuple[str, ...] = ()
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Sequences":
@@ -134,7 +137,7 @@ class Sequences:
             has_hot_key=f"size(filter(sample, (cut, i) -> {same_key_back(SLICES_PER_TASK)})) > 0",
             found=f"transform({cuts}, cut -> to_json(cut))",
         ).first()
-        return replace(whole, cuts=_Cuts(tuple(found), dict(positions.dtypes)["position"])) if has_hot_key else whole
+        return replace(whole, cuts=Cuts(tuple(found), dict(positions.dtypes)["position"])) if has_hot_key else whole
 
     @property
     def is_sliced(self) -> bool:
