@@ -19,6 +19,9 @@ JOBS = {
     "contamination": queries.contamination_report,
     "languages": queries.language_report,
     "urls": queries.url_report,
+    "fingerprints": queries.fingerprint_report,
+    "manifest": queries.dataset_manifest,
+    "whitening": queries.whitening_report,
 }
 
 

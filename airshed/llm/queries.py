@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.llm.chat import format_conversations
 from airshed.llm.contamination import judge_contamination
 from airshed.llm.duplicates import duplicate_classes
+from airshed.llm.fingerprints import compare_neighbours
 from airshed.llm.identifiers import KINDS
 from airshed.llm.languages import identify_languages, learn_languages
 from airshed.llm.licenses import match_licenses, summarise_licenses
+from airshed.llm.merkle import build_manifest
 from airshed.llm.mixing import cycled_weights, mix_shares
 from airshed.llm.personal_data import find_personal_data
 from airshed.llm.quality import judge_quality, learn_floors
 from airshed.llm.secret_features import corpus_dictionary
 from airshed.llm.secrets import learn_secrets, scan_secrets
 from airshed.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from airshed.llm.whitening import whitened_components
 from airshed.plans.frames import project
 
 # The weights of the sources in order of their names, repeated as often as needed.
@@ -31,6 +34,9 @@ URL_RULES = (
 # The quarter of the documents from which no language is learned, so that accuracy can be measured on it.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
 
+# Embeddings are whitened in fixed point, at 1,024 steps to the unit and shifted clear of zero.
+WHITENING = {"components": 8, "scale": 1_024, "offset": 100_000}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -96,3 +102,18 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: whether its URL is allowed or blocked, and by which rule if any."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint, and how much of it the document with the next smaller id holds too."""
+    return compare_neighbours(read_table(spark, data_dir, "documents")).drop("text", "next_text")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its digest, its source's and the corpus's, and the proof that links them."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and leading component: its whitened value, and how well the whitening holds."""
+    return whitened_components(read_table(spark, data_dir, "embeddings"), **WHITENING)
