@@ -13,25 +13,29 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 _PAIRS_AT_ONCE = 512
 
 
-def alignment_score(first: str, second: str) -> Column:
-    """The points of the best local alignment of two columns of `array<int>`."""
+def alignment_score(first: str, second: str, gains: str | None = None) -> Column:
+    """The points of the best local alignment of two columns of `array<int>`.
+
+    A column of `gains` says what a match of each word of the second earns, if not `MATCH`.
+    """
 
     @F.arrow_udf("int")
-    def smith_waterman(left: pa.Array, right: pa.Array) -> pa.Array:
-        shares = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(left), _PAIRS_AT_ONCE))
-        return pa.array(np.concatenate([_align(left[share], right[share]) for share in shares]))
+    def smith_waterman(*columns: pa.Array) -> pa.Array:
+        shares = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(columns[0]), _PAIRS_AT_ONCE))
+        return pa.array(np.concatenate([_align(*(column[share] for column in columns)) for share in shares]))
 
-    return smith_waterman(first, second)
+    return smith_waterman(*filter(None, (first, second, gains)))
 
 
-def _align(left: pa.Array, right: pa.Array) -> np.ndarray:
+def _align(left: pa.Array, right: pa.Array, gains: pa.Array | None = None) -> np.ndarray:
     # The two fillers lie outside the range of int, so they match neither a word nor each other.
     across, down = _padded(left, filler=1 << 32), _padded(right, filler=1 << 33)
     row = np.zeros((len(across), across.shape[1] + 1), np.int32)
     gaps = GAP * np.arange(row.shape[1], dtype=np.int32)
     best = np.zeros(len(across), np.int32)
-    for words in down.T:
-        diagonal = row[:, :-1] + np.where(across == words[:, None], np.int32(MATCH), np.int32(-MISMATCH))
+    earned = (np.full(down.shape, MATCH) if gains is None else _padded(gains, filler=0)).astype(np.int32)
+    for words, gain in zip(down.T, earned.T):
+        diagonal = row[:, :-1] + np.where(across == words[:, None], gain[:, None], np.int32(-MISMATCH))
         row[:, 1:] = np.maximum(np.maximum(diagonal, row[:, 1:] - GAP), 0)
         # With a linear gap cost, the best gap that ends in each cell is a running maximum along the row.
         row = np.maximum.accumulate(row + gaps, axis=1) - gaps

@@ -1,5 +1,6 @@
-"""Benchmark decontamination: shared n-grams bring passages and test items together, and local alignment judges them."""
+"""Benchmark decontamination: rare n-grams bring passages and test items together, and local alignment judges them."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from airshed.llm.alignment import MATCH, alignment_score
 from airshed.llm.bloom import BloomFilter, bloom_filter
-from airshed.llm.joins import broadcast_if_small, document_key, look_up, packed
+from airshed.llm.joins import broadcast_if_small, document_key, look_up, packed, with_group_values
 from airshed.llm.texts import ALPHANUMERIC, Words, as_bytes, lists, per_block, ranges, records, split_words
 from airshed.plans.checkpoints import Store, working_tables, written
 from airshed.plans.frames import derive, project, summarise
 
+log = logging.getLogger(__name__)
+
 # Characters of scripts without spaces, which each count as a word, and punctuation beyond ASCII.
 _BEYOND_ASCII = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pM\pN\x00-\x7F]"
 _PASSAGES = "array<struct<first_word bigint, text_words bigint, words array<int>, grams array<bigint>>>"
@@ -25,38 +28,50 @@ class LeakSearch:
     """How leaks are looked for, and how much of an item makes one.
 
     Texts and items are cut into passages of `2 * stride` words that overlap by half, so every copied stretch of
-    `stride` words lies whole in a passage of each. Two passages are aligned if they share `min_seeds` runs of
-    `seed_words` words, however common these are: a leak that is copied often makes its own runs common.
+    `stride` words lies whole in a passage of each. Two passages are aligned if they share `min_seeds` seeds.
+
+    A run of `seed_words` words is a seed if at most `rare` items, or at most `rare` distinct passages, hold it. So the
+    join grows with the sum of the two sides, and a leak stays visible however often it is copied. Where an item has
+    too few such runs among `seed_window` consecutive ones, the rarest of these stand in.
 
     An alignment must be worth half of the item's words, but at least `least_words` (or all, in a shorter item) and
-    at most `enough_words`.
+    at most `enough_words`. The same must hold for the item's own words alone. These are the words outside any run of
+    `stock_words` that more than `rare` items share, such as an instruction in front of each question.
     """
 
     seed_words: int = 3
     min_seeds: int = 2
+    rare: int = 4
+    seed_window: int = 8
+    stock_words: int = 6
     stride: int = 64
     least_words: int = 8
     enough_words: int = 13
 
+    def needed_points(self, words: str) -> str:
+        return f"{MATCH} * least({words}, {self.enough_words}, greatest({self.least_words}, {words} / 2))"
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per `document` and item of `benchmark` (`item_id`, `text`) of which it holds a copy, edited or not.
 
     `aligned_words` is the best alignment's score in matching words, `score` its share of the item (or of `stride`
-    words of a longer one), and `first_word` where the passage starts. Case and punctuation are ignored. Null texts,
-    and items too short for `min_seeds` different seeds, match nothing. Repeated documents and items count once.
-    Equal passages are aligned once, and a document's verdict does not depend on the rest of the corpus.
+    words of a longer one), and `first_word` where the passage starts. Case and punctuation are ignored. An item
+    shorter than a seed leaks only as a document's whole text. Null and wordless texts match nothing, and texts of any
+    length are searched whole. Repeated documents and items count once, and equal passages are aligned once.
     """
     with working_tables(docs.sparkSession) as store:
-        cut_items = benchmark.select("item_id", "text").distinct().select("*", F.inline(_passages(search, None)))
-        items = store(derive(cut_items, piece="xxhash64(item_id, text, first_word)").drop("text", "first_word"))
-        seeds = store(project(items, "piece", gram="explode(array_distinct(grams))"))
-        seed_filter = bloom_filter(seeds.select("gram"))
-        cut_docs = docs.select(F.expr(document_key()).alias("document"), F.inline(_passages(search, seed_filter)))
+        pieces = _item_pieces(benchmark, search, store)
+        offered = store(_offered_grams(pieces, search))
+        filters = [bloom_filter(grams.select("gram")) for grams in (offered, offered.where("is_scarce"))]
+        cut_docs = docs.select(F.expr(document_key()).alias("document"), "text")
+        cut_docs = cut_docs.select("document", F.inline(_passages(search, *filters)))
         places = store(derive(cut_docs, passage="xxhash64(words, grams)").drop("text_words"))
 
         passages = store(places.select("passage", "words", "grams").distinct())
-        copies = _copies(passages, items, seeds, search, store)
+        pairs = store(_seeded_pairs(passages, offered, search, store))
+        log.info("Seeds bring %d pairs of a passage and an item together", pairs.count())
+        copies = _copies(pairs.join(passages.drop("grams"), "passage"), pieces, search, store)
         found = look_up(places.select("document", "first_word", "passage"), copies, "passage", "document")
         return written(_leaks(found, search))
 
@@ -86,16 +101,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return rows.join(broadcast_if_small(leaks, leaks.count()), "document", "left_anti").select("row.*")
 
 
-def _copies(passages: DataFrame, items: DataFrame, seeds: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
-    """The `points` of every alignment of a distinct `passage` with a piece of an item that is good enough to leak."""
-    hits = look_up(project(passages, "passage", gram="explode(array_distinct(grams))"), seeds, "gram", "passage")
-    shared = summarise(hits, ["passage", "piece"], seeds="count(1)").where(f"seeds >= {search.min_seeds}")
-    pairs = store(shared.join(passages.drop("grams"), "passage"))
-    pieces = project(items, "piece", "item_id", "text_words", item_words="words")
-    paired = look_up(pairs, pieces, "piece", "passage", values_per_row=search.stride)
-    points = alignment_score("words", "item_words").alias("points")
-    needed = f"least(text_words, {search.enough_words}, greatest({search.least_words}, text_words / 2))"
-    return store(paired.select("passage", "item_id", "text_words", points)).where(f"points / {MATCH} >= {needed}")
+def _item_pieces(benchmark: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
+    """The passages of the items, with the `gains` of their words, 0 for stock ones, and each item's `own_words`."""
+    items = project(benchmark.select("item_id", "text").distinct(), "*", item="xxhash64(item_id, text)")
+    cut = items.select("item", "item_id", F.inline(_passages(search)))
+    wording = "bit_xor(xxhash64(first_word, words)) OVER (PARTITION BY item)"
+    pieces = store(derive(cut, piece="xxhash64(item, first_word)", wording=wording))
+
+    size, identity = search.stock_words, ("piece", "wording", "first_word")
+    phrases = f"transform(sequence(1, size(words) - {size - 1}), start -> xxhash64(slice(words, start, {size})))"
+    runs = pieces.where(f"size(words) >= {size}").selectExpr(*identity, f"posexplode({phrases}) AS (start, phrase)")
+    shared = with_group_values(runs, ["phrase"], "piece", f"items > {search.rare}", items="count(DISTINCT wording)")
+    stock = store(project(shared, *identity, place=f"explode(sequence(start, start + {size - 1}))"))
+    in_piece = summarise(stock, ["piece"], stock="collect_set(place)")
+    in_item = summarise(stock, ["wording"], stock_words="count(DISTINCT first_word + place)")
+    marked = derive(
+        pieces.join(in_piece, "piece", "left").join(in_item, "wording", "left"),
+        gains=f"transform(words, (word, place) -> IF(array_contains(stock, place), 0, {MATCH}))",
+        own_words="text_words - coalesce(stock_words, 0)",
+    )
+    return store(marked.drop("stock", "stock_words"))
+
+
+def _offered_grams(pieces: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each `gram` of a piece with one of its item's own words. A piece `is_scarce` with fewer than `min_seeds`."""
+    grams = pieces.selectExpr("*", "posexplode(grams) AS (place, gram)")
+    own = grams.where(f"own_words = 0 OR array_max(slice(gains, place + 1, {search.seed_words})) > 0")
+    is_scarce = f"size(collect_set(gram) OVER (PARTITION BY piece)) < {search.min_seeds}"
+    return project(own, "piece", "wording", "place", "gram", is_scarce=is_scarce)
+
+
+def _seeded_pairs(passages: DataFrame, offered: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
+    """Each distinct `passage` with each `piece` of an item that it shares enough seeds with."""
+    held = project(passages, "passage", gram="explode(array_distinct(grams))")
+    in_items = summarise(offered, ["gram"], items="count(DISTINCT wording)")
+    counts = store(in_items.join(summarise(held, ["gram"], passages="count(1)"), "gram", "left").fillna(0))
+    window = f"PARTITION BY piece, place DIV {search.seed_window} ORDER BY items * passages, gram"
+    ranked = derive(look_up(offered, counts, "gram", "piece"), rank=f"dense_rank() OVER ({window})")
+    chosen = ranked.where(f"passages > 0 AND (least(items, passages) <= {search.rare} OR rank <= {search.min_seeds})")
+    hits = look_up(held, store(chosen.select("gram", "piece", "is_scarce").distinct()), "gram", "passage")
+    shared = summarise(hits, ["passage", "piece", "is_scarce"], seeds="count(1)")
+    return shared.where(f"is_scarce OR seeds >= {search.min_seeds}").select("passage", "piece")
+
+
+def _copies(pairs: DataFrame, pieces: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
+    """The `points` of every alignment that is good enough to leak. Pairs with too few words in common are spared it."""
+    described = project(pieces, "piece", "item_id", "text_words", "own_words", "gains", item_words="words")
+    paired = look_up(pairs, described, "piece", "passage", values_per_row=2 * search.stride)
+    common = "size(array_intersect(item_words, words)) + size(item_words) - size(array_distinct(item_words))"
+    aligned = paired.where(f"{MATCH} * ({common}) >= {search.needed_points('text_words')}").select(
+        "passage", "item_id", "text_words", "own_words",
+        alignment_score("words", "item_words").alias("points"),
+        alignment_score("words", "item_words", "gains").alias("own_points"),
+    )
+    is_leak = f"points >= {search.needed_points('text_words')} AND own_points >= {search.needed_points('own_words')}"
+    return store(store(aligned).where(is_leak).drop("own_words", "own_points"))
 
 
 def _leaks(found: DataFrame, search: LeakSearch) -> DataFrame:
@@ -110,12 +170,12 @@ def _words(texts: pa.Array) -> Words:
     return split_words(as_bytes(spaced), ALPHANUMERIC)
 
 
-def _passages(search: LeakSearch, wanted: BloomFilter | None) -> Column:
-    """Each text's passages that hold enough `wanted` n-grams, with their words and those n-grams."""
+def _passages(search: LeakSearch, wanted: BloomFilter | None = None, scarce: BloomFilter | None = None) -> Column:
+    """Each text's passages that hold enough `wanted` n-grams or a `scarce` one, with their words and those n-grams."""
 
     def cut(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        grams = words.grams(search.seed_words)
+        grams = words.grams(search.seed_words, keep_short=True)
         hits = wanted.may_hold(grams.hashes) if wanted else slice(None)
         hashes, places = grams.hashes[hits].view(np.int64), grams.starts[hits]
 
@@ -123,8 +183,11 @@ def _passages(search: LeakSearch, wanted: BloomFilter | None) -> Column:
         starts = words.bounds[rows] + steps * search.stride
         ends = np.minimum(starts + 2 * search.stride, words.bounds[rows + 1])
         first_hits = np.searchsorted(places, starts)
-        hit_counts = np.searchsorted(places, ends - search.seed_words, side="right") - first_hits
-        kept = np.flatnonzero(hit_counts >= search.min_seeds)
+        last_starts = np.maximum(ends - search.seed_words, np.minimum(starts, ends - 1))
+        hit_counts = np.searchsorted(places, last_starts, side="right") - first_hits
+        is_scarce = scarce.may_hold(hashes.view(np.uint64)) if scarce else np.ones(len(hashes), bool)
+        worth = np.append(0, np.cumsum(np.where(is_scarce, search.min_seeds, 1)))
+        kept = np.flatnonzero(worth[first_hits + hit_counts] - worth[first_hits] >= search.min_seeds)
 
         def slices(values: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
             indexes, owners = ranges(firsts[kept], lengths[kept])

@@ -1,5 +1,6 @@
 """Leaks of made-up test items, whole and edited."""
 
+import logging
 import random
 
 from airshed.llm.alignment import alignment_score
@@ -45,8 +46,13 @@ def test_copies_are_found_whole_edited_and_anywhere_in_a_text(spark, frame, no_b
         "what is seven times nine?": None,
         " ".join(reversed(words)): None,
         **dict.fromkeys(ODD_TEXTS),
+        "one": 6,
+        "one more": None,
+        f"{prose(9)} Define: entropy, briefly. {prose(10)}": 7,
+        "define entropy now briefly": None,
     }
-    items = [(1, item), (1, item), (9, item), (2, long_item), (3, short_item), (4, "七乘以六等于多少"), (5, None), (6, "one")]
+    items = [(1, item), (1, item), (9, item), (2, long_item), (3, short_item), (4, "七乘以六等于多少")]
+    items += [(5, None), (6, "one"), (7, "define entropy briefly")]
     judged = judge_contamination(corpus(spark, leaks), frame(ITEM, items)).cache()
     assert column(judged, "item_id", by="doc_id") == list(leaks.values())
     assert column(judged, "contaminated", by="doc_id") == [found is not None for found in leaks.values()]
@@ -74,13 +80,63 @@ def test_an_edited_leak_is_found_in_over_a_thousand_documents_and_a_stock_phrase
     assert tuples(leaks, "document.doc_id", "score") == [(doc_id, score) for doc_id in range(2_200)]
 
 
-def test_every_verbatim_item_of_the_data_set_is_found(spark, data_dir):
-    items = [text.split() for (text,) in tuples(read_table(spark, data_dir, "benchmark"), "text")]
+def test_wording_that_many_items_share_is_no_leak_by_itself(spark, frame):
+    instruction = prose(1, 14)
+    items = [(n, f"{instruction} {prose(100 + n, 60)}") for n in range(50)]
+    variants = [(50 + n, f"{prose(2, 20)} {n}") for n in range(9)]
+    leaks = {
+        f"{prose(3)} {instruction} {prose(4)}": None,
+        f"{instruction} {' '.join(items[3][1].split()[14:18])}": None,
+        prose(2, 20): None,
+        items[7][1]: 7,
+        prose(108, 60): 8,
+        f"{prose(5)} {variants[4][1]}": 54,
+    }
+    judged = judge_contamination(corpus(spark, leaks), frame(ITEM, items + variants))
+    expected = [(n, item, int(item is not None)) for n, item in enumerate(leaks.values())]
+    assert tuples(judged, "doc_id", "item_id", "n_items") == expected
+
+
+def test_a_stock_phrase_on_both_sides_brings_no_pairs_together(spark, frame, caplog):
+    def pairs(phrase: str) -> int:
+        docs = corpus(spark, [f"{prose(n, 30)} d{n} {phrase}" for n in range(1_000)])
+        items = [(n, f"{prose(n + 5_000, 10)} i{n} {phrase} j{n} {prose(n + 9_000, 20)}") for n in range(200)]
+        with caplog.at_level(logging.INFO, "airshed.llm.contamination"):
+            assert find_leaks(docs, frame(ITEM, items)).isEmpty()
+        return caplog.records[-1].args[0]
+
+    assert pairs("which of the following") == pairs("") < 100
+
+
+def test_edited_copies_are_found_as_aligning_all_pairs_finds_them(spark, frame):
+    rng = random.Random(8)
+    items = [prose(n, rng.randrange(6, 60)).split() for n in range(20)]
+
+    def damaged(words: list[str], rate: float) -> list[str]:
+        """Each word may be replaced, dropped or followed by another."""
+        odds = [3 / rate - 3, 1, 1, 1]
+        return [kept for word in words for kept in rng.choices([[word], ["x"], [], [word, "y"]], odds)[0]]
+
+    docs = [[*prose(n + 50, 9).split(), *damaged(rng.choice(items), rng.uniform(0.05, 0.45))] for n in range(300)]
+    expected = {
+        (doc_id, item_id, points / 2)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (points := plain_alignment(doc, item)) / 2 >= min(len(item), 13, max(8, len(item) / 2))
+    }
+    leaks = find_leaks(corpus(spark, map(" ".join, docs)), frame(ITEM, list(enumerate(map(" ".join, items)))))
+    found = set(tuples(leaks, "document.doc_id", "item_id", "aligned_words"))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 200
+
+
+def test_exactly_the_verbatim_items_of_the_data_set_and_their_near_copies_are_found(spark, data_dir):
+    items = dict(tuples(read_table(spark, data_dir, "benchmark"), "item_id", "text"))
     docs = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
     spaced = {doc_id: " ".join((text or "").split()) for doc_id, text in docs}
-    verbatim = {doc_id for doc_id, text in spaced.items() if any(" ".join(item) in text for item in items)}
-    found = {doc_id for (doc_id,) in tuples(contamination_report(spark, data_dir).where("contaminated"), "doc_id")}
-    assert verbatim and verbatim <= found and len(found) <= 1.5 * len(verbatim)
+    verbatim = {n for n, text in spaced.items() if any(" ".join(item.split()) in text for item in items.values())}
+    found = dict(tuples(contamination_report(spark, data_dir).where("contaminated"), "doc_id", "item_id"))
+    assert verbatim and verbatim <= set(found)
+    assert all(plain_alignment(spaced[n].split(), items[found[n]].split()) >= 16 for n in set(found) - verbatim)
 
 
 def test_the_filter_tells_apart_rows_that_share_or_lack_an_id(spark, frame):
