@@ -13,11 +13,11 @@ from airshed.llm.merkle import build_manifest
 from airshed.llm.mixing import cycled_weights, mix_shares
 from airshed.llm.personal_data import find_personal_data
 from airshed.llm.quality import judge_quality, learn_floors
-from airshed.llm.secret_features import corpus_dictionary
-from airshed.llm.secrets import learn_secrets, scan_secrets
+from airshed.llm.secrets import learn_and_scan
 from airshed.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from airshed.llm.whitening import whitened_components
 from airshed.plans.frames import project
+from airshed.sources.files import Folder
 
 # The weights of the sources in order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def reviewed_findings(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The table `findings` of labelled candidate secrets, if there is one."""
+    return read_table(spark, data_dir, "findings") if Folder(spark, data_dir).exists("findings.parquet") else None
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many identifiers of each kind passed their check, a digest of these, and all spans."""
 
@@ -81,9 +86,9 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per candidate secret: the verdict of a forest that has learned from the labelled table `findings`."""
+    """Per candidate secret: the verdict of a forest that has learned from the reviewed or the starter findings."""
     docs = read_table(spark, data_dir, "documents")
-    return scan_secrets(docs, learn_secrets(read_table(spark, data_dir, "findings"), corpus_dictionary(docs)))
+    return learn_and_scan(docs, reviewed_findings(spark, data_dir)).drop("text_hash")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

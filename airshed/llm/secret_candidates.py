@@ -29,10 +29,12 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: `doc_id`, `path`, `rule`, `start`, `end`, `value`, and the text `before` and `after` it.
 
     `path` names the column that says where a document comes from. Places are code points, with the end excluded.
-    Null and empty texts give no rows; a repeated row gives its candidates again.
+    Null and empty texts give no rows; a repeated row gives its candidates again. `text_hash` tells apart the texts
+    that share an id.
     """
     candidates = per_matching_text(_candidates, "|".join(RULES.values()), _CANDIDATE)
-    return docs.select("doc_id", F.col(path).cast("string").alias("path"), F.inline(candidates))
+    keyed = docs.select("doc_id", "text", F.col(path).cast("string").alias("path"))
+    return keyed.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", "path", F.inline(candidates))
 
 
 def _candidates(text: str) -> list[tuple]:

@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.joins import look_up, most_frequent
+from airshed.llm.joins import look_up
 from airshed.llm.secret_candidates import SECRET_NAMES, find_candidates
 from airshed.llm.texts import as_bytes, count_keys, per_block
 from airshed.plans.checkpoints import working_tables, written
@@ -17,8 +17,8 @@ from airshed.plans.frames import derive, project, stack, summarise
 
 # Words of placeholders and of source code, which a corpus of prose may lack.
 CODE_WORDS = """access admin auth change client config database default dummy environ example false file here insert
-    local name none null pass password placeholder private public redacted replace request sample secret server
-    settings string test todo token true user value your""".split()
+    local name none null optional pass password placeholder please private public redacted replace request required
+    sample secret server settings string test todo token true undefined user value your""".split()
 
 # The places in a value at which one class of characters gives way to another, or a character repeats.
 _TRANSITIONS = {
@@ -29,7 +29,14 @@ _TRANSITIONS = {
     "capital_runs": r"[A-Z](?=[A-Z])",
     "repeats": r"(.)(?=\1)",
 }
-NUMERIC_FEATURES = ("length", *_TRANSITIONS, "surprise", "coverage", "cues")
+
+# Signs that a value is code, that it is given to a name, and that this name or a URL makes it a password.
+_SIGNS = {
+    "code_signs": ("value", r"^[$%]|[<>(){}\[\]]|[a-z]\.[A-Za-z]"),
+    "assigned": ("before", r"[:=]>? ?[\x22\x27]?\z"),
+    "login": ("before", r"(?i)((passw(or)?d|pwd)\W+|://[^\s:/@]+:)\z"),
+}
+NUMERIC_FEATURES = ("length", *_TRANSITIONS, *_SIGNS, "surprise", "coverage", "code_coverage", "cues")
 
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
 
@@ -71,16 +78,15 @@ class Dictionary:
         return derive(joined, coverage=coverage).drop("_digest", "_covered")
 
 
-def corpus_dictionary(docs: DataFrame, size: int | None = None) -> Dictionary:
-    """All words of four to twenty ASCII letters in all texts, or on request the `size` commonest, and `CODE_WORDS`.
+def corpus_dictionary(docs: DataFrame, candidates: DataFrame | None = None) -> Dictionary:
+    """All words of four to twenty ASCII letters in all texts, and `CODE_WORDS`.
 
-    Letters within a candidate do not make a word, or else every secret would vouch for itself.
+    Letters within a candidate do not make a word, or else every secret would vouch for itself. The texts' stored
+    `candidates` save looking for them again.
     """
-    spark = docs.sparkSession
-    found = stack(_words_in(docs, "text", weight=1), _words_in(find_candidates(docs, "doc_id"), "value", weight=-1))
+    spark, candidates = docs.sparkSession, candidates or find_candidates(docs, "doc_id")
+    found = stack(_words_in(docs, "text", weight=1), _words_in(candidates, "value", weight=-1))
     counts = summarise(found, ["word"], n="sum(weight)").where("n > 0")
-    if size is not None:
-        counts = spark.createDataFrame(most_frequent(counts, size), counts.schema)
     code_words = spark.range(1).select(F.explode(F.lit(CODE_WORDS)).alias("word"))
     words = written(stack(counts.select("word").where(~F.col("word").isin(CODE_WORDS)), code_words))
 
@@ -95,6 +101,9 @@ def with_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
     findings = findings.fillna("", ["value", "before", "after", "path"])
     per_character = "/ greatest(length(value), 1)"
     shares = {name: f"regexp_count(value, r'{places}') {per_character}" for name, places in _TRANSITIONS.items()}
+    without_code = f"regexp_replace(value, '(?i){'|'.join(sorted(CODE_WORDS, key=len, reverse=True))}', '')"
+    shares["code_coverage"] = f"(length(value) - length({without_code})) {per_character}"
+    signs = {name: f"regexp_count({column}, r'{pattern}')" for name, (column, pattern) in _SIGNS.items()}
     words = {column: f"regexp_extract_all(lower({column}), '[a-z]+', 0)" for column in ("before", "after", "path")}
     nearest = {
         "before": f"slice(reverse({words['before']}), 1, {_WORDS_BEFORE})",
@@ -103,7 +112,7 @@ def with_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
     }
     terms = ", ".join(f"transform({found}, word -> '{side}:' || word)" for side, found in nearest.items())
     cues = f"size(filter({nearest['before']}, word -> word RLIKE '{SECRET_NAMES}'))"
-    described = derive(findings, length="length(value)", terms=f"concat({terms})", cues=cues, **shares)
+    described = derive(findings, length="length(value)", terms=f"concat({terms})", cues=cues, **shares, **signs)
     return dictionary.with_coverage(described).withColumn("surprise", dictionary.surprise("value"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.secret_candidates import find_candidates
-from airshed.llm.secret_features import NUMERIC_FEATURES, Dictionary, with_features
+from airshed.llm.secret_examples import starter_findings
+from airshed.llm.secret_features import NUMERIC_FEATURES, Dictionary, corpus_dictionary, with_features
 from airshed.plans.checkpoints import working_tables, written
 from airshed.plans.frames import derive, project, summarise
 
@@ -70,10 +71,34 @@ def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """All candidates of a corpus with their verdicts. Values outlast the scan only as SHA-256 digests."""
+    """All candidates of a corpus with their verdicts. Values outlast the scan only as SHA-256 digests.
+
+    Null and empty texts, and an empty table, give no rows. Texts of any length are scanned whole. A repeated row gives
+    its candidates again, a null id or path stays null, and other columns are ignored.
+    """
+    with working_tables(docs.sparkSession) as store:
+        return _verdicts(store(find_candidates(docs, path)), model, threshold)
+
+
+def learn_and_scan(
+    docs: DataFrame, labelled: DataFrame | None = None, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
+    """`scan_secrets` with the corpus's own dictionary, and a forest from `labelled` or else the `starter_findings`."""
     with working_tables(docs.sparkSession) as store:
-        judged = judge_candidates(store(find_candidates(docs, path)), model, threshold)
-        return written(derive(judged, value_sha256="sha2(value, 256)").drop("value", "before", "after"))
+        candidates = store(find_candidates(docs, path))
+        model = learn_secrets(labelled or starter_findings(docs.sparkSession), corpus_dictionary(docs, candidates))
+        return _verdicts(candidates, model, threshold)
+
+
+def secret_spans(scanned: DataFrame) -> DataFrame:
+    """The confirmed secrets of a scan, as spans (`document`, `kind`, `start`, `end`) to redact."""
+    confirmed = scanned.where("is_secret")
+    return project(confirmed, "start", "end", document="struct(doc_id, text_hash)", kind="'secret'").distinct()
+
+
+def _verdicts(candidates: DataFrame, model: SecretModel, threshold: float) -> DataFrame:
+    judged = judge_candidates(candidates, model, threshold)
+    return written(derive(judged, value_sha256="sha2(value, 256)").drop("value", "before", "after"))
 
 
 def _context_encoder(examples: DataFrame, size: int) -> CountVectorizerModel:

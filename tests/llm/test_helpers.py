@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from airshed.llm import bloom
 from airshed.llm.bloom import bloom_filter, likely_among
 from airshed.llm.components import smallest_reachable
-from airshed.llm.joins import look_up, most_frequent, with_group_values
+from airshed.llm.joins import look_up, with_group_values
 from airshed.llm.texts import BLOCK_BYTES, alphabet, blocks, split_words
 from airshed.plans.checkpoints import written
 from tests.support import tuples
@@ -52,11 +52,6 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, no_broadcasts):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
-def test_the_most_frequent_rows_are_exact_with_ties_in_order(spark):
-    counts = spark.range(100).selectExpr("id", "id DIV 2 + 1 AS n")
-    assert most_frequent(counts, 41)["id"].to_pylist() == sorted(range(100), key=lambda n: (-(n // 2), n))[:41]
-
-
 def test_a_bloom_filter_misses_nothing_and_admits_little(spark):
     hashes = spark.range(20_000).selectExpr("xxhash64(id) AS hash")
     values = hashes.toArrow()["hash"].to_numpy().view(np.uint64)
