@@ -1,7 +1,8 @@
 """Preparing text for language-model training: cleaning, deduplication, scans, formatting and mixing.
 
 Operators take a table with `doc_id` and `text`. Those that report ignore all other columns; those that filter or
-rewrite hand them on untouched, whatever their names. A null text counts as an empty one.
+rewrite hand them on untouched, whatever their names; only the mix adds one, `epoch`, in place of any so named. A null
+text counts as an empty one, except in the manifest.
 """
 
 from pyspark import cloudpickle

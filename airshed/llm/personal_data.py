@@ -86,20 +86,24 @@ def find_personal_data(
     """For every row its `checked` spans, and all its `spans`, each (kind, start, end) and sorted by kind and start.
 
     Kinds sort as in `KINDS`, with those of `seeds` last. Null and empty texts have empty lists. Repeated rows and
-    rows without an id each get their own result.
+    rows without an id each get their own result. A text of any length is searched whole, in linear time.
     """
     checked = per_matching_text(checked_spans, HINT, _SPAN, "row.text")
-    rows = _with_discoveries(docs, seeds, bootstrap).withColumn("checked", checked)
+    rows = _with_spans(docs, discover(docs, seeds, bootstrap).spans).withColumn("checked", checked)
     rank = f"coalesce(nullif(array_position(array{KINDS}, span.kind), 0), {len(KINDS) + 1})"
     ranked = f"transform(concat(checked, discovered), span -> struct({rank} AS rank, span AS span))"
     return project(rows, "row.doc_id", "checked", spans=f"sort_array({ranked}).span")
 
 
 def redact_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap(), also: DataFrame | None = None
 ) -> DataFrame:
-    """All rows and columns, with each span of `text` replaced by its kind, as in `[EMAIL]`. Null texts stay null."""
-    rows = _with_discoveries(docs, seeds, bootstrap)
+    """All rows and columns, with each span of `text` replaced by its kind, as in `[EMAIL]`. Null texts stay null.
+
+    `also` gives further spans (`document`, `kind`, `start`, `end`) to replace in the same pass.
+    """
+    spans = discover(docs, seeds, bootstrap).spans
+    rows = _with_spans(docs, stack(spans, also) if also else spans)
     text = F.coalesce(_redacted(text_for_python("row.text"), F.col("discovered")), F.col("row.text"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -128,9 +132,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap)
     return scored.where(f"confidence >= {bootstrap.min_confidence}D")
 
 
-def _with_discoveries(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each `row` with its `discovered` spans. Checked ones are found again on the spot, which keeps this join small."""
-    spans = discover(docs, seeds, bootstrap).spans
     listed = summarise(spans, ["document"], discovered="collect_list(struct(kind, start, end))")
     rows = derive(packed(docs), document=document_key("row."))
     joined = rows.join(broadcast_if_small(listed, spans.count()), "document", "left")
@@ -147,7 +150,8 @@ def _redacted(text: Column, discovered: Column) -> Column:
     @F.arrow_udf("string")
     def redact(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         rewritten = [None] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, HINT)).to_pylist():
+        has_spans = pc.or_(pc.match_substring_regex(texts, HINT), pc.greater(span_lists.value_lengths(), 0))
+        for row in pc.indices_nonzero(has_spans).to_pylist():
             rewritten[row] = without_spans(texts[row].as_py(), span_lists[row].as_py())
         return pa.array(rewritten, pa.string())
 

@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
-Each stage takes all that its predecessor kept, through a Parquet table in the folder `spark.checkpoint.dir`.
+Each stage takes all that its predecessor kept, through a Parquet table in the folder `spark.checkpoint.dir`. Every
+stage works on whole texts of any length, turns an empty table into an empty table, and hands on further columns
+untouched whatever their names, except that the last one replaces a column `epoch`.
 """
 
 import argparse
@@ -13,7 +15,8 @@ from airshed.llm.duplicates import drop_near_duplicates
 from airshed.llm.mixing import cycled_weights, mix_sources
 from airshed.llm.personal_data import redact_personal_data
 from airshed.llm.quality import drop_low_quality, learn_floors
-from airshed.llm.queries import SOURCE_WEIGHTS, read_table
+from airshed.llm.queries import SOURCE_WEIGHTS, read_table, reviewed_findings
+from airshed.llm.secrets import learn_and_scan, secret_spans
 from airshed.plans.checkpoints import working_tables, written
 from airshed.session import build_session
 
@@ -34,8 +37,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count `n_chars` anew, null for a null text. Every row stays."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data and secrets by their kind and count `n_chars` anew. Every row stays, null texts as null."""
+    secrets = secret_spans(learn_and_scan(docs, reviewed_findings(spark, sf_dir)))
+    return redact_personal_data(docs, also=secrets).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every stage's decisions reach the mix. The address and the test item are made up."""
+"""Every stage's decisions reach the mix. The address, the password and the test item are made up."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +19,8 @@ def folder(tmp_path) -> str:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
-    rows = [prose(1), "spam " * 50, edited(prose(1), 1, 1), f"{prose(2)} {ITEM}", f"{prose(3)} ann@example.org"]
+    rows = [prose(1), "spam " * 50, edited(prose(1), 1, 1), f"{prose(2)} {ITEM}"]
+    rows.append(f"{prose(3)} ann@example.org password=Summer2024!")
     unnamed = {"doc_id": None, "text": prose(4, 60_000), "source": "web"}
     docs = with_clashes(corpus(spark, [*rows, {"doc_id": 0, "text": prose(1)}, unnamed, *ODD_TEXTS[:4]]))
     columns, kept = docs.columns, {}
@@ -35,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         "personal_data": [0, 4, None],
         "source_mix": [0, 0, 4, 4, None],
     }
-    redacted = f"{prose(3)} [EMAIL]"
+    redacted = f"{prose(3)} [EMAIL] password=[SECRET]"
     assert tuples(docs.where("doc_id = 4 AND epoch = 1"), "text", "n_chars") == [(redacted, len(redacted))]
 
 
@@ -49,6 +50,12 @@ def test_a_stage_takes_odd_rows_straight_from_the_source(spark, folder, name, co
     assert result.columns == docs.columns and len(tuples(result)) == count
 
 
+def test_the_mix_takes_odd_rows_and_numbers_copies_in_place_of_a_column_epoch(spark, folder):
+    docs = with_clashes(corpus(spark, [*ODD_TEXTS, {"doc_id": None}])).selectExpr("'mine' AS epoch", "*")
+    mixed = corpus_pipeline.mix(spark, docs, folder)
+    assert mixed.columns == docs.columns and set(tuples(mixed, "epoch", "kept")) == {(0, "mine"), (1, "mine")}
+
+
 def test_an_empty_corpus_passes_all_stages(spark, folder):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.isEmpty() and mixed.columns == [*DOCUMENT, "epoch"]
