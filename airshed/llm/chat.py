@@ -11,10 +11,11 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.texts import clean_text
+from airshed.plans.frames import derive, summarise
 
 TURNS_PER_PART = 256
 
@@ -84,19 +85,27 @@ def format_conversations(
     Each turn gets the weakest escape with which it parses back to its source. The assembled text is parsed once
     more, and `verified` says that it gave exactly the source's turns. A span (start, end) counts code points.
 
-    A conversation comes in `n_parts` rows of up to `turns_per_part` turn numbers, so that no task holds all of a very
-    long one; joined in order of `part`, they are its whole text. A null role or text is empty, and a null `conv_id`
-    is one conversation. Rows without a turn number come last, ties sort by role and text, and repeated rows all stay.
+    A conversation comes in `n_parts` rows of up to `turns_per_part` turns, even if their numbers tie, so that no task
+    holds all of a very long one in memory; joined in order of `part`, they are its whole text. A null role or text is
+    empty, and a null `conv_id` is one conversation. Rows without a turn number come last, ties sort by role and text,
+    and repeated rows all stay.
     """
     position = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     source = _turn(clean_text("role"), clean_text("text"))
     rows = turns.select(F.struct("conv_id").alias("chat"), position.alias("position"), source.alias("source"))
-    rows = rows.withColumn("part", F.expr(f"position DIV {turns_per_part}"))
-
-    key = ["chat", "part"]
-    in_order = F.sort_array(F.collect_list(F.struct("position", "source")))["source"]
-    counts = rows.select(*key).distinct().withColumn("n_parts", F.count("*").over(Window.partitionBy("chat")))
-    parts = rows.groupBy(*key).agg(in_order.alias("sources")).join(counts.hint("shuffle_hash"), key)
+    rows = derive(rows, stretch=f"position DIV {turns_per_part}")
+
+    key = ["chat", "stretch"]
+    sizes = summarise(rows, key, shares=f"(count(1) + {turns_per_part - 1}) DIV {turns_per_part}")
+    counts = derive(
+        sizes,
+        n_parts="sum(shares) OVER (PARTITION BY chat)",
+        first_part="sum(shares) OVER (PARTITION BY chat ORDER BY stretch) - shares",
+    )
+    place = "row_number() OVER (PARTITION BY chat, stretch ORDER BY position, source) - 1"
+    shared = derive(rows, share=f"({place}) DIV {turns_per_part}")
+    parts = summarise(shared, [*key, "share"], sources="sort_array(collect_list(struct(position, source))).source")
+    parts = derive(parts.join(counts.hint("shuffle_hash"), key), part="first_part + share")
 
     parts = parts.withColumn("escaped", F.transform("sources", lambda turn: _escaped(turn, template)))
     parts = parts.withColumn("formatted", F.array_join(F.transform("escaped", lambda turn: template.render(turn)), ""))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.chat import ChatTemplate, format_conversations, read_back
 from airshed.llm.queries import read_table
+from airshed.plans.checkpoints import written
 from tests.llm.support import ODD_TEXTS, with_clashes
 from tests.support import column, dicts, tuples
 
@@ -80,5 +81,13 @@ def test_a_long_conversation_is_cut_into_parts_of_another_template(frame):
     assert tuples(read_back(parts, template), "loss_chars", "formatted_chars") == [(5, 150)]
 
 
+def test_tied_and_missing_turn_numbers_still_come_in_bounded_parts(frame):
+    rows = [(1, [7, None][n % 2], ["user", "assistant"][n % 3 % 2], f"said {n % 9_000}") for n in range(100_000)]
+    parts = written(format_conversations(frame(TURN, rows)))
+    turns = column(parts.selectExpr("part", "regexp_count(formatted, '</s>') AS turns"), "turns", by="part")
+    assert turns == ([256] * 195 + [80]) * 2
+    assert tuples(read_back(parts).drop("formatted_chars")) == plain_digests(rows)
+
+
 def test_an_empty_table_has_no_conversations(frame):
     assert read_back(format_conversations(frame(TURN, []))).isEmpty()
