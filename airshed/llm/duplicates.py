@@ -28,7 +28,8 @@ def duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
 
     Words are split at ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle. A
     null or wordless text has none and is linked with nothing. There is one row per id: rows without an id are left
-    out, and of an id's `n_rows` rows, the text with the smallest `text_hash` stands for it.
+    out, and of an id's `n_rows` rows, the text with the smallest `text_hash` stands for it. A text of any length is
+    sketched and compared whole.
     """
     texts = project(docs, "text", doc_id="CAST(doc_id AS bigint)", text_hash="xxhash64(text)")
     texts = texts.where("doc_id IS NOT NULL")
@@ -51,12 +52,13 @@ def duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The document with the smallest id of each class, once, with all its columns. Rows without an id all stay.
 
-    Only the rows that may have to go are shuffled.
+    Of several texts under one id, only the one that stands for it can go as a copy; the others stay, once each. Only
+    the rows that may have to go are shuffled.
     """
     classes = duplicate_classes(docs, minhash)
     rows = derive(packed(docs), doc_id="CAST(row.doc_id AS bigint)", text_hash="xxhash64(row.text)")
     rows = mark_likely(rows, classes.where("NOT kept OR n_rows > 1"), "doc_id")
-    spared = rows.where("is_likely").join(classes.where("kept"), _IDENTITY, "semi").dropDuplicates(_IDENTITY)
+    spared = rows.where("is_likely").join(classes.where("NOT kept"), _IDENTITY, "anti").dropDuplicates(_IDENTITY)
     return stack(rows.where("NOT is_likely"), spared).select("row.*")
 
 

@@ -84,13 +84,13 @@ def test_odd_sketches_differ_by_as_many_bits_as_predicted():
     assert abs(np.mean(errors)) < 0.25 and 0.8 < np.std(errors) < 1.2
 
 
-def test_the_filter_keeps_one_row_of_each_class_and_all_rows_without_an_id(spark):
+def test_the_filter_keeps_one_row_of_each_class_both_texts_of_an_id_and_all_rows_without_an_id(spark):
     rows = [(7, prose(1)), (7, prose(1)), (9, edited(prose(1), 1, 1)), (None, prose(1)), (None, prose(1))]
     rows += [(3, prose(2)), (3, prose(3)), (4, None), (5, None)]
     docs = with_clashes(corpus(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id") == [(3,), (4,), (5,), (7,), (None,), (None,)]
+    assert tuples(kept, "doc_id") == [(3,), (3,), (4,), (5,), (7,), (None,), (None,)]
 
 
 def test_an_empty_table_has_no_classes(spark):
