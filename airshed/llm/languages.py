@@ -67,7 +67,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """For every row the language `lang_pred` with the nearest prototype, and the cosine as `score`, 0 at least.
 
     Only the text is looked at. It is `und` with score 0 if it is null or has no letter, or if no language was
-    learned. A tie goes to the first language in order. Repeated rows and null ids come back as they are.
+    learned. A tie goes to the first language in order. Repeated rows and null ids come back as they are. A text of any
+    length counts whole, and takes its task about sixty bytes of memory a character.
     """
     names = np.array([*profiles.languages, UNDETERMINED], object)
     shared = docs.sparkSession.sparkContext.broadcast(profiles.prototypes)

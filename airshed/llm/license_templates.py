@@ -55,6 +55,13 @@ _CC_ELEMENTS = {
     "nd": "(NoDerivatives|NoDerivs|No Derivatives)",
 }
 _CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+_CC_VERSION = "(1|2|3|4) (0|5)"
+
+# The labels that are also SPDX identifiers.
+_SPDX_LABELS = (
+    "mit", "isc", "bsd-2-clause", "bsd-3-clause", "apache-2.0", "mpl-2.0", "unlicense", "cc0-1.0",
+    *(f"{label}-{version}" for label, (_, versions) in _GNU_FAMILIES.items() for version in versions),
+)
 
 
 def _gnu_templates(label: str, family: str, version: str) -> tuple[Template, Template]:
@@ -67,7 +74,13 @@ def _gnu_templates(label: str, family: str, version: str) -> tuple[Template, Tem
 def _creative_commons(code: str) -> Template:
     """The version must follow at once, so that the name of a stricter license does not pass for a freer one."""
     spelled = " ".join(_CC_ELEMENTS[element] for element in code.split("-"))
-    return Template(f"cc-{code}", f"{_GRANTED} (CC {code}|Creative Commons {spelled}) ((1|2|3|4) (0|5)|License)")
+    return Template(f"cc-{code}", f"{_GRANTED} (CC {code}|Creative Commons {spelled}) ({_CC_VERSION}|License)")
+
+
+def _bare_creative_commons(code: str) -> Template:
+    """The code alone, as in a credit line. One that a stricter code begins with needs its version."""
+    is_open_ended = any(other.startswith(f"{code}-") for other in _CC_LICENSES)
+    return Template(f"cc-{code}", f"CC {code} {_CC_VERSION if is_open_ended else f'[{_CC_VERSION}]'}")
 
 
 LICENSES = (
@@ -86,7 +99,8 @@ LICENSES = (
     Template("unlicense", "This is free and unencumbered {work:1-3} released into the public domain"),
     Template("cc0-1.0", f"{_GRANTED} [Creative Commons] CC0 [1.0]"),
     Template("all-rights-reserved", "[Copyright {holder:1-12}] All rights reserved"),
-    *(_creative_commons(code) for code in _CC_LICENSES),
+    *(form(code) for code in _CC_LICENSES for form in (_creative_commons, _bare_creative_commons)),
+    *(Template(label, f"SPDX-License-Identifier: {label}") for label in _SPDX_LABELS),
     *(
         template
         for label, (family, versions) in _GNU_FAMILIES.items()

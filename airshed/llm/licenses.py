@@ -19,7 +19,8 @@ def match_licenses(docs: DataFrame, templates: Sequence[Template] = LICENSES) ->
 
     Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased, numbered from
     0. A match needs all mandatory wording; its `score` is the share of the template's given words, optional ones
-    included, that it has. Null and empty texts have no words. Repeated rows and null ids come back as they are.
+    included, that it has. Null and empty texts have no words. Repeated rows and null ids come back as they are, and a
+    text of any length is scanned whole.
     """
     automata = [Automaton.compile(template.markup) for template in templates]
     labels = np.array([template.label for template in templates])

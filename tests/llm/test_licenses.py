@@ -77,6 +77,11 @@ def test_mandatory_wording_must_match_exactly(spark):
         "This work is licensed under the GNU General Public License v3.": "gpl,gpl-3.0",
         "We discussed the Apache License.": "apache",
         "Copyright (c) 2031 Made Up, Inc. All rights reserved.": "all-rights-reserved",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": "lgpl-2.1",
+        "Photo: CC BY-NC-ND 4.0": "cc-by,cc-by-nc-nd",
+        "Map (CC BY-SA), icons CC BY-NC 3.0": "cc-by,cc-by-nc,cc-by-sa",
     }
     scanned = summarise_licenses(match_licenses(corpus(spark, labels)))
     assert column(scanned, "labels", by="doc_id") == list(labels.values())
