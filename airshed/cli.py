@@ -6,30 +6,34 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import baselines, exports, histories, ingestion, reports, restatements, serving
+from airshed.functions.scoring import URGENT_LEVELS
+from airshed.jobs import baselines, exports, histories, ingestion, lookups, maintenance, reports, restatements, serving
 from airshed.operators import histories as listings
 from airshed.operators.dashboard import find_cities
 from airshed.operators.network import rank_cities
+from airshed.plans.checkpoints import written
 from airshed.queries.archive import Archive
 from airshed.queries.catalog import QUERIES
-from airshed.schemas import INPUT_TABLES
+from airshed.schemas import INPUT_TABLES, READING
 from airshed.session import build_session
 from airshed.settings import Settings
 from airshed.sources.files import Folder
-from airshed.sources.inputs import follow_folder, read_input
+from airshed.sources.inputs import DEFAULT_LIMIT, BatchLimit, follow_folder, read_input
 from airshed.sources.messages import decode_readings
-from airshed.sources.stores import Histories, baseline_table
-from airshed.sources.tables import StoredTable, unused_folders
+from airshed.sources.stores import BaselineTable, Histories
 from airshed.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, FolderTopics, KafkaTopics, Topics
 from airshed.streaming import monitoring
 from airshed.streaming.analytics import start_analytics
-from airshed.streaming.baselines import REFRESH_SECONDS, RefreshingBaselines
-from airshed.streaming.batches import AS_DATA_ARRIVES, UNTIL_CAUGHT_UP, await_all
+from airshed.streaming.baselines import REFRESH_SECONDS, RefreshingBaselines, start_fixed_deviations
+from airshed.streaming.batches import AS_DATA_ARRIVES, UNTIL_CAUGHT_UP, Job, await_all
 from airshed.streaming.ingestion import PROGRESS_MARK, progress_mark, start_ingestion
 from airshed.streaming.notifications import NotificationStores, start_notifications
+from airshed.streaming.routing import start_reading_routes
+from airshed.streaming.subscriptions import EARLIEST, START_POSITIONS, subscribe
 
 Options = argparse.Namespace
 
@@ -43,10 +47,12 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: " + ", ".join(QUERIES)},
     "view": {"choices": serving.VIEWS, "help": "the part of the dashboard"},
     "answer": {"choices": serving.REQUEST_VIEWS, "help": "the form of the answers"},
-    "--target": {"required": True, "help": "the folder of the exported CSV files"},
+    "store": {"choices": lookups.CITY_STORES, "help": "the table to look in"},
+    "--target": {"required": True, "help": "the folder that the job writes its files to"},
     "--csv": {"required": True, "help": "a CSV file, or a folder or glob of them"},
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--landing": {"required": True, "help": "the folder with a subfolder of Parquet files per provider feed"},
+    "--readings": {"required": True, "help": "the folder in which Parquet files of raw readings land"},
     "--progress": {"required": True, "help": "a folder of marks that say up to when all responses have landed"},
     "--baselines": {"required": True, "help": "the baseline table"},
     "--table": {"required": True, "help": "a stored table"},
@@ -56,6 +62,12 @@ _OPTIONS = {
     "--output": {"help": "a new Parquet folder for the result; without it, the first rows are shown"},
     "--run-id": {"help": "a name for this run, under which it publishes only once"},
     "--city": {"help": "one city's name, instead of all cities"},
+    "--named": {"required": True, "help": "the city's name, in any case"},
+    "--levels": {"nargs": "+", "default": URGENT_LEVELS, "help": "risk levels; default: %(default)s"},
+    "--start": {"choices": START_POSITIONS, "default": EARLIEST, "help": "where the first run joins the topic"},
+    "--batch-bytes": {"type": int, "default": DEFAULT_LIMIT.bytes, "help": "how much of a folder a batch takes"},
+    "--batch-files": {"type": int, "help": "the same as a number of files"},
+    "--batch-messages": {"type": int, "default": DEFAULT_LIMIT.messages, "help": "how much of Kafka a batch takes"},
     "--search": {"default": "", "help": "a part of the city's name"},
     "--range": {"default": "6h", "help": "how far to look back: " + ", ".join(listings.RANGE_HOURS)},
     "--limit": {"type": int, "default": listings.CITY_ALERT_LIMIT, "help": "how many alerts to list"},
@@ -86,8 +98,20 @@ def _topics(spark: SparkSession, options: Options) -> Topics:
     return FolderTopics(spark, options.topics) if servers == options.topics else KafkaTopics(spark, servers)
 
 
-def _built_baselines(spark: SparkSession, options: Options) -> StoredTable:
-    table = baseline_table(spark, options.baselines)
+def _limit(options: Options) -> BatchLimit:
+    return BatchLimit(options.batch_bytes, options.batch_files, options.batch_messages)
+
+
+def _follow(job: Job, topics: Topics, topic: str, options: Options) -> None:
+    await_all(subscribe(job, topics, topic, options.state, options.start, _limit(options), options.trigger))
+
+
+def _on_readings(job: Job) -> Job:
+    return lambda messages, **rest: job(decode_readings(messages), **rest)
+
+
+def _built_baselines(spark: SparkSession, options: Options) -> BaselineTable:
+    table = BaselineTable(spark, options.baselines)
     if not table.version:
         raise SystemExit(f"There is no baseline table at {options.baselines}; run build-baselines first")
     return table
@@ -116,7 +140,8 @@ def add_exports(spark: SparkSession, options: Options) -> None:
 def merge_exports(spark: SparkSession, options: Options) -> None:
     """Merge exports into a table of daily history, which the first run loads."""
     history = baselines.DailyHistory(spark, options.table)
-    if not history.table.version:
+    history.table.restore()
+    if history.read().isEmpty():
         history.load(read_input(spark, options.data, "city_days"))
     history.merge_exports(read_input(spark, options.data, "history_files"))
 
@@ -148,12 +173,15 @@ def report(spark: SparkSession, options: Options) -> None:
 
 
 def retention(spark: SparkSession, options: Options) -> None:
-    """Remove expired rows from both histories, list how many per day, and print the folders to reclaim."""
+    """Remove expired rows from both histories, and list how many per day."""
     now = options.now or datetime.now(UTC)
-    removal = histories.apply_retention(Histories(spark, options.stores), now, options.days)
-    _deliver(removal.report, options)
-    for folder in removal.freed_folders:
-        print(folder)
+    _deliver(histories.apply_retention(Histories(spark, options.stores), now, options.days), options)
+
+
+def compact(spark: SparkSession, options: Options) -> None:
+    """Remove expired rows from both histories, and consolidate the small files that live jobs have left."""
+    stores = NotificationStores(spark, options.stores)
+    maintenance.compact_stores(stores, options.now or datetime.now(UTC), options.days)
 
 
 def export_history(spark: SparkSession, options: Options) -> None:
@@ -196,19 +224,27 @@ def list_alerts(spark: SparkSession, options: Options) -> None:
     _deliver(listings.network_alerts(alerts, options.limit).drop("network_position"), options)
 
 
-def list_unused(spark: SparkSession, options: Options) -> None:
-    """Print the folders that a stored table no longer needs."""
-    for folder in unused_folders(spark, options.table):
-        print(folder)
+def list_urgent(spark: SparkSession, options: Options) -> None:
+    """List all stored alerts of some risk levels, newest first."""
+    _deliver(lookups.alerts_at_risk(Histories(spark, options.stores), options.levels), options)
+
+
+def look_up(spark: SparkSession, options: Options) -> None:
+    """Show what one of the stores holds on one city."""
+    _deliver(lookups.stored_city(NotificationStores(spark, options.stores), options.store, options.named), options)
+
+
+def look_up_baseline(spark: SparkSession, options: Options) -> None:
+    """Show one city's baseline."""
+    _deliver(lookups.city_baseline(BaselineTable(spark, options.baselines), options.named), options)
 
 
 def live_ingestion(spark: SparkSession, options: Options) -> None:
     """Pair provider responses as they land, and publish each reading once a progress mark covers it."""
-    feeds = ingestion.Responses._fields
-    responses = ingestion.Responses(*(follow_folder(spark, f"{options.landing}/{f}", INPUT_TABLES[f]) for f in feeds))
+    feeds = (follow_folder(spark, f"{options.landing}/{f}", INPUT_TABLES[f], None) for f in ingestion.Responses._fields)
     Folder(spark, options.progress).make("")
-    progress = follow_folder(spark, options.progress, PROGRESS_MARK)
-    start_ingestion(responses, progress, _topics(spark, options), options.state, options.trigger).awaitTermination()
+    responses, progress = ingestion.Responses(*feeds), follow_folder(spark, options.progress, PROGRESS_MARK, None)
+    await_all(start_ingestion(responses, progress, _topics(spark, options), options.state, options.trigger))
 
 
 def mark_progress(spark: SparkSession, options: Options) -> None:
@@ -216,26 +252,39 @@ def mark_progress(spark: SparkSession, options: Options) -> None:
     progress_mark(spark, options.until).write.parquet(options.progress, mode="append")
 
 
+def live_routing(spark: SparkSession, options: Options) -> None:
+    """Publish raw readings to folder topics as their files land."""
+    if not isinstance(topics := _topics(spark, options), FolderTopics):
+        raise SystemExit("live-routing writes to folder topics only")
+    readings = follow_folder(spark, options.readings, READING, _limit(options))
+    await_all(start_reading_routes(readings, topics, options.state, options.trigger))
+
+
 def live_analytics(spark: SparkSession, options: Options) -> None:
     """Enrich the raw topic, and publish enriched records, alert events and cross-city reports."""
     topics = _topics(spark, options)
-    current = RefreshingBaselines(baseline_table(spark, options.baselines), options.refresh_seconds)
-    start_analytics(
-        topics.follow(RAW_TOPIC), current, topics, options.state, _settings(options), options.trigger
-    ).awaitTermination()
+    current = RefreshingBaselines(BaselineTable(spark, options.baselines), options.refresh_seconds)
+    job = partial(start_analytics, baselines=current, topics=topics, settings=_settings(options))
+    _follow(job, topics, RAW_TOPIC, options)
+
+
+def live_deviations(spark: SparkSession, options: Options) -> None:
+    """Write the deviation of each reading on the raw topic from the baselines as they are at the start."""
+    fixed = written(_built_baselines(spark, options).read())
+    job = partial(start_fixed_deviations, baselines=fixed, target=options.target)
+    _follow(_on_readings(job), _topics(spark, options), RAW_TOPIC, options)
 
 
 def live_notifications(spark: SparkSession, options: Options) -> None:
     """Consume the enriched topic: keep history and latest state, raise alerts, and feed the dashboard."""
-    messages = _topics(spark, options).follow(ENRICHED_TOPIC)
-    stores = NotificationStores(spark, options.stores)
-    start_notifications(messages, stores, options.state, _settings(options), options.trigger).awaitTermination()
+    job = partial(start_notifications, stores=NotificationStores(spark, options.stores), settings=_settings(options))
+    _follow(job, _topics(spark, options), ENRICHED_TOPIC, options)
 
 
 def live_monitoring(spark: SparkSession, options: Options) -> None:
     """Keep tables of current conditions, hourly figures, first copies and outages over the raw topic."""
-    readings = decode_readings(_topics(spark, options).follow(RAW_TOPIC))
-    await_all(monitoring.start_monitoring(readings, options.stores, options.state, options.trigger))
+    job = partial(monitoring.start_monitoring, stores=options.stores)
+    _follow(_on_readings(job), _topics(spark, options), RAW_TOPIC, options)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -243,6 +292,9 @@ def query(spark: SparkSession, options: Options) -> None:
     _deliver(QUERIES[options.name](spark, options.data), options)
 
 
+_BATCHES = ("--batch-bytes", "--batch-files", "--batch-messages", "--once")
+_SUBSCRIPTION = ("--topics", "--state", "--start", *_BATCHES)
+
 _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     build_baselines: ("--csv", "--baselines"),
     add_exports: ("--data", "--stores"),
@@ -252,6 +304,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     replay_polls: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
     report: ("--data", "--topics", "--run-id", "--window-size", "--anomaly-multiplier", "--min-cities"),
     retention: ("--stores", "--days", "--now", "--output"),
+    compact: ("--stores", "--days", "--now"),
     export_history: ("--stores", "--target", "--now"),
     restate: ("--data", "--baselines", "--stores", "--window-size", "--anomaly-multiplier", "--cooldown-seconds"),
     dashboard: ("view", "--stores", "--output"),
@@ -259,15 +312,18 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     list_latest: ("--stores", "--search", "--output"),
     list_metrics: ("--stores", "--city", "--range", "--now", "--output"),
     list_alerts: ("--stores", "--city", "--limit", "--output"),
-    list_unused: ("--table",),
+    list_urgent: ("--stores", "--levels", "--output"),
+    look_up: ("store", "--stores", "--named", "--output"),
+    look_up_baseline: ("--baselines", "--named", "--output"),
     live_ingestion: ("--landing", "--progress", "--topics", "--state", "--once"),
     mark_progress: ("--progress", "--until"),
+    live_routing: ("--readings", "--topics", "--state", *_BATCHES),
     live_analytics: (
-        "--topics", "--baselines", "--state", "--refresh-seconds", "--once",
-        "--window-size", "--anomaly-multiplier", "--min-cities",
+        *_SUBSCRIPTION, "--baselines", "--refresh-seconds", "--window-size", "--anomaly-multiplier", "--min-cities",
     ),
-    live_notifications: ("--topics", "--stores", "--state", "--cooldown-seconds", "--once"),
-    live_monitoring: ("--topics", "--stores", "--state", "--once"),
+    live_deviations: (*_SUBSCRIPTION, "--baselines", "--target"),
+    live_notifications: (*_SUBSCRIPTION, "--stores", "--cooldown-seconds"),
+    live_monitoring: (*_SUBSCRIPTION, "--stores"),
     query: ("name", "--data", "--output"),
 }
 

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import baselines
 from airshed.plans.checkpoints import checkpoint
-from airshed.plans.frames import derive, project, stack
+from airshed.plans.frames import derive, project
 from airshed.plans.screening import accepted, report_outcomes
 from airshed.schemas import BASELINE, DAILY_MEASURES
 from airshed.sources.exports import parse_exports, read_exports
-from airshed.sources.stores import baseline_table
-from airshed.sources.tables import StoredTable
+from airshed.sources.stores import BaselineTable, CityTable
+from airshed.sources.tables import Table
 
 HISTORY_ROW = {"city_key": "string", "obs_date": "date", **DAILY_MEASURES, "change_type": "string", "file_id": "bigint"}
 
 
-def build_baselines(records: DataFrame, target: StoredTable) -> dict[str, int]:
+def build_baselines(records: DataFrame, target: BaselineTable) -> dict[str, int]:
     """Replace the baseline table with that of some daily records; return how many were loaded and skipped."""
     screened = checkpoint(baselines.screen_history(records).select("city_key", *DAILY_MEASURES, "outcome"))
     target.replace(baselines.city_baselines(accepted(screened)))
@@ -23,61 +23,50 @@ def build_baselines(records: DataFrame, target: StoredTable) -> dict[str, int]:
 
 def build_baselines_from_csv(spark: SparkSession, csv_path: str, target_path: str) -> dict[str, int]:
     """`build_baselines` from CSV files. A missing location is an error: empty baselines would hide every deviation."""
-    return build_baselines(read_exports(spark, csv_path), baseline_table(spark, target_path))
+    return build_baselines(read_exports(spark, csv_path), BaselineTable(spark, target_path))
 
 
 class DailyHistory:
     """Stored daily history that takes in restated days. A merge rewrites only the years it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, {**HISTORY_ROW, "year": "int"}, "year", baselines.HISTORY_KEYS)
+        keys = baselines.HISTORY_KEYS
+        self.table = Table(spark, path, HISTORY_ROW, keys, {"year": "year(obs_date)"}, sort_by=keys)
 
     def load(self, days: DataFrame) -> None:
         """Start over from a table of daily records."""
-        history = derive(baselines.clean_history(days), change_type="'KEPT'", file_id="NULL", year="year(obs_date)")
-        self.table.replace(history)
+        self.table.replace(derive(baselines.clean_history(days), change_type="'KEPT'", file_id="NULL"))
 
     def merge_exports(self, files: DataFrame) -> None:
-        statements = checkpoint(derive(baselines.latest_statements(parse_exports(files)), year="year(obs_date)"))
-        years = self.table.partitions_of(statements)
-        self.table.replace(baselines.restate_days(self.table.read(years), statements), partitions=years)
+        statements = checkpoint(baselines.latest_statements(parse_exports(files)))
+        self.table.rewrite(self.table.partitions_of(statements), lambda days: baselines.restate_days(days, statements))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("year")
+        return self.table.read()
 
 
 class IncrementalBaselines:
     """Baselines that take in new exports without going over the old history again.
 
-    Behind the baseline table lie each city's exact totals and the ids of the files counted so far. They are two
-    partitions of one table, so a file's records and its id are stored in one step or not at all.
+    Behind the baseline table lie each city's exact totals: one row for the first load, and one for each export.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = baseline_table(spark, f"{folder}/baselines")
-        layout = {**baselines.BASELINE_TOTALS, "file_id": "bigint", "entry": "string"}
-        self._ledger = StoredTable(spark, f"{folder}/baseline_totals", layout, partition_by="entry")
+        self.table = BaselineTable(spark, f"{folder}/baselines")
+        layout = {**baselines.BASELINE_TOTALS, "file_id": "bigint"}
+        self._totals = CityTable(spark, f"{folder}/baseline_totals", layout, ["file_id", "city_key"])
 
     def load(self, days: DataFrame) -> None:
         """Start over from a table of daily records."""
-        self._ledger.replace(self._entries(baselines.baseline_totals(baselines.clean_history(days))))
-        self._publish()
+        self._totals.replace(derive(baselines.baseline_totals(baselines.clean_history(days)), file_id="NULL"))
+        self.table.replace(baselines.baselines_from_totals(self._totals.read()))
 
     def add_exports(self, files: DataFrame) -> None:
-        """Count the files whose `file_id` is new."""
-        new_files = files.join(self._ledger.read(["file"]), "file_id", "anti")
-        added = baselines.baseline_totals(baselines.clean_history(parse_exports(new_files)))
-        totals = baselines.merge_totals(self._ledger.read(["city"]), added)
-        counted = project(new_files, "file_id", entry="'file'")
-        self._ledger.replace(stack(self._entries(totals), counted), partitions=["city"])
-        self._publish()
-
-    def _publish(self) -> None:
-        self.table.replace(baselines.baselines_from_totals(self._ledger.read(["city"])))
-
-    @staticmethod
-    def _entries(totals: DataFrame) -> DataFrame:
-        return derive(totals, entry="'city'", file_id="bigint(NULL)")
+        """Count each `file_id` once, and upsert the baselines of the cities in the files."""
+        added = checkpoint(baselines.baseline_totals(baselines.clean_history(parse_exports(files)), "file_id"))
+        self._totals.append_new(added)
+        totals = baselines.merge_totals(self._totals.of_cities(added))
+        self.table.upsert(checkpoint(baselines.baselines_from_totals(totals)))
 
 
 def baseline_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from airshed.operators.signals import CORRECTED_SIGNALS, apply_corrections, even
 from airshed.plans.checkpoints import checkpoint
 from airshed.schemas import ENRICHED, pick
 from airshed.settings import DEFAULTS, Settings
-from airshed.sources.tables import StoredTable
+from airshed.sources.stores import BY_RECORD_DATE
+from airshed.sources.tables import Table
 
 SIGNAL_ROW = {
     **pick(ENRICHED, "reading_id", "city_key", "received_at", "observed_at", "aqi", *CORRECTED_SIGNALS.values()),
@@ -15,18 +16,19 @@ SIGNAL_ROW = {
 }
 
 
-def signal_table(spark: SparkSession, path: str) -> StoredTable:
+def signal_table(spark: SparkSession, path: str) -> Table:
     """Each reading's rolling signals, with what it takes to compute them again."""
-    return StoredTable(spark, path, SIGNAL_ROW, partition_by="record_date")
+    return Table(spark, path, SIGNAL_ROW, ["reading_id"], BY_RECORD_DATE)
 
 
-def store_signals(signals: DataFrame, table: StoredTable) -> None:
+def store_signals(signals: DataFrame, table: Table) -> None:
     """Append the signals, as computed on arrival, of the readings that the table does not hold yet."""
-    table.append_new(with_record_time(signals), ["reading_id"])
+    table.append_new(with_record_time(signals))
 
 
-def correct_signals(table: StoredTable, settings: Settings = DEFAULTS) -> DataFrame:
+def correct_signals(table: Table, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring stored signals into observation order, rewriting only the days that change; return the changes."""
+    table.restore()
     stored = table.read()
     corrections = checkpoint(event_time_corrections(stored, settings))
     if days := table.partitions_of(stored.join(corrections, "reading_id", "semi")):

@@ -1,40 +1,35 @@
 """Filling and cleaning up the metrics and alert histories."""
 
-from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
+from collections.abc import Collection
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from airshed.functions.times import instant_literal
+from airshed.functions.times import instant_literal, utc_date
 from airshed.jobs.ingestion import Responses, ingest
 from airshed.operators.alerts import alert_records, decide_alerts
 from airshed.operators.enrichment import enrich_readings, with_record_time
 from airshed.operators.histories import retention_report
 from airshed.operators.readings import arrival_order, prepare_readings
 from airshed.plans.actions import run_together
-from airshed.plans.frames import stack
+from airshed.plans.checkpoints import checkpoint
+from airshed.plans.frames import stack, summarise
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.stores import Histories
-from airshed.sources.tables import StoredTable
+from airshed.sources.tables import Table
 
 RETENTION_DAYS = 7
 
 
-class Retention(NamedTuple):
-    """What was removed and kept per store and day, and the folders to reclaim once that `report` has been read."""
-
-    report: DataFrame
-    freed_folders: list[str]
-
-
 def store_metrics(enriched: DataFrame, histories: Histories) -> None:
     """Append the enriched readings that the metrics history does not hold yet."""
-    histories.metrics.append_new(with_record_time(enriched), ["reading_id"])
+    histories.metrics.append_new(with_record_time(enriched))
 
 
 def store_alerts(decisions: DataFrame, histories: Histories) -> None:
     """Append the records of the decided alerts that the alert history does not hold yet."""
-    histories.alerts.append_new(alert_records(decisions), ["alert_id"])
+    histories.alerts.append_new(checkpoint(alert_records(decisions)))
 
 
 def analyse_archive(
@@ -61,31 +56,28 @@ def replay_polls(
     analyse_archive(ingest(responses), baselines, histories, settings)
 
 
-def expire(history: StoredTable, cutoff: datetime) -> list[str]:
-    """Remove the rows recorded strictly before the cutoff, in one step, and return the folders that held them.
+def retention_cutoff(now: datetime, days: int) -> datetime:
+    if days < 1:
+        raise ValueError("days must be positive")
+    return now - timedelta(days=days)
 
-    Earlier days are dropped unread, and only the day of the cutoff is rewritten.
-    """
-    boundary = cutoff.astimezone(UTC).date().isoformat()
-    is_kept = f"record_date = DATE '{boundary}' AND recorded_at >= {instant_literal(cutoff)}"
-    days = [day for day in history.partitions() if _day_order(day) < _day_order(boundary)]
-    if not history.read([boundary]).where(f"NOT ({is_kept})").isEmpty():
-        days.append(boundary)
-    return history.rewrite(days, lambda rows: rows.where(is_kept)) if days else []
 
+def expire(history: Table, cutoff: datetime, also: Collection[str] = ()) -> None:
+    """Overwrite the days that hold rows recorded strictly before the cutoff, and `also` others, with the rest."""
+    moment = instant_literal(cutoff)
+    expired = history.read(where=f"record_date <= {utc_date(moment)} AND recorded_at < {moment}")
+    is_kept = f"record_date >= {utc_date(moment)} AND recorded_at >= {moment}"
+    history.rewrite({*history.partitions_of(expired), *also}, lambda rows: rows.where(is_kept), in_ranges=True)
 
-def _day_order(day: str) -> tuple[int, ...]:
-    """A sender's clock can name a year beyond 9999, which neither sorts as text nor fits a `date`."""
-    return tuple(int(part) for part in day.rsplit("-", 2))
 
+def apply_retention(histories: Histories, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+    """Expire both histories, and return how many rows were removed and kept per store and day."""
+    cutoff = retention_cutoff(now, days)
 
-def apply_retention(histories: Histories, now: datetime, days: int = RETENTION_DAYS) -> Retention:
-    """Expire both histories."""
-    if days < 1:
-        raise ValueError("days must be positive")
-    reports, freed = [], []
-    for name, history in histories.by_name().items():
-        before = history.read()
-        freed += expire(history, now - timedelta(days=days))
-        reports.append(retention_report(before, history.read()).selectExpr(f"'{name}' AS store_name", "*"))
-    return Retention(stack(*reports), freed)
+    def clean_up(name: str, history: Table) -> DataFrame:
+        history.restore()
+        held = checkpoint(summarise(history.read(), ["record_date"], rows_before="count(*)"))
+        expire(history, cutoff)
+        return retention_report(held, history.read()).selectExpr(f"'{name}' AS store_name", "*")
+
+    return stack(*run_together(histories.spark, *(partial(clean_up, *named) for named in histories.by_name().items())))

@@ -14,4 +14,4 @@ def publish_report(latest: DataFrame, topics: Topics, delivery: str, settings: S
     latest, cities, newest = counted_checkpoint(latest, "max(reading_id)", "unix_micros(max(received_at))")
     if cities >= settings.min_cities:
         head, entries = report_head(latest, settings), report_cities(latest, cities)
-        topics.publish(report_messages(head, entries, Stamp(*newest, cities)), delivery)
+        topics.publish(report_messages(head, entries, Stamp(*newest, cities)), delivery, cities + 1)

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from airshed.operators.alerts import alert_records, decide_alerts
 from airshed.operators.enrichment import enrich_readings, with_record_time
 from airshed.operators.readings import arrival_order, prepare_readings
-from airshed.plans.checkpoints import working_tables
+from airshed.plans.checkpoints import working_tables, written
 from airshed.plans.frames import project, stack
 from airshed.schemas import ENRICHED
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.stores import Histories
-from airshed.sources.tables import StoredTable
+from airshed.sources.tables import Table
 
 
 def restate_histories(
@@ -22,6 +22,8 @@ def restate_histories(
     readings that the metrics history holds are stored, so expired ones stay gone. The metrics are corrected last:
     until then they show what is left to do, and a stopped run is simply repeated.
     """
+    for history in histories.by_name().values():
+        history.restore()
     with working_tables(readings.sparkSession) as store:
         in_use = store(histories.metrics.read().select("city_key", "record_date", "baseline_aqi").distinct())
         compared = in_use.join(baselines, "city_key", "left").where("baseline_aqi IS DISTINCT FROM average_aqi")
@@ -34,7 +36,7 @@ def restate_histories(
         enriched = store(project(enrich_readings(affected, baselines, settings, arrival), *ENRICHED, "previous_aqi"))
         redone = store(enriched.select("reading_id").join(histories.metrics.read(days), "reading_id", "semi"))
 
-        def exchange(history: StoredTable, records: DataFrame) -> None:
+        def exchange(history: Table, records: DataFrame) -> None:
             new = records.join(redone, "reading_id", "semi")
             history.rewrite(days, lambda old: stack(old.join(redone, "reading_id", "anti"), new))
 
@@ -42,6 +44,12 @@ def restate_histories(
         exchange(histories.metrics, with_record_time(enriched))
 
 
+def contents_before(histories: Histories) -> tuple[DataFrame, DataFrame]:
+    """Copies of what `restatement_report` needs to know about both histories as they are now."""
+    metrics, alerts = histories.metrics.read(), histories.alerts.read()
+    return written(metrics.select("reading_id", "baseline_aqi")), written(alerts.select("reading_id"))
+
+
 def restatement_report(old_metrics: DataFrame, old_alerts: DataFrame, histories: Histories) -> DataFrame:
     """Each stored reading whose baseline has changed since the earlier contents, with what became of its alert."""
     earlier = project(old_metrics, "reading_id", old_baseline_aqi="baseline_aqi")

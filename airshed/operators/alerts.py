@@ -19,6 +19,7 @@ from airshed.sources.messages import enriched_payload
 
 # Air has recovered when the AQI falls below this straight from an urgent level.
 RECOVERY_AQI = 120
+IS_CLEAN = f"coalesce(aqi, 0) < {RECOVERY_AQI}"
 
 # The first condition that holds gives a reading its alert type.
 ALERT_RULES = {
@@ -28,6 +29,9 @@ ALERT_RULES = {
     "UPDATE": f"aqi > {HIGH_RISK_AQI} AND aqi_deviation_percent > 20",
 }
 
+# Whether a reading meets a rule that looks at no earlier one.
+IS_WARNING = "(" + " OR ".join(rule for kind, rule in ALERT_RULES.items() if kind != "RECOVERY") + ") IS TRUE"
+
 # Two alerts with the same fingerprint say the same thing.
 FINGERPRINT = """concat_ws('|',
     coalesce(risk_level, 'null'),
@@ -72,7 +76,7 @@ def with_risk_transitions(readings: DataFrame, arrival: Sequences | None = None)
     return derive(
         paired,
         previous_risk="coalesce(_before, 'NORMAL')",
-        recovered=f"coalesce(aqi, 0) < {RECOVERY_AQI} AND {is_urgent('_before')} IS TRUE",
+        recovered=f"{IS_CLEAN} AND {is_urgent('_before')} IS TRUE",
     ).drop("_before")
 
 

@@ -58,10 +58,10 @@ def clean_history(days: DataFrame) -> DataFrame:
     return accepted(screen_history(days)).drop("city")
 
 
-def baseline_totals(history: DataFrame) -> DataFrame:
-    """Each city's `BASELINE_TOTALS` over clean history."""
+def baseline_totals(history: DataFrame, *apart: str) -> DataFrame:
+    """Each city's `BASELINE_TOTALS` over clean history, kept `apart` by any further columns."""
     totals = {f"{measure}_total": numbers.exact_total(measure) for measure in DAILY_MEASURES}
-    return summarise(history, ["city_key"], min_aqi="min(aqi)", max_aqi="max(aqi)", **totals)
+    return summarise(history, ["city_key", *apart], min_aqi="min(aqi)", max_aqi="max(aqi)", **totals)
 
 
 def merge_totals(*parts: DataFrame) -> DataFrame:

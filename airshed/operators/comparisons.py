@@ -1,8 +1,10 @@
 """Side-by-side comparisons of a few cities. A request has at most six of them, so windows per request are tiny."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.functions.text import live_key, lookup, one_of
+from airshed.functions.numbers import finite
+from airshed.functions.text import literal, live_key, lookup, one_of
 from airshed.plans.frames import derive, derive_once, project, summarise
 from airshed.plans.screening import accepted, screen
 from airshed.plans.sequences import join_in_slices
@@ -24,6 +26,7 @@ NEUTRAL = ("temperature", "humidity", "wind_speed")
 
 # The value at which each axis of the radar chart is full.
 RADAR_CAPS = {"aqi": 500, "health_score": 100, "pm25": 300, "humidity": 100, "wind_speed": 20}
+RADAR_LABELS = {"aqi": "AQI", "health_score": "Health", "pm25": "PM2.5", "humidity": "Humidity", "wind_speed": "Wind"}
 
 
 def screen_comparisons(requests: DataFrame) -> DataFrame:
@@ -66,13 +69,7 @@ def comparison_matrix(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
     A verdict needs two values. A tied minimum goes to the city listed first, a tied maximum to the one listed last.
     """
-    keys = f"array_except(transform(split(city_text, ','), name -> {live_key('name')}), array(''))"
-    selections = derive_once(requests.where("endpoint = 'compare'"), city_keys=keys)
-    listed = selections.where(f"array_size(city_keys) BETWEEN {MIN_CITIES} AND {MAX_MATRIX_CITIES}").selectExpr(
-        "request_id", "posexplode(city_keys) AS (place, city_key)"
-    )
-    # Shuffled before the unpivot multiplies the rows; the windows below then need no further exchange.
-    cities = join_in_slices(listed, latest, ["city_key"], "request_id", "left").repartition("request_id")
+    cities = _selected_cities(requests, latest)
     metrics = ", ".join(f"'{metric}', double({metric})" for metric in (*LOW_IS_BEST, *HIGH_IS_BEST, *NEUTRAL))
     cells = cities.selectExpr("request_id", "place", "city_key", f"explode(map({metrics})) AS (metric, metric_value)")
 
@@ -87,5 +84,37 @@ def comparison_matrix(requests: DataFrame, latest: DataFrame) -> DataFrame:
         "request_id", "city_key", "metric", "metric_value",
         is_best=f"{low} AND is_min OR {high} AND is_max",
         is_worst=f"{low} AND is_max OR {high} AND is_min",
-        scaled_value="IF(cap IS NULL, NULL, least(100D, coalesce(metric_value, 0) / cap * 100))",
+        scaled_value=f"IF(cap IS NULL, NULL, {_scaled('metric_value', 'cap')})",
+    )
+
+
+def comparison_profile(requests: DataFrame, latest: DataFrame) -> DataFrame:
+    """The radar chart's wide table: one row per request and axis, with `city_<n>` and `scaled_<n>` side by side.
+
+    A missing value or an unknown city scales to 0, and the places beyond a request's last city are null. The pivot is
+    given its places, so Spark need not look for them, and it comes before the axes multiply the rows.
+    """
+    axes = ", ".join(_scaled(f"double({metric})", cap) for metric, cap in RADAR_CAPS.items())
+    places = range(1, MAX_MATRIX_CITIES + 1)
+    cities = project(_selected_cities(requests, latest), "request_id", "city_key", n="place + 1", axes=f"array({axes})")
+    wide = cities.groupBy("request_id").pivot("n", list(places)).agg(F.first(F.struct("city_key", "axes")))
+    labels = ", ".join(literal(RADAR_LABELS[metric]) for metric in RADAR_CAPS)
+    side_by_side = (f"`{n}`.{cell}_{n}" for n in places for cell in ("city_key AS city", "axes[axis] AS scaled"))
+    return wide.selectExpr("*", f"posexplode(array({labels})) AS (axis, metric)").selectExpr(
+        "request_id", "metric", "axis + 1 AS metric_position", *side_by_side
     )
+
+
+def _selected_cities(requests: DataFrame, latest: DataFrame) -> DataFrame:
+    """The distinct cities of each request that selects two to six, known or not, with their `place` from 0."""
+    keys = f"array_except(transform(split(city_text, ','), name -> {live_key('name')}), array(''))"
+    selections = derive_once(requests.where("endpoint = 'compare'"), city_keys=keys)
+    listed = selections.where(f"array_size(city_keys) BETWEEN {MIN_CITIES} AND {MAX_MATRIX_CITIES}").selectExpr(
+        "request_id", "posexplode(city_keys) AS (place, city_key)"
+    )
+    # Shuffled before the metrics multiply the rows; all work per request then needs no further exchange.
+    return join_in_slices(listed, latest, ["city_key"], "request_id", "left").repartition("request_id")
+
+
+def _scaled(value: str, cap: str | int) -> str:
+    return f"least(100D, coalesce({finite(value)}, 0) / {cap} * 100)"

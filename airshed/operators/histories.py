@@ -90,9 +90,8 @@ def record_counts(metrics: DataFrame, alerts: DataFrame) -> DataFrame:
     return summarise(rows, ["city_key"], metric_count="count_if(NOT is_alert)", alert_count="count_if(is_alert)")
 
 
-def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """For each day that a history held before a clean-up, how many of its rows were removed and kept."""
-    held = summarise(before, ["record_date"], rows_before="count(*)")
+def retention_report(held: DataFrame, after: DataFrame) -> DataFrame:
+    """For each `record_date` that a history `held` so many `rows_before` of, how many a clean-up removed and kept."""
     kept = summarise(after, ["record_date"], kept="count(*)", oldest="min(recorded_at)")
     return project(
         held.join(kept, "record_date", "left"),

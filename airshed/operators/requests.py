@@ -10,21 +10,22 @@ from airshed.plans.sequences import Running, Sequences, join_in_slices
 from airshed.plans.substrings import containing
 
 
-def lookup_cities(requests: DataFrame, latest: DataFrame, baselines: DataFrame) -> DataFrame:
-    """A city's current values for `latest` requests, and its averages for `baseline` requests.
+def lookup_requests(requests: DataFrame) -> DataFrame:
+    """The by-name requests with their `city_key`. Names match in any case, but only baseline requests may be padded."""
+    return derive(
+        requests.where("endpoint IN ('latest', 'baseline')"),
+        city_key=f"IF(endpoint = 'baseline', {live_key('city_text')}, lower(city_text))",
+    )
 
-    Names match in any case, but only baseline requests may be padded.
-    """
+
+def lookup_cities(requests: DataFrame, latest: DataFrame, baselines: DataFrame) -> DataFrame:
+    """A city's current values for `latest` requests, and its averages for `baseline` requests."""
     measures = ("aqi", "pm25", "pm10")
     answers = stack(
         project(latest, "city_key", "city", endpoint="'latest'", **{m: f"double({m})" for m in measures}),
         project(baselines, "city_key", "city", endpoint="'baseline'", **{m: f"average_{m}" for m in measures}),
     )
-    asked = derive(
-        requests.where("endpoint IN ('latest', 'baseline')"),
-        city_key=f"IF(endpoint = 'baseline', {live_key('city_text')}, lower(city_text))",
-    )
-    answered = join_in_slices(asked, answers, ["endpoint", "city_key"], "request_id", "left")
+    answered = join_in_slices(lookup_requests(requests), answers, ["endpoint", "city_key"], "request_id", "left")
     return project(answered, "request_id", "endpoint", "city IS NOT NULL AS found", "city", *measures)
 
 

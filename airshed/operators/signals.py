@@ -10,6 +10,7 @@ from airshed.functions.times import EVENT_TIME
 from airshed.operators.readings import arrival_order
 from airshed.plans.frames import derive, project, summarise
 from airshed.plans.sequences import Sequences, previous, trailing
+from airshed.schemas import ENRICHED, pick
 from airshed.settings import DEFAULTS, Settings
 
 MIN_READINGS_FOR_AVERAGE = 3
@@ -18,6 +19,14 @@ MIN_READINGS_FOR_AVERAGE = 3
 TREND_SPAN = 5
 TREND_MARGIN = 5
 
+# A reading with the signals that are published.
+SIGNALS = {
+    **pick(ENRICHED, "reading_id", "city_key", "aqi", "rolling_aqi_average", "anomaly"),
+    "rolling_delta_pct": "double",
+    **pick(ENRICHED, "aqi_trend", "aqi_time_change_pct"),
+    "momentum": "bigint",
+}
+
 # The signals that a backfill corrects, under their short names.
 CORRECTED_SIGNALS = {"average": "rolling_aqi_average", "trend": "aqi_trend", "anomaly": "anomaly"}
 

@@ -93,14 +93,14 @@ def _short_lived_folder(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove all tables `written` inside the block when it ends, as a live job must after each micro-batch."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Gives a new folder, which also takes all tables `written` inside the block, and is removed when that ends."""
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
     with _short_lived_folder(spark) as folder:
         context.setLocalProperty(_SCOPE_PROPERTY, folder)
         try:
-            yield
+            yield folder
         finally:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import exports, restatements
+from airshed.jobs import exports, lookups, restatements
 from airshed.jobs import histories as jobs
 from airshed.jobs.baselines import IncrementalBaselines
 from airshed.jobs.ingestion import Responses
@@ -56,6 +56,13 @@ def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(urgent, "reading_id", "list_position", "city_key", *_PANEL_COLUMNS)
 
 
+def stored_urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same list from the stored alert history, of which only the folders of these two levels are read."""
+    stores = _new_histories(spark)
+    jobs.store_alerts(Archive(spark, data_dir).decisions(*alerts.RECORD_INPUTS), stores)
+    return project(lookups.alerts_at_risk(stores), "reading_id", "list_position", "city_key", *_PANEL_COLUMNS)
+
+
 def update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's feed: an update for every reading and a message for every alert, in each city's order."""
     archive = Archive(spark, data_dir)
@@ -83,7 +90,7 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the clean-up removes from and keeps in both histories, seven days back from the last arrival."""
     archive, stores = Archive(spark, data_dir), _new_histories(spark)
     jobs.analyse_archive(archive.table("readings"), archive.baselines, stores)
-    return jobs.apply_retention(stores, archive.now).report
+    return jobs.apply_retention(stores, archive.now)
 
 
 def export_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +107,7 @@ def restate_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines = IncrementalBaselines(spark, scratch_folder(spark, "baselines"))
     baselines.load(archive.table("city_days"))
     jobs.analyse_archive(archive.table("readings"), baselines.table.read(), stores)
-    before = stores.metrics.read(), stores.alerts.read()
+    before = restatements.contents_before(stores)
     baselines.add_exports(archive.table("history_files"))
     restatements.restate_histories(archive.table("readings"), baselines.table.read(), stores)
     return restatements.restatement_report(*before, stores)

@@ -19,11 +19,7 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_aqi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, anomaly flag, trend, change and momentum over each city's last ten readings."""
-    return project(
-        Archive(spark, data_dir).scored,
-        "reading_id", "city_key", "aqi", "rolling_aqi_average", "anomaly", "rolling_delta_pct",
-        "aqi_trend", "aqi_time_change_pct", "momentum",
-    )
+    return project(Archive(spark, data_dir).scored, *signals.SIGNALS)
 
 
 def health_scores(spark: SparkSession, data_dir: str) -> DataFrame:

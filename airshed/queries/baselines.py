@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.baselines import DailyHistory, IncrementalBaselines, baseline_changes, build_baselines
 from airshed.operators import baselines
-from airshed.plans.checkpoints import scratch_folder
+from airshed.plans.checkpoints import scratch_folder, written
 from airshed.plans.screening import count_outcomes, rejected, report_outcomes
 from airshed.queries.archive import Archive
 from airshed.sources.exports import parse_exports
 from airshed.sources.inputs import read_input
-from airshed.sources.stores import baseline_table
+from airshed.sources.stores import BaselineTable
 
 
 def load_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def city_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_baselines_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline table that the baseline job builds from the CSV exports."""
-    target = baseline_table(spark, scratch_folder(spark, "baselines"))
+    target = BaselineTable(spark, scratch_folder(spark, "baselines"))
     build_baselines(load_history_csv(spark, data_dir), target)
-    return target.read()
+    return target.read().drop("version")
 
 
 def upsert_history_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def refresh_baselines_incrementally(spark: SparkSession, data_dir: str) -> DataF
     """Stored baselines after the CSV exports have been added to them, and what that changed."""
     store = IncrementalBaselines(spark, scratch_folder(spark, "baselines"))
     store.load(read_input(spark, data_dir, "city_days"))
-    before = store.table.read()
+    before = written(store.table.read())
     store.add_exports(read_input(spark, data_dir, "history_files"))
     return baseline_changes(before, store.table.read())
 

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs import lookups
 from airshed.operators import comparisons, dashboard, enrichment, requests
-from airshed.plans.checkpoints import checkpoint
+from airshed.plans.actions import run_together
+from airshed.plans.checkpoints import checkpoint, scratch_folder
 from airshed.plans.frames import project
 from airshed.plans.screening import rejected
 from airshed.queries.archive import Archive
 from airshed.sources.inputs import read_input
+from airshed.sources.stores import BaselineTable
+from airshed.streaming.notifications import NotificationStores
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +51,14 @@ def lookup_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.lookup_cities(archive.table("api_requests"), archive.conditions, archive.baselines)
 
 
+def stored_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from the stored tables of latest states and baselines, which are read by city."""
+    archive, folder = Archive(spark, data_dir), scratch_folder(spark, "lookups")
+    latest, baselines = NotificationStores(spark, folder).latest, BaselineTable(spark, f"{folder}/baselines")
+    run_together(spark, lambda: latest.replace(archive.latest), lambda: baselines.replace(archive.baselines))
+    return lookups.answer_lookups(archive.table("api_requests"), latest, baselines)
+
+
 def search_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search, how many reporting cities match and which comes first."""
     archive = Archive(spark, data_dir)
@@ -81,3 +93,9 @@ def comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric-by-city table and the radar profile of every comparison request."""
     archive = Archive(spark, data_dir)
     return comparisons.comparison_matrix(archive.table("api_requests"), archive.conditions)
+
+
+def comparison_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The radar chart's wide table: a row per comparison request and axis, with the selected cities side by side."""
+    archive = Archive(spark, data_dir)
+    return comparisons.comparison_profile(archive.table("api_requests"), archive.conditions)

@@ -1,5 +1,7 @@
 """Provider responses, raw messages, and the quality of both."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.times import EVENT_TIME
@@ -78,7 +80,12 @@ def published(routed: DataFrame, topic_names: list[str]) -> DataFrame:
     """Publish messages to scratch topics, and read back what each topic then holds."""
     topics = FolderTopics(routed.sparkSession, scratch_folder(routed.sparkSession, "topics"))
     topics.publish(routed, "archive")
-    contents = stack(*(derive(topics.read(name), topic=f"'{name}'") for name in topic_names))
+    return topic_contents(topics, topic_names)
+
+
+def topic_contents(topics: FolderTopics, names: Iterable[str]) -> DataFrame:
+    """What some topics hold, each message under the id of its reading."""
+    contents = stack(*(derive(topics.read(name), topic=f"'{name}'") for name in names))
     return contents.selectExpr("message_id AS reading_id", "topic", "message_key", "payload")
 
 

@@ -4,37 +4,81 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs.ingestion import Responses
+from airshed.functions.times import EVENT_TIME
+from airshed.jobs import maintenance
 from airshed.jobs.serving import city_overview
-from airshed.operators import alerts, network
-from airshed.plans.checkpoints import checkpoint, scratch_folder
-from airshed.plans.frames import project
+from airshed.operators import alerts, ingestion, network
+from airshed.plans.checkpoints import checkpoint, scratch_folder, written
+from airshed.plans.frames import project, stack
 from airshed.queries.archive import Archive
-from airshed.queries.ingestion import POLL_READING_COLUMNS
-from airshed.schemas import ANALYTICS, MESSAGE
+from airshed.queries.ingestion import topic_contents
+from airshed.schemas import ANALYTICS, ENRICHED, MESSAGE, POLL, ddl
 from airshed.sources import messages
 from airshed.sources.inputs import read_input
 from airshed.sources.reports import decode_report_cities, decode_reports, last_report
-from airshed.sources.stores import Histories, baseline_table
-from airshed.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, REPORT_TOPIC, FolderTopics
-from airshed.streaming import analytics, monitoring, notifications
-from airshed.streaming.baselines import RefreshingBaselines
-from airshed.streaming.replay import replay, replay_responses
+from airshed.sources.stores import BaselineTable, Histories
+from airshed.sources.topics import ENRICHED_TOPIC, REPORT_TOPIC, FolderTopics
+from airshed.streaming import analytics, monitoring, notifications, routing
+from airshed.streaming.baselines import DEVIATION, RefreshingBaselines, start_fixed_deviations
+from airshed.streaming.batches import UNTIL_CAUGHT_UP, await_all
+from airshed.streaming.replay import REPLAY_STAGES, Inbox, replay
+
+
+def stream_merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather and the pollution of each poll, paired by a stream-stream join as they land in any order."""
+    folder = scratch_folder(spark, "observations")
+    inboxes = {feed: Inbox(spark, f"{folder}/{feed}", POLL) for feed in ("weather_polls", "pollution_polls")}
+    weather, pollution = (inbox.follow() for inbox in inboxes.values())
+    merged = ingestion.merge_observations(ingestion.flatten_weather(weather), ingestion.flatten_pollution(pollution))
+    writer = merged.writeStream.trigger(**UNTIL_CAUGHT_UP).option("checkpointLocation", f"{folder}/checkpoint")
+    for stage in range(REPLAY_STAGES):
+        for feed, inbox in inboxes.items():
+            share = f"pmod(xxhash64(poll_id, '{feed}'), {REPLAY_STAGES}) = {stage}"
+            inbox.deliver(read_input(spark, data_dir, feed).where(share))
+        await_all(writer.start(f"{folder}/merged", "parquet"))
+    return spark.read.schema(merged.schema).parquet(f"{folder}/merged")
+
+
+def stream_route_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topics after a stream of all readings has been written to them through Spark's file sink."""
+    folder = scratch_folder(spark, "raw-routes")
+    topics = FolderTopics(spark, f"{folder}/topics")
+    job = partial(routing.start_reading_routes, topics=topics)
+    replay(read_input(spark, data_dir, "readings"), "reading_id", folder, job)
+    return topic_contents(topics, messages.READING_ROUTES)
 
 
-def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw topic after continuous ingestion has paired the responses of the three feeds."""
-    folder = scratch_folder(spark, "ingestion")
+def stream_route_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched and alert-event topics after a stream of all enriched records has been written to them likewise."""
+    folder = scratch_folder(spark, "enriched-routes")
     topics = FolderTopics(spark, f"{folder}/topics")
-    replay_responses(Responses.read(spark, data_dir), topics, folder)
-    return project(messages.decode_readings(topics.read(RAW_TOPIC)), *POLL_READING_COLUMNS)
+    enriched = written(project(Archive(spark, data_dir).enriched, *ENRICHED))
+    replay(enriched, "reading_id", folder, partial(routing.start_enriched_routes, topics=topics))
+    return topic_contents(topics, messages.ENRICHED_ROUTES)
+
+
+def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each live reading lies from its city's historical mean AQI, by a stream-static join."""
+    archive, folder = Archive(spark, data_dir), scratch_folder(spark, "deviations")
+    job = partial(start_fixed_deviations, baselines=written(archive.baselines), target=f"{folder}/deviations")
+    replay(archive.table("readings"), "reading_id", folder, job)
+    return spark.read.schema(ddl(DEVIATION)).parquet(f"{folder}/deviations")
+
+
+def stream_rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live reading's rolling signals, with each city's window carried across batches in Spark's keyed state."""
+    folder = scratch_folder(spark, "signals")
+    target = analytics.live_signal_table(spark, f"{folder}/signals")
+    job = partial(analytics.start_signals, target=target)
+    replay(read_input(spark, data_dir, "readings"), "reading_id", folder, job)
+    return target.read().drop("record_date")
 
 
 def stream_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic after the live analytics job has consumed all raw messages."""
     archive, folder = Archive(spark, data_dir), scratch_folder(spark, "analytics")
     topics = FolderTopics(spark, f"{folder}/topics")
-    baselines = baseline_table(spark, f"{folder}/baselines")
+    baselines = BaselineTable(spark, f"{folder}/baselines")
     baselines.replace(archive.baselines)
     start = partial(analytics.start_analytics, baselines=RefreshingBaselines(baselines), topics=topics)
     replay(archive.table("reading_messages"), "message_id", folder, start)
@@ -90,13 +134,31 @@ def dashboard_from_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_overview(_notified(archive), archive.table("api_requests"))
 
 
+def compact_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds in the two histories and the latest table after the maintenance job."""
+    archive, folder = Archive(spark, data_dir), scratch_folder(spark, "maintenance")
+    stores = notifications.NotificationStores(spark, folder)
+    job = partial(notifications.start_storing, stores=stores)
+    replay(written(project(archive.enriched, *ENRICHED)), "reading_id", folder, job, stages=3)
+    maintenance.compact_stores(stores, archive.now)
+
+    def plainly(store: str, recorded_at: str = "recorded_at", message: str = "alert_message") -> DataFrame:
+        # The stores know their columns even if no row has ever been written.
+        table = getattr(stores, store).read()
+        rows = spark.read.parquet(f"{folder}/{store}") if table.inputFiles() else table
+        shown = (f"{recorded_at} AS recorded_at", "aqi", "health_score", "risk_level")
+        return project(rows, f"'{store}' AS store_name", "reading_id", "city_key", *shown, message=message)
+
+    return stack(plainly("metrics"), plainly("alerts", message="message"), plainly("latest", recorded_at=EVENT_TIME))
+
+
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current conditions, kept up to date as readings arrive."""
     folder = scratch_folder(spark, "conditions")
     target = monitoring.conditions_table(spark, f"{folder}/conditions")
     start = partial(monitoring.start_conditions, target=target)
     replay(read_input(spark, data_dir, "readings"), "reading_id", folder, start)
-    return target.read().drop("revision")
+    return target.read()
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,28 @@ SESSION_OPTIONS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A fused stage too large for the JVM to compile runs faster as separate operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keyed state and the stream-stream join lie on disk, and a micro-batch uploads only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Live jobs checkpoint every micro-batch; Spark drops each checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# On a local disk, Hadoop without its native library starts a process for most file operations. These need far fewer.
+LOCAL_OPTIONS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(name: str = "airshed", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and all sizing come from `spark-submit` or `options`."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for option, value in LOCAL_OPTIONS.items():
+            spark.conf.set(option, spark.conf.get(option, value))
+    return spark

@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import uuid
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -16,39 +18,45 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _at(self, name: str):
-        return self._hadoop_path(self / name)
-
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
-    def partitions(self, name: str = "") -> list[str]:
-        """The entries of a subfolder that are named `column=value`, sorted."""
+    def size(self, name: str) -> int:
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def partitions(self, column: str, name: str = "") -> list[str]:
+        """The values of the entries `column=value` in a subfolder, sorted."""
+        found = (entry.getPath().getName() for entry in self._entries(name))
+        return sorted(entry.removeprefix(f"{column}=") for entry in found if entry.startswith(f"{column}="))
+
+    def release_in_order(self, held: str, name: str) -> None:
+        """Show streams a folder that Spark has written in ranges, with its files dated in the order of those ranges.
+
+        A stream with a batch limit takes files by age, but tasks finish in any order.
+        """
+        files = {entry.getPath().getName(): entry for entry in self._entries(held)}
+        places = {file: re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file) for file in files}
+        parts = sorted((int(place[1]), int(place[2]), file) for file, place in places.items() if place)
+        oldest = min(files[file].getModificationTime() for *_, file in parts)
+        for step, (*_, file) in enumerate(parts):
+            self._system.setTimes(files[file].getPath(), oldest + step, -1)
+        self._system.mkdirs(self._at(name).getParent())
+        if self.exists(name) or not self._system.rename(self._at(held), self._at(name)):
+            raise FileExistsError(f"Could not release {self / name}; is another job writing there?")
+
+    @contextmanager
+    def staging(self, rows: DataFrame, name: str) -> Iterator[DataFrame]:
+        """Write rows to a subfolder for the length of a block. If the block fails, this copy stays."""
+        rows.write.parquet(self / name, mode="overwrite")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(self / name)
+        self._system.delete(self._at(name), True)
+
+    def _at(self, name: str):
+        return self._hadoop_path(self / name)
+
+    def _entries(self, name: str) -> list:
         entries = self._system.listStatus(self._at(name)) if self.exists(name) else []
-        found = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(entry for entry in found if "=" in entry)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or folder its final name, so that readers see all of it or nothing."""
-        if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
-            raise FileExistsError(f"Could not publish {self / name}; is another job writing there?")
-
-    def read_text(self, name: str) -> str:
-        stream = self._system.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file in one step."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._at(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.publish(draft, name)
+        return [entries[index] for index in range(len(entries))]

@@ -1,15 +1,40 @@
-"""The raw input tables of a network, as Parquet under one folder."""
+"""The raw input tables of a network, as Parquet under one folder, and folders of Parquet files as streams."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schemas import INPUT_TABLES, Schema, ddl
 
 
+@dataclass(frozen=True)
+class BatchLimit:
+    """How much of a backlog one micro-batch takes.
+
+    From a folder that is `files` whole files if given, and else as many as fit in `bytes`, but at least one. From
+    Kafka it is `messages`.
+    """
+
+    bytes: int = 1 << 30
+    files: int | None = None
+    messages: int = 5_000_000
+
+    def __post_init__(self) -> None:
+        if min(self.bytes, self.messages, 1 if self.files is None else self.files) < 1:
+            raise ValueError("A batch limit must be positive")
+
+
+DEFAULT_LIMIT = BatchLimit()
+
+
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with the table's fixed schema."""
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{folder}/{table}.parquet")
 
 
-def follow_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Stream the Parquet files that land anywhere under a folder."""
-    return spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true").parquet(folder)
+def follow_folder(spark: SparkSession, folder: str, schema: Schema, limit: BatchLimit | None) -> DataFrame:
+    """Stream the Parquet files that land anywhere under a folder, oldest first. Without a limit, a batch takes all."""
+    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
+    if limit:
+        reader.option(*(("maxFilesPerTrigger", limit.files) if limit.files else ("maxBytesPerTrigger", limit.bytes)))
+    return reader.parquet(folder)

@@ -1,41 +1,83 @@
-"""The stored tables that several jobs share."""
+"""The stored tables that several jobs share, laid out for the ways in which they are read."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.functions.scoring import RISK_LEVELS
+from airshed.functions.text import one_of
 from airshed.plans.frames import derive
-from airshed.plans.sequences import last_row
 from airshed.schemas import ALERT_RECORD, BASELINE, METRICS_RECORD, Schema
-from airshed.sources.tables import Batch, StoredTable
+from airshed.sources.files import Folder
+from airshed.sources.tables import Table
+
+CITY_BUCKETS_SETTING = "spark.airshed.cityBuckets"
+DEFAULT_CITY_BUCKETS = 8
+
+BY_RECORD_DATE = {"record_date": "record_date"}
 
 STORED_ALERT = {**ALERT_RECORD, "received_at": "timestamp", "fingerprint": "string", "record_date": "date"}
 
 
-def baseline_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, BASELINE)
+class CityTable(Table):
+    """A few rows per city, in folders by a hash of the city. A lookup or an upsert touches only its cities' folders.
+
+    `CITY_BUCKETS_SETTING` says how many a new table gets. They carry that number in their names, and keep it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ("city_key",)):
+        in_use = [name.rpartition("-of-")[2] for name in Folder(spark, path).partitions("city_bucket")]
+        self._buckets = int(in_use[0] if in_use else spark.conf.get(CITY_BUCKETS_SETTING, str(DEFAULT_CITY_BUCKETS)))
+        super().__init__(spark, path, schema, keys, {"city_bucket": self._bucket("city_key")}, ["city_key"])
+
+    def of_city(self, key: str) -> DataFrame:
+        """The rows of the city whose key a constant expression gives."""
+        return self.read(where=f"city_bucket = {self._bucket(key)} AND city_key = {key}")
 
+    def of_cities(self, cities: DataFrame) -> DataFrame:
+        """The rows of the cities in a table with `city_key`."""
+        return self.read(self.partitions_of(cities)).join(cities.select("city_key").distinct(), "city_key", "semi")
 
-class KeyedTable(StoredTable):
-    """One row per city, of which a write stores only the changed ones. Its `revision` says which write that was."""
+    def _bucket(self, key: str) -> str:
+        return f"concat(pmod(xxhash64({key}), {self._buckets}), '-of-{self._buckets}')"
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        layout = {**schema, "revision": "bigint"}
-        super().__init__(spark, path, layout, merge=lambda rows: last_row(rows, ["city_key"], ["revision"]))
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.append(derive(rows, revision=str(self.version)), batch)
+class BaselineTable(CityTable):
+    """Each city's baseline, with the `version` of the table that it was last written in, counted from 1."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, {**BASELINE, "version": "int"})
+
+    @property
+    def version(self) -> int:
+        """The newest version, or 0 without any baseline."""
+        return self.read().selectExpr("max(version)").first()[0] or 0
+
+    def replace(self, rows: DataFrame) -> None:
+        super().replace(derive(rows, version=str(self.version + 1)))
+
+    def upsert(self, rows: DataFrame) -> None:
+        super().upsert(derive(rows, version=str(self.version + 1)))
 
 
 class Histories:
     """The metrics and alert histories under one folder.
 
-    A partition per day lets range queries and retention skip whole days. Sorting by city lets Parquet's
-    statistics skip the other cities within a day.
+    A partition per day lets range queries and retention skip whole days, and alerts are split further by risk level.
+    Within a day, sorting by city lets Parquet's statistics and Bloom filters skip the other cities.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        layout = {"partition_by": "record_date", "sort_by": ("city_key", "recorded_at")}
-        self.metrics = StoredTable(spark, f"{folder}/metrics", METRICS_RECORD, **layout)
-        self.alerts = StoredTable(spark, f"{folder}/alerts", STORED_ALERT, **layout)
+        self.spark = spark
+        keys, order = ["reading_id"], ("city_key", "recorded_at", "reading_id")
+        by_risk = {**BY_RECORD_DATE, "risk": risk_folder("risk_level")}
+        self.metrics = Table(spark, f"{folder}/metrics", METRICS_RECORD, keys, BY_RECORD_DATE, order)
+        self.alerts = Table(spark, f"{folder}/alerts", STORED_ALERT, keys, by_risk, order)
 
-    def by_name(self) -> dict[str, StoredTable]:
+    def by_name(self) -> dict[str, Table]:
         return {"metrics": self.metrics, "alerts": self.alerts}
+
+
+def risk_folder(level: str) -> str:
+    """Where the alerts of a risk level lie. Messages can name any level, so the unknown ones share a folder."""
+    return f"IF({one_of(level, ('NORMAL', *RISK_LEVELS.values()))}, {level}, 'OTHER')"

@@ -1,104 +1,37 @@
-"""Stored tables on plain Parquet that a failed job cannot leave half written.
+"""Stored tables as plain partitioned Parquet. The files are the table, so any tool can read it.
 
-Spark's overwrite mode deletes a table before it writes the new one, which loses data in a crash and breaks
-running readers. Here every write goes to a new folder, and a small version file then lists the folders that
-make up the table:
-
-    <table>/load=<tier>_<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/_versions/<number>.json
-
-Small appends are gathered as they pile up: `LOADS_PER_TIER` folders of a partition become one of the next tier. So
-the list grows with the logarithm of the number of appends, and so does the number of times a row is written.
-
-No file is ever changed or removed. `unused_folders` names what the storage's own clean-up may reclaim.
+Rows come and go only through Spark's appends and partition overwrites. These take one writer at a time, and a reader
+of a partition that is being overwritten has to try again.
 """
 
-import json
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+import secrets
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.plans.frames import no_rows, project
+from airshed.plans.frames import derive, no_rows, project, stack, summarise
 from airshed.schemas import Schema, ddl
 from airshed.sources.files import Folder
 
-LOADS_PER_TIER = 8
-
-
-class WriteConflict(RuntimeError):
-    """Another job has replaced the rows that a write was about to replace."""
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query. A table applies each at most once."""
-
-    query: str
-    number: int
-
-    def __str__(self) -> str:
-        return f"{self.query}-{self.number:010d}"
-
-
-@dataclass(frozen=True)
-class _Version:
-    """The folders of a table after so many writes, and the last batch that each streaming query wrote."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.query, -1) >= batch.number
-
-    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        return [folder for folder in self.folders if partitions is None or _partition_of(folder) in partitions]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
+FILE_BYTES = 128 << 20
 
-def _tier_of(folder: str) -> int:
-    return int(folder.removeprefix("load=").partition("/")[0].rpartition("_")[0] or 0)
+# Readers pass over a name with a leading underscore.
+_STAGED = "_staged"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A Bloom filter lets a lookup skip the row groups whose range of names spans a city that they do not hold.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "parquet.bloom.filter.enabled#city_key": "true",
+    "parquet.bloom.filter.expected.ndv#city_key": "10000",
+}
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
 
+class Table:
+    """A table whose rows are told apart by `keys`, sorted within their files.
 
-def _load_version(table: Folder, number: int) -> _Version:
-    return _Version(**json.loads(table.read_text(_version_file(number)))) if number else _Version()
-
-
-def _newest_version(table: Folder, known: _Version) -> _Version:
-    """Probe onward from a known version in growing steps; a listing would grow with every write."""
-    number, step = known.number, 1
-    while step:
-        if table.exists(_version_file(number + step)):
-            number, step = number + step, step * 2
-        else:
-            step //= 2
-    return known if number == known.number else _load_version(table, number)
-
-
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """A table's folders of replaced or expired rows and of unfinished writes, including any still in progress."""
-    table = Folder(spark, path)
-    used = set(_newest_version(table, _Version()).folders)
-    loads = {load: [f"{load}/{name}" for name in table.partitions(load)] for load in table.partitions()}
-    return [table / folder for load, parts in loads.items() for folder in parts or [load] if folder not in used]
-
-
-class StoredTable:
-    """A table with a fixed schema, optionally partitioned by one column and sorted within its files.
-
-    With a `merge`, what is appended are changes, and reading folds them into the table's rows. It must give the same
-    result if any part of the changes has been folded before, as happens when folders are gathered.
+    `partition_by` gives each level of folders its expression. A "partition" below is a value of the first level.
     """
 
     def __init__(
@@ -106,117 +39,123 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        partition_by: str | None = None,
+        keys: Sequence[str],
+        partition_by: Mapping[str, str],
         sort_by: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
-        self._schema = schema
         self._folder = Folder(spark, path)
+        self._schema = schema
+        self._keys = list(keys)
         self._partition_by = partition_by
-        self._sort_by = sort_by
-        self._merge = merge
-        self._known = _Version()
+        self._top = next(iter(partition_by))
+        self._order = [*partition_by, *sort_by]
 
     @property
-    def version(self) -> int:
-        """How many writes the table has had."""
-        return self._newest().number
+    def is_being_written(self) -> bool:
+        return self._folder.exists(_STAGED) or self._folder.exists("_temporary")
 
-    def partitions(self) -> list[str]:
-        return sorted({_partition_of(folder) for folder in self._newest().folders})
+    def read(self, partitions: Collection[str] | None = None, where: str = "true") -> DataFrame:
+        """The rows of some or all partitions. The condition may name any level of folders, which prunes them."""
+        if not (folders := self._folders(partitions)):
+            return no_rows(self._spark, self._schema)
+        layout = ddl(dict.fromkeys(self._partition_by, "string") | self._schema)
+        reader = self._spark.read.schema(layout).option("basePath", self._folder.path)
+        return project(reader.parquet(*(self._folder / name for name in folders)).where(where), *self._schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
-        return [value for (value,) in rows.selectExpr(f"string({self._partition_by})").distinct().collect()]
-
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the newest or a given version. Later writes do not change the returned frame."""
-        found = self._newest() if version is None else _load_version(self._folder, version)
-        return self._scan(found.folders_of(partitions))
-
-    def read_before(self, batch: Batch, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as a micro-batch first found them, even if an earlier attempt at it has written here."""
-        version = self._newest()
-        while version.includes(batch):
-            version = _load_version(self._folder, version.number - 1)
-        return self._scan(version.folders_of(partitions))
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.replace(rows, batch, partitions=())
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys their partition does not hold yet.
-
-        The rows are computed and written once. Only if their keys overlap the stored ones are they written again.
-        """
-        found, added = self._newest(), self._write(rows)
-        if same_place := found.folders_of(set(map(_partition_of, added)) if self._partition_by else None):
-            overlap = self._scan(same_place).select(*keys).join(self._scan(added), list(keys), "semi")
-            if not overlap.isEmpty():
-                added = self._write(self._scan(added).join(overlap, list(keys), "anti"))
-        self._commit([], added)
-        self._gather()
-
-    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None) -> None:
-        """In one step, drop the given partitions, or all rows by default, and add `rows`."""
-        found = self._newest()
-        if not found.includes(batch):
-            self._commit(found.folders_of(partitions), self._write(rows), batch)
-            self._gather()
-
-    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Replace some partitions by a function of their rows, and return the folders that this leaves unused.
-
-        Rows appended while it runs are left alone.
-        """
-        dropped = self._newest().folders_of(partitions)
-        self._commit(dropped, self._write(change(self._scan(dropped)), max(map(_tier_of, dropped), default=0)))
-        return [self._folder / folder for folder in dropped]
-
-    def _gather(self) -> None:
-        piles = defaultdict(list)
-        for folder in self._known.folders:
-            piles[_tier_of(folder), self._partition_by and _partition_of(folder)].append(folder)
-        if full := {pile: folders for pile, folders in piles.items() if len(folders) >= LOADS_PER_TIER}:
-            lowest, _ = min(full)
-            scattered = [folder for (tier, _), folders in full.items() if tier == lowest for folder in folders]
-            # Gathering can wait, so it gives way to a job such as retention.
-            with suppress(WriteConflict):
-                self._commit(scattered, self._write(self._scan(scattered), lowest + 1))
-            self._gather()
-
-    def _commit(self, dropped: list[str], added: list[str], batch: Batch | None = None) -> None:
-        """Swap folders. What another job has appended in the meantime stays, as when a live job runs alongside."""
-        newest = self._newest()
-        if not set(dropped) <= set(newest.folders):
-            raise WriteConflict(f"Another job replaced the same rows of {self._folder.path}")
-        version = _Version(
-            newest.number + 1,
-            sorted(set(newest.folders) - set(dropped)) + added,
-            newest.batches | ({batch.query: batch.number} if batch else {}),
+        return rows.selectExpr(f"collect_set({_folder_value(self._partition_by[self._top])})").first()[0]
+
+    def scattered_partitions(self) -> list[str]:
+        """The partitions in which more than one write has left small files. Spark names a file after its write."""
+        if not (folders := self._folders(None)):
+            return []
+        files = self._spark.read.load([self._folder / name for name in folders], "binaryFile", recursiveFileLookup=True)
+        writes = summarise(
+            files.where(f"length < {FILE_BYTES // 4}"),
+            [f"regexp_extract(path, '.*/{self._top}=([^/]*)/', 1) AS value"],
+            writes="count(DISTINCT regexp_extract(path, '.*/part-[0-9]+-(.{36})', 1))",
         )
-        self._folder.make("_versions")
-        self._folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._known = version
-
-    def _newest(self) -> _Version:
-        self._known = _newest_version(self._folder, self._known)
-        return self._known
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._merge(no_rows(self._spark, self._schema))
-        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
-        return self._merge(project(reader.parquet(*(self._folder / folder for folder in folders)), *self._schema))
-
-    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
-        """Write rows to a new load, in few files per partition, and return the folders that hold them."""
-        load = f"load={tier}_{uuid.uuid4()}"
-        rows = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in self._schema.items()})
-        if self._partition_by or tier:
-            rows = rows.hint("rebalance", *filter(None, [self._partition_by]))
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, *self._sort_by]))
-        rows.write.parquet(self._folder / load, partitionBy=self._partition_by)
-        return [f"{load}/{name}" for name in self._folder.partitions(load)] if self._partition_by else [load]
+        return [row.value for row in writes.where("writes > 1").collect()]
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(self._laid_out(rows).hint("rebalance", *self._partition_by), "append")
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose keys the table lacks. Only their partitions and their range of keys are read."""
+        if self._folders(None):
+            key, top = self._keys[0], _folder_value(self._partition_by[self._top])
+            partitions, least, greatest = rows.selectExpr(f"collect_set({top})", f"min({key})", f"max({key})").first()
+            held = self.read(partitions).where(F.col(key).between(least, greatest)).select(*self._keys)
+            if not held.isEmpty():
+                rows = rows.join(held, self._keys, "anti")
+        self.append(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.rewrite(None, lambda stored: rows)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put rows in place of those with their keys, rewriting only their partitions."""
+        self.rewrite(self.partitions_of(rows), lambda stored: stack(stored.join(rows, self._keys, "anti"), rows))
+
+    def rewrite(
+        self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+    ) -> None:
+        """Overwrite some or all partitions with a function of their rows; `in_ranges`, as few files without overlap.
+
+        The function must leave rows in their partitions. Spark drops a partition just before it moves the new one in,
+        so the new rows are staged first, for `restore` to fall back on.
+        """
+        self.restore()
+        rows = change(self.read(partitions))
+        if not self._folders(partitions) and not self._folder.exists(_STAGED):
+            if partitions is None or partitions:
+                self.append(rows)
+            return
+
+        seen = Observation()
+        levels = ", ".join(f"'{name}=' || {_folder_value(name)}" for name in self._partition_by)
+        watched = self._laid_out(rows).observe(seen, F.expr(f"collect_set(concat_ws('/', {levels})) AS filled"))
+        with self._folder.staging(watched, _STAGED) as staged:
+            self._overwrite_with_nothing(set(self._leaf_folders(partitions)) - set(seen.get["filled"]))
+            if in_ranges:
+                spread = staged.repartitionByRange(self._folder.size(_STAGED) // FILE_BYTES + 1, *self._order)
+            else:
+                spread = staged.hint("rebalance", *self._partition_by)
+            self._write(spread, "overwrite")
+
+    def restore(self) -> None:
+        """Put back the rows that a failed rewrite has left missing, if any. The failed job can then be repeated."""
+        if self._folder.exists(_STAGED):
+            self.append_new(self._spark.read.schema(ddl(self._schema)).parquet(self._folder / _STAGED))
+
+    def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        values = self._folder.partitions(self._top)
+        return [f"{self._top}={value}" for value in values if partitions is None or value in partitions]
+
+    def _leaf_folders(self, partitions: Collection[str] | None) -> list[str]:
+        folders = self._folders(partitions)
+        for level in list(self._partition_by)[1:]:
+            folders = [f"{name}/{level}={value}" for name in folders for value in self._folder.partitions(level, name)]
+        return folders
+
+    def _overwrite_with_nothing(self, folders: Collection[str]) -> None:
+        """A dynamic overwrite passes over the partitions that keep no row, so each of these gets its own."""
+        in_files = {name: kind for name, kind in self._schema.items() if name not in self._partition_by}
+        for name in folders:
+            no_rows(self._spark, in_files).write.parquet(self._folder / name, mode="overwrite")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        typed = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in self._schema.items()})
+        return derive(typed, **self._partition_by)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        # Under a shared attempt number, a write would also commit the finished tasks of one that had been killed.
+        options = {**_WRITE_OPTIONS, "mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = rows.sortWithinPartitions(*self._order).write.options(**options)
+        writer.parquet(self._folder.path, mode, list(self._partition_by))
+
+
+def _folder_value(value: str) -> str:
+    return f"coalesce(string({value}), '{_NULL_PARTITION}')"

@@ -1,9 +1,8 @@
 """Live jobs on Structured Streaming.
 
-Jobs whose state depends on the order of a city's readings apply the batch operators to each micro-batch and keep
-what a city must remember in a small stored table. A stateful operator grouped by city would hand a busy city's
-whole share of a batch to one task; the batch operators cut it into slices, and the rules exist only once.
+What a city must remember between micro-batches lies in Spark's keyed state. It enters each batch as a few rows ahead of
+the city's readings, and the batch operators do the rest. So a hot city is cut into slices as it is in a batch job.
 
-Every write carries its micro-batch's id, and state is read as it was before that batch. A batch that runs again
-after a failure therefore computes the same rows and completes only the writes that are missing.
+Spark gives a batch that runs again after a failure the same rows and the same state. Its appends then leave out what
+is stored already, its upserts change nothing twice, and its deliveries reach only the topics that lack them.
 """

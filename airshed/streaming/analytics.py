@@ -1,50 +1,45 @@
-"""Live enrichment and the live cross-city report."""
+"""Live rolling signals, enrichment and cross-city reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.scoring import PENALTIES
 from airshed.jobs.reports import publish_report
-from airshed.operators.enrichment import interpret, score_readings
+from airshed.operators.enrichment import interpret, score_latest, score_readings, with_record_time
 from airshed.operators.network import SNAPSHOT
-from airshed.operators.readings import SHORT_ARRIVAL_ORDER, arrival_order, newest_per_city, prepare_readings
+from airshed.operators.readings import arrival_order, prepare_readings
+from airshed.operators.signals import SIGNALS, with_rolling_signals
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import counted_checkpoint
-from airshed.plans.frames import project, stack, summarise
-from airshed.plans.sequences import Sequences
+from airshed.plans.frames import project
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_readings, route_enriched
-from airshed.sources.stores import KeyedTable
-from airshed.sources.tables import Batch
+from airshed.sources.stores import BY_RECORD_DATE, CityTable
+from airshed.sources.tables import Table
 from airshed.sources.topics import Topics
 from airshed.streaming.baselines import RefreshingBaselines
-from airshed.streaming.batches import AS_DATA_ARRIVES, CARRIED_ID, Trigger, start_batches
+from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
+from airshed.streaming.state import IS_NEW, with_city_windows
 
+_REPORT_INPUTS = ("city_key", "reading_id", "received_at", "city", *PENALTIES, "data_confidence_score")
 
-class CityWindows:
-    """Each city's latest scored reading and last AQI values. A micro-batch writes only those of its own cities."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
-        self.table = KeyedTable(spark, f"{folder}/city_windows", {**SNAPSHOT, "newest_aqis": "array<int>"})
-        self._settings = settings
+def live_signal_table(spark: SparkSession, path: str) -> Table:
+    """Each reading's `SIGNALS`, by the day it was observed."""
+    return Table(spark, path, {**SIGNALS, "record_date": "date"}, ["reading_id"], BY_RECORD_DATE, ["city_key"])
 
-    def score(self, readings: DataFrame, batch: Batch, arrival: Sequences) -> DataFrame:
-        """Score prepared readings behind their cities' windows, whose rows come too, under ids up to `CARRIED_ID`."""
-        windows = self.table.read_before(batch).join(readings, "city_key", "semi")
-        carried = windows.selectExpr("city_key", "posexplode(newest_aqis) AS (age, aqi)")
-        lead_in = project(carried, "city_key", "aqi", reading_id=f"{CARRIED_ID} - age")
-        return score_readings(stack(readings, lead_in), self._settings, arrival)
 
-    def advance(self, scored: DataFrame, batch: Batch) -> DataFrame:
-        """Move the windows on past the rows of `score`, and return the latest reading of every city seen so far."""
-        windows = summarise(
-            newest_per_city(project(scored, *SNAPSHOT), self._settings.window_size),
-            ["city_key"],
-            newest=f"min_by(struct({', '.join(SNAPSHOT)}), recency)",
-            newest_aqis="sort_array(collect_list(struct(recency, aqi))).aqi",
-        )
-        self.table.upsert(windows.select("newest.*", "newest_aqis"), batch)
-        return project(self.table.read(), *SNAPSHOT)
+def start_signals(
+    readings: DataFrame, target: Table, folder: str, settings: Settings = DEFAULTS, trigger: Trigger = AS_DATA_ARRIVES
+) -> StreamingQuery:
+    """Append to a `live_signal_table` the signals of a stream of raw readings. They need no baseline."""
+
+    def handle(batch: Batch) -> None:
+        signals = with_rolling_signals(batch.rows, settings, arrival_order(batch.rows, batch.count))
+        batch.append(target, signals.where(IS_NEW))
+
+    aqis = with_record_time(prepare_readings(readings)).select("reading_id", "city_key", "aqi", "record_date")
+    return start_batches(with_city_windows(aqis, settings), handle, folder, trigger)
 
 
 def start_analytics(
@@ -59,40 +54,33 @@ def start_analytics(
 
     Broken messages are skipped, and a batch without a valid reading writes nothing.
     """
-    windows = CityWindows(messages.sparkSession, folder, settings)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        readings, count, _ = counted_checkpoint(rows)
-        if not count:
-            return
-        arrival = arrival_order(readings, count)
-        scored = counted_checkpoint(windows.score(readings, batch, arrival)).rows
+    spark = messages.sparkSession
+    snapshot = CityTable(spark, f"{folder}/snapshot", SNAPSHOT)
 
-        def publish_records() -> None:
-            enriched = interpret(scored.where(f"reading_id > {CARRIED_ID}"), baselines.current(), arrival)
-            topics.publish(route_enriched(enriched), str(batch))
+    def publish_records(batch: Batch) -> None:
+        arrival = arrival_order(batch.rows, batch.count)
+        scored = score_readings(arrival.with_slices(batch.rows), settings, arrival).where(IS_NEW)
+        topics.publish(route_enriched(interpret(scored, baselines.current(), arrival)), batch.name, batch.count)
 
-        run_together(
-            rows.sparkSession,
-            publish_records,
-            lambda: publish_report(windows.advance(scored, batch), topics, str(batch), settings),
-        )
+    def handle(batch: Batch) -> None:
+        run_together(spark, lambda: _report(batch, snapshot, topics, settings), lambda: publish_records(batch))
 
-    return start_batches(prepare_readings(decode_readings(messages)), handle, f"{folder}/checkpoint", trigger)
+    readings = prepare_readings(decode_readings(messages))
+    return start_batches(with_city_windows(readings, settings), handle, folder, trigger)
 
 
 def start_reports(
     readings: DataFrame, topics: Topics, folder: str, settings: Settings = DEFAULTS, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Publish only the cross-city report, over all cities seen so far, for each batch with a valid raw reading."""
-    windows = CityWindows(readings.sparkSession, folder, settings)
+    snapshot = CityTable(readings.sparkSession, f"{folder}/snapshot", SNAPSHOT)
+    windowed = with_city_windows(project(prepare_readings(readings), *_REPORT_INPUTS), settings)
+    return start_batches(windowed, lambda batch: _report(batch, snapshot, topics, settings), folder, trigger)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        # Only a city's last window of the batch can matter to the report or to the next batch.
-        newest, count, _ = counted_checkpoint(newest_per_city(rows, settings.window_size).drop("recency"))
-        if count:
-            scored = windows.score(newest, batch, SHORT_ARRIVAL_ORDER)
-            publish_report(windows.advance(scored, batch), topics, str(batch), settings)
 
-    scored_inputs = ("city_key", "reading_id", "received_at", "city", *PENALTIES, "data_confidence_score")
-    return start_batches(project(prepare_readings(readings), *scored_inputs), handle, f"{folder}/checkpoint", trigger)
+def _report(batch: Batch, snapshot: CityTable, topics: Topics, settings: Settings) -> None:
+    """Bring the batch's cities up to date in the table of all, and report on all."""
+    scored = project(score_latest(project(batch.rows, *_REPORT_INPUTS), settings), *SNAPSHOT)
+    changed = counted_checkpoint(scored).rows
+    snapshot.upsert(changed)
+    publish_report(snapshot.read(), topics, batch.name, settings)

@@ -1,59 +1,84 @@
-"""Baselines for a stream that outlives rebuilds of the baseline table."""
+"""Live readings against their baselines: fixed ones, or those of a table that is rebuilt while the stream runs."""
 
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.baselines import with_baseline
-from airshed.operators.readings import arrival_order, prepare_readings
-from airshed.plans.frames import derive
+from airshed.operators.readings import SHORT_ARRIVAL_ORDER, arrival_order, prepare_readings
+from airshed.plans.checkpoints import counted_checkpoint
+from airshed.plans.frames import derive, project
 from airshed.schemas import ENRICHED, pick
-from airshed.sources.tables import Batch, StoredTable
-from airshed.streaming.batches import AS_DATA_ARRIVES, Trigger, start_batches
+from airshed.sources.stores import BaselineTable
+from airshed.sources.tables import Table
+from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
 
 REFRESH_SECONDS = 3600
 
-DEVIATION = {
-    **pick(ENRICHED, "reading_id", "city_key"),
-    "baseline_version": "int",
-    **pick(ENRICHED, "aqi", "baseline_aqi", "aqi_deviation_percent"),
-}
+DEVIATION = pick(ENRICHED, "reading_id", "city_key", "aqi", "baseline_aqi", "aqi_deviation_percent")
 
 
 class RefreshingBaselines:
-    """One version of a baseline table at a time, moving on to the newest whenever the refresh interval is over."""
+    """A copy of a baseline table, taken anew whenever the refresh interval is over."""
 
     def __init__(
-        self, table: StoredTable, refresh_seconds: float = REFRESH_SECONDS, clock: Callable[[], float] = time.monotonic
+        self,
+        table: BaselineTable,
+        refresh_seconds: float = REFRESH_SECONDS,
+        clock: Callable[[], float] = time.monotonic,
     ):
         self._table = table
         self._refresh_seconds = refresh_seconds
         self._clock = clock
-        self._checked_at = 0.0
+        self._copy = None
+        self._due_at = float("-inf")
         self.version = 0
 
     def current(self) -> DataFrame:
-        """The baselines in force. A table that was never built is looked for again on every call."""
+        """The baselines in force. A table that is empty or in the middle of a rebuild is tried again on every call."""
         now = self._clock()
-        if not self.version or now - self._checked_at >= self._refresh_seconds:
-            self.version, self._checked_at = self._table.version, now
-        return self._table.read(version=self.version)
+        if now >= self._due_at and not (self.version and self._table.is_being_written):
+            rows = self._table.read()
+            self._copy, count, (self.version,) = counted_checkpoint(rows, "coalesce(max(version), 0)")
+            is_whole = not self._table.is_being_written and {*rows.inputFiles()} == {*self._table.read().inputFiles()}
+            if count and is_whole:
+                self._due_at = now + self._refresh_seconds
+        return self._copy
+
+
+def live_deviations(readings: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Each raw reading's `DEVIATION`, by a stream-static join that keeps no state.
+
+    Spark plans each batch by the size of the baselines: it broadcasts few, and splits a hot city's share otherwise.
+    """
+    return project(with_baseline(prepare_readings(readings), baselines, SHORT_ARRIVAL_ORDER), *DEVIATION)
+
+
+def start_fixed_deviations(
+    readings: DataFrame, baselines: DataFrame, target: str, folder: str, trigger: Trigger = AS_DATA_ARRIVES
+) -> StreamingQuery:
+    """Write `live_deviations` to a folder through Spark's file sink. The baselines must not change meanwhile."""
+    writer = live_deviations(readings, baselines).writeStream.trigger(**trigger)
+    return writer.start(target, "parquet", checkpointLocation=f"{folder}/checkpoint")
+
+
+def deviation_table(spark: SparkSession, path: str) -> Table:
+    """Each reading's `DEVIATION`, by the `baseline_version` that it was measured against."""
+    schema = {**pick(DEVIATION, "reading_id", "city_key"), "baseline_version": "int", **DEVIATION}
+    return Table(spark, path, schema, ["reading_id"], {"baseline_version": "baseline_version"})
 
 
 def start_deviations(
-    readings: DataFrame,
-    baselines: RefreshingBaselines,
-    target: StoredTable,
-    folder: str,
-    trigger: Trigger = AS_DATA_ARRIVES,
+    readings: DataFrame, baselines: RefreshingBaselines, target: Table, folder: str, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
-    """Append each raw reading's `DEVIATION` from the baselines in force when it arrived."""
+    """Append to a `deviation_table` each raw reading's deviation from the baselines in force when it arrived."""
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        prepared = prepare_readings(rows)
-        compared = with_baseline(prepared, baselines.current(), arrival_order(prepared))
-        target.append(derive(compared, baseline_version=str(baselines.version)), batch)
+    def handle(batch: Batch) -> None:
+        # A retry may find other baselines than the first attempt did, so it looks under every version.
+        rows = batch.rows.join(target.read(), "reading_id", "anti") if batch.may_be_retry else batch.rows
+        compared = with_baseline(rows, baselines.current(), arrival_order(batch.rows, batch.count))
+        target.append(derive(compared, baseline_version=str(baselines.version)))
 
-    return start_batches(readings, handle, f"{folder}/checkpoint", trigger)
+    return start_batches(prepare_readings(readings).select("reading_id", "city_key", "aqi"), handle, folder, trigger)

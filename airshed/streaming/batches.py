@@ -1,12 +1,15 @@
 """Running a function on every micro-batch of a stream."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.plans.checkpoints import scratch_scope
-from airshed.sources.tables import Batch
+from airshed.plans.checkpoints import ROWS_FOR_ONE_TASK, scratch_scope
+from airshed.sources.tables import Table
 
 # The arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, str | bool]
@@ -14,32 +17,66 @@ Trigger = Mapping[str, str | bool]
 AS_DATA_ARRIVES: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# An id below every real one, for rows that are carried over from earlier micro-batches.
-CARRIED_ID = f"{-(2**62)}L"
+# A live job's start function that lacks only its stream, its `folder` and its `trigger`.
+Job = Callable[..., StreamingQuery | list[StreamingQuery]]
 
 # Where Spark puts the id of the running query, which stays the same for as long as its checkpoint lives.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+class Batch(NamedTuple):
+    """The stored `rows` of a micro-batch, their `count`, the `figures` asked for, and a `name` that outlasts a retry.
+
+    A failure ends its query, so only the first batch after a start `may_be_retry`.
+    """
+
+    rows: DataFrame
+    count: int
+    figures: list
+    name: str
+    may_be_retry: bool
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, but not those that an earlier attempt at this batch has added."""
+        if self.may_be_retry:
+            table.append_new(rows)
+        else:
+            table.append(rows)
+
+
 def start_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
-    checkpoint: str,
+    handle: Callable[[Batch], None],
+    folder: str,
     trigger: Trigger,
     mode: str = "append",
+    figures: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Start a query that resumes from `checkpoint` and gives `handle` each micro-batch with its identity."""
+    """Start a query that resumes from its checkpoint in `folder`, and gives `handle` each micro-batch that has rows.
+
+    A batch is written out first, so its stateful operators run once. It is read back in the caller's session, since
+    Spark turns adaptive execution off in that of a stateful query.
+    """
+    spark, earlier_batches = stream.sparkSession, count()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with scratch_scope(rows.sparkSession):
-            handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
+        name = f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{number:010d}"
+        is_first, seen = next(earlier_batches) == 0, Observation()
+        with scratch_scope(spark) as scratch:
+            rows.observe(seen, *map(F.expr, ("count(*)", *figures))).write.parquet(f"{scratch}/batch")
+            total, *found = seen.get.values()
+            if total:
+                stored = spark.read.schema(rows.schema).parquet(f"{scratch}/batch")
+                stored = stored.coalesce(1) if total <= ROWS_FOR_ONE_TASK else stored
+                handle(Batch(stored, total, found, name, is_first))
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended. The first failure stops the others and is raised."""
+def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. The first failure stops the others and is raised."""
+    queries = started if isinstance(started, list) else [started]
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             pass

@@ -1,7 +1,8 @@
 """Continuous ingestion: pairing the responses of three feeds as they land.
 
-A reading is published once, and must name the second-source fetch that serves it. Nothing in the feeds tells whether
-such a fetch is still on its way, so whoever lands the responses says so with progress marks. No timer guesses it.
+A stream-stream join pairs each poll's weather and pollution. A reading is published once, and must name the
+second-source fetch that serves it. Nothing in the feeds tells whether such a fetch is still on its way, so whoever
+lands the responses says so with progress marks. No timer guesses it.
 """
 
 import logging
@@ -10,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.times import hour_number, instant_literal, utc_date
+from airshed.functions.times import SECOND, instant_literal, utc_date
 from airshed.jobs.ingestion import Responses
 from airshed.operators import ingestion
 from airshed.plans.actions import run_together
@@ -18,41 +19,55 @@ from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack
 from airshed.schemas import GASES, PARTICULATES, POSITION, VALIDATION, WEATHER, pick
 from airshed.sources.messages import route_readings
-from airshed.sources.responses import SECONDARY_NUMBERS, parse_pollution, parse_secondary, parse_weather
-from airshed.sources.tables import Batch, StoredTable
+from airshed.sources.responses import SECONDARY_NUMBERS
+from airshed.sources.tables import Table
 from airshed.sources.topics import Topics
-from airshed.streaming.batches import AS_DATA_ARRIVES, Trigger, start_batches
+from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
 
 log = logging.getLogger(__name__)
 
 # A promise by whoever lands the responses that all of them up to this time have landed.
 PROGRESS_MARK = {"fetched_at": "timestamp"}
 
-_IDENTITY = {"feed": "string", "id": "bigint"}
-_FETCH = {"id": "bigint", "fetched_at": "timestamp", **POSITION, **pick(VALIDATION, *SECONDARY_NUMBERS)}
-_LANDED = {**_IDENTITY, **_FETCH, "hour": "bigint", "day": "date"}
-_WAITING = {
-    **_IDENTITY,
+_ANSWERED = {f"answered_{axis}": axis for axis in POSITION}
+
+# Each table's `micros` is the time that a mark has to cover.
+_FETCH = {"fetch_id": "bigint", "fetched_at": "timestamp", **POSITION, **pick(VALIDATION, *SECONDARY_NUMBERS)}
+_PAIR = {
+    "poll_id": "bigint",
     "city": "string",
     "fetched_at": "timestamp",
     "aqi": "int",
     **POSITION,
+    **dict.fromkeys(_ANSWERED, "double"),
     **WEATHER,
     **PARTICULATES,
     **GASES,
 }
 
-# The horizon before the first mark, in microseconds: earlier than any response.
-_NO_MARK = -(2**63) + 1
+# The horizon before the first mark: earlier than any response.
+_NO_MARK = -(2**62)
 
 
 def progress_mark(spark: SparkSession, until: datetime) -> DataFrame:
     return spark.sql(f"SELECT {instant_literal(until)} AS fetched_at")
 
 
-def late_fetch_table(spark: SparkSession, folder: str) -> StoredTable:
+def late_fetch_table(spark: SparkSession, folder: str) -> Table:
     """The fetches that landed after a progress mark had promised that none was missing."""
-    return StoredTable(spark, f"{folder}/late_fetches", _FETCH)
+    return _timed_table(spark, f"{folder}/late_fetches", _FETCH)
+
+
+def paired_polls(weather_polls: DataFrame, pollution_polls: DataFrame) -> DataFrame:
+    """Each poll once, as soon as a usable response of either stream has landed; `micros` is the later one's time.
+
+    There is no watermark, so a side waits for the other without limit and a copy is known however late it lands. In
+    return, Spark's state store keeps every poll's parsed values. The position is the requested one, which the second
+    source is matched by; the weather provider's own is `answered_latitude` and `answered_longitude`.
+    """
+    weather = project(ingestion.flatten_weather(weather_polls), "poll_id", *WEATHER, other_at="fetched_at", **_ANSWERED)
+    pairs = ingestion.flatten_pollution(pollution_polls).join(weather, "poll_id")
+    return project(pairs, *_PAIR, micros="unix_micros(greatest(fetched_at, other_at))")
 
 
 def start_ingestion(
@@ -60,80 +75,63 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Publish each poll's reading once, in whatever order and however often its responses land.
 
-    One side of a poll waits for the other without limit. A complete poll is published as soon as the newest
-    `PROGRESS_MARK` so far in the stream `progress` covers it. A fetch that breaks a mark is logged and kept in the
-    `late_fetch_table`, and still serves the polls that have not been published yet.
+    A poll is published as soon as the newest `PROGRESS_MARK` so far in the stream `progress` covers both its
+    responses. So a mark releases the pairs between the mark before and itself, and none needs ticking off. A fetch
+    that breaks a mark is logged and kept in the `late_fetch_table`, and still serves the polls that are not yet
+    published. The four streams must have no batch limit, or a mark could overtake the responses that it covers.
     """
     spark = progress.sparkSession
-    landed = StoredTable(spark, f"{folder}/landed", _LANDED, partition_by="day", sort_by=["hour"])
-    waiting = StoredTable(spark, f"{folder}/waiting", {**_WAITING, "sign": "int"}, merge=_unbalanced)
-    newest_mark = StoredTable(spark, f"{folder}/newest_mark", {"micros": "bigint"})
-    late_fetches = late_fetch_table(spark, folder)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        (promised,) = newest_mark.read_before(batch).first() or (_NO_MARK,)
-        breaks_mark = f"feed = 'secondary' AND unix_micros(fetched_at) <= {promised}"
-        rows, count, (horizon, suspects, days, hours) = counted_checkpoint(
-            rows.dropDuplicates(list(_IDENTITY)),
-            f"greatest({promised}, max(IF(feed = 'progress', id, NULL)))",
-            f"count_if({breaks_mark})",
-            *_periods("fetched_at"),
-        )
-        if not count:
-            return
-        new = rows.join(_in_hours(landed.read_before(batch, days), hours), list(_IDENTITY), "anti")
-        if suspects and (late := new.where(breaks_mark).count()):
-            log.warning("%d second-source fetches landed after a progress mark that covers them", late)
-            late_fetches.append(new.where(breaks_mark), batch)
-
-        sides = stack(waiting.read_before(batch), project(new.where("feed IN ('weather', 'pollution')"), *_WAITING))
-        is_settled = f"feed = 'weather' OR unix_micros(fetched_at) <= {horizon}"
-        judged = derive(sides, is_due=f"count_if({is_settled}) OVER (PARTITION BY id) = 2")
-        polled = "IF(is_due, fetched_at, NULL)"
-        serving = (*_periods(polled), *_periods(f"{polled} - INTERVAL {ingestion.SECONDARY_MAX_AGE_SECONDS} SECONDS"))
-        (polls, _, periods), _ = run_together(
-            spark, lambda: counted_checkpoint(judged, *serving), lambda: landed.append(new, batch)
-        )
-        changes = polls.where("IF(sign IS NULL, NOT is_due, is_due)")
-        run_together(
-            spark,
-            lambda: topics.publish(route_readings(_readings(polls.where("is_due"), landed, periods)), str(batch)),
-            lambda: waiting.append(derive(changes, sign="IF(is_due, -1, 1)"), batch),
-            lambda: newest_mark.replace(spark.sql(f"SELECT {horizon} AS micros"), batch),
+    pairs, fetches = _timed_table(spark, f"{folder}/pairs", _PAIR), _timed_table(spark, f"{folder}/fetches", _FETCH)
+    marks, late_fetches = _timed_table(spark, f"{folder}/marks", {"batch": "string"}), late_fetch_table(spark, folder)
+    promised = _NO_MARK
+
+    def handle(batch: Batch) -> None:
+        nonlocal promised
+        if batch.may_be_retry:
+            earlier = marks.read(where=f"batch != '{batch.name}'")
+            (promised,) = earlier.selectExpr(f"coalesce(max(micros), {_NO_MARK})").first()
+        horizon = max(promised, *batch.figures)
+        new_pairs, new_fetches = (batch.rows.where(f"{key} IS NOT NULL") for key in ("poll_id", "fetch_id"))
+        late = new_fetches.where(f"micros <= {promised}")
+        late_count, *_ = run_together(
+            spark, late.count, lambda: batch.append(pairs, new_pairs), lambda: batch.append(fetches, new_fetches)
         )
+        if late_count:
+            log.warning("%d second-source fetches landed after a progress mark that covers them", late_count)
+            batch.append(late_fetches, late)
 
-    return start_batches(_parsed(responses, progress), handle, f"{folder}/checkpoint", trigger)
+        overdue = project(new_pairs.where(f"micros <= {promised}"), *_PAIR)
+        _publish(stack(overdue, _between(pairs, promised + 1, horizon)), fetches, topics, batch.name)
+        if horizon > promised:
+            batch.append(marks, spark.sql(f"SELECT '{batch.name}' AS batch, {horizon}L AS micros"))
+            promised = horizon
 
+    # Marks come first, so that Spark looks for them before it looks for the responses that they cover.
+    events = stack(
+        project(progress, mark="unix_micros(fetched_at)"),
+        paired_polls(responses.weather_polls, responses.pollution_polls),
+        derive(ingestion.flatten_secondary(responses.secondary_fetches), micros="unix_micros(fetched_at)"),
+    )
+    return start_batches(events, handle, folder, trigger, figures=[f"coalesce(max(mark), {_NO_MARK})"])
 
-def _unbalanced(entries: DataFrame) -> DataFrame:
-    """A response is entered with `sign` 1 when it starts to wait, and cancelled with -1 once it is published."""
-    return derive(entries, balance="sum(sign) OVER (PARTITION BY feed, id)").where("balance != 0").drop("balance")
 
+def _publish(due: DataFrame, fetches: Table, topics: Topics, delivery: str) -> None:
+    due, count, (first, last) = counted_checkpoint(due, "unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))")
+    if count:
+        serving = _between(fetches, first - ingestion.SECONDARY_MAX_AGE_SECONDS * SECOND, last)
+        served = ingestion.attach_secondary(due, serving).drop(*POSITION).withColumnsRenamed(_ANSWERED)
+        topics.publish(route_readings(ingestion.as_readings(ingestion.with_validation(served))), delivery, count)
 
-def _periods(instant: str) -> tuple[str, str]:
-    """Aggregates for the days and the hours that some instants fall in."""
-    return f"collect_set(string({utc_date(instant)}))", f"collect_set({hour_number(instant)})"
 
+def _timed_table(spark: SparkSession, path: str, schema: dict[str, str]) -> Table:
+    """A table keyed by its first column, and laid out by `micros`."""
+    return Table(spark, path, {**schema, "micros": "bigint"}, list(schema)[:1], {"day": _day("micros")}, ["micros"])
 
-def _in_hours(landed: DataFrame, hours: list[int]) -> DataFrame:
-    return landed.where(landed["hour"].isin(hours))
 
+def _between(table: Table, first: int, last: int) -> DataFrame:
+    days = f"date(day) BETWEEN {_day(first)} AND {_day(last)}"
+    return table.read(None if first <= last else [], f"{days} AND micros BETWEEN {first} AND {last}")
 
-def _parsed(responses: Responses, progress: DataFrame) -> DataFrame:
-    """The usable responses of all feeds as one stream, each under its feed's name and its id."""
-    # Marks come first, so that Spark looks for them before it looks for the responses that they cover.
-    feeds = [
-        derive(progress.dropna(), feed="'progress'", id="unix_micros(fetched_at)"),
-        derive(parse_weather(responses.weather_polls).where("usable"), feed="'weather'", id="poll_id"),
-        derive(parse_pollution(responses.pollution_polls).where("usable"), feed="'pollution'", id="poll_id"),
-        derive(parse_secondary(responses.secondary_fetches), feed="'secondary'", id="fetch_id"),
-    ]
-    return derive(stack(*feeds), hour=hour_number("fetched_at"), day=utc_date("fetched_at"))
-
-
-def _readings(due: DataFrame, landed: StoredTable, periods: list[list]) -> DataFrame:
-    weather = project(due.where("feed = 'weather'"), *POSITION, *WEATHER, poll_id="id")
-    pollution = derive(due.where("feed = 'pollution'").drop(*WEATHER), poll_id="id")
-    days, hours, earlier_days, earlier_hours = periods
-    fetches = _in_hours(landed.read([*days, *earlier_days]), [*hours, *earlier_hours]).where("feed = 'secondary'")
-    return ingestion.as_readings(ingestion.validated_observations(weather, pollution, derive(fetches, fetch_id="id")))
+
+def _day(micros: int | str) -> str:
+    return utc_date(f"timestamp_micros({micros})")

@@ -5,16 +5,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.scoring import HIGH_RISK_AQI
 from airshed.functions.text import live_key
-from airshed.functions.times import EVENT_TIME, HOUR, hour_number, micros_between, period_start, seconds_between
+from airshed.functions.times import (
+    EVENT_TIME,
+    HOUR,
+    hour_number,
+    micros_between,
+    period_start,
+    seconds_between,
+    utc_date,
+)
 from airshed.operators.enrichment import with_health, with_record_time
 from airshed.operators.readings import key_by_city, prepare_readings
-from airshed.plans.checkpoints import checkpoint, counted_checkpoint
+from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.plans.sequences import first_row
 from airshed.schemas import ENRICHED, READING, pick
-from airshed.sources.stores import KeyedTable
-from airshed.sources.tables import Batch, StoredTable
-from airshed.streaming.batches import AS_DATA_ARRIVES, Trigger, start_batches
+from airshed.sources.stores import BY_RECORD_DATE, CityTable
+from airshed.sources.tables import Table
+from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
 
 _CONDITIONS = {
     **pick(ENRICHED, "reading_id", "city", "received_at", "observed_at", "aqi", "pm25", "pm10"),
@@ -35,27 +43,21 @@ _HOUR_KEYS = ["city_key", "hour_start", "record_date"]
 OUTAGE = {"city_key": "string", "last_seen_at": "timestamp", "resumed_at": "timestamp", "silent_seconds": "double"}
 
 
-def conditions_table(spark: SparkSession, path: str) -> KeyedTable:
+def conditions_table(spark: SparkSession, path: str) -> CityTable:
     """One row per city: its newest reading and its number of readings."""
-    return KeyedTable(spark, path, {"city_key": "string", **_CONDITIONS, "reading_count": "bigint"})
+    return CityTable(spark, path, {"city_key": "string", **_CONDITIONS, "reading_count": "bigint"})
 
 
-def hourly_table(spark: SparkSession, path: str) -> StoredTable:
-    """`HOURLY_FIGURES`. Each batch appends its own sums, and reading adds them up."""
+def hourly_table(spark: SparkSession, path: str) -> Table:
+    """`HOURLY_FIGURES`, with the sums behind the mean and the `last_batch` that added to them."""
+    behind = {"aqi_total": "bigint", "aqi_count": "bigint", "last_batch": "string", "record_date": "date"}
+    return Table(spark, path, {**HOURLY_FIGURES, **behind}, _HOUR_KEYS, BY_RECORD_DATE, ["city_key"])
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in ("reading_count", "aqi_total", "aqi_count", "high_risk_count")}
-        hours = summarise(parts, _HOUR_KEYS, **sums, max_aqi="max(max_aqi)")
-        return derive(hours, avg_aqi="try_divide(aqi_total, aqi_count)")
 
-    schema = {**HOURLY_FIGURES, "aqi_total": "bigint", "aqi_count": "bigint", "record_date": "date"}
-    return StoredTable(spark, path, schema, partition_by="record_date", merge=add_up)
-
-
-def reading_table(spark: SparkSession, path: str) -> StoredTable:
+def reading_table(spark: SparkSession, path: str) -> Table:
     """Whole raw readings by the day they were observed, sorted so that a scan can skip to an `hour`."""
     schema = {**READING, "city_key": "string", "hour": "bigint", "record_date": "date"}
-    return StoredTable(spark, path, schema, partition_by="record_date", sort_by=["hour"])
+    return Table(spark, path, schema, ["reading_id"], BY_RECORD_DATE, ["hour"])
 
 
 def _with_hour(readings: DataFrame) -> DataFrame:
@@ -71,8 +73,9 @@ class Outages:
 
     def __init__(self, spark: SparkSession, folder: str, max_silence_hours: int = 3):
         self._limit = max_silence_hours * HOUR
-        self._closed = StoredTable(spark, f"{folder}/closed", OUTAGE)
-        self._last_seen = KeyedTable(spark, f"{folder}/last_seen", pick(OUTAGE, "city_key", "last_seen_at"))
+        keys = ("city_key", "last_seen_at")
+        self._closed = Table(spark, f"{folder}/closed", OUTAGE, keys, {"day": utc_date("resumed_at")})
+        self._last_seen = CityTable(spark, f"{folder}/last_seen", pick(OUTAGE, *keys))
 
     def read(self) -> DataFrame:
         """Every `OUTAGE`, with its `status`: open or closed."""
@@ -81,18 +84,19 @@ class Outages:
         both = stack(derive(self._closed.read(), status="'closed'"), derive(ongoing, status="'open'"))
         return project(both, *OUTAGE, "status")
 
-    def record(self, arrivals: DataFrame, batch: Batch) -> None:
+    def record(self, batch: Batch) -> None:
+        """Take in a batch of arrivals. Gaps are stored first, so a retry that finds a city moved on has none left."""
         # No outage fits inside a period of the limit's length, so only each period's two ends matter.
         ends = {"resumed_at": "min(received_at)", "until": "max(received_at)"}
-        periods = summarise(arrivals, ["city_key", period_start("received_at", self._limit)], **ends)
+        periods = summarise(batch.rows, ["city_key", period_start("received_at", self._limit)], **ends)
         periods = checkpoint(periods.select("city_key", *ends))
-        carried = self._last_seen.read_before(batch).join(periods, "city_key", "semi")
+        carried = self._last_seen.of_cities(periods)
         activity = stack(periods, project(carried, "city_key", until="last_seen_at"))
         # What is carried over has no `resumed_at`, and so comes first.
         earlier = "PARTITION BY city_key ORDER BY resumed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         silences = derive(activity, last_seen_at=f"max(until) OVER ({earlier})")
-        self._closed.append(self._long(silences, "resumed_at"), batch)
-        self._last_seen.upsert(summarise(activity, ["city_key"], last_seen_at="max(until)"), batch)
+        batch.append(self._closed, self._long(silences, "resumed_at"))
+        self._last_seen.upsert(summarise(activity, ["city_key"], last_seen_at="max(until)"))
 
     def _long(self, silences: DataFrame, end: str) -> DataFrame:
         long = silences.where(f"city_key != '' AND {micros_between('last_seen_at', end)} > {self._limit}")
@@ -100,7 +104,7 @@ class Outages:
 
 
 def start_conditions(
-    readings: DataFrame, target: KeyedTable, folder: str, trigger: Trigger = AS_DATA_ARRIVES
+    readings: DataFrame, target: CityTable, folder: str, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Keep a `conditions_table` of each city's reading with the greatest id, in whatever order batches come."""
     cities = summarise(
@@ -109,13 +113,13 @@ def start_conditions(
         newest=f"max_by(struct({', '.join(_CONDITIONS)}), reading_id)",
         reading_count="count(*)",
     ).select("city_key", "newest.*", "reading_count")
-    return start_batches(cities, target.upsert, f"{folder}/checkpoint", trigger, mode="update")
+    return start_batches(cities, lambda batch: target.upsert(batch.rows), folder, trigger, mode="update")
 
 
 def start_hourly_figures(
     readings: DataFrame,
-    target: StoredTable,
-    too_late: StoredTable,
+    target: Table,
+    too_late: Table,
     folder: str,
     max_delay_hours: int = 2,
     trigger: Trigger = AS_DATA_ARRIVES,
@@ -126,30 +130,40 @@ def start_hourly_figures(
     whose clock runs ahead would push everyone else's out.
     """
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        additions = summarise(
-            rows.where("NOT is_late"),
-            _HOUR_KEYS,
-            reading_count="count(*)",
-            avg_aqi="avg(aqi)",
-            aqi_total="sum(aqi)",
-            aqi_count="count(aqi)",
-            high_risk_count=f"count_if(aqi > {HIGH_RISK_AQI})",
-            max_aqi="max(aqi)",
-        )
-        target.append(additions, batch)
-        too_late.append(rows.where("is_late"), batch)
+    sums = {
+        "reading_count": "count(*)",
+        "aqi_total": "sum(aqi)",
+        "aqi_count": "count(aqi)",
+        "high_risk_count": f"count_if(aqi > {HIGH_RISK_AQI})",
+    }
+
+    def handle(batch: Batch) -> None:
+        counted, name = batch.rows.where("NOT is_late"), f"'{batch.name}'"
+        additions = derive(summarise(counted, _HOUR_KEYS, **sums, max_aqi="max(aqi)"), last_batch=name)
+
+        def add(stored: DataFrame) -> DataFrame:
+            hours = summarise(
+                stack(stored, additions.join(stored.where(f"last_batch = {name}"), _HOUR_KEYS, "anti")),
+                _HOUR_KEYS,
+                **{figure: f"sum({figure})" for figure in sums},
+                max_aqi="max(max_aqi)",
+                last_batch=f"max_by(last_batch, last_batch = {name})",
+            )
+            return derive(hours, avg_aqi="try_divide(aqi_total, aqi_count)")
+
+        target.rewrite(target.partitions_of(counted), add)
+        batch.append(too_late, batch.rows.where("is_late"))
 
     timed = derive(
         _with_hour(readings),
         hour_start=period_start(EVENT_TIME, HOUR),
         is_late=f"{micros_between(EVENT_TIME, 'received_at')} > {max_delay_hours * HOUR}",
     )
-    return start_batches(timed, handle, f"{folder}/checkpoint", trigger)
+    return start_batches(timed, handle, folder, trigger)
 
 
 def start_first_copies(
-    readings: DataFrame, target: StoredTable, folder: str, trigger: Trigger = AS_DATA_ARRIVES
+    readings: DataFrame, target: Table, folder: str, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Append to a `reading_table` all readings but the resends, which repeat a city and observation time.
 
@@ -158,13 +172,14 @@ def start_first_copies(
     """
     observation = ["city_key", "observed_at"]
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        firsts = first_row(rows, [*observation, "IF(observed_at IS NULL, reading_id, 0)"], ["reading_id"])
-        firsts, _, (days, hours) = counted_checkpoint(firsts, "collect_set(string(record_date))", "collect_set(hour)")
+    def handle(batch: Batch) -> None:
+        days, hours = batch.figures
+        firsts = first_row(batch.rows, [*observation, "IF(observed_at IS NULL, reading_id, 0)"], ["reading_id"])
         kept = target.read(days)
-        target.append(firsts.join(kept.where(kept["hour"].isin(hours)), observation, "anti"), batch)
+        batch.append(target, checkpoint(firsts.join(kept.where(kept["hour"].isin(hours)), observation, "anti")))
 
-    return start_batches(_with_hour(readings), handle, f"{folder}/checkpoint", trigger)
+    periods = ("collect_set(string(record_date))", "collect_set(hour)")
+    return start_batches(_with_hour(readings), handle, folder, trigger, figures=periods)
 
 
 def start_outages(
@@ -173,7 +188,7 @@ def start_outages(
     """Keep `Outages` current: a gap is open while its city is silent, and closed once it reports again."""
     # Readings without a city still move the present on; they are tracked under the empty key.
     arrivals = project(readings, "received_at", city_key=f"coalesce({live_key('city')}, '')")
-    return start_batches(arrivals, target.record, f"{folder}/checkpoint", trigger)
+    return start_batches(arrivals, target.record, folder, trigger)
 
 
 def start_monitoring(

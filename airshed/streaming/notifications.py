@@ -12,66 +12,31 @@ from airshed.operators.readings import arrival_order, newest_per_city
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
-from airshed.plans.sequences import Sequences
 from airshed.schemas import ALERT_RECORD, ENRICHED, Schema
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_enriched
-from airshed.sources.stores import Histories, KeyedTable
-from airshed.sources.tables import Batch, StoredTable
-from airshed.streaming.batches import AS_DATA_ARRIVES, CARRIED_ID, Trigger, start_batches
-
-_ALERT_STATE = {
-    "city_key": "string",
-    "risk_level": "string",
-    "last_alert": "struct<fingerprint: string, received_at: timestamp>",
-}
-
-
-class AlertMemory:
-    """Each city's last risk level and last alert, which never expire. A micro-batch writes only its own cities'."""
-
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
-        self._table = KeyedTable(spark, f"{folder}/alert_memory", _ALERT_STATE)
-        self._settings = settings
-
-    def raise_alerts(self, enriched: DataFrame, batch: Batch, arrival: Sequences) -> DataFrame:
-        """The alert records of a batch. What a city remembers enters the batch rules as rows ahead of its readings."""
-        carried = self._carried(enriched, batch)
-        last_readings = carried.select("city_key", "reading_id", "risk_level")
-        last_alerts = carried.where("last_alert IS NOT NULL").select("city_key", "reading_id", "last_alert.*")
-
-        candidates = alerts.alert_candidates(stack(enriched, last_readings), arrival)
-        candidates = stack(project(candidates, *alerts.DECISION_COLUMNS, *alerts.RECORD_INPUTS), last_alerts)
-        raised = alerts.suppress_repeats(candidates, arrival, [self._settings.cooldown_seconds])
-        return counted_checkpoint(alerts.alert_records(raised.where(f"reading_id > {CARRIED_ID}"))).rows
-
-    def advance(self, enriched: DataFrame, raised: DataFrame, batch: Batch) -> None:
-        """Remember a batch and the alerts it raised."""
-        events = stack(
-            self._carried(enriched, batch),
-            enriched.select("city_key", "reading_id", "risk_level"),
-            project(raised, "city_key", "reading_id", "risk_level", last_alert="struct(fingerprint, received_at)"),
-        )
-        state = summarise(
-            events,
-            ["city_key"],
-            risk_level="max_by(risk_level, reading_id)",
-            last_alert="max_by(last_alert, IF(last_alert IS NULL, NULL, reading_id))",
-        )
-        self._table.upsert(state, batch)
-
-    def _carried(self, enriched: DataFrame, batch: Batch) -> DataFrame:
-        return derive(self._table.read_before(batch).join(enriched, "city_key", "semi"), reading_id=CARRIED_ID)
+from airshed.sources.stores import CityTable, Histories
+from airshed.sources.tables import Table
+from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
+from airshed.streaming.state import IS_NEW, with_alert_memory
 
 
-class NewestRows(StoredTable):
+class NewestRows(CityTable):
     """Each city's last `count` rows by id, however old they are."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, count: int):
-        super().__init__(spark, path, schema, merge=lambda rows: newest_per_city(rows, count).drop("recency"))
+        super().__init__(spark, path, schema, ["city_key"] if count == 1 else ["reading_id"])
+        self._count = count
 
-    def offer(self, rows: DataFrame, batch: Batch) -> None:
-        self.append(self._merge(rows), batch)
+    def offer(self, rows: DataFrame) -> None:
+        """Take in the rows that are among their city's last. Offering them again changes nothing."""
+        offered = newest_per_city(project(rows, *self._schema), self._count)
+        is_repeat = "reading_id <=> lag(reading_id) OVER (PARTITION BY city_key ORDER BY reading_id DESC)"
+
+        def newest(stored: DataFrame) -> DataFrame:
+            return newest_per_city(derive(stack(stored, offered), again=is_repeat).where("NOT again"), self._count)
+
+        self.rewrite(self.partitions_of(rows), newest)
 
 
 class NotificationStores(Histories):
@@ -83,7 +48,8 @@ class NotificationStores(Histories):
         self.series = NewestRows(spark, f"{folder}/series", SERIES_POINT, SERIES_LENGTH)
         # One city may have raised all the alerts on the network's panel.
         self.recent_alerts = NewestRows(spark, f"{folder}/recent_alerts", ALERT_RECORD, NETWORK_ALERT_LIMIT)
-        self.feed = StoredTable(spark, f"{folder}/feed", {**alerts.FEED, "day": "date"}, partition_by="day")
+        by_day = {"day": utc_date("timestamp_millis(sent_at_ms)")}
+        self.feed = Table(spark, f"{folder}/feed", alerts.FEED, ["reading_id", "message_type"], by_day)
 
     def summary(self) -> DataFrame:
         """One row per city with what the histories, the latest table and the feed hold on it."""
@@ -106,23 +72,11 @@ class NotificationStores(Histories):
 
 
 def start_alerts(
-    enriched: DataFrame,
-    target: StoredTable,
-    folder: str,
-    settings: Settings = DEFAULTS,
-    trigger: Trigger = AS_DATA_ARRIVES,
+    enriched: DataFrame, target: Table, folder: str, settings: Settings = DEFAULTS, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Append the alerts of a stream of enriched rows to an alert history."""
-    memory = AlertMemory(enriched.sparkSession, folder, settings)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        rows, count, _ = counted_checkpoint(rows)
-        raised = memory.raise_alerts(rows, batch, arrival_order(rows, count))
-        run_together(
-            rows.sparkSession, lambda: target.append(raised, batch), lambda: memory.advance(rows, raised, batch)
-        )
-
-    return start_batches(enriched, handle, f"{folder}/checkpoint", trigger)
+    remembering = with_alert_memory(project(enriched, *alerts.ALERT_INPUTS), settings)
+    return start_batches(remembering, lambda batch: batch.append(target, _alerts(batch, settings)), folder, trigger)
 
 
 def start_notifications(
@@ -132,24 +86,47 @@ def start_notifications(
     settings: Settings = DEFAULTS,
     trigger: Trigger = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
-    """Consume enriched messages: keep history and latest state, raise alerts, and feed the dashboard."""
-    memory = AlertMemory(messages.sparkSession, folder, settings)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        enriched, count, _ = counted_checkpoint(rows)
-        if not count:
-            return
-        raised = memory.raise_alerts(enriched, batch, arrival_order(enriched, count))
-        feed = derive(alerts.feed_messages(enriched, raised), day=utc_date("timestamp_millis(sent_at_ms)"))
+    """`start_storing` on the enriched topic. Null payloads and records without a city are skipped."""
+    return start_storing(decode_enriched(messages), stores, folder, settings, trigger)
+
+
+def start_storing(
+    enriched: DataFrame,
+    stores: NotificationStores,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    trigger: Trigger = AS_DATA_ARRIVES,
+) -> StreamingQuery:
+    """Keep history and latest state for a stream of enriched rows, raise alerts, and feed the dashboard."""
+    spark = enriched.sparkSession
+
+    def handle(batch: Batch) -> None:
+        records = batch.rows.where(IS_NEW)
+
+        def store_alerts() -> None:
+            raised = _alerts(batch, settings)
+            run_together(
+                spark,
+                lambda: stores.recent_alerts.offer(raised),
+                lambda: batch.append(stores.alerts, raised),
+                lambda: batch.append(stores.feed, alerts.feed_messages(records, raised)),
+            )
+
         run_together(
-            rows.sparkSession,
-            lambda: stores.metrics.append(with_record_time(enriched), batch),
-            lambda: stores.latest.offer(enriched, batch),
-            lambda: stores.series.offer(enriched, batch),
-            lambda: stores.alerts.append(raised, batch),
-            lambda: stores.recent_alerts.offer(raised, batch),
-            lambda: stores.feed.append(feed, batch),
-            lambda: memory.advance(enriched, raised, batch),
+            spark,
+            store_alerts,
+            lambda: stores.latest.offer(records),
+            lambda: stores.series.offer(records),
+            lambda: batch.append(stores.metrics, with_record_time(records)),
         )
 
-    return start_batches(decode_enriched(messages), handle, f"{folder}/checkpoint", trigger)
+    return start_batches(with_alert_memory(enriched.drop("previous_aqi"), settings), handle, folder, trigger)
+
+
+def _alerts(batch: Batch, settings: Settings) -> DataFrame:
+    """The alert records of a batch of `with_alert_memory`. A city's last alert is its first candidate."""
+    arrival = arrival_order(batch.rows, batch.count)
+    last_alerts = batch.rows.select("city_key", "reading_id", "received_at", "fingerprint").dropna(subset="fingerprint")
+    candidates = project(alerts.alert_candidates(batch.rows, arrival), *alerts.DECISION_COLUMNS, *alerts.RECORD_INPUTS)
+    raised = alerts.suppress_repeats(stack(candidates, last_alerts), arrival, [settings.cooldown_seconds])
+    return counted_checkpoint(alerts.alert_records(raised.where(IS_NEW))).rows

@@ -1,28 +1,30 @@
 """Feeding an archive through a live job, to backfill its tables or to rehearse it."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from airshed.functions.times import instant_literal
 from airshed.jobs.ingestion import Responses
 from airshed.plans.actions import run_together
 from airshed.plans.frames import project, stack, summarise
 from airshed.schemas import Schema
 from airshed.sources.files import Folder
-from airshed.sources.inputs import follow_folder
+from airshed.sources.inputs import DEFAULT_LIMIT, BatchLimit, follow_folder
 from airshed.sources.topics import Topics
-from airshed.streaming.batches import UNTIL_CAUGHT_UP
-from airshed.streaming.ingestion import PROGRESS_MARK, start_ingestion
+from airshed.streaming.batches import UNTIL_CAUGHT_UP, Job, await_all
+from airshed.streaming.ingestion import PROGRESS_MARK, progress_mark, start_ingestion
 
 REPLAY_STAGES = 2
 
 
 class Inbox:
-    """A folder that a stream follows. Each delivery appears in it at once, so no batch sees half of one."""
+    """A folder that a stream follows. Each delivery appears in it at once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self._spark = spark
@@ -30,16 +32,19 @@ class Inbox:
         self._folder = Folder(spark, path)
         self._folder.make("landed")
 
-    def deliver(self, rows: DataFrame) -> None:
+    def deliver(self, rows: DataFrame, position: str | None = None) -> None:
+        """Given a `position`, a stream takes the rows in its order wherever a batch limit cuts the delivery."""
+        if position:
+            rows = rows.repartitionByRange(F.expr(position))
         name = uuid.uuid4().hex
-        project(rows, *self._schema).write.parquet(self._folder / f"drafts/{name}")
-        self._folder.publish(f"drafts/{name}", f"landed/{name}")
+        project(rows, *self._schema).write.option("maxRecordsPerFile", 0).parquet(self._folder / f"held/{name}")
+        self._folder.release_in_order(f"held/{name}", f"landed/{name}")
 
-    def follow(self) -> DataFrame:
-        return follow_folder(self._spark, self._folder / "landed", self._schema)
+    def follow(self, limit: BatchLimit | None = DEFAULT_LIMIT) -> DataFrame:
+        return follow_folder(self._spark, self._folder / "landed", self._schema, limit)
 
 
-def _stage_conditions(rows: DataFrame, position: str, stages: int = REPLAY_STAGES) -> list[str]:
+def stage_conditions(rows: DataFrame, position: str, stages: int = REPLAY_STAGES) -> list[str]:
     """Conditions that cut rows into consecutive stages of similar size, along a non-null integer expression."""
     shares = ", ".join(str(stage / stages) for stage in range(1, stages + 1))
     ends = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] or []
@@ -51,29 +56,31 @@ def replay(
     rows: DataFrame,
     position: str,
     folder: str,
-    start: Callable[..., StreamingQuery],
+    job: Job,
     stages: int = REPLAY_STAGES,
+    limit: BatchLimit = DEFAULT_LIMIT,
 ) -> None:
-    """Deliver rows in stages by `position`, and after each run a job from its checkpoint until it has caught up.
-
-    `start` is a live job's start function that lacks only its stream, its `folder` and its `trigger`.
-    """
+    """Deliver rows in stages by `position`, and after each run a job from its checkpoint until it has caught up."""
     inbox = Inbox(rows.sparkSession, f"{folder}/inbox", dict(rows.dtypes))
-    for condition in _stage_conditions(rows, position, stages):
-        inbox.deliver(rows.where(condition))
-        start(inbox.follow(), folder=folder, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    for condition in stage_conditions(rows, position, stages):
+        inbox.deliver(rows.where(condition), position)
+        await_all(job(inbox.follow(limit), folder=folder, trigger=UNTIL_CAUGHT_UP))
 
 
-def replay_responses(responses: Responses, topics: Topics, folder: str, stages: int = REPLAY_STAGES) -> None:
-    """Run live ingestion over landed responses in no particular order, marking them complete after the last stage."""
+def replay_responses(responses: Responses, topics: Topics, folder: str, marks: Sequence[datetime] = ()) -> None:
+    """Run live ingestion over landed responses, with a stop at each of the ascending `marks`, and a last for all.
+
+    Landing times are not on record. So half of the responses land only just before the mark that covers them, and the
+    others a stage earlier.
+    """
     spark = responses.weather_polls.sparkSession
     inboxes = [Inbox(spark, f"{folder}/{name}", dict(feed.dtypes)) for name, feed in responses._asdict().items()]
     progress = Inbox(spark, f"{folder}/progress", PROGRESS_MARK)
-    streams = Responses(*(inbox.follow() for inbox in inboxes))
+    streams = Responses(*(inbox.follow(limit=None) for inbox in inboxes))
     end = summarise(stack(*(feed.select("fetched_at") for feed in responses)), fetched_at="max(fetched_at)")
-    for stage in range(stages):
-        share = f"pmod(xxhash64(fetched_at), {stages}) = {stage}"
+    due = " + ".join(["0", *(f"int(fetched_at > {instant_literal(mark)})" for mark in marks)])
+    for stage, mark in enumerate([*(progress_mark(spark, mark) for mark in marks), end]):
+        share = f"greatest({due} - pmod(xxhash64(fetched_at), 2), 0) = {stage}"
         run_together(spark, *(partial(inbox.deliver, feed.where(share)) for inbox, feed in zip(inboxes, responses)))
-        if stage == stages - 1:
-            progress.deliver(end)
-        start_ingestion(streams, progress.follow(), topics, folder, UNTIL_CAUGHT_UP).awaitTermination()
+        progress.deliver(mark)
+        await_all(start_ingestion(streams, progress.follow(limit=None), topics, folder, UNTIL_CAUGHT_UP))

@@ -3,12 +3,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from airshed.plans.checkpoints import CHECKPOINT_SETTING
 from airshed.plans.sequences import SLICE_ROWS_SETTING
 from airshed.schemas import Schema
 from airshed.session import build_session
+from airshed.streaming.batches import UNTIL_CAUGHT_UP, await_all
+from airshed.streaming.replay import Inbox
 from tests.support import frame_of
 
 
@@ -50,3 +52,37 @@ def slice_at(spark: SparkSession) -> Iterator[Callable[[int], None]]:
     """Makes keys count as hot beyond a given number of rows, for one test."""
     yield lambda rows: spark.conf.set(SLICE_ROWS_SETTING, str(rows))
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def feeder(spark, frame, tmp_path):
+    """Gives a function that delivers some rows to a job, restarts it, and returns its query once it has caught up."""
+
+    def build(schema, job):
+        inbox = Inbox(spark, tmp_path / "inbox", schema)
+
+        def feed(rows=None):
+            if rows is not None:
+                inbox.deliver(frame(schema, rows))
+            started = job(inbox.follow(), folder=str(tmp_path), trigger=UNTIL_CAUGHT_UP)
+            await_all(started)
+            return started
+
+        return feed
+
+    return build
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Makes the next write to a path with a given ending fail, as a crash at that moment would."""
+    write, pending = DataFrameWriter.parquet, []
+
+    def flaky(writer, path, *arguments, **options):
+        if pending and path.endswith(pending[0]):
+            pending.clear()
+            raise OSError("storage went away")
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", flaky)
+    return pending.append

@@ -67,6 +67,18 @@ def column(rows: DataFrame, name: str, by: str = "reading_id") -> list:
     return [value for _, value in tuples(rows.selectExpr(f"{by} AS position", name))]
 
 
+def plain_rows(folder: Path, *columns: str) -> list[tuple]:
+    """Some columns of all Parquet files anywhere under a folder, as a reader other than Spark finds them, sorted."""
+    with duckdb.connect() as connection:
+        files = f"read_parquet('{folder}/**/*.parquet', hive_partitioning = true)"
+        return connection.sql(f"SELECT {', '.join(columns)} FROM {files} ORDER BY ALL").fetchall()
+
+
+def scan_metric(collected: DataFrame, name: str) -> int:
+    """A figure of the one file scan behind a DataFrame that has been collected."""
+    return collected._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def _same_value(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)

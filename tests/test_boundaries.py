@@ -195,3 +195,44 @@ def test_alert_panels_and_counts(ask):
     assert urgent == list(enumerate(range(21, 0, -2), 1))
     panels = ask("recent_alerts", "reading_id", "network_position", "city_position", readings=readings)
     assert panels[:3] == [(1, 22, None), (2, 21, None), (3, 20, 20)]
+
+
+def test_a_profile_keeps_the_listed_order_without_repeats_and_scales_what_is_missing_to_zero(ask):
+    readings = [reading(1, aqi=750, pm25=math.nan, humidity=None, wind_speed=-5.0), reading(2, "Çorum", 50)]
+    texts = ["ÇORUM, ,nowhere,\tArden,çorum,", "Arden,ARDEN", "a,b,c,d,e,f,g", None]
+    requests = [(n, at(), "compare", text, None) for n, text in enumerate(texts)] + [(9, at(), "latest", "a,b", None)]
+    axes = [("AQI", 1, 10, 100), ("Health", 2, 100, 40), ("Humidity", 4, 0, 0), ("PM2.5", 3, 0, 0), ("Wind", 5, 0, -25)]
+    assert ask("comparison_profile", readings=readings, api_requests=requests) == [
+        (0, metric, position, "çorum", first, "nowhere", 0, "arden", third, *[None] * 6)
+        for metric, position, first, third in axes
+    ]
+
+
+def test_compaction_keeps_the_cutoff_and_a_silent_city_s_latest_entry(ask):
+    old = [reading(1, "Brill", 250, observed_at=at(-TICK)), reading(2, aqi=250, observed_at=at())]
+    readings = [*old, reading(3, aqi=130), reading(4, aqi=90, received_at=at(days=7))]
+    assert ask("compact_stores", "store_name", "reading_id", readings=readings) == [
+        ("alerts", 2), ("latest", 1), ("latest", 4), ("metrics", 2), ("metrics", 3), ("metrics", 4),
+    ]
+
+
+def test_the_stored_dashboard_keeps_fifty_points_and_counts_a_repeated_name(ask):
+    readings = [*series(250, 50, city="Brill"), *series(*range(120, 172), first=3)]
+    shown = ("city_key", "series_aqi", "alert_reading_ids", "is_top_risk", "times_compared", "times_best")
+    requests = [(1, at(), "compare", "Brill,Arden,brill", None)]
+    assert ask("dashboard_from_stores", *shown, "average_health_score", readings=readings, api_requests=requests) == [
+        ("arden", list(range(122, 172)), [], True, 1, 0, 85), ("brill", [250, 50], [2, 1], False, 2, 1, 85),
+    ]
+
+
+def test_replayed_polls_alert_once_per_cooldown_however_often_they_landed(ask):
+    levels = {0: 4, 599: 4, 600: 4, 700: 1}
+    polls = [(n, "Arden", 0, 0, at(n), f'{{"list":[{{"main":{{"aqi":{level}}}}}]}}') for n, level in levels.items()]
+    assert ask("replay_polls_to_alerts", "poll_id", "alert_type", weather_polls=polls, pollution_polls=polls * 2) == [
+        (0, "ESCALATION"), (600, "ESCALATION"), (700, "RECOVERY"),
+    ]
+
+
+def test_a_city_with_a_baseline_is_listed_once_under_its_display_name(ask):
+    days = [history(city, DAY, 1.0) for city in ("brill, Ostria", " BRILL", "ncr", "NA")] + [history("Kell", DAY, -1.0)]
+    assert ask("list_baseline_cities", "city", city_days=days) == [("Brill",), ("NCR",)]

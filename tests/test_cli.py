@@ -2,17 +2,17 @@
 
 from airshed.cli import main
 from airshed.queries.plain_sql import statement
-from airshed.schemas import INPUT_TABLES, READING
+from airshed.schemas import BASELINE, INPUT_TABLES, READING
 from airshed.sources.exports import read_exports
-from airshed.sources.messages import route_readings
 from airshed.sources.reports import decode_reports
+from airshed.sources.stores import BaselineTable
 from airshed.sources.topics import RAW_TOPIC, REPORT_TOPIC, FolderTopics
 from airshed.streaming import monitoring
 from airshed.streaming.notifications import NotificationStores
-from tests.support import assert_same_rows, at, reading, run_sql, tuples, write_archive
+from tests.support import assert_same_rows, at, plain_rows, reading, run_sql, tuples, write_archive
 
 
-def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_dir, tmp_path, capsys):
+def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_dir, tmp_path):
     columns = 'city, obs_date AS date, aqi, pm25 AS "PM2.5", pm10'
     run_sql(f"SELECT {columns} FROM city_days", data_dir).to_pandas().to_csv(tmp_path / "days.csv", index=False)
     baselines, topics, stores = (f"--{name}={tmp_path / name}" for name in ("baselines", "topics", "stores"))
@@ -36,10 +36,14 @@ def test_from_csv_and_responses_to_stored_alerts_and_their_expiry(spark, data_di
     found = [key for (key,) in tuples(spark.read.parquet(f"{tmp_path}/found"), "city_key")]
     assert city in found and all(city[1:] in key for key in found)
 
+    main(["compact", stores, "--now=2000-01-01"])
+    main(["look-up", "latest", stores, f"--named={city.upper()}", f"--output={tmp_path}/city"])
+    assert plain_rows(tmp_path / "city", "city_key") == [(city,)]
+    main(["list-urgent", stores, "--levels", "SEVERE", f"--output={tmp_path}/severe"])
+    assert len(plain_rows(tmp_path / "severe", "aqi")) == expected["risk_level"].to_pylist().count("SEVERE")
+
     main(["retention", stores, "--days=1", "--now=2100-01-01"])
-    assert alerts.read().isEmpty()
-    main(["list-unused", f"--table={tmp_path}/stores/alerts"])
-    assert "record_date=" in capsys.readouterr().out
+    assert plain_rows(tmp_path / "stores/alerts", "reading_id") == []
     main(["dashboard", "summary", stores, f"--output={tmp_path}/summary"])
     assert tuples(spark.read.parquet(f"{tmp_path}/summary"), "alerts_held") == [(min(100, len(expected)),)]
 
@@ -55,6 +59,9 @@ def test_batch_jobs_take_their_settings_from_the_command_line(spark, tmp_path):
     main(["list-metrics", stores, "--range=1h", f"--now={at(minutes=64)}", f"--output={tmp_path}/metrics"])
     assert tuples(spark.read.parquet(f"{tmp_path}/metrics"), "baseline_aqi", "rolling_aqi_average") == [(50, 30)]
 
+    main(["look-up-baseline", f"--baselines={tmp_path}/stores/baselines", "--named= ARDEN", f"--output={tmp_path}/one"])
+    assert plain_rows(tmp_path / "one", "average_aqi") == [(50,)]
+
     main(["export-history", stores, f"--target={tmp_path}/exports", f"--now={at(days=1)}"])
     assert tuples(read_exports(spark, f"{tmp_path}/exports"), "city", "aqi") == [("arden", 25)]
     main(["build-baselines", f"--csv={tmp_path}/exports", f"--baselines={tmp_path}/rebuilt"])
@@ -80,9 +87,16 @@ def test_live_ingestion_publishes_once_progress_is_marked(spark, frame, tmp_path
     assert tuples(topics.read(RAW_TOPIC), "message_id") == [(1,)]
 
 
-def test_monitoring_follows_the_raw_topic(spark, frame, tmp_path):
+def test_monitoring_and_deviations_follow_the_routed_readings(spark, frame, tmp_path):
     readings = frame(READING, [reading(1, observed_at=at()), reading(200, observed_at=at())])
-    FolderTopics(spark, tmp_path / "topics").publish(route_readings(readings), "first")
+    readings.write.parquet(f"{tmp_path}/readings")
+    topics, landed, *tables = (f"--{name}={tmp_path / name}" for name in ("topics", "readings", "baselines", "target"))
+    main(["live-routing", topics, landed, f"--state={tmp_path}/routing", "--once"])
+
+    BaselineTable(spark, tmp_path / "baselines").replace(frame(BASELINE, [{"city_key": "arden", "average_aqi": 40}]))
+    main(["live-deviations", topics, *tables, f"--state={tmp_path}/deviations", "--batch-files=1", "--once"])
+    assert plain_rows(tmp_path / "target", "aqi_deviation_percent") == [(100,), (100,)]
+
     main(["live-monitoring", *(f"--{name}={tmp_path / name}" for name in ("topics", "stores", "state")), "--once"])
     assert tuples(monitoring.reading_table(spark, tmp_path / "stores/first_copies").read(), "reading_id") == [(1,)]
     assert tuples(monitoring.Outages(spark, tmp_path / "stores/outages").read(), "status") == [("closed",)]

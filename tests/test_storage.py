@@ -1,10 +1,7 @@
-"""Stored tables, topics, and the batch jobs that write to them."""
+"""The batch jobs that write to stored tables and topics."""
 
 import json
 from datetime import date
-from pathlib import Path
-from unittest.mock import Mock
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,27 +10,19 @@ from airshed.jobs import corrections, histories
 from airshed.jobs.baselines import DailyHistory, IncrementalBaselines, build_baselines_from_csv
 from airshed.jobs.exports import export_daily_history
 from airshed.jobs.reports import publish_report
-from airshed.jobs.restatements import restate_histories, restatement_report
+from airshed.jobs.restatements import contents_before, restate_histories, restatement_report
 from airshed.operators import enrichment, network
 from airshed.operators.readings import prepare_readings
 from airshed.schemas import BASELINE, CITY_DAY, ENRICHED, INPUT_TABLES, MESSAGE, READING, REPORT_HEAD
-from airshed.sources import tables
 from airshed.sources.exports import read_exports
 from airshed.sources.reports import Stamp, decode_report_cities, decode_reports, report_messages
-from airshed.sources.stores import Histories, KeyedTable, baseline_table
-from airshed.sources.tables import Batch, StoredTable, unused_folders
+from airshed.sources.stores import BaselineTable, Histories
 from airshed.sources.topics import REPORT_TOPIC, FolderTopics
-from tests.support import at, column, dicts, reading, tuples
+from tests.support import at, column, dicts, plain_rows, reading, tuples
 
-ROW = {"id": "bigint", "part": "string"}
 HEADER = "City,Date,AQI,PM2.5,PM10\n"
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, tmp_path / "table", ROW, partition_by="part")
-
-
 @pytest.fixture
 def exports(frame):
     """Builds a table of files from their ids and records."""
@@ -47,77 +36,6 @@ def latest(frame):
     return frame(network.SNAPSHOT, tuples(enrichment.score_latest(readings), *network.SNAPSHOT))
 
 
-def test_replacing_partitions_leaves_other_rows_and_earlier_readers_alone(spark, frame, table, tmp_path):
-    table.append(frame(ROW, [(1, "a"), (2, "b")]))
-    before = table.read()
-    table.replace(frame(ROW, [(3, "a"), (4, "b")]), partitions=["a"])
-    assert tuples(before) == [(1, "a"), (2, "b")]
-    assert tuples(StoredTable(spark, tmp_path / "table", ROW).read()) == [(2, "b"), (3, "a"), (4, "b")]
-    (unused,) = unused_folders(spark, tmp_path / "table")
-    assert tuples(spark.read.parquet(unused)) == [(1,)]
-
-
-def test_a_failed_write_changes_nothing(spark, frame, table):
-    table.append(frame(ROW, [(1, "a")]))
-    with pytest.raises(Exception, match="executor lost"):
-        table.replace(spark.range(4).selectExpr("id", "IF(id = 3, raise_error('executor lost'), 'a') AS part"))
-    assert tuples(table.read()) == [(1, "a")]
-
-
-def test_a_micro_batch_is_applied_once_and_sees_the_same_rows_again(frame, table):
-    for batch in (Batch("q", 0), Batch("q", 1), Batch("q", 1), Batch("other", 0)):
-        table.append(frame(ROW, [(batch.number, batch.query)]), batch)
-    assert tuples(table.read()) == [(0, "other"), (0, "q"), (1, "q")]
-    assert tuples(table.read_before(Batch("q", 1))) == [(0, "q")]
-
-
-def test_a_rewrite_keeps_rows_that_are_appended_meanwhile(frame, table):
-    def drop_everything(rows):
-        table.append(frame(ROW, [(2, "a")]))
-        return rows.limit(0)
-
-    table.append(frame(ROW, [(1, "a")]))
-    table.rewrite(["a"], drop_everything)
-    assert tuples(table.read()) == [(2, "a")]
-
-
-def test_small_appends_are_gathered_in_tiers(frame, table, monkeypatch):
-    monkeypatch.setattr(tables, "LOADS_PER_TIER", 3)
-    files = []
-    for row_id in range(10):
-        table.append(frame(ROW, [(row_id, "a")]), Batch("q", row_id))
-        files.append(len(table.read().inputFiles()))
-    assert files == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert tuples(table.read(), "id") == [(row_id,) for row_id in range(10)]
-    assert table.read_before(Batch("q", 8)).count() == 8
-
-
-def test_gathering_keeps_the_last_row_of_each_city(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "LOADS_PER_TIER", 2)
-    state = {"city_key": "string", "aqi": "int"}
-    table = KeyedTable(spark, tmp_path, state)
-    for changes in ([("a", 3), ("b", 3)], [("a", 2)], [("a", 1)]):
-        table.upsert(frame(state, changes))
-    assert tuples(table.read(), *state) == [("a", 1), ("b", 3)]
-
-
-def test_appending_to_a_partition_reads_no_other_and_writes_one_file(spark, frame, table):
-    table.append(frame(ROW, [(1, "a"), (2, "b")]))
-    (other,) = table.read(["a"]).inputFiles()
-    # The other partition is corrupted on purpose, so that reading it would fail.
-    Path(urlparse(other).path).write_text("unreadable")
-    table.append_new(spark.range(2, 90, numPartitions=8).selectExpr("id", "'b' AS part"), ["id"])
-    assert table.read(["b"]).count() == 88 and len(table.read(["b"]).inputFiles()) == 2
-
-
-def test_a_delivery_reaches_each_topic_once(spark, frame, tmp_path):
-    topics = FolderTopics(spark, tmp_path)
-    messages = frame({**MESSAGE, "topic": "string"}, [(1, at(), "k", "{}", "one"), (2, at(), "k", "{}", "two")])
-    topics.publish(messages.where("topic = 'one'"), "run")
-    topics.publish(messages, "run")
-    assert [tuples(topics.read(name), "message_id") for name in ("one", "two", "three")] == [[(1,)], [(2,)], []]
-
-
 def test_a_report_is_delivered_with_its_cities_in_pages(frame, latest):
     head, cities = network.report_head(latest), network.report_cities(latest)
     sent = tuples(report_messages(head, cities, Stamp(4, 0, 5), page_size=2), *MESSAGE)
@@ -156,7 +74,7 @@ def test_the_baseline_job_replaces_its_table_and_counts_records(spark, tmp_path)
     assert counts == {"ACCEPTED": 2, "NO_DATE": 1}
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         build_baselines_from_csv(spark, str(tmp_path / "missing"), target)
-    assert tuples(baseline_table(spark, target).read(), "city", "average_aqi") == [("NCR", 30.7)]
+    assert tuples(BaselineTable(spark, target).read(), "city", "average_aqi") == [("NCR", 30.7)]
 
 
 def test_exports_restate_days_in_any_order_and_any_number_of_times(spark, frame, exports, tmp_path):
@@ -193,16 +111,16 @@ def test_retention_keeps_the_cutoff_and_rewrites_only_its_day(spark, frame, tmp_
     stores = Histories(spark, tmp_path)
     times = [at(days=-1), at(-0.000001, hours=12), at(hours=12), at(days=400)]
     histories.store_metrics(frame(ENRICHED, [{"reading_id": n, "observed_at": t} for n, t in enumerate(times)]), stores)
-    report, freed = histories.apply_retention(stores, now=at(days=7, hours=12))
+    future = stores.metrics.read([str(times[3].date())]).inputFiles()
+    report = histories.apply_retention(stores, now=at(days=7, hours=12))
     assert [row[1:] for row in tuples(report, "record_date", "rows_removed", "rows_kept", "oldest_kept")] == [
         (1, 0, None), (1, 1, times[2]), (0, 1, times[3]),
     ]
-    assert freed == unused_folders(spark, tmp_path / "metrics")
-    assert [Path(folder).name for folder in freed] == ["record_date=2025-11-22", "record_date=2025-11-23"]
+    files = set(stores.metrics.read().inputFiles())
+    assert plain_rows(tmp_path / "metrics", "reading_id") == [(2,), (3,)] and set(future) < files
 
-    version = stores.metrics.version
     histories.apply_retention(stores, now=at(days=7, hours=12))
-    assert stores.metrics.version == version
+    assert set(stores.metrics.read().inputFiles()) == files
 
 
 def test_an_export_holds_each_finished_day_once_and_feeds_the_baseline_job(spark, frame, tmp_path):
@@ -223,7 +141,7 @@ def test_an_export_holds_each_finished_day_once_and_feeds_the_baseline_job(spark
     assert build_baselines_from_csv(spark, target, str(tmp_path / "baselines")) == {"ACCEPTED": 2}
 
 
-def test_a_restatement_that_is_stopped_and_repeated_equals_a_fresh_analysis(spark, frame, tmp_path, monkeypatch):
+def test_a_restatement_that_is_stopped_and_repeated_equals_a_fresh_analysis(spark, frame, tmp_path, fail_once):
     def baselines(**averages: float):
         return frame(BASELINE, [{"city_key": key, "average_aqi": average} for key, average in averages.items()])
 
@@ -232,14 +150,15 @@ def test_a_restatement_that_is_stopped_and_repeated_equals_a_fresh_analysis(spar
     stores, fresh = Histories(spark, tmp_path / "restated"), Histories(spark, tmp_path / "fresh")
     histories.analyse_archive(readings, old, stores)
     histories.analyse_archive(readings, new, fresh)
-    before = stores.metrics.read(), stores.alerts.read()
+    before = contents_before(stores)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stores.metrics, "rewrite", Mock(side_effect=OSError))
-        restate_histories(readings, new, stores)
-    for _ in range(2):
+    fail_once("restated/metrics")
+    with pytest.raises(OSError, match="storage went away"):
         restate_histories(readings, new, stores)
-    assert stores.metrics.version == 2
+    restate_histories(readings, new, stores)
+    files = stores.metrics.read().inputFiles()
+    restate_histories(readings, new, stores)
+    assert stores.metrics.read().inputFiles() == files
     for name, history in stores.by_name().items():
         assert tuples(history.read()) == tuples(fresh.by_name()[name].read())
     assert column(restatement_report(*before, stores), "alert_change") == ["WITHDRAWN", "ADDED", "KEPT"]

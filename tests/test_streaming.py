@@ -3,25 +3,23 @@
 import random
 from functools import partial
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airshed.jobs import serving
 from airshed.jobs.histories import apply_retention
 from airshed.jobs.ingestion import Responses
+from airshed.jobs.maintenance import compact_stores
 from airshed.queries.ingestion import POLL_READING_COLUMNS
 from airshed.queries.plain_sql import statement
 from airshed.schemas import BASELINE, ENRICHED, INPUT_TABLES, MESSAGE, READING
 from airshed.sources import messages
-from airshed.sources.files import Folder
 from airshed.sources.reports import decode_reports
-from airshed.sources.stores import baseline_table
-from airshed.sources.tables import StoredTable
+from airshed.sources.stores import BaselineTable
 from airshed.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, RAW_TOPIC, REPORT_TOPIC, FolderTopics
 from airshed.streaming import monitoring
 from airshed.streaming.analytics import start_analytics
-from airshed.streaming.baselines import DEVIATION, RefreshingBaselines, start_deviations
+from airshed.streaming.baselines import RefreshingBaselines, deviation_table, start_deviations, start_fixed_deviations
 from airshed.streaming.batches import UNTIL_CAUGHT_UP
 from airshed.streaming.ingestion import PROGRESS_MARK, late_fetch_table, start_ingestion
 from airshed.streaming.notifications import NotificationStores, start_notifications
@@ -31,6 +29,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column,
+    plain_rows,
     reading,
     run_sql,
     tuples,
@@ -39,51 +38,19 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def feeder(spark, frame, tmp_path):
-    """Gives a function that delivers some rows to a job, restarts it, and waits until it has caught up."""
-
-    def build(schema, start):
-        inbox = Inbox(spark, tmp_path / "inbox", schema)
-
-        def feed(rows=None):
-            if rows is not None:
-                inbox.deliver(frame(schema, rows))
-            start(inbox.follow(), folder=str(tmp_path), trigger=UNTIL_CAUGHT_UP).awaitTermination()
-
-        return feed
-
-    return build
-
-
-@pytest.fixture
-def fail_once(monkeypatch):
-    """Makes the next attempt to publish anything under a given name fail, as a crash at that moment would."""
-    publish, pending = Folder.publish, []
-
-    def flaky(folder, draft, name):
-        if pending and pending[0] in folder / name:
-            pending.clear()
-            raise OSError("storage went away")
-        publish(folder, draft, name)
-
-    monkeypatch.setattr(Folder, "publish", flaky)
-    return pending.append
-
-
 def test_analytics_survives_a_crash_after_its_windows_moved_on(spark, tmp_path, feeder, fail_once):
     def message(message_id: int, city: str, aqi: int) -> tuple:
         return message_id, at(message_id), None, f'{{"city":"{city}","aqi":{aqi}}}'
 
     topics = FolderTopics(spark, tmp_path / "topics")
-    baselines = RefreshingBaselines(baseline_table(spark, tmp_path / "baselines"))
+    baselines = RefreshingBaselines(BaselineTable(spark, tmp_path / "baselines"))
     feed = feeder(MESSAGE, partial(start_analytics, baselines=baselines, topics=topics))
 
     # The broken payload is made up for the test.
     feed([(0, at(), None, '{"city":"Ard'), message(1, " ", 5)])
     assert not (tmp_path / "topics").exists()
     feed([message(2, "Arden", 10), message(3, "arden", 20), message(4, "Brill", 120)])
-    fail_once(ENRICHED_TOPIC)
+    fail_once("topics")
     with pytest.raises(StreamingQueryException, match="storage went away"):
         feed([message(5, "Arden", 90), message(6, "Kell", 30)])
     feed()
@@ -105,6 +72,7 @@ def test_notifications_survive_a_crash_between_their_stores(spark, tmp_path, fee
     fail_once("stores/alerts")
     with pytest.raises(StreamingQueryException, match="storage went away"):
         feed(sent[130:135])
+    compact_stores(stores, at())
     feed()
     feed(sent[135:])
 
@@ -112,27 +80,34 @@ def test_notifications_survive_a_crash_between_their_stores(spark, tmp_path, fee
     decisions = stores.alerts.read().select("reading_id", "city_key", "received_at", "alert_type", "fingerprint")
     assert_matches_sql(decisions, statement("alert_decisions"), archive)
 
+    assert plain_rows(tmp_path / "stores/latest", "city_key") == tuples(stores.summary(), "city_key")
+
     apply_retention(stores, at(days=400))
+    assert plain_rows(tmp_path / "stores/metrics", "aqi") == plain_rows(tmp_path / "stores/alerts", "aqi") == []
     same_answers = {"summary": "dashboard_summary", "series": "recent_series", "spotlights": "spotlight_cities"}
     for view, name in {**same_answers, "alerts": "recent_alerts", "insights": "city_insights"}.items():
         expected = run_sql(statement(name), archive)
         assert_same_rows(serving.VIEWS[view](stores).select(*expected.column_names).toArrow(), expected)
 
 
-def test_one_message_writes_the_state_of_its_own_city_only(spark, tmp_path, feeder):
+def test_one_message_touches_the_state_of_its_own_city_only(spark, tmp_path, feeder):
     topics, stores = FolderTopics(spark, tmp_path / "topics"), NotificationStores(spark, tmp_path / "stores")
-    baselines = RefreshingBaselines(baseline_table(spark, tmp_path / "baselines"))
+    baselines = RefreshingBaselines(BaselineTable(spark, tmp_path / "baselines"))
     feed = feeder(MESSAGE, partial(start_analytics, baselines=baselines, topics=topics))
-    tables = ["city_windows", "alerting/alert_memory", "stores/latest", "stores/series", "stores/recent_alerts"]
 
-    def rows_on_disk_after(ids: range) -> list[int]:
-        feed([(n, at(n), None, f'{{"city":"c{n % 10_000}","aqi":250}}') for n in ids])
-        enriched = topics.follow(ENRICHED_TOPIC)
-        start_notifications(enriched, stores, f"{tmp_path}/alerting", trigger=UNTIL_CAUGHT_UP).awaitTermination()
-        return [sum(pq.read_metadata(f).num_rows for f in (tmp_path / table).rglob("*.parquet")) for table in tables]
+    def after(ids: range) -> tuple[list[tuple], set[str]]:
+        """How many cities each job's state holds and has updated, and the files of the three tables by city."""
+        analytics = feed([(n, at(n), None, f'{{"city":"c{n % 10_000}","aqi":250}}') for n in ids])
+        alerting = start_notifications(topics.follow(ENRICHED_TOPIC), stores, f"{tmp_path}/a", trigger=UNTIL_CAUGHT_UP)
+        alerting.awaitTermination()
+        states = [query.recentProgress[0].stateOperators[0] for query in (analytics, alerting)]
+        tables = (stores.latest, stores.series, stores.recent_alerts)
+        files = {file for table in tables for file in table.read().inputFiles()}
+        return [(state.numRowsTotal, state.numRowsUpdated) for state in states], files
 
-    assert rows_on_disk_after(range(10_000)) == [10_000] * len(tables)
-    assert rows_on_disk_after(range(10_000, 10_001)) == [10_001] * len(tables)
+    (all_cities, old_files), (one_city, new_files) = after(range(10_000)), after(range(10_000, 10_001))
+    assert all_cities == [(10_000, 10_000)] * 2 and one_city == [(10_000, 1)] * 2
+    assert len(old_files) == len(new_files) == 3 * 8 and len(new_files - old_files) == 3
 
 
 def test_responses_may_land_in_any_order_and_twice(spark, frame, tmp_path, data_dir, fail_once):
@@ -152,7 +127,7 @@ def test_responses_may_land_in_any_order_and_twice(spark, frame, tmp_path, data_
             inbox.deliver(frame(INPUT_TABLES[table], shuffled[table][part::2]))
         run()
     progress.deliver(frame(PROGRESS_MARK, [(at(days=400),)]))
-    fail_once(RAW_TOPIC)
+    fail_once("topics")
     with pytest.raises(StreamingQueryException, match="storage went away"):
         run()
     run()
@@ -163,7 +138,7 @@ def test_responses_may_land_in_any_order_and_twice(spark, frame, tmp_path, data_
 
 def test_a_poll_waits_for_its_fetch_until_a_mark_covers_it_and_marks_never_go_back(spark, frame, tmp_path, feeder):
     topics = FolderTopics(spark, tmp_path / "topics")
-    fetches = Inbox(spark, tmp_path / "fetches", INPUT_TABLES["secondary_fetches"])
+    fetches = Inbox(spark, tmp_path / "secondary", INPUT_TABLES["secondary_fetches"])
     progress = Inbox(spark, tmp_path / "progress", PROGRESS_MARK)
 
     def start(polls, **options):
@@ -184,12 +159,49 @@ def test_a_poll_waits_for_its_fetch_until_a_mark_covers_it_and_marks_never_go_ba
     assert published_after(polls=[0, 5], fetched=[0, 7], marks=[1]) == [
         (0, "MATCH"), (5, "UNAVAILABLE"), (7, "UNAVAILABLE"),
     ]
-    assert tuples(late_fetch_table(spark, tmp_path).read(), "id") == [(7,)]
+    assert tuples(late_fetch_table(spark, tmp_path).read(), "fetch_id") == [(7,)]
+
+
+def test_a_side_waits_in_the_join_however_long_and_a_mark_must_cover_both(spark, frame, tmp_path, feeder):
+    topics, poll = FolderTopics(spark, tmp_path / "topics"), INPUT_TABLES["weather_polls"]
+    weather, progress = Inbox(spark, tmp_path / "weather", poll), Inbox(spark, tmp_path / "progress", PROGRESS_MARK)
+    fetches = Inbox(spark, tmp_path / "secondary", INPUT_TABLES["secondary_fetches"])
+
+    def start(pollution, **options):
+        responses = Responses(weather.follow(), pollution, fetches.follow())
+        return start_ingestion(responses, progress.follow(), topics, **options)
+
+    feed, later = feeder(poll, start), at(0.000002, days=900)
+    weather.deliver(frame(poll, [(1, "Arden", 0, 0, later, '{"coord":{"lat":5,"lon":6}}')]))
+    progress.deliver(frame(PROGRESS_MARK, [(at(0.000001, days=900),)]))
+    query = feed([(n, "Arden", 0, 0, at(), '{"list":[{}]}') for n in (1, 2, 3)])
+    assert "symmetricHashJoin" in [state.operatorName for state in query.recentProgress[0].stateOperators]
+    assert topics.read(RAW_TOPIC).isEmpty()
+
+    weather.deliver(frame(poll, [(2, "Arden", 0, 0, later, "{}")]))
+    progress.deliver(frame(PROGRESS_MARK, [(later,)]))
+    feed()
+    assert tuples(messages.decode_readings(topics.read(RAW_TOPIC)), "reading_id", "latitude") == [(1, 5), (2, 0)]
+
+
+def test_fixed_baselines_are_joined_inside_the_stream_without_state(spark, frame, tmp_path, feeder, capsys):
+    table, target = BaselineTable(spark, tmp_path / "baselines"), f"{tmp_path}/deviations"
+    table.replace(frame(BASELINE, [{"city_key": "arden", "average_aqi": 64.0}, {"city_key": "kell", "average_aqi": 0}]))
+    feed = feeder(READING, partial(start_fixed_deviations, baselines=table.read(), target=target))
+    feed([reading(1), reading(2, None)])
+    query = feed([reading(3, "Brill"), reading(4, "Kell"), reading(5, " ARDEN", None)])
+    assert tuples(spark.read.parquet(target), "reading_id", "baseline_aqi", "aqi_deviation_percent") == [
+        (1, 64, 25), (3, None, 0), (4, 0, 0), (5, 64, -100),
+    ]
+    query.explain()
+    plan, (progress,) = capsys.readouterr().out, query.recentProgress
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert progress.sink.description.startswith("FileSink") and not progress.stateOperators
 
 
 def test_a_running_stream_takes_new_baselines_only_after_the_interval(spark, frame, tmp_path):
-    table = baseline_table(spark, tmp_path / "baselines")
-    target = StoredTable(spark, tmp_path / "deviations", DEVIATION)
+    table = BaselineTable(spark, tmp_path / "baselines")
+    target = deviation_table(spark, tmp_path / "deviations")
     inbox = Inbox(spark, tmp_path / "inbox", READING)
     now = 0
     query = start_deviations(inbox.follow(), RefreshingBaselines(table, clock=lambda: now), target, str(tmp_path))
@@ -213,12 +225,15 @@ def test_current_conditions_do_not_depend_on_batch_order(spark, tmp_path, feeder
     ]
 
 
-def test_a_fast_clock_pushes_no_reading_out_of_its_hour(spark, tmp_path, feeder):
+def test_a_fast_clock_pushes_no_reading_out_and_a_retry_counts_none_twice(spark, tmp_path, feeder, fail_once):
     target = monitoring.hourly_table(spark, tmp_path / "hours")
     late = monitoring.reading_table(spark, tmp_path / "late")
     feed = feeder(READING, partial(monitoring.start_hourly_figures, target=target, too_late=late))
     feed([reading(1, aqi=100), reading(2, aqi=None, observed_at=at(days=3))])
-    feed([reading(120, aqi=200, observed_at=at()), reading(121, observed_at=at())])
+    fail_once("late")
+    with pytest.raises(StreamingQueryException, match="storage went away"):
+        feed([reading(120, aqi=200, observed_at=at()), reading(121, observed_at=at())])
+    feed()
     assert tuples(target.read(), *monitoring.HOURLY_FIGURES) == [
         ("arden", at(), 2, 150, 200, 1), ("arden", at(days=3), 1, None, None, 0),
     ]
