@@ -11,7 +11,7 @@ from airshed.operators import alerts, ingestion, network
 from airshed.plans.checkpoints import checkpoint, scratch_folder, written
 from airshed.plans.frames import project, stack
 from airshed.queries.archive import Archive
-from airshed.queries.ingestion import topic_contents
+from airshed.queries.ingestion import merge_observations, topic_contents
 from airshed.schemas import ANALYTICS, ENRICHED, MESSAGE, POLL, ddl
 from airshed.sources import messages
 from airshed.sources.inputs import read_input
@@ -36,7 +36,7 @@ def stream_merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
             share = f"pmod(xxhash64(poll_id, '{feed}'), {REPLAY_STAGES}) = {stage}"
             inbox.deliver(read_input(spark, data_dir, feed).where(share))
         await_all(writer.start(f"{folder}/merged", "parquet"))
-    return spark.read.schema(merged.schema).parquet(f"{folder}/merged")
+    return spark.read.schema(merge_observations(spark, data_dir).schema).parquet(f"{folder}/merged")
 
 
 def stream_route_readings(spark: SparkSession, data_dir: str) -> DataFrame:

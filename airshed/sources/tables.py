@@ -63,6 +63,9 @@ class Table:
         reader = self._spark.read.schema(layout).option("basePath", self._folder.path)
         return project(reader.parquet(*(self._folder / name for name in folders)).where(where), *self._schema)
 
+    def partitions(self) -> list[str]:
+        return self._folder.partitions(self._top)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
         return rows.selectExpr(f"collect_set({_folder_value(self._partition_by[self._top])})").first()[0]
@@ -84,7 +87,7 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose keys the table lacks. Only their partitions and their range of keys are read."""
-        if self._folders(None):
+        if self.partitions():
             key, top = self._keys[0], _folder_value(self._partition_by[self._top])
             partitions, least, greatest = rows.selectExpr(f"collect_set({top})", f"min({key})", f"max({key})").first()
             held = self.read(partitions).where(F.col(key).between(least, greatest)).select(*self._keys)
@@ -109,11 +112,17 @@ class Table:
         """
         self.restore()
         rows = change(self.read(partitions))
-        if not self._folders(partitions) and not self._folder.exists(_STAGED):
-            if partitions is None or partitions:
-                self.append(rows)
-            return
+        if self._folders(partitions) or self._folder.exists(_STAGED):
+            self._overwrite(partitions, rows, in_ranges)
+        elif partitions is None or partitions:
+            self.append(rows)
+
+    def restore(self) -> None:
+        """Put back the rows that a failed rewrite has left missing, if any. The failed job can then be repeated."""
+        if self._folder.exists(_STAGED):
+            self.append_new(self._spark.read.schema(ddl(self._schema)).parquet(self._folder / _STAGED))
 
+    def _overwrite(self, partitions: Collection[str] | None, rows: DataFrame, in_ranges: bool) -> None:
         seen = Observation()
         levels = ", ".join(f"'{name}=' || {_folder_value(name)}" for name in self._partition_by)
         watched = self._laid_out(rows).observe(seen, F.expr(f"collect_set(concat_ws('/', {levels})) AS filled"))
@@ -125,14 +134,8 @@ class Table:
                 spread = staged.hint("rebalance", *self._partition_by)
             self._write(spread, "overwrite")
 
-    def restore(self) -> None:
-        """Put back the rows that a failed rewrite has left missing, if any. The failed job can then be repeated."""
-        if self._folder.exists(_STAGED):
-            self.append_new(self._spark.read.schema(ddl(self._schema)).parquet(self._folder / _STAGED))
-
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
-        values = self._folder.partitions(self._top)
-        return [f"{self._top}={value}" for value in values if partitions is None or value in partitions]
+        return [f"{self._top}={value}" for value in self.partitions() if partitions is None or value in partitions]
 
     def _leaf_folders(self, partitions: Collection[str] | None) -> list[str]:
         folders = self._folders(partitions)

@@ -11,7 +11,8 @@ from airshed.operators.readings import arrival_order, prepare_readings
 from airshed.operators.signals import SIGNALS, with_rolling_signals
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import counted_checkpoint
-from airshed.plans.frames import project
+from airshed.plans.frames import derive, project, stack
+from airshed.plans.sequences import last_row
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_readings, route_enriched
 from airshed.sources.stores import BY_RECORD_DATE, CityTable
@@ -81,6 +82,11 @@ def start_reports(
 def _report(batch: Batch, snapshot: CityTable, topics: Topics, settings: Settings) -> None:
     """Bring the batch's cities up to date in the table of all, and report on all."""
     scored = project(score_latest(project(batch.rows, *_REPORT_INPUTS), settings), *SNAPSHOT)
-    changed = counted_checkpoint(scored).rows
-    snapshot.upsert(changed)
-    publish_report(snapshot.read(), topics, batch.name, settings)
+    snapshot.restore()
+    both = stack(derive(snapshot.read(), is_new="false"), derive(scored, is_new="true"))
+    latest = counted_checkpoint(last_row(both, ["city_key"], ["is_new"])).rows
+    run_together(
+        latest.sparkSession,
+        lambda: publish_report(latest, topics, batch.name, settings),
+        lambda: snapshot.upsert(latest.where("is_new")),
+    )

@@ -76,9 +76,12 @@ def start_deviations(
     """Append to a `deviation_table` each raw reading's deviation from the baselines in force when it arrived."""
 
     def handle(batch: Batch) -> None:
-        # A retry may find other baselines than the first attempt did, so it looks under every version.
-        rows = batch.rows.join(target.read(), "reading_id", "anti") if batch.may_be_retry else batch.rows
+        rows, (first_id, last_id) = batch.rows, batch.figures
+        if batch.may_be_retry:
+            # The first attempt may have had other baselines, so its rows can lie under any version.
+            rows = rows.join(target.read(where=f"reading_id BETWEEN {first_id} AND {last_id}"), "reading_id", "anti")
         compared = with_baseline(rows, baselines.current(), arrival_order(batch.rows, batch.count))
         target.append(derive(compared, baseline_version=str(baselines.version)))
 
-    return start_batches(prepare_readings(readings).select("reading_id", "city_key", "aqi"), handle, folder, trigger)
+    aqis = prepare_readings(readings).select("reading_id", "city_key", "aqi")
+    return start_batches(aqis, handle, folder, trigger, figures=["min(reading_id)", "max(reading_id)"])

@@ -11,13 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.times import SECOND, instant_literal, utc_date
+from airshed.functions.times import DAY, SECOND, instant_literal, utc_date
 from airshed.jobs.ingestion import Responses
 from airshed.operators import ingestion
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack
-from airshed.schemas import GASES, PARTICULATES, POSITION, VALIDATION, WEATHER, pick
+from airshed.schemas import GASES, PARTICULATES, POSITION, VALIDATION, WEATHER, Schema, pick
 from airshed.sources.messages import route_readings
 from airshed.sources.responses import SECONDARY_NUMBERS
 from airshed.sources.tables import Table
@@ -123,15 +123,12 @@ def _publish(due: DataFrame, fetches: Table, topics: Topics, delivery: str) -> N
         topics.publish(route_readings(ingestion.as_readings(ingestion.with_validation(served))), delivery, count)
 
 
-def _timed_table(spark: SparkSession, path: str, schema: dict[str, str]) -> Table:
-    """A table keyed by its first column, and laid out by `micros`."""
-    return Table(spark, path, {**schema, "micros": "bigint"}, list(schema)[:1], {"day": _day("micros")}, ["micros"])
+def _timed_table(spark: SparkSession, path: str, schema: Schema) -> Table:
+    """A table keyed by its first column, and laid out by `micros` in days counted from 1970."""
+    by_day = {"day": f"unix_date({utc_date('timestamp_micros(micros)')})"}
+    return Table(spark, path, {**schema, "micros": "bigint"}, list(schema)[:1], by_day, ["micros"])
 
 
 def _between(table: Table, first: int, last: int) -> DataFrame:
-    days = f"date(day) BETWEEN {_day(first)} AND {_day(last)}"
-    return table.read(None if first <= last else [], f"{days} AND micros BETWEEN {first} AND {last}")
-
-
-def _day(micros: int | str) -> str:
-    return utc_date(f"timestamp_micros({micros})")
+    days = [day for day in table.partitions() if first <= last and first // DAY <= int(day) <= last // DAY]
+    return table.read(days, f"micros BETWEEN {first} AND {last}")

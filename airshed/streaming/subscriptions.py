@@ -28,6 +28,7 @@ def subscribe(
         raise ValueError(f"The start position must be one of {START_POSITIONS}")
     state = Folder(topics.spark, folder)
     if start == LATEST and not state.exists("subscribed"):
+        state.make("bookmark")
         # The past is not read, so one batch without a limit can step over all of it.
         await_all(job(topics.follow(topic, None, state / "bookmark"), folder=folder, trigger=UNTIL_CAUGHT_UP))
     state.make("subscribed")
