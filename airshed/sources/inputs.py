@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schemas import INPUT_TABLES, Schema, ddl
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class BatchLimit:
@@ -34,7 +36,21 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def follow_folder(spark: SparkSession, folder: str, schema: Schema, limit: BatchLimit | None) -> DataFrame:
     """Stream the Parquet files that land anywhere under a folder, oldest first. Without a limit, a batch takes all."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
+    reader = _stream_session(spark).readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
     if limit:
         reader.option(*(("maxFilesPerTrigger", limit.files) if limit.files else ("maxBytesPerTrigger", limit.bytes)))
     return reader.parquet(folder)
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """The caller's session, unless that would give one machine Spark's default of 200 state stores per operator.
+
+    Every batch commits them all, and adaptive execution cannot merge them. A copy of the session gets one per core.
+    """
+    if spark.conf.get(_PARTITIONS_SETTING, None) or not spark.sparkContext.master.startswith("local"):
+        return spark
+    copy = spark.newSession()
+    for setting, value in {**spark.conf.getAll, _PARTITIONS_SETTING: spark.sparkContext.defaultParallelism}.items():
+        if copy.conf.get(setting, None) != value:
+            copy.conf.set(setting, value)
+    return copy
