@@ -84,7 +84,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), floors:
     passes. A text without peers in `floors` has a null `floor`, and only the fixed bands judge it.
 
     Null and empty texts count zero throughout, have no ratio and are too short. Rows are judged each on its own, so
-    repeated rows and null ids come back as they are.
+    repeated rows and null ids come back as they are. A text of any length is measured whole.
     """
     judged = _judged(docs.select("doc_id", "text"), "text", rules, floors)
     compression = ("ratio", "floor", "n_chunks", "n_odd_chunks")

@@ -97,6 +97,11 @@ def test_positions_run_on_across_partitions(spark):
     assert tuples(rows, "position", "key") == list(enumerate([None, *range(-4_998, 1)]))
 
 
+def test_a_text_of_tens_of_megabytes_is_chunked_whole(spark):
+    (total,) = chunk_documents(corpus(spark, [prose(1, 50_000) * 100])).selectExpr("sum(bytes)").first()
+    assert total == 100 * len(prose(1, 50_000)) > 25_000_000
+
+
 def test_a_lone_document_meets_itself_and_an_empty_table_gives_nothing(spark):
     assert tuples(compare_neighbours(corpus(spark, ["one"])), "next_text", "near_next") == [("one", 1)]
     assert compare_neighbours(corpus(spark, [])).isEmpty() and chunk_documents(corpus(spark, [])).isEmpty()

@@ -1,8 +1,11 @@
 """Checked identifiers against plain patterns, and what bootstrapping adds. All identifiers are made up."""
 
 import hashlib
+import random
 import re
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -109,3 +112,33 @@ def test_redaction_merges_overlaps_and_keeps_all_rows_and_columns(spark):
 
 def test_an_empty_table_has_no_personal_data(spark):
     assert find_personal_data(corpus(spark, [])).isEmpty()
+
+
+def test_graph_scores_equal_plain_loops(spark):
+    rng, rules = random.Random(6), Bootstrap(min_confidence=0.35)
+    values = [*(f"+44 20 7946 {n:04}" for n in range(25)), *(f"10.0.0.{n}" for n in range(25))]
+    values += [f"555-01{n:02}-77" for n in range(30)]
+    pools = {"call": values[:25] + values[50:58], "host": values[25:50] + values[58:62]}
+    pools |= {"fax": values[50:58] + values[62:66], "lot": values[64:]}
+    texts = [f"{cue} {rng.choice(pool)}" for cue, pool in pools.items() for _ in range(120)]
+
+    graph, known = defaultdict(set), {}
+    for text in texts:
+        (found,) = mentions(text)
+        graph[found.before[0]].add(found.value)
+        known |= {found.value: (1, found.kind)} if found.kind else {}
+    checked = set(known)
+    for _ in range(rules.iterations):
+        offers = defaultdict(list)
+        for instances in graph.values():
+            trust = Counter()
+            for confidence, kind in (known[value] for value in instances & set(known)):
+                trust[kind] += confidence / (len(instances) + rules.doubt)
+            for value in instances - set(known):
+                offers[value] += [(score, kind) for kind, score in trust.items() if score >= rules.min_confidence]
+        known |= {value: max(made) for value, made in offers.items() if made}
+
+    spans = tuples(discover(corpus(spark, texts), bootstrap=rules).spans, "document.doc_id", "confidence", "kind")
+    added = {value: (pytest.approx(known[value][0], abs=1e-5), known[value][1]) for value in set(known) - checked}
+    assert {texts[doc_id].partition(" ")[2]: tuple(rest) for doc_id, *rest in spans} == added
+    assert len({round(confidence, 4) for _, confidence, _ in spans}) == 3 and len(added) < 30

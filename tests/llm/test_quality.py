@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from airshed.llm.quality import Band, QualityRules, drop_low_quality, judge_quality
+import zstandard
+
+from airshed.llm.quality import PROSE_BANDS, Band, QualityRules, drop_low_quality, judge_quality
 from airshed.llm.queries import quality_report, read_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import column, tuples
@@ -72,3 +74,26 @@ def test_the_filter_keeps_columns_repeated_rows_and_null_ids(spark):
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns and tuples(kept) == tuples(docs.where("doc_id IS NULL"))
     assert drop_low_quality(docs.limit(0)).isEmpty() and judge_quality(docs).count() == 4
+
+
+def test_verdicts_equal_a_plain_loop_over_bands_and_chunks(spark):
+    compress, rng = zstandard.ZstdCompressor(level=3, write_content_size=False).compress, random.Random(4)
+
+    def is_within(data: bytes) -> bool:
+        band = [band for band in PROSE_BANDS if band.min_bytes <= len(data)][-1]
+        return band.low <= (len(compress(data)) - len(compress(b""))) / len(data) <= band.high
+
+    def is_kept(text: str) -> bool:
+        data = text.encode()
+        chunks = [data[: start + 1_024][-1_024:] for start in range(0, len(data), 1_024)] if len(data) >= 1_024 else []
+        odd_chunks = sum(not is_within(chunk) for chunk in chunks)
+        return not plain_counts(text)[-1] and is_within(data) and 10 * odd_chunks <= 3 * len(chunks)
+
+    def junk(size: int) -> str:
+        """Noise or padding, made up for the test."""
+        return rng.choice([base64.b85encode(rng.randbytes(size)).decode(), "-" * size])
+
+    texts = [f"{prose(n, rng.choice([12, 80, 400, 2_000]))} {junk(rng.randrange(2 << n % 14))}" for n in range(300)]
+    judged = judge_quality(corpus(spark, texts))
+    assert column(judged, "kept", by="doc_id") == [is_kept(text) for text in texts]
+    assert {(None,), ("repetitive",), ("incompressible",), ("odd_chunks",)} <= set(tuples(judged, "reason"))
