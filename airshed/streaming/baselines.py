@@ -3,6 +3,8 @@
 import time
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,14 +41,27 @@ class RefreshingBaselines:
     def current(self) -> DataFrame:
         """The baselines in force. A table that is empty or in the middle of a rebuild is tried again on every call."""
         now = self._clock()
-        if now >= self._due_at and not (self.version and self._table.is_being_written):
-            rows = self._table.read()
-            self._copy, count, (self.version,) = counted_checkpoint(rows, "coalesce(max(version), 0)")
-            is_whole = not self._table.is_being_written and {*rows.inputFiles()} == {*self._table.read().inputFiles()}
-            if count and is_whole:
-                self._due_at = now + self._refresh_seconds
+        if now >= self._due_at and self._refresh():
+            self._due_at = now + self._refresh_seconds
         return self._copy
 
+    def _refresh(self) -> bool:
+        """Copy the table, and say whether that is a whole version. If not, an earlier copy stays in force."""
+        rows = self._table.read()
+
+        def is_unchanged() -> bool:
+            return not self._table.is_being_written and {*rows.inputFiles()} == {*self._table.read().inputFiles()}
+
+        try:
+            copy, count, (version,) = counted_checkpoint(rows, "coalesce(max(version), 0)")
+        except (Py4JJavaError, PySparkException):
+            if self._copy is None or is_unchanged():
+                raise
+            return False
+        if (is_whole := is_unchanged()) or not self.version:
+            self._copy, self.version = copy, version
+        return is_whole and count > 0
+
 
 def live_deviations(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """Each raw reading's `DEVIATION`, by a stream-static join that keeps no state.

@@ -215,6 +215,20 @@ def test_a_running_stream_takes_new_baselines_only_after_the_interval(spark, fra
     assert tuples(target.read(), "baseline_version", "baseline_aqi") == [(1, 1), (1, 1), (3, 3601)]
 
 
+def test_baselines_in_the_middle_of_a_rebuild_are_not_taken(spark, frame, tmp_path, fail_once):
+    table = BaselineTable(spark, tmp_path / "baselines")
+    in_force = RefreshingBaselines(table, refresh_seconds=0)
+    table.replace(frame(BASELINE, [{"city_key": f"c{n}"} for n in range(20)]))
+    assert in_force.current().count() == 20
+
+    fail_once("baselines")
+    with pytest.raises(OSError, match="storage went away"):
+        table.replace(frame(BASELINE, [{"city_key": "arden"}]))
+    assert table.read().count() < in_force.current().count() == 20
+    table.replace(frame(BASELINE, [{"city_key": "arden"}]))
+    assert tuples(in_force.current(), "city_key", "version") == [("arden", 2)]
+
+
 def test_current_conditions_do_not_depend_on_batch_order(spark, tmp_path, feeder):
     target = monitoring.conditions_table(spark, tmp_path / "conditions")
     feed = feeder(READING, partial(monitoring.start_conditions, target=target))
