@@ -25,6 +25,7 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
     "parquet.bloom.filter.enabled#city_key": "true",
     "parquet.bloom.filter.expected.ndv#city_key": "10000",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 

@@ -8,7 +8,7 @@ from airshed.operators import alerts
 from airshed.operators.dashboard import SERIES_LENGTH, SERIES_POINT
 from airshed.operators.enrichment import with_record_time
 from airshed.operators.histories import NETWORK_ALERT_LIMIT
-from airshed.operators.readings import arrival_order, newest_per_city
+from airshed.operators.readings import arrival_order
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
@@ -30,11 +30,12 @@ class NewestRows(CityTable):
 
     def offer(self, rows: DataFrame) -> None:
         """Take in the rows that are among their city's last. Offering them again changes nothing."""
-        offered = newest_per_city(project(rows, *self._schema), self._count)
-        is_repeat = "reading_id <=> lag(reading_id) OVER (PARTITION BY city_key ORDER BY reading_id DESC)"
+        by_recency = "OVER (PARTITION BY city_key ORDER BY reading_id DESC)"
 
         def newest(stored: DataFrame) -> DataFrame:
-            return newest_per_city(derive(stack(stored, offered), again=is_repeat).where("NOT again"), self._count)
+            ranked = derive(stack(stored, project(rows, *self._schema)), recency=f"dense_rank() {by_recency}")
+            kept = derive(ranked.where(f"recency <= {self._count}"), before=f"lag(reading_id) {by_recency}")
+            return kept.where("reading_id IS DISTINCT FROM before")
 
         self.rewrite(self.partitions_of(rows), newest)
 

@@ -10,6 +10,7 @@ from airshed.queries.catalog import QUERIES
 from airshed.queries.plain_sql import statement
 from airshed.schemas import ENRICHED
 from airshed.sources.stores import Histories
+from airshed.streaming.notifications import NotificationStores
 from tests.support import assert_matches_sql, at
 
 
@@ -62,6 +63,18 @@ def test_latest_state_is_cut_down_before_the_shuffle(spark, data_dir, plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan(QUERIES["latest_per_city"](spark, data_dir)))
 
 
+def test_a_hot_city_is_cut_down_before_it_meets_its_stored_series(spark, frame, plan, tmp_path, monkeypatch):
+    series, plans = NotificationStores(spark, tmp_path).series, []
+    monkeypatch.setattr(series, "append", lambda rows: plans.append(plan(rows)))
+    series.offer(frame(ENRICHED, [{"reading_id": n, "city_key": "arden"} for n in range(99)]))
+    assert re.search(r"WindowGroupLimit .* 50, Partial", plans[0]) and plans[0].count("Exchange") == 1
+
+
+def test_a_profile_is_pivoted_where_its_request_was_shuffled_to(spark, data_dir, plan):
+    text = plan(QUERIES["comparison_profile"](spark, data_dir))
+    assert text.count("Exchange hashpartitioning(request_id") == 1 and "Python" not in text
+
+
 def test_a_range_query_prunes_days_and_pushes_its_city_down(spark, frame, plan, tmp_path):
     stores = Histories(spark, tmp_path)
     store_metrics(frame(ENRICHED, [{"reading_id": 1, "received_at": at()}]), stores)
