@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.joins import with_group_values
 from airshed.llm.ordering import numbered
-from airshed.plans.checkpoints import working_tables, written
+from airshed.plans.checkpoints import ROWS_FOR_ONE_TASK, working_tables, written
 from airshed.plans.frames import derive, project, summarise
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -82,10 +82,15 @@ def _proved(leaves: DataFrame, fan_out: int) -> DataFrame:
 
 def _levels(nodes: DataFrame, fan_out: int) -> list[DataFrame]:
     """The stored levels from some nodes up to the one that has a single node per tree."""
-    levels = [written(nodes)]
+
+    def stored(level: DataFrame) -> DataFrame:
+        level = written(level)
+        return level.coalesce(1) if level.count() <= ROWS_FOR_ONE_TASK else level
+
+    levels = [stored(nodes)]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     while fan_out ** (len(levels) - 1) < widest:
-        levels.append(written(_parents(levels[-1], fan_out)))
+        levels.append(stored(_parents(levels[-1], fan_out)))
     return levels
 
 

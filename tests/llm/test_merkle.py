@@ -57,7 +57,7 @@ def assert_equals_plain_manifest(docs, fan_out: int) -> None:
     )
 
 
-@pytest.mark.parametrize(("fan_out", "largest"), [(16, 257), (2, 17)])
+@pytest.mark.parametrize(("fan_out", "largest"), [(16, 33_000), (2, 17)])
 def test_trees_of_every_shape_equal_plain_ones(spark, fan_out, largest):
     # The last two names sort differently in UTF-8 and UTF-16.
     sizes = {None: 3, "": 1, "hot": largest, "full": 16, "～": 2, "😀": 17, **{f"s{n}": 1 for n in range(11)}}
