@@ -74,6 +74,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": histories.RETENTION_DAYS, "help": "how many days to keep"},
     "--now": {"type": _instant, "help": "the current time in ISO-8601, if not the clock's"},
     "--refresh-seconds": {"type": float, "default": REFRESH_SECONDS, "help": "how often to look for new baselines"},
+    "--patience-seconds": {"type": int, "help": "the most time between a poll's two responses; bounds the state"},
     "--until": {"type": _instant, "required": True, "help": "a time in ISO-8601"},
     "--once": {
         "dest": "trigger",
@@ -244,7 +245,8 @@ def live_ingestion(spark: SparkSession, options: Options) -> None:
     feeds = (follow_folder(spark, f"{options.landing}/{f}", INPUT_TABLES[f], None) for f in ingestion.Responses._fields)
     Folder(spark, options.progress).make("")
     responses, progress = ingestion.Responses(*feeds), follow_folder(spark, options.progress, PROGRESS_MARK, None)
-    await_all(start_ingestion(responses, progress, _topics(spark, options), options.state, options.trigger))
+    topics = _topics(spark, options)
+    await_all(start_ingestion(responses, progress, topics, options.state, options.trigger, options.patience_seconds))
 
 
 def mark_progress(spark: SparkSession, options: Options) -> None:
@@ -315,7 +317,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     list_urgent: ("--stores", "--levels", "--output"),
     look_up: ("store", "--stores", "--named", "--output"),
     look_up_baseline: ("--baselines", "--named", "--output"),
-    live_ingestion: ("--landing", "--progress", "--topics", "--state", "--once"),
+    live_ingestion: ("--landing", "--progress", "--topics", "--state", "--once", "--patience-seconds"),
     mark_progress: ("--progress", "--until"),
     live_routing: ("--readings", "--topics", "--state", *_BATCHES),
     live_analytics: (

@@ -9,6 +9,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.times import DAY, SECOND, instant_literal, utc_date
@@ -19,7 +20,7 @@ from airshed.plans.checkpoints import counted_checkpoint
 from airshed.plans.frames import derive, project, stack
 from airshed.schemas import GASES, PARTICULATES, POSITION, VALIDATION, WEATHER, Schema, pick
 from airshed.sources.messages import route_readings
-from airshed.sources.responses import SECONDARY_NUMBERS
+from airshed.sources.responses import SECONDARY_NUMBERS, parse_pollution, parse_secondary, parse_weather
 from airshed.sources.tables import Table
 from airshed.sources.topics import Topics
 from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
@@ -58,20 +59,37 @@ def late_fetch_table(spark: SparkSession, folder: str) -> Table:
     return _timed_table(spark, f"{folder}/late_fetches", _FETCH)
 
 
-def paired_polls(weather_polls: DataFrame, pollution_polls: DataFrame) -> DataFrame:
+def paired_polls(responses: Responses, progress: DataFrame, patience_seconds: int | None = None) -> DataFrame:
     """Each poll once, as soon as a usable response of either stream has landed; `micros` is the later one's time.
 
-    There is no watermark, so a side waits for the other without limit and a copy is known however late it lands. In
-    return, Spark's state store keeps every poll's parsed values. The position is the requested one, which the second
-    source is matched by; the weather provider's own is `answered_latitude` and `answered_longitude`.
+    By default a side waits for the other without limit, and a copy is known however late it lands. In return, Spark's
+    state store keeps every poll's parsed values. With `patience_seconds`, two sides pair only if they were fetched at
+    most so far apart, and each leaves the state once the marks have passed it by twice that time.
+
+    The position is the requested one, which the second source is matched by; the weather provider's own is
+    `answered_latitude` and `answered_longitude`.
     """
-    weather = project(ingestion.flatten_weather(weather_polls), "poll_id", *WEATHER, other_at="fetched_at", **_ANSWERED)
-    pairs = ingestion.flatten_pollution(pollution_polls).join(weather, "poll_id")
+    weather, pollution = (
+        _first_copies(parsed.where("usable"), "poll_id", progress, patience_seconds)
+        for parsed in (parse_weather(responses.weather_polls), parse_pollution(responses.pollution_polls))
+    )
+    weather = project(weather, "poll_id AS other_id", *WEATHER, other_at="fetched_at", **_ANSWERED)
+    is_pair = "poll_id = other_id"
+    if patience_seconds is not None:
+        # Spark derives from this range how long it has to keep either side.
+        patience = f"INTERVAL {patience_seconds} SECONDS"
+        is_pair += f" AND other_at >= fetched_at - {patience} AND other_at <= fetched_at + {patience}"
+    pairs = pollution.join(weather, F.expr(is_pair))
     return project(pairs, *_PAIR, micros="unix_micros(greatest(fetched_at, other_at))")
 
 
 def start_ingestion(
-    responses: Responses, progress: DataFrame, topics: Topics, folder: str, trigger: Trigger = AS_DATA_ARRIVES
+    responses: Responses,
+    progress: DataFrame,
+    topics: Topics,
+    folder: str,
+    trigger: Trigger = AS_DATA_ARRIVES,
+    patience_seconds: int | None = None,
 ) -> StreamingQuery:
     """Publish each poll's reading once, in whatever order and however often its responses land.
 
@@ -79,7 +97,13 @@ def start_ingestion(
     responses. So a mark releases the pairs between the mark before and itself, and none needs ticking off. A fetch
     that breaks a mark is logged and kept in the `late_fetch_table`, and still serves the polls that are not yet
     published. The four streams must have no batch limit, or a mark could overtake the responses that it covers.
+
+    The job's state grows with every poll unless it is given `patience_seconds`. That is a second promise: a poll's two
+    responses are fetched at most so far apart, and none breaks a mark by that much. Responses beyond it may go unused,
+    and only a batch run recovers them. It has to be chosen before the first start in a `folder`.
     """
+    if patience_seconds is not None and patience_seconds < 1:
+        raise ValueError("The patience must be at least a second")
     spark = progress.sparkSession
     pairs, fetches = _timed_table(spark, f"{folder}/pairs", _PAIR), _timed_table(spark, f"{folder}/fetches", _FETCH)
     marks, late_fetches = _timed_table(spark, f"{folder}/marks", {"batch": "string"}), late_fetch_table(spark, folder)
@@ -106,15 +130,27 @@ def start_ingestion(
             batch.append(marks, spark.sql(f"SELECT '{batch.name}' AS batch, {horizon}L AS micros"))
             promised = horizon
 
+    fetched = _first_copies(parse_secondary(responses.secondary_fetches), "fetch_id", progress, patience_seconds)
     # Marks come first, so that Spark looks for them before it looks for the responses that they cover.
     events = stack(
         project(progress, mark="unix_micros(fetched_at)"),
-        paired_polls(responses.weather_polls, responses.pollution_polls),
-        derive(ingestion.flatten_secondary(responses.secondary_fetches), micros="unix_micros(fetched_at)"),
+        paired_polls(responses, progress, patience_seconds),
+        derive(fetched, micros="unix_micros(fetched_at)"),
     )
     return start_batches(events, handle, folder, trigger, figures=[f"coalesce(max(mark), {_NO_MARK})"])
 
 
+def _first_copies(parsed: DataFrame, key: str, progress: DataFrame, patience_seconds: int | None) -> DataFrame:
+    """Each response once. With a patience, the marks come along as rows without a `key` and bring the watermark.
+
+    They alone move it, so a response with a time far in the future pushes no other out of the state.
+    """
+    if patience_seconds is None:
+        return parsed.dropDuplicates([key])
+    marks = progress.withWatermark("fetched_at", f"{patience_seconds} seconds")
+    return stack(marks, parsed).dropDuplicates([key, "fetched_at"])
+
+
 def _publish(due: DataFrame, fetches: Table, topics: Topics, delivery: str) -> None:
     due, count, (first, last) = counted_checkpoint(due, "unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))")
     if count:
