@@ -18,7 +18,7 @@ from airshed.operators.network import rank_cities
 from airshed.plans.checkpoints import written
 from airshed.queries.archive import Archive
 from airshed.queries.catalog import QUERIES
-from airshed.schemas import INPUT_TABLES, READING
+from airshed.schemas import READING
 from airshed.session import build_session
 from airshed.settings import Settings
 from airshed.sources.files import Folder
@@ -30,7 +30,8 @@ from airshed.streaming import monitoring
 from airshed.streaming.analytics import start_analytics
 from airshed.streaming.baselines import REFRESH_SECONDS, RefreshingBaselines, start_fixed_deviations
 from airshed.streaming.batches import AS_DATA_ARRIVES, UNTIL_CAUGHT_UP, Job, await_all
-from airshed.streaming.ingestion import PROGRESS_MARK, progress_mark, start_ingestion
+from airshed.streaming.ingestion import progress_mark, start_ingestion
+from airshed.streaming.landing import PROGRESS, Landing
 from airshed.streaming.notifications import NotificationStores, start_notifications
 from airshed.streaming.routing import start_reading_routes
 from airshed.streaming.subscriptions import EARLIEST, START_POSITIONS, subscribe
@@ -51,9 +52,8 @@ _OPTIONS = {
     "--target": {"required": True, "help": "the folder that the job writes its files to"},
     "--csv": {"required": True, "help": "a CSV file, or a folder or glob of them"},
     "--data": {"required": True, "help": "the folder of the input tables"},
-    "--landing": {"required": True, "help": "the folder with a subfolder of Parquet files per provider feed"},
+    "--landing": {"required": True, "help": "the folder with a subfolder per provider feed, and one of progress marks"},
     "--readings": {"required": True, "help": "the folder in which Parquet files of raw readings land"},
-    "--progress": {"required": True, "help": "a folder of marks that say up to when all responses have landed"},
     "--baselines": {"required": True, "help": "the baseline table"},
     "--table": {"required": True, "help": "a stored table"},
     "--stores": {"required": True, "help": "the folder of the stored tables"},
@@ -242,16 +242,14 @@ def look_up_baseline(spark: SparkSession, options: Options) -> None:
 
 def live_ingestion(spark: SparkSession, options: Options) -> None:
     """Pair provider responses as they land, and publish each reading once a progress mark covers it."""
-    feeds = (follow_folder(spark, f"{options.landing}/{f}", INPUT_TABLES[f], None) for f in ingestion.Responses._fields)
-    Folder(spark, options.progress).make("")
-    responses, progress = ingestion.Responses(*feeds), follow_folder(spark, options.progress, PROGRESS_MARK, None)
+    responses, progress = Landing(spark, options.landing).follow(_limit(options))
     topics = _topics(spark, options)
     await_all(start_ingestion(responses, progress, topics, options.state, options.trigger, options.patience_seconds))
 
 
 def mark_progress(spark: SparkSession, options: Options) -> None:
     """Tell live ingestion that all responses fetched up to a time have landed."""
-    progress_mark(spark, options.until).write.parquet(options.progress, mode="append")
+    Landing(spark, options.landing).land(PROGRESS, progress_mark(spark, options.until))
 
 
 def live_routing(spark: SparkSession, options: Options) -> None:
@@ -317,8 +315,8 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     list_urgent: ("--stores", "--levels", "--output"),
     look_up: ("store", "--stores", "--named", "--output"),
     look_up_baseline: ("--baselines", "--named", "--output"),
-    live_ingestion: ("--landing", "--progress", "--topics", "--state", "--once", "--patience-seconds"),
-    mark_progress: ("--progress", "--until"),
+    live_ingestion: ("--landing", "--topics", "--state", *_BATCHES, "--patience-seconds"),
+    mark_progress: ("--landing", "--until"),
     live_routing: ("--readings", "--topics", "--state", *_BATCHES),
     live_analytics: (
         *_SUBSCRIPTION, "--baselines", "--refresh-seconds", "--window-size", "--anomaly-multiplier", "--min-cities",

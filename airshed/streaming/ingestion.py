@@ -96,7 +96,8 @@ def start_ingestion(
     A poll is published as soon as the newest `PROGRESS_MARK` so far in the stream `progress` covers both its
     responses. So a mark releases the pairs between the mark before and itself, and none needs ticking off. A fetch
     that breaks a mark is logged and kept in the `late_fetch_table`, and still serves the polls that are not yet
-    published. The four streams must have no batch limit, or a mark could overtake the responses that it covers.
+    published. No mark may overtake the responses that it covers, so the streams are those of one `Landing`, or else
+    have no batch limit.
 
     The job's state grows with every poll unless it is given `patience_seconds`. That is a second promise: a poll's two
     responses are fetched at most so far apart, and none breaks a mark by that much. Responses beyond it may go unused,

@@ -18,7 +18,8 @@ from airshed.sources.files import Folder
 from airshed.sources.inputs import DEFAULT_LIMIT, BatchLimit, follow_folder
 from airshed.sources.topics import Topics
 from airshed.streaming.batches import UNTIL_CAUGHT_UP, Job, await_all
-from airshed.streaming.ingestion import PROGRESS_MARK, progress_mark, start_ingestion
+from airshed.streaming.ingestion import progress_mark, start_ingestion
+from airshed.streaming.landing import PROGRESS, Landing
 
 REPLAY_STAGES = 2
 
@@ -74,13 +75,11 @@ def replay_responses(responses: Responses, topics: Topics, folder: str, marks: S
     others a stage earlier.
     """
     spark = responses.weather_polls.sparkSession
-    inboxes = [Inbox(spark, f"{folder}/{name}", dict(feed.dtypes)) for name, feed in responses._asdict().items()]
-    progress = Inbox(spark, f"{folder}/progress", PROGRESS_MARK)
-    streams = Responses(*(inbox.follow(limit=None) for inbox in inboxes))
+    landing, feeds = Landing(spark, f"{folder}/landing"), responses._asdict()
     end = summarise(stack(*(feed.select("fetched_at") for feed in responses)), fetched_at="max(fetched_at)")
     due = " + ".join(["0", *(f"int(fetched_at > {instant_literal(mark)})" for mark in marks)])
     for stage, mark in enumerate([*(progress_mark(spark, mark) for mark in marks), end]):
         share = f"greatest({due} - pmod(xxhash64(fetched_at), 2), 0) = {stage}"
-        run_together(spark, *(partial(inbox.deliver, feed.where(share)) for inbox, feed in zip(inboxes, responses)))
-        progress.deliver(mark)
-        await_all(start_ingestion(streams, progress.follow(limit=None), topics, folder, UNTIL_CAUGHT_UP))
+        run_together(spark, *(partial(landing.land, name, feed.where(share)) for name, feed in feeds.items()))
+        landing.land(PROGRESS, mark)
+        await_all(start_ingestion(*landing.follow(), topics, folder, UNTIL_CAUGHT_UP))

@@ -77,13 +77,13 @@ def test_live_ingestion_publishes_once_progress_is_marked(spark, frame, tmp_path
     polls = [(1, "Arden", 0, 0, at(), '{"list":[{}]}')]
     for feed, rows in {"weather_polls": polls, "pollution_polls": polls, "secondary_fetches": []}.items():
         frame(INPUT_TABLES[feed], rows).write.parquet(f"{tmp_path}/landing/{feed}")
-    progress, *others = (f"--{name}={tmp_path / name}" for name in ("progress", "landing", "topics", "state"))
+    landing, *others = (f"--{name}={tmp_path / name}" for name in ("landing", "topics", "state"))
     topics = FolderTopics(spark, tmp_path / "topics")
 
-    main(["live-ingestion", progress, *others, "--once"])
+    main(["live-ingestion", landing, *others, "--once"])
     assert topics.read(RAW_TOPIC).isEmpty()
-    main(["mark-progress", progress, f"--until={at()}"])
-    main(["live-ingestion", progress, *others, "--once"])
+    main(["mark-progress", landing, f"--until={at()}"])
+    main(["live-ingestion", landing, *others, "--once"])
     assert tuples(topics.read(RAW_TOPIC), "message_id") == [(1,)]
 
 
