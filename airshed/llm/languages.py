@@ -6,6 +6,7 @@ multiplying them. Adding up trigram vectors bundles them into the profile of a d
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 2_048
 # Bounds the profiles, which every task holds, to 64 MB at the default size.
 MAX_LANGUAGES = 4_096
+# How much text is turned into trigrams at once.
+PIECE_CHARACTERS = 1 << 19
 
 _GRAM = 3
 _POINT_BITS = 21
@@ -52,7 +55,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Langua
             bundles = _bundle(*entries, np.zeros((len(coded.dictionary), dimensions)))
             yield pa.record_batch({"lang": coded.dictionary, "vector": pa.array(list(bundles))})
 
-    counts = count_keys(labelled, lambda texts: _trigrams(texts)[0], F.col("lang"), "text")
+    counts = count_keys(labelled, lambda piece: _trigrams(piece)[0], F.col("lang"), "text", _pieces)
     bundles = counts.mapInArrow(bundle_counts, "lang string, vector array<double>")
     sums = summarise(project(bundles, "lang", "posexplode(vector)"), ["lang", "pos"], total="sum(col)")
     profiles = summarise(sums, ["lang"], vector="sort_array(collect_list(struct(pos, total))).total")
@@ -68,7 +71,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Only the text is looked at. It is `und` with score 0 if it is null or has no letter, or if no language was
     learned. A tie goes to the first language in order. Repeated rows and null ids come back as they are. A text of any
-    length counts whole, and takes its task about sixty bytes of memory a character.
+    length counts whole. It is read in pieces, so its task holds only the text and a count for each distinct trigram.
     """
     names = np.array([*profiles.languages, UNDETERMINED], object)
     shared = docs.sparkSession.sparkContext.broadcast(profiles.prototypes)
@@ -86,26 +89,46 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.select("doc_id", predicted.alias("predicted")).select("doc_id", "predicted.*")
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each letter between its neighbours, in lower case and as one number, and its text. Other signs are spaces."""
+def _pieces(texts: pa.Array) -> Iterator[str]:
+    """The texts between spaces, in pieces that overlap just so far that every trigram lies in exactly one."""
     joined = " ".join(["", *texts.to_pylist(), ""])
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
+    for start in range(0, len(joined), PIECE_CHARACTERS):
+        yield joined[start : start + PIECE_CHARACTERS + _GRAM - 1]
+
+
+def _trigrams(piece: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter between its neighbours, in lower case and as one number, and its start. Other signs are spaces."""
+    points = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.int64)
     folded = np.bincount(points)
     used = np.flatnonzero(folded)
     folded[used] = [ord(sign.lower()[0]) if sign.isalpha() else _SPACE for sign in map(chr, used)]
     letters = folded[points]
-    is_letter = letters[1:-1] != _SPACE
+    starts = np.flatnonzero(letters[1:-1] != _SPACE)
     packed = (letters[:-2] << 2 * _POINT_BITS) | (letters[1:-1] << _POINT_BITS) | letters[2:]
-    rows = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy() + 1)[:-1]
-    return packed[is_letter], rows[is_letter]
+    return packed[starts], starts
+
+
+def _piece_counts(texts: pa.Array) -> Iterator[pa.Table]:
+    """For each piece, how often (`n`) each `trigram` occurs in each `row`. Equal trigrams are adjacent."""
+    ends = np.cumsum(pc.utf8_length(texts).to_numpy() + 1)
+    for number, piece in enumerate(_pieces(texts)):
+        trigrams, starts = _trigrams(piece)
+        per_row = np.diff(np.searchsorted(starts, ends - number * PIECE_CHARACTERS), prepend=0)
+        coded, rows = pa.array(trigrams).dictionary_encode(), np.repeat(np.arange(len(texts)), per_row)
+        cells, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * len(texts) + rows, return_counts=True)
+        indexes, rows = np.divmod(cells, len(texts))
+        yield pa.table({"trigram": coded.dictionary.take(indexes), "row": rows, "n": counts})
+
+
+def _added(counts: pa.Table, more: pa.Table) -> pa.Table:
+    cells = pa.concat_tables([counts, more]).group_by(["trigram", "row"], use_threads=False)
+    return cells.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).sort_by("trigram")
 
 
 def _document_vectors(texts: pa.Array, dimensions: int) -> np.ndarray:
-    trigrams, rows = _trigrams(texts)
-    coded = pa.array(trigrams).dictionary_encode()
-    cells, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * len(texts) + rows, return_counts=True)
-    indexes, rows = np.divmod(cells, len(texts))
-    return _bundle(coded.dictionary.to_numpy()[indexes], rows, counts, np.zeros((len(texts), dimensions), np.float32))
+    counts = reduce(_added, _piece_counts(texts))
+    entries = (counts[name].to_numpy() for name in ("trigram", "row", "n"))
+    return _bundle(*entries, np.zeros((len(texts), dimensions), np.float32))
 
 
 def _bundle(trigrams: np.ndarray, rows: np.ndarray, counts: np.ndarray, bundles: np.ndarray) -> np.ndarray:

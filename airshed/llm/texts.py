@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
+Piece = TypeVar("Piece")
+
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, each of at most `BLOCK_BYTES` plus one text."""
@@ -70,15 +72,21 @@ def per_matching_text(find: Callable[[str], list], hint: str, kind: str, column:
     return per_block(kernel, f"array<{kind}>", column)
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], label: Column, column: str) -> DataFrame:
-    """How often (`n`) each integer `key` occurs in the texts of each non-null `label`. Blocks are counted first."""
+def count_keys(
+    rows: DataFrame,
+    keys_of: Callable[[Piece], np.ndarray],
+    label: Column,
+    column: str,
+    cut: Callable[[pa.Array], Iterator[Piece]] = blocks,
+) -> DataFrame:
+    """How often (`n`) each integer `key` occurs in the texts of each non-null `label`. Each piece is counted first."""
     labelled = rows.select(label.alias("label"), text_for_python(column).alias("text")).where("label IS NOT NULL")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch["label"].unique():
-                for block in blocks(batch["text"].filter(pc.equal(batch["label"], value))):
-                    keys, counts = np.unique(keys_of(block).view(np.int64), return_counts=True)
+                for piece in cut(batch["text"].filter(pc.equal(batch["label"], value))):
+                    keys, counts = np.unique(keys_of(piece).view(np.int64), return_counts=True)
                     yield pa.record_batch({"label": pa.repeat(value, len(keys)), "key": keys, "n": counts})
 
     counted = labelled.mapInArrow(count, f"label {dict(labelled.dtypes)['label']}, key bigint, n bigint")

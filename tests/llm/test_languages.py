@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from airshed.llm.languages import identify_languages, learn_languages
+from airshed.llm.languages import PIECE_CHARACTERS, identify_languages, learn_languages
 from airshed.llm.queries import language_report, read_table
 from airshed.llm.texts import combine
 from tests.llm.support import ODD_TEXTS, corpus, with_clashes
@@ -56,6 +56,18 @@ def test_the_score_is_the_cosine_of_bundled_trigrams(spark, profiles):
         assert score == pytest.approx(plain_vector(text) @ plain_vector(example["text"]), abs=1e-6)
 
 
+def test_trigrams_at_the_seam_of_two_pieces_count_once(spark):
+    texts = [" " * (PIECE_CHARACTERS - shift) + "north wind" + "." * PIECE_CHARACTERS + "north" for shift in range(8)]
+    learned = learn_languages(corpus(spark, [{"lang": "en", "text": texts[3]}]))
+    assert learned.prototypes[0] == pytest.approx(plain_vector("north wind north"))
+    assert column(identify_languages(corpus(spark, texts), learned), "score", by="doc_id") == [1] * len(texts)
+
+
+def test_a_text_of_tens_of_megabytes_is_read_to_its_end(spark, profiles):
+    text = f"repeat('. ', 15000000 + int(id)) || '{EXAMPLES[1]['text']}' AS text"
+    assert tuples(identify_languages(spark.range(1).selectExpr("id AS doc_id", text), profiles)) == [(0, "ru", 1)]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
     texts = [*ODD_TEXTS, "½ ² 😀 _"]
     predicted = column(identify_languages(with_clashes(corpus(spark, texts)), profiles), "lang_pred", by="doc_id")
