@@ -14,8 +14,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.joins import document_key, look_up
 from airshed.llm.ordering import with_next
 from airshed.llm.texts import as_bytes, clean_text, per_block, scramble
+from airshed.plans.checkpoints import working_tables, written
+from airshed.plans.frames import derive, summarise
 
 # Each step shifts the hash by one bit, so it forgets a byte after as many steps as it has bits.
 WINDOW_BYTES = 16
@@ -92,6 +95,25 @@ def compare_neighbours(docs: DataFrame, chunking: Chunking = Chunking()) -> Data
     return paired.withColumn("near_next", containment("fingerprint", "next_fingerprint")).drop("next_fingerprint")
 
 
+def containment_in_corpus(docs: DataFrame, corpus: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """For each `doc_id`, the `containment` of its fingerprint in the chunks of a whole other corpus.
+
+    This tells how much of a new crawl an earlier one already holds, even where a page is pieced together from several.
+    No pairs of documents are formed, and a chunk that very many share is spread over tasks.
+
+    A null or empty text gets 0, and so does every text against an empty corpus. A repeated row comes back once, and
+    different texts under one id, or under none, each get their own row. Texts of any length are chunked whole. Empty
+    `docs` give no rows, and other columns are ignored.
+    """
+    chunk, size = F.explode_outer(fingerprint("text", chunking)).alias("chunk"), f"chunk & {_LENGTH_MASK}"
+    with working_tables(docs.sparkSession) as store:
+        known = derive(store(corpus.select(chunk).distinct()), is_known="true")
+        own = store(docs.select(F.expr(document_key()).alias("document"), chunk))
+        matched = look_up(own, known, "chunk", "document", "left")
+        share = f"coalesce(sum({size}) FILTER (WHERE is_known) / sum({size}), 0)"
+        return written(summarise(matched, ["document"], containment=share).select("document.doc_id", "containment"))
+
+
 def _gear_hashes(data: bytes) -> np.ndarray:
     """The rolling `hash = 2 * hash + GEAR[byte]` after every byte. Each pass doubles the bytes that it covers."""
     hashes = GEAR[np.frombuffer(data, np.uint8)]

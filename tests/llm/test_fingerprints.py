@@ -10,6 +10,7 @@ from airshed.llm.fingerprints import (
     chunk_documents,
     compare_neighbours,
     containment,
+    containment_in_corpus,
     fingerprint,
     spelled_out,
 )
@@ -110,3 +111,21 @@ def test_a_lone_document_meets_itself_and_an_empty_table_gives_nothing(spark):
 def test_chunks_shorter_than_the_window_are_refused():
     with pytest.raises(ValueError, match="ascend"):
         Chunking(least=8)
+
+
+def test_containment_in_a_corpus_counts_chunks_from_any_of_its_texts(spark, no_broadcasts):
+    earlier = [prose(1, 400), prose(2, 400), prose(2, 400), None, "", "la " * 1_000]
+    texts = [earlier[0], f"{earlier[1]} {earlier[0]}", edited(earlier[0], 10, 1), prose(3, 400), *ODD_TEXTS]
+    known = {chunk for text in earlier for chunk in plain_chunks(text)}
+    chunks = [set(plain_chunks(text)) for text in texts]
+    found = containment_in_corpus(with_clashes(corpus(spark, texts)), with_clashes(corpus(spark, earlier)))
+    shares = column(found, "containment", by="doc_id")
+    assert shares == pytest.approx([sum(map(len, own & known)) / max(1, sum(map(len, own))) for own in chunks])
+    assert shares[0] == 1 > shares[1] > 0.8 and shares[3] == 0
+
+
+def test_containment_in_a_corpus_with_repeated_rows_and_empty_tables(spark):
+    docs = corpus(spark, [{"doc_id": None, "text": prose(seed)} for seed in (1, 1, 2)])
+    assert column(containment_in_corpus(docs, corpus(spark, [prose(1)])), "containment", by="containment") == [0, 1]
+    assert tuples(containment_in_corpus(docs, corpus(spark, []))) == [(None, 0)] * 2
+    assert containment_in_corpus(corpus(spark, []), docs).isEmpty()
