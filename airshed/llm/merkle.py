@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airshed.llm.joins import with_group_values
 from airshed.llm.ordering import numbered
 from airshed.plans.checkpoints import ROWS_FOR_ONE_TASK, working_tables, written
-from airshed.plans.frames import derive, project, summarise
+from airshed.plans.frames import derive, project, stack, summarise
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 16
@@ -55,6 +55,31 @@ def audit_documents(docs: DataFrame, received: Mapping[str, Column], fan_out: in
     return verify_leaves(_proved(leaves, fan_out), "received").drop("received")
 
 
+def audit_copy(copy: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
+    """Hold a received copy of a corpus against its manifest, whose rows count only if they fold to a trusted `root`.
+
+    Each `doc_id` of either gets its numbers of rows that are as listed (`n_intact`), only listed (`n_missing`) and only
+    in the copy (`n_unlisted`), and the `status` intact, missing, unlisted, or altered if it has both faults. A row that
+    was taken out of the copy and the manifest alike shows only in the root of a new `build_manifest`.
+
+    Repeated rows count each time, and all rows without an id share one result. Texts are hashed whole and never
+    shuffled. Two empty tables give no rows, and other columns are ignored.
+    """
+    vouched = verify_leaves(manifest.select("doc_id", "leaf", "proof", F.lit(root).alias("root")), "leaf")
+    listed = project(vouched.where("verified"), "doc_id", "leaf", listed="true")
+    held = derive(copy.select("doc_id", leaf_digest().alias("leaf")), held="true")
+    leaves = summarise(stack(listed, held), ["doc_id", "leaf"], listed="count(listed)", held="count(held)")
+    counted = summarise(
+        leaves,
+        ["doc_id"],
+        n_intact="sum(least(listed, held))",
+        n_missing="sum(greatest(listed - held, 0))",
+        n_unlisted="sum(greatest(held - listed, 0))",
+    )
+    status = "IF(n_missing > 0, IF(n_unlisted > 0, 'altered', 'missing'), IF(n_unlisted > 0, 'unlisted', 'intact'))"
+    return derive(counted, status=status)
+
+
 def proof_digest() -> Column:
     """The SHA-256 of all siblings in a `proof`, level by level and from left to right."""
     return F.expr("sha2(array_join(transform(proof, step -> concat(step.before, step.after)), ''), 256)")

@@ -7,7 +7,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.merkle import LEAF_FIELDS, audit_documents, build_manifest, leaf_digest, proof_digest, verify_leaves
+from airshed.llm.merkle import (
+    LEAF_FIELDS,
+    audit_copy,
+    audit_documents,
+    build_manifest,
+    leaf_digest,
+    proof_digest,
+    verify_leaves,
+)
 from airshed.plans.checkpoints import written
 from tests.llm.support import ODD_TEXTS, corpus, with_clashes
 from tests.support import dicts, tuples
@@ -85,3 +93,27 @@ def test_only_changed_rows_fail_whether_audited_at_once_or_against_a_stored_mani
 
     received = docs.withColumn("text", F.lower("text")).select("doc_id", leaf_digest().alias("received"))
     assert tuples(verify_leaves(audited.join(received, "doc_id"), "received"), "doc_id", "verified") == expected
+
+
+def test_a_copy_is_held_against_a_manifest_under_a_trusted_root(spark):
+    def documents(*rows: tuple):
+        return with_clashes(corpus(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows]))
+
+    def audit(copy, manifest) -> dict:
+        return {row.pop("doc_id"): tuple(row.values()) for row in dicts(audit_copy(copy, manifest, root))}
+
+    original = documents((None, "no id"), (1, ODD_TEXTS[-1]), (2, None), (3, "lost"), (4, "twice"), (4, "twice"))
+    copy = documents((None, "no id"), (1, ODD_TEXTS[-1]), (2, ""), (4, "twice"), (5, "slipped in"))
+    manifest = written(build_manifest(original))
+    root = manifest.first().root
+    assert audit(copy, with_clashes(manifest)) == {
+        None: (1, 0, 0, "intact"),
+        1: (1, 0, 0, "intact"),
+        2: (0, 1, 1, "altered"),
+        3: (0, 1, 0, "missing"),
+        4: (1, 1, 0, "missing"),
+        5: (0, 0, 1, "unlisted"),
+    }
+    forged = build_manifest(copy).withColumn("root", F.lit(root))
+    assert set(audit(copy, forged).values()) == {(0, 0, 1, "unlisted")}
+    assert audit(documents(), manifest.limit(0)) == {}
