@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from airshed.llm.texts import clean_text
 from airshed.plans.frames import derive, summarise
+from airshed.plans.sequences import Sequences
 
 TURNS_PER_PART = 256
 
 # Rows without a turn number sort after all others.
 _LAST_TURN = (1 << 63) - 1
+# Very many tied turns are dealt to tasks by so much of their texts, and then sorted by all of it.
+_OPENING_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,9 @@ def format_conversations(
         n_parts="sum(shares) OVER (PARTITION BY chat)",
         first_part="sum(shares) OVER (PARTITION BY chat ORDER BY stretch) - shares",
     )
-    place = "row_number() OVER (PARTITION BY chat, stretch ORDER BY position, source) - 1"
-    shared = derive(rows, share=f"({place}) DIV {turns_per_part}")
+    rows = derive(rows, role="source.role", opening=f"left(source.text, {_OPENING_CHARACTERS})")
+    stretches = Sequences.of(rows, key, ["position", "role", "opening"]).then_by("source")
+    shared = derive(stretches.number(rows, "place"), share=f"(place - 1) DIV {turns_per_part}")
     parts = summarise(shared, [*key, "share"], sources="sort_array(collect_list(struct(position, source))).source")
     parts = derive(parts.join(counts.hint("shuffle_hash"), key), part="first_part + share")
 

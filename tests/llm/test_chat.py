@@ -81,9 +81,11 @@ def test_a_long_conversation_is_cut_into_parts_of_another_template(frame):
     assert tuples(read_back(parts, template), "loss_chars", "formatted_chars") == [(5, 150)]
 
 
-def test_tied_and_missing_turn_numbers_still_come_in_bounded_parts(frame):
+@pytest.mark.parametrize("rows_per_task", [250_000, 5_000])
+def test_tied_and_missing_turn_numbers_still_come_in_bounded_parts(frame, slice_at, rows_per_task):
+    slice_at(rows_per_task)
     rows = [(1, [7, None][n % 2], ["user", "assistant"][n % 3 % 2], f"said {n % 9_000}") for n in range(100_000)]
-    parts = written(format_conversations(frame(TURN, rows)))
+    parts = written(format_conversations(written(frame(TURN, rows))))
     turns = column(parts.selectExpr("part", "regexp_count(formatted, '</s>') AS turns"), "turns", by="part")
     assert turns == ([256] * 195 + [80]) * 2
     assert tuples(read_back(parts).drop("formatted_chars")) == plain_digests(rows)
