@@ -8,10 +8,18 @@ from airshed.settings import DEFAULTS, Settings
 from airshed.sources.reports import Stamp, report_messages
 from airshed.sources.topics import Topics
 
+# The aggregates of a snapshot that open its report's `Stamp`.
+NEWEST_READING = ("max(reading_id)", "unix_micros(max(received_at))")
+
 
 def publish_report(latest: DataFrame, topics: Topics, delivery: str, settings: Settings = DEFAULTS) -> None:
     """Publish the head and the city entries of a snapshot's report, if it has enough cities."""
-    latest, cities, newest = counted_checkpoint(latest, "max(reading_id)", "unix_micros(max(received_at))")
-    if cities >= settings.min_cities:
-        head, entries = report_head(latest, settings), report_cities(latest, cities)
-        topics.publish(report_messages(head, entries, Stamp(*newest, cities)), delivery, cities + 1)
+    latest, cities, newest = counted_checkpoint(latest, *NEWEST_READING)
+    publish_stamped(latest, Stamp(*newest, cities), topics, delivery, settings)
+
+
+def publish_stamped(latest: DataFrame, stamp: Stamp, topics: Topics, delivery: str, settings: Settings) -> None:
+    """`publish_report` for a snapshot that is stored and measured already."""
+    if stamp.city_count >= settings.min_cities:
+        head, entries = report_head(latest, settings), report_cities(latest, stamp.city_count)
+        topics.publish(report_messages(head, entries, stamp), delivery, stamp.city_count + 1)

@@ -50,6 +50,7 @@ class Table:
         self._keys = list(keys)
         self._partition_by = partition_by
         self._top = next(iter(partition_by))
+        self._partition = _folder_value(partition_by[self._top])
         self._order = [*partition_by, *sort_by]
 
     @property
@@ -69,7 +70,14 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
-        return rows.selectExpr(f"collect_set({_folder_value(self._partition_by[self._top])})").first()[0]
+        return rows.selectExpr(self.partition_set()).first()[0]
+
+    def partition_set(self, condition: str = "true") -> str:
+        """`partitions_of` the rows that meet a condition, as an aggregate for a pass that reads them anyway."""
+        return f"collect_set(IF({condition}, {self._partition}, NULL))"
+
+    def belonging_in(self, partitions: Collection[str], rows: DataFrame) -> DataFrame:
+        return rows.where(F.expr(self._partition).isin(*partitions))
 
     def scattered_partitions(self) -> list[str]:
         """The partitions in which more than one write has left small files. Spark names a file after its write."""
@@ -89,8 +97,8 @@ class Table:
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose keys the table lacks. Only their partitions and their range of keys are read."""
         if self.partitions():
-            key, top = self._keys[0], _folder_value(self._partition_by[self._top])
-            partitions, least, greatest = rows.selectExpr(f"collect_set({top})", f"min({key})", f"max({key})").first()
+            key = self._keys[0]
+            partitions, least, greatest = rows.selectExpr(self.partition_set(), f"min({key})", f"max({key})").first()
             held = self.read(partitions).where(F.col(key).between(least, greatest)).select(*self._keys)
             if not held.isEmpty():
                 rows = rows.join(held, self._keys, "anti")

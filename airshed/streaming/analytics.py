@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.scoring import PENALTIES
-from airshed.jobs.reports import publish_report
+from airshed.jobs.reports import NEWEST_READING, publish_stamped
 from airshed.operators.enrichment import interpret, score_latest, score_readings, with_record_time
 from airshed.operators.network import SNAPSHOT
 from airshed.operators.readings import arrival_order, prepare_readings
@@ -15,6 +15,7 @@ from airshed.plans.frames import derive, project, stack
 from airshed.plans.sequences import last_row
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_readings, route_enriched
+from airshed.sources.reports import Stamp
 from airshed.sources.stores import BY_RECORD_DATE, CityTable
 from airshed.sources.tables import Table
 from airshed.sources.topics import Topics
@@ -84,9 +85,10 @@ def _report(batch: Batch, snapshot: CityTable, topics: Topics, settings: Setting
     scored = project(score_latest(project(batch.rows, *_REPORT_INPUTS), settings), *SNAPSHOT)
     snapshot.restore()
     both = stack(derive(snapshot.read(), is_new="false"), derive(scored, is_new="true"))
-    latest = counted_checkpoint(last_row(both, ["city_key"], ["is_new"])).rows
+    merged = last_row(both, ["city_key"], ["is_new"])
+    latest, cities, (changed, *newest) = counted_checkpoint(merged, snapshot.partition_set("is_new"), *NEWEST_READING)
     run_together(
         latest.sparkSession,
-        lambda: publish_report(latest, topics, batch.name, settings),
-        lambda: snapshot.upsert(latest.where("is_new")),
+        lambda: publish_stamped(latest, Stamp(*newest, cities), topics, batch.name, settings),
+        lambda: snapshot.rewrite(changed, lambda stored: snapshot.belonging_in(changed, latest)),
     )

@@ -1,5 +1,7 @@
 """Live alerting, and the stores behind the dashboard."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from airshed.operators.enrichment import with_record_time
 from airshed.operators.histories import NETWORK_ALERT_LIMIT
 from airshed.operators.readings import arrival_order
 from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import counted_checkpoint
+from airshed.plans.checkpoints import Counted, counted_checkpoint
 from airshed.plans.frames import derive, project, stack, summarise
 from airshed.schemas import ALERT_RECORD, ENRICHED, Schema
 from airshed.settings import DEFAULTS, Settings
@@ -28,8 +30,11 @@ class NewestRows(CityTable):
         super().__init__(spark, path, schema, ["city_key"] if count == 1 else ["reading_id"])
         self._count = count
 
-    def offer(self, rows: DataFrame) -> None:
-        """Take in the rows that are among their city's last. Offering them again changes nothing."""
+    def offer(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Take in the rows that are among their city's last. Offering them again changes nothing.
+
+        A caller that knows their `partitions` saves a pass over them.
+        """
         by_recency = "OVER (PARTITION BY city_key ORDER BY reading_id DESC)"
 
         def newest(stored: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ class NewestRows(CityTable):
             kept = derive(ranked.where(f"recency <= {self._count}"), before=f"lag(reading_id) {by_recency}")
             return kept.where("reading_id IS DISTINCT FROM before")
 
-        self.rewrite(self.partitions_of(rows), newest)
+        self.rewrite(self.partitions_of(rows) if partitions is None else partitions, newest)
 
 
 class NotificationStores(Histories):
@@ -76,8 +81,13 @@ def start_alerts(
     enriched: DataFrame, target: Table, folder: str, settings: Settings = DEFAULTS, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
     """Append the alerts of a stream of enriched rows to an alert history."""
-    remembering = with_alert_memory(project(enriched, *alerts.ALERT_INPUTS), settings)
-    return start_batches(remembering, lambda batch: batch.append(target, _alerts(batch, settings)), folder, trigger)
+
+    def handle(batch: Batch) -> None:
+        raised, count, _ = _alerts(batch, settings)
+        if count:
+            batch.append(target, raised)
+
+    return start_batches(with_alert_memory(project(enriched, *alerts.ALERT_INPUTS), settings), handle, folder, trigger)
 
 
 def start_notifications(
@@ -103,31 +113,33 @@ def start_storing(
 
     def handle(batch: Batch) -> None:
         records = batch.rows.where(IS_NEW)
+        in_latest, in_series = batch.figures
 
         def store_alerts() -> None:
-            raised = _alerts(batch, settings)
-            run_together(
-                spark,
-                lambda: stores.recent_alerts.offer(raised),
-                lambda: batch.append(stores.alerts, raised),
-                lambda: batch.append(stores.feed, alerts.feed_messages(records, raised)),
-            )
+            raised, count, (in_recent,) = _alerts(batch, settings, stores.recent_alerts.partition_set())
+            writes = [lambda: batch.append(stores.feed, alerts.feed_messages(records, raised))]
+            if count:
+                writes.append(lambda: stores.recent_alerts.offer(raised, in_recent))
+                writes.append(lambda: batch.append(stores.alerts, raised))
+            run_together(spark, *writes)
 
         run_together(
             spark,
             store_alerts,
-            lambda: stores.latest.offer(records),
-            lambda: stores.series.offer(records),
+            lambda: stores.latest.offer(records, in_latest),
+            lambda: stores.series.offer(records, in_series),
             lambda: batch.append(stores.metrics, with_record_time(records)),
         )
 
-    return start_batches(with_alert_memory(enriched.drop("previous_aqi"), settings), handle, folder, trigger)
+    remembering = with_alert_memory(enriched.drop("previous_aqi"), settings)
+    touched = (f"{stores.latest.partition_set()} AS in_latest", f"{stores.series.partition_set()} AS in_series")
+    return start_batches(remembering, handle, folder, trigger, figures=touched)
 
 
-def _alerts(batch: Batch, settings: Settings) -> DataFrame:
+def _alerts(batch: Batch, settings: Settings, *figures: str) -> Counted:
     """The alert records of a batch of `with_alert_memory`. A city's last alert is its first candidate."""
     arrival = arrival_order(batch.rows, batch.count)
     last_alerts = batch.rows.select("city_key", "reading_id", "received_at", "fingerprint").dropna(subset="fingerprint")
     candidates = project(alerts.alert_candidates(batch.rows, arrival), *alerts.DECISION_COLUMNS, *alerts.RECORD_INPUTS)
     raised = alerts.suppress_repeats(stack(candidates, last_alerts), arrival, [settings.cooldown_seconds])
-    return counted_checkpoint(alerts.alert_records(raised.where(IS_NEW))).rows
+    return counted_checkpoint(alerts.alert_records(raised.where(IS_NEW)), *figures)
