@@ -27,10 +27,13 @@ class Folder:
     def size(self, name: str) -> int:
         return self._system.getContentSummary(self._at(name)).getLength()
 
+    def names(self, name: str) -> list[str]:
+        """The names of a subfolder's entries, sorted. A missing one has none."""
+        return sorted(entry.getPath().getName() for entry in self._entries(name))
+
     def partitions(self, column: str, name: str = "") -> list[str]:
         """The values of the entries `column=value` in a subfolder, sorted."""
-        found = (entry.getPath().getName() for entry in self._entries(name))
-        return sorted(entry.removeprefix(f"{column}=") for entry in found if entry.startswith(f"{column}="))
+        return [entry.removeprefix(f"{column}=") for entry in self.names(name) if entry.startswith(f"{column}=")]
 
     def release_in_order(self, held: str, name: str) -> None:
         """Show streams a folder that Spark has written in ranges, with its files dated in the order of those ranges.

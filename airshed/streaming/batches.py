@@ -1,7 +1,6 @@
 """Running a function on every micro-batch of a stream."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.plans.checkpoints import ROWS_FOR_ONE_TASK, scratch_scope
+from airshed.sources.files import Folder
 from airshed.sources.tables import Table
 
 # The arguments of `DataStreamWriter.trigger`.
@@ -27,7 +27,8 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 class Batch(NamedTuple):
     """The stored `rows` of a micro-batch, their `count`, the `figures` asked for, and a `name` that outlasts a retry.
 
-    A failure ends its query, so only the first batch after a start `may_be_retry`.
+    Spark logs a batch's offsets before it runs it, and a failure ends the query. So a batch `may_be_retry` only if it
+    was in that log at the start, or is the first of a new checkpoint.
     """
 
     rows: DataFrame
@@ -57,21 +58,23 @@ def start_batches(
     A batch is written out first, so its stateful operators run once. It is read back in the caller's session, since
     Spark turns adaptive execution off in that of a stateful query.
     """
-    spark, earlier_batches = stream.sparkSession, count()
+    spark = stream.sparkSession
+    checkpoint = Folder(spark, f"{folder}/checkpoint")
+    last_begun = max((int(name) for name in checkpoint.names("offsets") if name.isdigit()), default=0)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         name = f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{number:010d}"
-        is_first, seen = next(earlier_batches) == 0, Observation()
+        seen = Observation()
         with scratch_scope(spark) as scratch:
             rows.observe(seen, *map(F.expr, ("count(*)", *figures))).write.parquet(f"{scratch}/batch")
             total, *found = seen.get.values()
             if total:
                 stored = spark.read.schema(rows.schema).parquet(f"{scratch}/batch")
                 stored = stored.coalesce(1) if total <= ROWS_FOR_ONE_TASK else stored
-                handle(Batch(stored, total, found, name, is_first))
+                handle(Batch(stored, total, found, name, number <= last_begun))
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    return writer.start(checkpointLocation=checkpoint.path)
 
 
 def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:

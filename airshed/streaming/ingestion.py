@@ -108,11 +108,11 @@ def start_ingestion(
     spark = progress.sparkSession
     pairs, fetches = _timed_table(spark, f"{folder}/pairs", _PAIR), _timed_table(spark, f"{folder}/fetches", _FETCH)
     marks, late_fetches = _timed_table(spark, f"{folder}/marks", {"batch": "string"}), late_fetch_table(spark, folder)
-    promised = _NO_MARK
+    promised = None
 
     def handle(batch: Batch) -> None:
         nonlocal promised
-        if batch.may_be_retry:
+        if promised is None:
             earlier = marks.read(where=f"batch != '{batch.name}'")
             (promised,) = earlier.selectExpr(f"coalesce(max(micros), {_NO_MARK})").first()
         horizon = max(promised, *batch.figures)
