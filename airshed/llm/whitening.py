@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -61,9 +62,7 @@ def fixed_point(column: str, scale: int, offset: int = 0) -> Column:
 def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
     """The moments of all usable vectors: those with only finite entries and of the commonest, then greatest, length."""
     is_whole = isinstance(rows.schema[column].dataType.elementType, IntegralType)
-    entries = rows.where(_is_finite(column)).selectExpr(f"size({column}) AS length", f"posexplode({column})")
-    total = "sum(CAST(col AS decimal(20, 0)))" if is_whole else "sum(double(col))"
-    totals = written(summarise(entries, ["length", "pos"], vectors="count(1)", total=total))
+    totals = written(_entry_totals(rows.where(_is_finite(column)).select(column), is_whole))
     count, length = totals.selectExpr("max(struct(vectors, length))").first()[0] or (0, 0)
     if length > MAX_DIMENSION:
         raise ValueError(f"Vectors of {length} entries are longer than {MAX_DIMENSION}")
@@ -113,7 +112,9 @@ def whitened_components(embeddings: DataFrame, components: int, scale: int, offs
     and rows without an id count like any other. With tied eigenvalues, any basis of their space may be chosen. An
     empty table, or one without variance, gives no rows. Other columns are ignored.
     """
-    vectors = embeddings.select("vec_id", fixed_point("embedding", scale, offset).alias("embedding"))
+    # Filters do not pass through a generator, so none of them converts the vector again.
+    converted = F.explode(F.array(fixed_point("embedding", scale, offset)))
+    vectors = embeddings.select("vec_id", converted.alias("embedding"))
     model = fit_whitening(vectors, components)
     usable = _usable(vectors, "embedding", len(model.moments.sums))
     whitened = written(whiten(usable.withColumn("spread", _spread("embedding", model.moments)), model))
@@ -141,6 +142,27 @@ def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), length)
 
 
+def _entry_totals(vectors: DataFrame, is_whole: bool) -> DataFrame:
+    """For each `length` and `pos`, the number of `vectors` and the `total` of that entry. Batches are summed first."""
+
+    def exact_sums(matrix: np.ndarray) -> pa.Array:
+        # The halves of an entry are summed apart, where they cannot overflow.
+        high, low = (half.sum(axis=0).tolist() for half in np.divmod(matrix.astype(np.int64, copy=False), 1 << 32))
+        return pa.array([(upper << 32) + lower for upper, lower in zip(high, low)], pa.decimal128(30))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch[0]).to_numpy()
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                matrix = _matrix(batch[0].filter(lengths == length), length)
+                sizes = {"length": np.full(length, length), "vectors": np.full(length, len(matrix))}
+                sums = exact_sums(matrix) if is_whole else matrix.sum(axis=0, dtype=np.float64)
+                yield pa.record_batch({**sizes, "pos": np.arange(length), "total": sums})
+
+    layout = f"length bigint, vectors bigint, pos bigint, total {'decimal(30, 0)' if is_whole else 'double'}"
+    return summarise(vectors.mapInArrow(add_up, layout), ["length", "pos"], vectors="sum(vectors)", total="sum(total)")
+
+
 def _centred_products(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     """The sum of the outer products of centred vectors. Each task sends one triangle of its own sum."""
     length = len(mean)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from airshed.llm.queries import read_table, whitening_report
 from airshed.llm.spectral import leading_eigenpairs, polar_factor
-from airshed.llm.whitening import fit_whitening, identity_error, whiten, whitened_components
+from airshed.llm.whitening import fit_whitening, identity_error, measure_moments, whiten, whitened_components
 from tests.llm.support import with_clashes
 from tests.support import tuples
 
@@ -99,6 +99,14 @@ def test_a_deviation_is_exact_up_to_the_limit_of_its_type(spark):
     assert tuples(near_limit, "deviation") == [(3_037_000_499**2,)] * 2
 
 
+@pytest.mark.parametrize("kind, limit", [("bigint", 2**63), ("tinyint", 2**7)])
+def test_sums_of_whole_numbers_stay_exact_beyond_their_type(spark, kind, limit):
+    vectors = [[limit - 1 - n % 3, -limit + n % 5, n % 7 - 3] for n in range(500)]
+    rows = [(vector,) for vector in [*vectors, [1, 2], [], None, [1, None, 3]]]
+    moments = measure_moments(spark.createDataFrame(rows, f"embedding array<{kind}>"))
+    assert (moments.count, moments.sums) == (500, [sum(entries) for entries in zip(*vectors)])
+
+
 def test_a_model_whitens_vectors_that_it_has_not_seen(spark):
     rng = np.random.default_rng(3)
     vectors = (rng.standard_normal((6_000, 5)) @ rng.standard_normal((5, 5)) + 1_000).tolist()
