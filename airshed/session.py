@@ -11,8 +11,10 @@ SESSION_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a join's hot key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of shuffled messages takes a second to parse, so merging up to that size would leave cores idle.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Messages compress well and parse slowly, so merging them up to Spark's megabyte would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark's default of 64 MB is held several times over, outside the heap and in every Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # A micro-batch generates more classes than the default cache holds, and would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Jobs add no artifacts, so all sessions can share one class loader and its compiled code.
