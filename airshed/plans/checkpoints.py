@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ _SCOPE_PROPERTY = "airshed.scratchScope"
 
 Store = Callable[[DataFrame], DataFrame]
 
+# For each session with open `working_tables`, the clean-up setting that each of these blocks found, oldest first.
+_found_cleanups: dict[SparkSession, list[str]] = {}
+_cleanup_lock = threading.Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -112,10 +117,21 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     Whatever must outlast the block has to be `written` inside it. As every step there ends in a table, Spark is
     told to drop a step's shuffle files at once rather than at some later garbage collection.
     """
-    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    with _short_lived_folder(spark) as folder:
+    with _short_lived_folder(spark) as folder, _prompt_shuffle_cleanup(spark):
+        yield lambda rows: _written_under(folder, rows)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Blocks of several threads may end in any order. The last to end restores what the first one found."""
+    with _cleanup_lock:
+        _found_cleanups.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
-            yield lambda rows: _written_under(folder, rows)
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            found = _found_cleanups[spark].pop()
+            if not _found_cleanups[spark]:
+                del _found_cleanups[spark]
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, found)

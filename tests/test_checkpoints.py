@@ -1,5 +1,6 @@
 """Intermediate results go to the shared folder, and never to a local one on a cluster."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -7,7 +8,14 @@ from urllib.parse import urlparse
 import pytest
 
 from airshed.plans.actions import run_together
-from airshed.plans.checkpoints import CHECKPOINT_SETTING, scratch_folder, scratch_scope, working_tables, written
+from airshed.plans.checkpoints import (
+    CHECKPOINT_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
+    scratch_folder,
+    scratch_scope,
+    working_tables,
+    written,
+)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -25,6 +33,15 @@ def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     assert [Path(urlparse(file).path).exists() for file in files] == [False, True, False, True]
 
 
+def test_overlapping_blocks_leave_the_session_as_they_found_it(spark):
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(working_tables(spark))
+        second.enter_context(working_tables(spark))
+        first.close()
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
