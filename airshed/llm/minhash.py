@@ -17,6 +17,7 @@ SKETCH = "struct<n_shingles bigint, fingerprint binary, buckets array<bigint>, p
 
 _FOLDED_WORDS = alphabet(fold_case=True)
 _SHINGLES_AT_ONCE = 256
+_MEMBERS_WORTH_POOLING = 8
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ class MinHash:
     def links_within(self, tile: pa.Table) -> pa.Table:
         """Confirmed links (`a`, `b`) between the `label`s of some documents: just enough to join all linked ones.
 
-        Documents with one label are known to be connected, and are not compared.
+        Documents with one label are known to be connected, and are not compared. Nor is a document compared with
+        those of the commonest label if an exact bound rules them all out at once.
         """
         given = tile["label"].to_numpy()
         parity = np.frombuffer(b"".join(tile["parity"].to_pylist()), np.uint64).reshape(len(tile), -1)
@@ -83,9 +85,10 @@ class MinHash:
 
         names, counts = np.unique(given, return_counts=True)
         labels, waiting, links = given.copy(), np.ones(len(tile), bool), []
-        for probe in np.flatnonzero(given != names[counts.argmax()]):
+        is_probe = given != names[counts.argmax()]
+        for probe, may_join in zip(np.flatnonzero(is_probe), self._may_join(sets[is_probe], sets[~is_probe])):
             waiting[probe] = False
-            others = np.flatnonzero(waiting & (labels != labels[probe]))
+            others = np.flatnonzero(waiting & (labels != labels[probe]) & (is_probe | may_join))
             distances = np.bitwise_count(parity[others] ^ parity[probe]).sum(axis=1)
             near = others[distances <= mean + self.margin * deviation]
             if len(near):
@@ -95,12 +98,24 @@ class MinHash:
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
+    def _may_join(self, probes: np.ndarray, members: np.ndarray) -> list[bool]:
+        """No member shares more with a set than all members together do, and none is smaller than the smallest."""
+        if len(members) < _MEMBERS_WORTH_POOLING:
+            return [True] * len(probes)
+        pooled, smallest = np.sort(np.concatenate(members)), min(map(len, members))
+        return [self._reaches(np.count_nonzero(_are_in(own, pooled)), len(own) + smallest) for own in probes]
+
     def _are_linked(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
         sizes = np.array([len(shingles) for shingles in others])
-        theirs = np.concatenate(others)
-        in_both = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(in_both, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return 100 * shared >= self.percent * (len(own) + sizes - shared)
+        shared = np.add.reduceat(_are_in(np.concatenate(others), own), np.cumsum(sizes) - sizes, dtype=np.int64)
+        return self._reaches(shared, len(own) + sizes)
+
+    def _reaches(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return 100 * shared >= self.percent * (both_sizes - shared)
+
+
+def _are_in(shingles: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, shingles), mode="clip") == shingles
 
 
 def _least_products(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ def plain_classes(docs: list[tuple]) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), labels[doc_id], labels[doc_id] == doc_id) for doc_id in sorted(sets)]
 
 
+def tile_of(texts: list[str], labels: list[int]) -> pa.Table:
+    parity = MinHash().sketches(pa.array(texts)).field("parity")
+    return pa.table({"label": labels, "parity": parity, "shingles": MinHash().shingle_sets(pa.array(texts))})
+
+
 @pytest.fixture(scope="module")
 def hard_texts() -> list:
     """Copies on both sides of the threshold, a long chain, a passage that many share, and odd texts."""
@@ -55,6 +61,28 @@ def test_classes_equal_those_of_all_pairs(spark, hard_texts):
     assert tuples(duplicate_classes(corpus(spark, hard_texts)), *COLUMNS) == plain_classes(list(enumerate(hard_texts)))
 
 
+def test_two_classes_that_are_alike_but_not_linked_are_not_compared_pair_by_pair():
+    words = [f"w{n}" for n in range(200)]
+    originals = [" ".join(words), " ".join(f"b{n}" if n % 25 == 12 else word for n, word in enumerate(words))]
+    tile = tile_of([edited(originals[seed % 2], 1, seed) for seed in range(600)], [0, 1] * 300)
+    with patch.object(MinHash, "_are_linked") as compare:
+        assert len(MinHash().links_within(tile)) == 0
+    compare.assert_not_called()
+
+
+def test_the_bound_on_a_whole_class_loses_no_link_even_exactly_at_the_threshold():
+    words = [f"w{n}" for n in range(260)]
+    members = [" ".join(words[:length]) for length in range(156, 176)]
+    probes = [" ".join(words[:length]) for length in range(100, 260)]
+    probes += [edited(members[seed % 20], 3 + seed % 5, seed) for seed in range(100)]
+    member_sets, margins = [shingles(text) for text in members], []
+    for probe in probes:
+        own = shingles(probe)
+        margins.append(max(100 * len(own & other) - 75 * len(own | other) for other in member_sets))
+        assert len(MinHash().links_within(tile_of([*members, probe], [0] * 20 + [1]))) == (margins[-1] >= 0)
+    assert min(margins) < 0 < max(margins) and 0 in margins
+
+
 def test_small_tiles_find_every_link_even_without_the_central_documents(spark, hard_texts, monkeypatch, no_broadcasts):
     around_centres = duplicates._around_centres
     monkeypatch.setattr(duplicates, "_around_centres", lambda candidates: around_centres(candidates).limit(0))
