@@ -24,10 +24,6 @@ _SCOPE_PROPERTY = "airshed.scratchScope"
 
 Store = Callable[[DataFrame], DataFrame]
 
-# For each session with open `working_tables`, the clean-up setting that each of these blocks found, oldest first.
-_found_cleanups: dict[SparkSession, list[str]] = {}
-_cleanup_lock = threading.Lock()
-
 
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -124,14 +120,13 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 @contextmanager
 def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Blocks of several threads may end in any order. The last to end restores what the first one found."""
-    with _cleanup_lock:
-        _found_cleanups.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+    # These stay with the session, as this module's globals travel with task code and a lock cannot.
+    lock, found = vars(spark).setdefault("_airshed_cleanup", (threading.Lock(), []))
+    with lock:
+        found.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        with _cleanup_lock:
-            found = _found_cleanups[spark].pop()
-            if not _found_cleanups[spark]:
-                del _found_cleanups[spark]
-                spark.conf.set(SHUFFLE_CLEANUP_SETTING, found)
+        with lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, found.pop())
