@@ -114,12 +114,16 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(target.read(), *alerts.DECISION_COLUMNS, "alert_state", "message")
 
 
+def _enriched_topic(enriched: DataFrame) -> DataFrame:
+    return project(messages.route_enriched(enriched).where(f"topic = '{ENRICHED_TOPIC}'"), *MESSAGE)
+
+
 def _notified(archive: Archive) -> notifications.NotificationStores:
-    routed = messages.route_enriched(archive.enriched)
-    topic = checkpoint(project(routed.where(f"topic = '{ENRICHED_TOPIC}'"), *MESSAGE))
-    folder = scratch_folder(topic.sparkSession, "notifications")
-    stores = notifications.NotificationStores(topic.sparkSession, folder)
-    replay(topic, "message_id", folder, partial(notifications.start_notifications, stores=stores))
+    enriched = written(project(archive.enriched, *ENRICHED))
+    folder = scratch_folder(enriched.sparkSession, "notifications")
+    stores = notifications.NotificationStores(enriched.sparkSession, folder)
+    job = partial(notifications.start_notifications, stores=stores)
+    replay(enriched, "reading_id", folder, job, encode=_enriched_topic)
     return stores
 
 

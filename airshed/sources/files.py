@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# JSON and sentences take about half the room that they take under Spark's default codec.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder in shared storage. Methods take paths relative to it."""

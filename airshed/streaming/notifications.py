@@ -98,7 +98,7 @@ def start_notifications(
     trigger: Trigger = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
     """`start_storing` on the enriched topic. Null payloads and records without a city are skipped."""
-    return start_storing(decode_enriched(messages), stores, folder, settings, trigger)
+    return start_storing(decode_enriched(messages), stores, folder, settings, trigger, is_costly=True)
 
 
 def start_storing(
@@ -107,8 +107,12 @@ def start_storing(
     folder: str,
     settings: Settings = DEFAULTS,
     trigger: Trigger = AS_DATA_ARRIVES,
+    is_costly: bool = False,
 ) -> StreamingQuery:
-    """Keep history and latest state for a stream of enriched rows, raise alerts, and feed the dashboard."""
+    """Keep history and latest state for a stream of enriched rows, raise alerts, and feed the dashboard.
+
+    A stream `is_costly` if its rows are parsed or computed rather than just read; see `with_alert_memory`.
+    """
     spark = enriched.sparkSession
 
     def handle(batch: Batch) -> None:
@@ -131,7 +135,7 @@ def start_storing(
             lambda: batch.append(stores.metrics, with_record_time(records)),
         )
 
-    remembering = with_alert_memory(enriched.drop("previous_aqi"), settings)
+    remembering = with_alert_memory(enriched.drop("previous_aqi"), settings, is_costly)
     touched = (f"{stores.latest.partition_set()} AS in_latest", f"{stores.series.partition_set()} AS in_series")
     return start_batches(remembering, handle, folder, trigger, figures=touched)
 

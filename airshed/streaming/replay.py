@@ -1,7 +1,7 @@
 """Feeding an archive through a live job, to backfill its tables or to rehearse it."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -14,7 +14,7 @@ from airshed.jobs.ingestion import Responses
 from airshed.plans.actions import run_together
 from airshed.plans.frames import project, stack, summarise
 from airshed.schemas import Schema
-from airshed.sources.files import Folder
+from airshed.sources.files import COMPRESSION, Folder
 from airshed.sources.inputs import DEFAULT_LIMIT, BatchLimit, follow_folder
 from airshed.sources.topics import Topics
 from airshed.streaming.batches import UNTIL_CAUGHT_UP, Job, await_all
@@ -23,6 +23,13 @@ from airshed.streaming.landing import PROGRESS, Landing
 
 REPLAY_STAGES = 2
 
+# Turns records into what a job reads, row by row.
+Encoder = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Inbox:
     """A folder that a stream follows. Each delivery appears in it at once."""
@@ -33,12 +40,13 @@ class Inbox:
         self._folder = Folder(spark, path)
         self._folder.make("landed")
 
-    def deliver(self, rows: DataFrame, position: str | None = None) -> None:
+    def deliver(self, rows: DataFrame, position: str | None = None, encode: Encoder = _unchanged) -> None:
         """Given a `position`, a stream takes the rows in its order wherever a batch limit cuts the delivery."""
         if position:
             rows = rows.repartitionByRange(F.expr(position))
         name = uuid.uuid4().hex
-        project(rows, *self._schema).write.option("maxRecordsPerFile", 0).parquet(self._folder / f"held/{name}")
+        writer = project(encode(rows), *self._schema).write.options(maxRecordsPerFile=0, compression=COMPRESSION)
+        writer.parquet(self._folder / f"held/{name}")
         self._folder.release_in_order(f"held/{name}", f"landed/{name}")
 
     def follow(self, limit: BatchLimit | None = DEFAULT_LIMIT) -> DataFrame:
@@ -60,11 +68,15 @@ def replay(
     job: Job,
     stages: int = REPLAY_STAGES,
     limit: BatchLimit = DEFAULT_LIMIT,
+    encode: Encoder = _unchanged,
 ) -> None:
-    """Deliver rows in stages by `position`, and after each run a job from its checkpoint until it has caught up."""
-    inbox = Inbox(rows.sparkSession, f"{folder}/inbox", dict(rows.dtypes))
+    """Deliver rows in stages by `position`, and after each run a job from its checkpoint until it has caught up.
+
+    `encode` is applied once the rows are in order, so that bulky messages are built once and never shuffled.
+    """
+    inbox = Inbox(rows.sparkSession, f"{folder}/inbox", dict(encode(rows).dtypes))
     for condition in stage_conditions(rows, position, stages):
-        inbox.deliver(rows.where(condition), position)
+        inbox.deliver(rows.where(condition), position, encode)
         await_all(job(inbox.follow(limit), folder=folder, trigger=UNTIL_CAUGHT_UP))
 
 

@@ -44,15 +44,18 @@ def with_city_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return stack(readings, project(carried, "city_key", "aqi", reading_id=f"{CARRIED_ID} - age"))
 
 
-def with_alert_memory(enriched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_alert_memory(enriched: DataFrame, settings: Settings = DEFAULTS, is_costly: bool = False) -> DataFrame:
     """A stream of enriched readings, each city's behind a row with its last `risk_level`.
 
     That row also has the `fingerprint` and `received_at` of the city's last alert, if any. To find the next ones, a
     batch is cut into even ranges of city and id, and each range is reduced to two steps per city.
+
+    Spark samples those ranges in a pass of its own. A stream that `is_costly` to compute is shuffled first, so that
+    this pass reads the shuffled columns instead of computing them again.
     """
     cooldown = settings.cooldown_seconds * SECOND
     marks = project(
-        enriched,
+        enriched.repartition("reading_id") if is_costly else enriched,
         "city_key", "reading_id", "risk_level",
         fingerprint=FINGERPRINT,
         at="unix_micros(received_at)",

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -74,6 +75,12 @@ def plain_rows(folder: Path, *columns: str) -> list[tuple]:
         return connection.sql(f"SELECT {', '.join(columns)} FROM {files} ORDER BY ALL").fetchall()
 
 
+def shuffled_columns(execution) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle of a query execution."""
+    plan = SparkSession.active()._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
 def scan_metric(collected: DataFrame, name: str) -> int:
     """A figure of the one file scan behind a DataFrame that has been collected."""
     return collected._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
