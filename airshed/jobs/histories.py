@@ -17,14 +17,14 @@ from airshed.plans.checkpoints import checkpoint
 from airshed.plans.frames import stack, summarise
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.stores import Histories
-from airshed.sources.tables import Table
+from airshed.sources.tables import Table, is_bulk
 
 RETENTION_DAYS = 7
 
 
-def store_metrics(enriched: DataFrame, histories: Histories) -> None:
+def store_metrics(enriched: DataFrame, histories: Histories, bulk: bool = False) -> None:
     """Append the enriched readings that the metrics history does not hold yet."""
-    histories.metrics.append_new(with_record_time(enriched))
+    histories.metrics.append_new(with_record_time(enriched), bulk)
 
 
 def store_alerts(decisions: DataFrame, histories: Histories) -> None:
@@ -40,11 +40,12 @@ def analyse_archive(
     Alerting needs few columns, so enriching those a second time costs less than keeping all enriched rows around.
     """
     prepared = prepare_readings(readings)
-    arrival = arrival_order(prepared)
+    total, days = with_record_time(prepared).selectExpr("count(*)", "count(DISTINCT record_date)").first()
+    arrival = arrival_order(prepared, total)
     enriched = enrich_readings(prepared, baselines, settings, arrival)
     run_together(
         readings.sparkSession,
-        lambda: store_metrics(enriched, histories),
+        lambda: store_metrics(enriched, histories, is_bulk(readings.sparkSession, total, days)),
         lambda: store_alerts(decide_alerts(enriched, settings, arrival), histories),
     )
 

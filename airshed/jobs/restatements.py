@@ -6,11 +6,10 @@ from airshed.operators.alerts import alert_records, decide_alerts
 from airshed.operators.enrichment import enrich_readings, with_record_time
 from airshed.operators.readings import arrival_order, prepare_readings
 from airshed.plans.checkpoints import working_tables, written
-from airshed.plans.frames import project, stack
+from airshed.plans.frames import broadcast_if_few, project, stack
 from airshed.schemas import ENRICHED
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.stores import Histories
-from airshed.sources.tables import Table
 
 
 def restate_histories(
@@ -25,23 +24,37 @@ def restate_histories(
     for history in histories.by_name().values():
         history.restore()
     with working_tables(readings.sparkSession) as store:
+
+        def key_list(keys: DataFrame) -> DataFrame:
+            stored = store(keys)
+            return broadcast_if_few(stored, stored.count())
+
         in_use = store(histories.metrics.read().select("city_key", "record_date", "baseline_aqi").distinct())
         compared = in_use.join(baselines, "city_key", "left").where("baseline_aqi IS DISTINCT FROM average_aqi")
-        cities = store(compared.select("city_key").distinct())
+        cities = key_list(compared.select("city_key").distinct())
         if not (days := histories.metrics.partitions_of(in_use.join(cities, "city_key", "semi"))):
             return
 
         affected = prepare_readings(readings).join(cities, "city_key", "semi")
         arrival = arrival_order(affected)
         enriched = store(project(enrich_readings(affected, baselines, settings, arrival), *ENRICHED, "previous_aqi"))
-        redone = store(enriched.select("reading_id").join(histories.metrics.read(days), "reading_id", "semi"))
+        held = project(histories.metrics.read(days).join(cities, "city_key", "semi"), "reading_id", is_held="true")
+        ids = store(project(enriched, "reading_id", is_archived="true").join(held, "reading_id", "full"))
+        redone = ids.where("is_held AND is_archived").select("reading_id")
+
+        new = alert_records(decide_alerts(enriched, settings, arrival).join(redone, "reading_id", "semi"))
+        histories.alerts.rewrite(days, lambda old: stack(old.join(redone, "reading_id", "anti"), new), allow_bulk=True)
+
+        # Metrics are wide and many. Choosing them by city, with the ids that only one side has, spares them a shuffle.
+        expired = key_list(ids.where("is_held IS NULL").select("reading_id"))
+        unarchived = key_list(ids.where("is_archived IS NULL").select("reading_id"))
 
-        def exchange(history: Table, records: DataFrame) -> None:
-            new = records.join(redone, "reading_id", "semi")
-            history.rewrite(days, lambda old: stack(old.join(redone, "reading_id", "anti"), new))
+        def corrected(old: DataFrame) -> DataFrame:
+            unaffected = old.join(cities, "city_key", "anti")
+            beyond_archive = old.join(cities, "city_key", "semi").join(unarchived, "reading_id", "semi")
+            return stack(unaffected, beyond_archive, with_record_time(enriched.join(expired, "reading_id", "anti")))
 
-        exchange(histories.alerts, alert_records(decide_alerts(enriched, settings, arrival)))
-        exchange(histories.metrics, with_record_time(enriched))
+        histories.metrics.rewrite(days, corrected, allow_bulk=True)
 
 
 def contents_before(histories: Histories) -> tuple[DataFrame, DataFrame]:

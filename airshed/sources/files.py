@@ -56,7 +56,7 @@ class Folder:
     @contextmanager
     def staging(self, rows: DataFrame, name: str) -> Iterator[DataFrame]:
         """Write rows to a subfolder for the length of a block. If the block fails, this copy stays."""
-        rows.write.parquet(self / name, mode="overwrite")
+        rows.write.parquet(self / name, mode="overwrite", compression=COMPRESSION)
         yield rows.sparkSession.read.schema(rows.schema).parquet(self / name)
         self._system.delete(self._at(name), True)
 

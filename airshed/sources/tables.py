@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.plans.frames import derive, no_rows, project, stack, summarise
+from airshed.plans.sequences import SLICES_PER_TASK, slice_rows
 from airshed.schemas import Schema, ddl
-from airshed.sources.files import Folder
+from airshed.sources.files import COMPRESSION, Folder
 
 FILE_BYTES = 128 << 20
 
+# Bounds the files that one task of a bulk write leaves.
+MAX_BULK_FOLDERS = 64
+
 # Readers pass over a name with a leading underscore.
 _STAGED = "_staged"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A Bloom filter lets a lookup skip the row groups whose range of names spans a city that they do not hold.
 _WRITE_OPTIONS = {
+    "compression": COMPRESSION,
     "partitionOverwriteMode": "dynamic",
     "parquet.bloom.filter.enabled#city_key": "true",
     "parquet.bloom.filter.expected.ndv#city_key": "10000",
@@ -29,6 +34,12 @@ _WRITE_OPTIONS = {
 }
 
 
+def is_bulk(spark: SparkSession, rows: int, folders: int) -> bool:
+    """Whether a write gives its folders several files each in any case, so that gathering them is a wasted shuffle."""
+    share = slice_rows(spark)
+    return folders <= MAX_BULK_FOLDERS and rows > max(share, folders * share // SLICES_PER_TASK)
+
+
 class Table:
     """A table whose rows are told apart by `keys`, sorted within their files.
 
@@ -91,18 +102,20 @@ class Table:
         )
         return [row.value for row in writes.where("writes > 1").collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows).hint("rebalance", *self._partition_by), "append")
+    def append(self, rows: DataFrame, bulk: bool = False) -> None:
+        """Add rows in few files per folder. In `bulk`, each task writes the rows that it holds; see `is_bulk`."""
+        rows = self._laid_out(rows)
+        self._write(rows if bulk else rows.hint("rebalance", *self._partition_by), "append")
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, bulk: bool = False) -> None:
         """Append the rows whose keys the table lacks. Only their partitions and their range of keys are read."""
         if self.partitions():
             key = self._keys[0]
             partitions, least, greatest = rows.selectExpr(self.partition_set(), f"min({key})", f"max({key})").first()
             held = self.read(partitions).where(F.col(key).between(least, greatest)).select(*self._keys)
             if not held.isEmpty():
-                rows = rows.join(held, self._keys, "anti")
-        self.append(rows)
+                rows, bulk = rows.join(held, self._keys, "anti"), False
+        self.append(rows, bulk)
 
     def replace(self, rows: DataFrame) -> None:
         self.rewrite(None, lambda stored: rows)
@@ -112,17 +125,22 @@ class Table:
         self.rewrite(self.partitions_of(rows), lambda stored: stack(stored.join(rows, self._keys, "anti"), rows))
 
     def rewrite(
-        self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+        self,
+        partitions: Collection[str] | None,
+        change: Callable[[DataFrame], DataFrame],
+        in_ranges: bool = False,
+        allow_bulk: bool = False,
     ) -> None:
         """Overwrite some or all partitions with a function of their rows; `in_ranges`, as few files without overlap.
 
         The function must leave rows in their partitions. Spark drops a partition just before it moves the new one in,
-        so the new rows are staged first, for `restore` to fall back on.
+        so the new rows are staged first, for `restore` to fall back on. With `allow_bulk`, a result that `is_bulk`
+        goes from there into its folders without a shuffle.
         """
         self.restore()
         rows = change(self.read(partitions))
         if self._folders(partitions) or self._folder.exists(_STAGED):
-            self._overwrite(partitions, rows, in_ranges)
+            self._overwrite(partitions, rows, in_ranges, allow_bulk)
         elif partitions is None or partitions:
             self.append(rows)
 
@@ -131,14 +149,19 @@ class Table:
         if self._folder.exists(_STAGED):
             self.append_new(self._spark.read.schema(ddl(self._schema)).parquet(self._folder / _STAGED))
 
-    def _overwrite(self, partitions: Collection[str] | None, rows: DataFrame, in_ranges: bool) -> None:
+    def _overwrite(
+        self, partitions: Collection[str] | None, rows: DataFrame, in_ranges: bool, allow_bulk: bool
+    ) -> None:
         seen = Observation()
         levels = ", ".join(f"'{name}=' || {_folder_value(name)}" for name in self._partition_by)
-        watched = self._laid_out(rows).observe(seen, F.expr(f"collect_set(concat_ws('/', {levels})) AS filled"))
+        figures = (f"collect_set(concat_ws('/', {levels})) AS filled", "count(*) AS total")
+        watched = self._laid_out(rows).observe(seen, *map(F.expr, figures))
         with self._folder.staging(watched, _STAGED) as staged:
             self._overwrite_with_nothing(set(self._leaf_folders(partitions)) - set(seen.get["filled"]))
             if in_ranges:
                 spread = staged.repartitionByRange(self._folder.size(_STAGED) // FILE_BYTES + 1, *self._order)
+            elif allow_bulk and is_bulk(self._spark, seen.get["total"], len(seen.get["filled"])):
+                spread = staged
             else:
                 spread = staged.hint("rebalance", *self._partition_by)
             self._write(spread, "overwrite")
