@@ -37,12 +37,12 @@ class Batch(NamedTuple):
     name: str
     may_be_retry: bool
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, bulk: bool = False) -> None:
         """Add rows to a table, but not those that an earlier attempt at this batch has added."""
         if self.may_be_retry:
-            table.append_new(rows)
+            table.append_new(rows, bulk)
         else:
-            table.append(rows)
+            table.append(rows, bulk)
 
 
 def start_batches(

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.times import utc_date
+from airshed.functions.times import EVENT_TIME, utc_date
 from airshed.operators import alerts
 from airshed.operators.dashboard import SERIES_LENGTH, SERIES_POINT
 from airshed.operators.enrichment import with_record_time
@@ -13,15 +13,18 @@ from airshed.operators.histories import NETWORK_ALERT_LIMIT
 from airshed.operators.readings import arrival_order
 from airshed.plans.actions import run_together
 from airshed.plans.checkpoints import Counted, counted_checkpoint
-from airshed.plans.frames import derive, project, stack, summarise
+from airshed.plans.frames import broadcast_if_few, derive, project, stack, summarise
 from airshed.schemas import ALERT_RECORD, ENRICHED, Schema
 from airshed.settings import DEFAULTS, Settings
 from airshed.sources.messages import decode_enriched
 from airshed.sources.stores import CityTable, Histories
-from airshed.sources.tables import Table
+from airshed.sources.tables import Table, is_bulk
 from airshed.streaming.batches import AS_DATA_ARRIVES, Batch, Trigger, start_batches
 from airshed.streaming.state import IS_NEW, with_alert_memory
 
+# The times whose days name the folders of the metrics history and of the feed.
+_FILED_BY = (EVENT_TIME, "received_at")
+
 
 class NewestRows(CityTable):
     """Each city's last `count` rows by id, however old they are."""
@@ -117,11 +120,12 @@ def start_storing(
 
     def handle(batch: Batch) -> None:
         records = batch.rows.where(IS_NEW)
-        in_latest, in_series = batch.figures
+        in_latest, in_series, days = batch.figures
+        bulk = is_bulk(stores.spark, batch.count, days)
 
         def store_alerts() -> None:
             raised, count, (in_recent,) = _alerts(batch, settings, stores.recent_alerts.partition_set())
-            writes = [lambda: batch.append(stores.feed, alerts.feed_messages(records, raised))]
+            writes = [lambda: batch.append(stores.feed, alerts.feed_messages(records, raised), bulk)]
             if count:
                 writes.append(lambda: stores.recent_alerts.offer(raised, in_recent))
                 writes.append(lambda: batch.append(stores.alerts, raised))
@@ -130,14 +134,21 @@ def start_storing(
         run_together(
             spark,
             store_alerts,
-            lambda: stores.latest.offer(records, in_latest),
+            lambda: stores.latest.offer(_last_arrivals(records) if bulk else records, in_latest),
             lambda: stores.series.offer(records, in_series),
-            lambda: batch.append(stores.metrics, with_record_time(records)),
+            lambda: batch.append(stores.metrics, with_record_time(records), bulk),
         )
 
     remembering = with_alert_memory(enriched.drop("previous_aqi"), settings, is_costly)
     touched = (f"{stores.latest.partition_set()} AS in_latest", f"{stores.series.partition_set()} AS in_series")
-    return start_batches(remembering, handle, folder, trigger, figures=touched)
+    day_counts = ", ".join(f"size(collect_set({utc_date(f'IF({IS_NEW}, {time}, NULL)')}))" for time in _FILED_BY)
+    return start_batches(remembering, handle, folder, trigger, figures=(*touched, f"greatest({day_counts}) AS days"))
+
+
+def _last_arrivals(records: DataFrame) -> DataFrame:
+    """Each city's last record, found by its id. A window would sort them all, and shuffle one per city and task."""
+    ids, cities, _ = counted_checkpoint(summarise(records, ["city_key"], reading_id="max(reading_id)").drop("city_key"))
+    return records.join(broadcast_if_few(ids, cities), "reading_id", "semi")
 
 
 def _alerts(batch: Batch, settings: Settings, *figures: str) -> Counted:
