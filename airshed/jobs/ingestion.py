@@ -51,5 +51,5 @@ def ingest(responses: Responses) -> DataFrame:
 def ingest_and_publish(responses: Responses, topics: Topics, run_id: str | None = None) -> DataFrame:
     """Publish and return the readings. A scheduler passes its `run_id`, so that a retry is not delivered twice."""
     readings = ingest(responses)
-    topics.publish(route_readings(readings), run_id or str(uuid.uuid4()), readings.count())
+    topics.publish_routed(readings, route_readings, run_id or str(uuid.uuid4()), readings.count())
     return readings

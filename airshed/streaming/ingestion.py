@@ -157,7 +157,7 @@ def _publish(due: DataFrame, fetches: Table, topics: Topics, delivery: str) -> N
     if count:
         serving = _between(fetches, first - ingestion.SECONDARY_MAX_AGE_SECONDS * SECOND, last)
         served = ingestion.attach_secondary(due, serving).drop(*POSITION).withColumnsRenamed(_ANSWERED)
-        topics.publish(route_readings(ingestion.as_readings(ingestion.with_validation(served))), delivery, count)
+        topics.publish_routed(ingestion.as_readings(ingestion.with_validation(served)), route_readings, delivery, count)
 
 
 def _timed_table(spark: SparkSession, path: str, schema: Schema) -> Table:
