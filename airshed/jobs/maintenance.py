@@ -22,12 +22,8 @@ def compact_stores(stores: NotificationStores, now: datetime, days: int = RETENT
         history.restore()
         expire(history, cutoff, also=history.scattered_partitions())
 
-    def compact(table: Table) -> None:
-        table.restore()
-        table.rewrite(table.scattered_partitions(), lambda rows: rows)
-
     run_together(
         stores.spark,
         *(partial(compact_history, history) for history in stores.by_name().values()),
-        *(partial(compact, table) for table in (stores.feed, stores.latest, stores.series, stores.recent_alerts)),
+        *(table.consolidate for table in (stores.feed, stores.latest, stores.series, stores.recent_alerts)),
     )

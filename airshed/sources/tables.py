@@ -144,6 +144,19 @@ class Table:
         elif partitions is None or partitions:
             self.append(rows)
 
+    def consolidate(self) -> None:
+        """Merge the small files of the `scattered_partitions`.
+
+        A large partition is rewritten by itself. Reading then packs its files together, and no shuffle is needed.
+        """
+        self.restore()
+        scattered = self.scattered_partitions()
+        counts = summarise(self.read(scattered), [f"{self._partition} AS value"], total="count(*)").collect()
+        large = [value for value, total in counts if is_bulk(self._spark, total, 1)]
+        for value in large:
+            self.rewrite([value], lambda rows: rows, allow_bulk=True)
+        self.rewrite({*scattered} - {*large}, lambda rows: rows)
+
     def restore(self) -> None:
         """Put back the rows that a failed rewrite has left missing, if any. The failed job can then be repeated."""
         if self._folder.exists(_STAGED):
