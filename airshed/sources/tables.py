@@ -87,6 +87,10 @@ class Table:
         """`partitions_of` the rows that meet a condition, as an aggregate for a pass that reads them anyway."""
         return f"collect_set(IF({condition}, {self._partition}, NULL))"
 
+    def folder_count(self) -> str:
+        """How many folders of the last level some rows belong in, as an aggregate."""
+        return f"size(collect_set(struct({', '.join(self._partition_by.values())})))"
+
     def belonging_in(self, partitions: Collection[str], rows: DataFrame) -> DataFrame:
         return rows.where(F.expr(self._partition).isin(*partitions))
 

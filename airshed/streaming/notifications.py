@@ -86,9 +86,9 @@ def start_alerts(
     """Append the alerts of a stream of enriched rows to an alert history."""
 
     def handle(batch: Batch) -> None:
-        raised, count, _ = _alerts(batch, settings)
+        raised, count, (folders,) = _alerts(batch, settings, target.folder_count())
         if count:
-            batch.append(target, raised)
+            batch.append(target, raised, is_bulk(raised.sparkSession, count, folders))
 
     return start_batches(with_alert_memory(project(enriched, *alerts.ALERT_INPUTS), settings), handle, folder, trigger)
 
@@ -124,11 +124,12 @@ def start_storing(
         bulk = is_bulk(stores.spark, batch.count, days)
 
         def store_alerts() -> None:
-            raised, count, (in_recent,) = _alerts(batch, settings, stores.recent_alerts.partition_set())
+            figures = (stores.recent_alerts.partition_set(), stores.alerts.folder_count())
+            raised, count, (in_recent, folders) = _alerts(batch, settings, *figures)
             writes = [lambda: batch.append(stores.feed, alerts.feed_messages(records, raised), bulk)]
             if count:
                 writes.append(lambda: stores.recent_alerts.offer(raised, in_recent))
-                writes.append(lambda: batch.append(stores.alerts, raised))
+                writes.append(lambda: batch.append(stores.alerts, raised, is_bulk(stores.spark, count, folders)))
             run_together(spark, *writes)
 
         run_together(

@@ -5,13 +5,15 @@ Both operators add to a stream the state that a batch finds, for its own cities
 city that sends a third of a batch costs its task little more than any other.
 """
 
+import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -64,7 +66,11 @@ def with_alert_memory(enriched: DataFrame, settings: Settings = DEFAULTS, is_cos
         is_warning=IS_WARNING,
     )
     steps = marks.repartitionByRange("city_key", "reading_id").mapInArrow(_deciding_steps, _ALERT_STEP)
-    memory = _remembered(steps, lambda key, chunks, state: _take_steps(key, chunks, state, cooldown), _ALERT_MEMORY)
+    # Spark converts each column to pandas anew for every city, which costs far more than the steps do.
+    packed = project(steps, "city_key", step="to_json(struct(*), map('ignoreNullFields', 'false'))")
+    memory = _remembered(
+        packed, lambda key, chunks, state: _take_steps(key, map(_unpacked, chunks), state, cooldown), _ALERT_MEMORY
+    )
     last_alert = {"reading_id": CARRIED_ID, "received_at": "timestamp_micros(alerted_at)"}
     return stack(enriched, project(memory, "city_key", "risk_level", "fingerprint", **last_alert))
 
@@ -136,11 +142,16 @@ def _deciding_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from pa.table(steps).to_batches()
 
 
-def _take_steps(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, cooldown: int) -> Iterator[pd.DataFrame]:
+def _unpacked(chunk: pd.DataFrame) -> list[list]:
+    return [list(json.loads(step).values()) for step in chunk["step"]]
+
+
+def _take_steps(key: tuple, chunks: Iterable[ArrayLike], state: GroupState, cooldown: int) -> Iterator[pd.DataFrame]:
     earlier = state.getOption
     risk, fingerprint, alerted_at = earlier or (None, None, 0)
-    steps = sorted((step[1:] for chunk in chunks for step in chunk.to_numpy()), key=lambda step: step[0])
+    steps = sorted((step[1:] for chunk in chunks for step in np.asarray(chunk, object)), key=lambda step: step[0])
     for _, new_print, times, is_clean, is_warning, is_sure, last_risk in steps:
+        times = np.asarray(times)
         is_sure = is_sure or is_clean and risk in URGENT_LEVELS or is_warning and new_print != fingerprint
         if is_sure:
             fingerprint, alerted_at = new_print, times[0]
