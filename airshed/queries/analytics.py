@@ -45,7 +45,7 @@ def alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic and the alert-event topic after every enriched reading has been published."""
-    return published(messages.route_enriched(Archive(spark, data_dir).enriched), list(messages.ENRICHED_ROUTES))
+    return published(Archive(spark, data_dir).enriched, messages.route_enriched, messages.ENRICHED_ROUTES)
 
 
 def anomaly_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from airshed.schemas import GASES, MEASUREMENTS, PARTICULATES, POSITION, WEATHER
 from airshed.sources import messages
 from airshed.sources.inputs import read_input
 from airshed.sources.responses import SECONDARY_NUMBERS, parse_pollution, parse_secondary, parse_weather
-from airshed.sources.topics import FolderTopics
+from airshed.sources.topics import FolderTopics, Router
 
 POLL_READING_COLUMNS = ("reading_id AS poll_id", "city", "observed_at", *MEASUREMENTS)
 
@@ -76,10 +76,10 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.poll_outcomes(ingestion.screen_polls(parse_weather(weather), parse_pollution(pollution)))
 
 
-def published(routed: DataFrame, topic_names: list[str]) -> DataFrame:
-    """Publish messages to scratch topics, and read back what each topic then holds."""
-    topics = FolderTopics(routed.sparkSession, scratch_folder(routed.sparkSession, "topics"))
-    topics.publish(routed, "archive")
+def published(records: DataFrame, route: Router, topic_names: Iterable[str]) -> DataFrame:
+    """Publish records to scratch topics, and read back what each topic then holds."""
+    topics = FolderTopics(records.sparkSession, scratch_folder(records.sparkSession, "topics"))
+    topics.publish_routed(records, route, "archive")
     return topic_contents(topics, topic_names)
 
 
@@ -91,9 +91,7 @@ def topic_contents(topics: FolderTopics, names: Iterable[str]) -> DataFrame:
 
 def route_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topics after every reading has been published as keyed JSON."""
-    topics = FolderTopics(spark, scratch_folder(spark, "topics"))
-    topics.publish_routed(read_input(spark, data_dir, "readings"), messages.route_readings, "archive")
-    return topic_contents(topics, messages.READING_ROUTES)
+    return published(read_input(spark, data_dir, "readings"), messages.route_readings, messages.READING_ROUTES)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
