@@ -62,7 +62,7 @@ def start_analytics(
     def publish_records(batch: Batch) -> None:
         arrival = arrival_order(batch.rows, batch.count)
         scored = score_readings(arrival.with_slices(batch.rows), settings, arrival).where(IS_NEW)
-        topics.publish(route_enriched(interpret(scored, baselines.current(), arrival)), batch.name, batch.count)
+        topics.publish_routed(interpret(scored, baselines.current(), arrival), route_enriched, batch.name, batch.count)
 
     def handle(batch: Batch) -> None:
         run_together(spark, lambda: _report(batch, snapshot, topics, settings), lambda: publish_records(batch))
